@@ -108,7 +108,8 @@ def expense_account_suggestion(
 
 
 def _with_features(postings: DataFrame) -> DataFrame:
-    # Going through upper case first also folds the letters that have two lower-case forms.
-    words = F.regexp_extract_all(F.lower(F.upper("detail")), F.lit(r"[\p{L}\p{M}]+"), 0)
+    # Only both conversions fold letters like ß, and Spark drops one that directly feeds the other.
+    folded = F.upper(F.trim(F.lower("detail")))
+    words = F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}]+"), 0)
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS)
     return hashing.transform(postings.withColumn("words", words))

@@ -55,6 +55,8 @@ def fan_out_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> D
     visitors = lookup(rows, crowded, keys).select(
         *rows.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
     )
+    # A fixed number of partitions on both sides holds, whichever of them the planner finds small.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sharded = [*keys, "_shard"]
-    return visitors.repartition(tasks, *sharded).join(dealt, sharded).drop("_shard")
+    visitors, dealt = (side.repartition(tasks, *sharded) for side in (visitors, dealt))
+    return visitors.join(dealt, sharded).drop("_shard")

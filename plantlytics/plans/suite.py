@@ -1,6 +1,5 @@
 """Running and publishing the standard reports together, for one reporting moment."""
 
-import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -27,7 +26,7 @@ from plantlytics.sources.folders import Folder
 from plantlytics.sources.tables import Location, Source, check_tables
 
 RECORD_FILE = "_report.json"
-FINDINGS_FOLDER = "_findings"
+FINDINGS_FOLDER = "_unreadable/findings"
 
 logger = logging.getLogger(__name__)
 
@@ -49,7 +48,7 @@ class Report:
             "end": date(as_of.year + 1, 1, 1),
             **overrides,
         }
-        defaults = inspect.getfullargspec(self.build).kwonlydefaults
+        defaults = self.build.__kwdefaults__
         return {name: chosen.get(name, default) for name, default in defaults.items()}
 
 
@@ -111,6 +110,12 @@ def read_report(spark: SparkSession, folder: Location, name: str) -> DataFrame:
     return spark.read.parquet((Folder(spark, folder) / name).latest_version().path)
 
 
+def read_findings(spark: SparkSession, folder: Location, name: str) -> DataFrame:
+    """The hand-typed values that the latest version of a report could not read."""
+    version = (Folder(spark, folder) / name).latest_version()
+    return spark.read.parquet((version / FINDINGS_FOLDER).path)
+
+
 def _publish(
     source: Source, root: Folder, name: str, as_of: datetime, parameters: dict[str, Any]
 ) -> DataFrame:
@@ -141,5 +146,5 @@ def _publish(
 
 
 def _keep_findings(report: Folder, then: FindingsHandler, findings: DataFrame) -> None:
-    findings.write.parquet((report / FINDINGS_FOLDER / "rows").path)
+    findings.write.parquet((report / FINDINGS_FOLDER).path)
     then(findings)

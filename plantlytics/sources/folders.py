@@ -67,11 +67,11 @@ class Folder:
     @contextmanager
     def publishing(self) -> Iterator["Folder"]:
         """Give a hidden folder to fill, and rename it to this one if the block succeeds."""
-        staging = Folder(self.spark, self._hadoop_path.getParent().toString() or ".")
-        staging /= f"_staging-{uuid4().hex}"
+        self._require_unused()
+        parent = Folder(self.spark, self._hadoop_path.getParent().toString() or ".")
+        staging = parent / f"_staging-{uuid4().hex}"
         yield staging
-        if self.exists():
-            raise FileExistsError(f"{self} has been published already")
+        self._require_unused()
         if not self._files.rename(staging._hadoop_path, self._hadoop_path):
             raise OSError(f"cannot rename {staging} to {self}")
 
@@ -91,6 +91,10 @@ class Folder:
         prefix = "version="
         return [int(name[len(prefix) :]) for name in self.names() if name.startswith(prefix)]
 
+    def _require_unused(self) -> None:
+        if self.exists():
+            raise FileExistsError(f"{self} exists already")
+
 
 def store_version(rows: DataFrame, folder: Folder) -> DataFrame:
     """Publish the rows as the folder's next version and return them as read back from it."""

@@ -1,22 +1,35 @@
 """Comparing results, and building small input tables."""
 
+import json
 import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 from typing import Any, NamedTuple
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from plantlytics.operators.sizing import BROADCAST_ROWS, GROUP_ROWS, JOIN_PARTNERS
 from plantlytics.sources.schemas import SCHEMAS, ddl
 
+# Nearly every key counts as hot and nothing as small, in a time zone with daylight saving.
+UNDER_PRESSURE = {
+    BROADCAST_ROWS.setting: 0,
+    GROUP_ROWS.setting: 3,
+    JOIN_PARTNERS.setting: 1,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": 3,
+    "spark.sql.session.timeZone": "Europe/Prague",
+}
+
 _SQL_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -61,6 +74,18 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(result_of(frame.select(*columns or "*")).rows, key=_nulls_first)
 
 
+def values_of(row: Row, columns: str) -> tuple:
+    """The values of the columns that a text lists, separated by spaces."""
+    return tuple(row[name] for name in columns.split())
+
+
+def by_key(frame: DataFrame, key: str) -> dict[Any, Row]:
+    """The rows by a column that must be unique, in their order."""
+    rows = frame.collect()
+    assert len(rows) == len({row[key] for row in rows})
+    return {row[key]: row for row in rows}
+
+
 def assert_same(actual: Result, expected: Result) -> None:
     """Equal columns, types and rows, in any order. Only doubles may differ, in their last digits."""
     assert actual.columns == expected.columns
@@ -75,28 +100,44 @@ def assert_same(actual: Result, expected: Result) -> None:
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping[str, Any]]]) -> str:
     """Write a complete source folder. Tables and columns left out are empty and null."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, columns in SCHEMAS.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl(columns)))
-        table = pa.Table.from_pylist(list(tables.get(name, ())), schema)
-        pq.write_table(table, folder / f"{name}.parquet")
+    for name in SCHEMAS:
+        write_file(folder / f"{name}.parquet", name, tables.get(name, ()))
     return str(folder)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, Any]):
-    """Session settings that hold within the block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def write_file(path: Path, table: str, rows: Iterable[Mapping[str, Any]]) -> None:
+    """Write rows of an input table as one Parquet file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    schema = to_arrow_schema(StructType.fromDDL(ddl(SCHEMAS[table])))
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
+    """A further session in the same application, with settings of its own."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, str(value))
+    return session
+
+
+def at(text: str) -> datetime:
+    """A timestamp; a bare time like ``14:30`` is on Monday, 2 March 2026."""
+    return datetime.fromisoformat(text if "-" in text else f"2026-03-02 {text}")
+
+
+def numbered(rows: Iterable[Mapping[str, Any]], first: int = 1) -> list[dict[str, Any]]:
+    """The rows with consecutive ids, except where a row has its own."""
+    return [{"id": number, **row} for number, row in enumerate(rows, first)]
+
+
+def as_json(attributes: Mapping[str, Any] | None = None, **more: Any) -> str:
+    """A JSON object as the tables hold it."""
+    return json.dumps({**(attributes or {}), **more}, ensure_ascii=False)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; after an action on the same DataFrame, the one that really ran."""
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def _hashable(rows: Iterable[Sequence]) -> list[tuple]:
