@@ -24,6 +24,11 @@ def rounded(value: ColumnOrName, places: int, precision: int = 18) -> Column:
     return F.round(value, places).cast(f"decimal({precision},{places})")
 
 
+def as_money(amount: ColumnOrName) -> Column:
+    """An amount as reports show it, with two places."""
+    return rounded(amount, 2, precision=28)
+
+
 def rounded_quotient(dividend: ColumnOrName, divisor: ColumnOrName, places: int) -> Column:
     """The correctly rounded quotient of two wide decimals; null if the divisor is 0.
 

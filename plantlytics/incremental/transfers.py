@@ -14,7 +14,8 @@ from plantlytics.defaults import YEAR
 from plantlytics.functions.columns import present
 from plantlytics.incremental.deliveries import deliveries
 from plantlytics.operators.joins import union_all
-from plantlytics.operators.sizing import broadcast_if_small
+from plantlytics.operators.lineage import checkpoint_measured
+from plantlytics.operators.sizing import broadcast_if_small, broadcast_within_limit
 from plantlytics.plans.warehouse.transfers import (
     GROUP,
     PERIOD_END,
@@ -63,13 +64,15 @@ class TransferStore:
         relevant = is_transfer_move(*self._period) | present("cancelled_stock_move_id")
         self._moves.append(label, moves.where(relevant))
 
-        new, known = self._moves.changed_by(label), self._moves.read()
-        newly_cancelled = known.join(cancelled_ids(new), "id", "left_semi")
+        new = self._moves.changed_by(label)
+        newly_cancelled = self._moves.read(cancelled_ids(new))
         documents = broadcast_if_small(
             union_all(new, newly_cancelled).select("stock_document_id").distinct()
         )
-        touched = known.join(documents, "stock_document_id", "left_semi")
-        standing = standing_moves(touched, cancelled_ids(known), *self._period)
+        touched, measured = checkpoint_measured(self._moves.read(documents))
+        their_ids = touched.selectExpr("id AS cancelled_stock_move_id")
+        reversals = self._moves.read(broadcast_within_limit(their_ids, measured["rows"]))
+        standing = standing_moves(touched, cancelled_ids(reversals), *self._period)
         self.transfers.restate(label, balanced_groups(standing, self._tolerance), documents)
 
 
@@ -92,12 +95,10 @@ class TransferReport:
 
         transfers = self._store.transfers
         documents = transfers.changed_by(label).select("stock_document_id")
-        terms = [count_transfers(transfers.read(documents, after=label))]
-        labels = transfers.labels()
-        if earlier := labels[: labels.index(label)]:
-            before = count_transfers(transfers.read(documents, after=earlier[-1]))
-            terms.append(before.withColumns({name: -F.col(name) for name in _COUNTS}))
-        if self.counts.labels():
+        now = count_transfers(transfers.read(documents, after=label))
+        before = count_transfers(transfers.read_before(label, documents))
+        terms = [now, before.withColumns({name: -F.col(name) for name in _COUNTS})]
+        if self.counts.exists():
             terms.append(self.counts.read())
         sums = (F.sum(name).alias(name) for name in _COUNTS)
         restated = union_all(*terms).groupBy("year", "month").agg(*sums)

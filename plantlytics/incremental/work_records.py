@@ -28,7 +28,7 @@ class WorkRecordStore:
         """Apply whole work records with a ``version``. Only those that are news are written."""
         changes = changes.select(*SCHEMAS["work_records"], "version")
         newest = first_per_group(changes, ["id"], [F.desc("version")])
-        if self.applied():
+        if self._records.exists():
             stored = self._records.read(changes.select("id"))
             stored = stored.selectExpr("id AS stored_id", "version AS stored_version")
             outdated = F.expr("id = stored_id AND version <= stored_version")

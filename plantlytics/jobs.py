@@ -48,6 +48,8 @@ _JOBS = (
     breaks.daily_breaks,
     shifts.shift_sessions,
     shifts.hourly_presence,
+    shifts.short_rest_periods,
+    shifts.unrequested_overtime,
     shifts.work_presence_check,
     overtime.overtime_requests,
     overtime.generated_punches,
@@ -57,6 +59,7 @@ _JOBS = (
     overtime_reports.overtime_net_hours,
     overtime_reports.overtime_by_order,
     overtime_reports.overtime_year_to_date,
+    overtime_reports.overtime_cost,
     payroll.payroll_roster,
     payroll.payroll_against_ledger,
     expenses.cost_center_expenses,
@@ -65,6 +68,7 @@ _JOBS = (
     budgets.budget_drawdown,
     budgets.monthly_budget_burn,
     currency.converted_moves,
+    currency.monthly_converted_expenses,
     currency.rate_gaps,
     ledger.trial_balance,
     ledger.document_posting_check,
@@ -101,6 +105,7 @@ _JOBS = (
     transfers.position_flows,
     stock.stock_running_balance,
     stock.position_stock,
+    stock.stock_age,
     stock.reversal_audit,
     sketches.approx_transfer_documents,
     sketches.frequent_moved_goods,

@@ -30,7 +30,7 @@ _GROUPS_FILE = "_groups.json"
 
 @dataclass(frozen=True)
 class AccountGroupModel:
-    """Naive Bayes over hashed words: one pass to train, and a size fixed by the chart of accounts."""
+    """Naive Bayes over hashed words: one pass to train, and of a fixed size for each group."""
 
     groups: list[str]
     classifier: NaiveBayesModel | None

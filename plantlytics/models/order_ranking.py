@@ -18,7 +18,7 @@ from plantlytics.functions.numbers import or_zero
 from plantlytics.functions.times import MICROSECOND, MINUTE, moment, to_micros
 from plantlytics.models.evaluation import report_evaluation
 from plantlytics.operators.joins import union_all
-from plantlytics.operators.lineage import checkpoint, checkpoint_measured, side_by_side
+from plantlytics.operators.lineage import checkpoint, checkpoint_measured
 from plantlytics.operators.running import max_before, min_after, running
 from plantlytics.plans.production.attribution import (
     OWN_ITEM,
@@ -32,6 +32,7 @@ from plantlytics.sources.tables import Location, Source, read_table
 
 TRAINING_END = date(YEAR, 10, 1)
 
+RULE_CLUES = ("plan_number", "nearest_batch")
 CLUES = (
     "product_before",
     "product_after",
@@ -39,8 +40,7 @@ CLUES = (
     "batch_after",
     "order_before",
     "order_after",
-    "plan_number",
-    "nearest_batch",
+    *RULE_CLUES,
 )
 
 
@@ -72,8 +72,9 @@ def order_attribution_model(
     scored = candidates.withColumn("probability", F.lit(None).cast("double"))
     if 0 < (measured["right"] or 0) < measured["rows"]:
         stored = Folder.given_or_new(spark, folder, "order-model").next_version()
+        model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(examples)
         with stored.publishing() as staging:
-            LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(examples).save(staging.path)
+            model.save(staging.path)
         scored = LogisticRegressionModel.load(stored.path).transform(candidates)
         scored = scored.withColumn("probability", vector_to_array("probability")[1])
         report_evaluation(stored, _accuracy(_ranked(scored.where(is_example & is_late))))
@@ -85,15 +86,8 @@ def order_attribution_model(
 
 def _candidates(spark: SparkSession, source: Source, limits: SearchLimits) -> DataFrame:
     """Each batch's suggested orders with their features and, if it is traced, a ``label``."""
-    attribution = Attribution(spark, source, limits)
-    by_genealogy, by_plan, by_plan_number, by_nearest_batch = side_by_side(
-        spark,
-        lambda: attribution.by_genealogy(strongest_only=True),
-        lambda: attribution.by_plan(strongest_only=True),
-        attribution.by_plan_number,
-        attribution.by_nearest_batch,
-    )
-    traced = strongest(union_all(by_genealogy, by_plan)).selectExpr(
+    *traces, by_plan_number, by_nearest_batch = Attribution(spark, source, limits).contenders()
+    traced = strongest(union_all(*traces)).selectExpr(
         "batch_id", "priority", "sales_order_id AS known_order"
     )
     created = to_micros("created_at").alias("time")
@@ -102,18 +96,16 @@ def _candidates(spark: SparkSession, source: Source, limits: SearchLimits) -> Da
         .select(F.col("id").alias("batch_id"), "goods_id", created)
         .join(traced, "batch_id", "left")
     )
-    orders = read_table(spark, source, "sales_orders").select(F.col("id").alias("known_order"), created)
+    orders = read_table(spark, source, "sales_orders").select(F.expr("id AS known_order"), created)
     clues = union_all(
-        *side_by_side(
-            spark,
-            lambda: _neighbour_clues(batches.where(present("goods_id")), F.col("goods_id"), "product"),
-            lambda: _neighbour_clues(batches, F.lit(0), "batch"),
-            lambda: _neighbour_clues(union_all(batches.drop("known_order"), orders), F.lit(0), "order"),
-        ),
+        _neighbour_clues("product", batches, F.col("goods_id")),
+        _neighbour_clues("batch", batches, F.lit(0)),
+        _neighbour_clues("order", union_all(batches.drop("known_order"), orders), F.lit(0)),
         strongest(by_plan_number).withColumn("clue", F.lit("plan_number")),
         strongest(by_nearest_batch).withColumn("clue", F.lit("nearest_batch")),
     )
 
+    # Two features for each clue: whether it points to the order, and from how far away in time.
     remoteness = F.log1p(F.col("distance") / (MINUTE / MICROSECOND))
     features = [
         or_zero(F.max(F.when(F.col("clue") == clue, value)))
@@ -122,21 +114,21 @@ def _candidates(spark: SparkSession, source: Source, limits: SearchLimits) -> Da
     ]
     return checkpoint(
         clues.groupBy("batch_id", "sales_order_id")
-        .agg(F.array(*features).alias("features"), F.sort_array(F.collect_set("clue")).alias("clues"))
+        .agg(
+            array_to_vector(F.array(*features)).alias("features"),
+            F.sort_array(F.collect_set("clue")).alias("clues"),
+        )
         .join(batches, "batch_id")
-        .withColumn("features", array_to_vector("features"))
         .withColumn("label", F.expr("int(sales_order_id = known_order)"))
     )
 
 
-def _neighbour_clues(rows: DataFrame, group: Column, kind: str) -> DataFrame:
+def _neighbour_clues(kind: str, rows: DataFrame, group: Column) -> DataFrame:
     """For each batch, the ``known_order`` of the rows next before and after it in its group."""
-    rows = rows.where(present("time")).select(
-        group.alias("group"), "time", "batch_id", "known_order"
-    )
+    rows = rows.select(group.alias("group"), "time", "batch_id", "known_order")
     known = F.when(present("known_order"), F.struct("time", "batch_id", "known_order"))
     scanned = running(
-        rows,
+        rows.where(present("group", "time")),
         ["group"],
         ["time", "batch_id", "known_order"],
         before=max_before(known),
@@ -170,7 +162,7 @@ def _accuracy(ranked: DataFrame) -> dict[str, float | None]:
     def is_right(choice: Column) -> Column:
         return F.max(F.when(choice, F.col("label")))
 
-    by_rule = (is_right(F.array_contains("clues", clue)) for clue in ("plan_number", "nearest_batch"))
+    by_rule = (is_right(F.array_contains("clues", clue)) for clue in RULE_CLUES)
     outcomes = ranked.groupBy("batch_id").agg(
         is_right(F.col("order_rank") == 1).alias("model"),
         or_zero(F.coalesce(*by_rule)).alias("estimate"),

@@ -18,21 +18,19 @@ def shift_start_clusters(spark: SparkSession, source: Source, *, clusters: int =
     """
     histogram = checkpoint(
         read_table(spark, source, "attendance_records")
-        .where((F.col("type") == "ARRIVE") & is_not_true("is_break") & present("time", "ip_address"))
+        .where("type = 'ARRIVE'")
+        .where(is_not_true("is_break") & present("time", "ip_address"))
         .groupBy((F.hour("time") * 60 + F.minute("time")).alias("minute"))
         .count()
     )
     minutes, counts = np.array(sorted(histogram.collect()), dtype=float).reshape(-1, 2).T
     starts = F.lit(best_cluster_starts(minutes, counts, clusters)).cast("array<double>")
     cluster = F.size(F.filter(starts, lambda start: start <= F.col("minute")))
-    return (
-        histogram.groupBy(cluster.alias("cluster"))
-        .agg(
-            F.min("minute").alias("first_minute"),
-            F.max("minute").alias("last_minute"),
-            F.sum("count").alias("punch_count"),
-            F.expr("sum(minute * count) / sum(count) AS center_minute"),
-        )
+    return histogram.groupBy(cluster.alias("cluster")).agg(
+        F.min("minute").alias("first_minute"),
+        F.max("minute").alias("last_minute"),
+        F.sum("count").alias("punch_count"),
+        F.expr("sum(minute * count) / sum(count) AS center_minute"),
     )
 
 

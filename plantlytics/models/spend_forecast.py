@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantlytics.defaults import AS_OF
-from plantlytics.functions.numbers import or_zero
+from plantlytics.functions.numbers import as_money, or_zero
 from plantlytics.functions.times import DAY, MICROSECOND, elapsed, in_year, moment
 from plantlytics.operators.lineage import checkpoint_measured
-from plantlytics.plans.finance.budgets import LINE, BudgetScope, as_money
+from plantlytics.plans.finance.budgets import LINE, BudgetScope
 from plantlytics.plans.finance.dimensions import MANAGED_CENTERS, CenterSelection
 from plantlytics.plans.finance.ledger import read_postings
 from plantlytics.sources.tables import Source
@@ -101,6 +101,7 @@ def _weighted_history(
 ) -> DataFrame:
     """All that the forecast needs of each line, from one pass over two years of postings."""
     age, amount = F.col("age"), F.col("amount").cast("double")
+    in_season = (age < _YEAR_DAYS) & (age > _YEAR_DAYS - days_left)
 
     def weight(days_ago: int) -> Column:
         return F.when(age >= days_ago, F.exp((days_ago - age) * decay)).otherwise(0.0)
@@ -114,7 +115,7 @@ def _weighted_history(
             F.sum(weight(0) * amount).alias("weighted_amount"),
             F.sum(weight(0) * amount * amount).alias("weighted_squares"),
             F.sum(weight(_YEAR_DAYS)).alias("weight_a_year_ago"),
-            F.count_if((age < _YEAR_DAYS) & (age > _YEAR_DAYS - days_left)).alias("postings_in_season"),
+            F.count_if(in_season).alias("postings_in_season"),
             F.max(age).alias("oldest_age"),
         )
     )

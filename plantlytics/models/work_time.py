@@ -80,7 +80,8 @@ class WorkMinutesModel:
             name: F.lit(plant[name]).cast("double") * _PRIOR_RECORDS / (plant["records"] or 1)
             for name in terms
         }
-        lines = sums.select("stage_id", *_line(**{name: prior[name] + sums[name] for name in terms}))
+        mixed = {name: prior[name] + F.col(name) for name in terms}
+        lines = sums.select("stage_id", *_line(**mixed))
         fallback = records.sparkSession.range(1, numPartitions=1).select(*_line(**prior))
         return cls(lines, fallback.first().asDict())
 
@@ -137,7 +138,9 @@ def work_minutes_prediction(
 
 def _timed_work(spark: SparkSession, source: Source) -> DataFrame:
     records = read_work(spark, source).where("quantity > 0 AND worker_minutes > 0")
-    return records.selectExpr("*", "double(quantity) AS pieces", "double(worker_minutes) AS minutes")
+    return records.selectExpr(
+        "*", "double(quantity) AS pieces", "double(worker_minutes) AS minutes"
+    )
 
 
 def _line(records: Column, weight: Column, x: Column, xx: Column, xy: Column) -> list[Column]:

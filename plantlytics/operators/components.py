@@ -14,6 +14,8 @@ from plantlytics.operators.lineage import checkpoint, checkpoint_measured, rewri
 from plantlytics.operators.sizing import broadcast_within_limit
 
 _PASSES_PER_REWRITE = 4
+# Dead ends are trimmed again as long as a pass leaves no more than this share of the links.
+_WORTH_TRIMMING_AGAIN = 0.9
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -37,10 +39,10 @@ def cycles(links: DataFrame) -> DataFrame:
     """
     links = checkpoint(links.where("source IS NOT NULL AND node IS NOT NULL").distinct())
     scrambled = links.selectExpr("xxhash64(source) AS source", "xxhash64(node) AS node")
-    remaining = scrambled.where("source <> node")
+    in_doubt = scrambled.where("source <> node")
     settled = [scrambled.selectExpr("node", "node AS label").limit(0)]
-    while not remaining.isEmpty():
-        found, remaining = _split_by_extremes(remaining)
+    while (remaining := _without_dead_ends(in_doubt)) is not None:
+        found, in_doubt = _split_by_extremes(rewritten(remaining))
         settled.append(found)
 
     nodes = links.groupBy("node").agg(F.bool_or(F.expr("source = node")).alias("lists_itself"))
@@ -52,6 +54,27 @@ def cycles(links: DataFrame) -> DataFrame:
     return _with_sizes(labels).where("size > 1 OR lists_itself").drop("lists_itself")
 
 
+def _without_dead_ends(links: DataFrame) -> DataFrame | None:
+    """Drop links that no other leads to or continues, while that pays; None if none are left."""
+    links, measured = checkpoint_measured(links)
+    while before := measured["rows"]:
+        passable = (
+            links.selectExpr("stack(2, source, true, node, false) AS (id, is_left)")
+            .groupBy("id")
+            .agg(F.expr("min(is_left) < max(is_left) AS is_passed"))
+            .where("is_passed")
+        )
+        passable = broadcast_within_limit(passable, before)
+        links, measured = checkpoint_measured(
+            links.join(passable, F.expr("source = id"), "left_semi").join(
+                passable, F.expr("node = id"), "left_semi"
+            )
+        )
+        if measured["rows"] > before * _WORTH_TRIMMING_AGAIN:
+            return links
+    return None
+
+
 def _split_by_extremes(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The labels of the components that can be told now, and the links that remain in doubt."""
     upstream, downstream = side_by_side(
@@ -64,11 +87,8 @@ def _split_by_extremes(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     in_doubt = links.join(undecided.withColumnRenamed("node", "source"), "source").join(
         undecided, ["node", "label", "downstream"], "left_semi"
     )
-    in_doubt = checkpoint(in_doubt.select("source", "node"))
-    continued = in_doubt.join(in_doubt.selectExpr("node AS source"), "source", "left_semi").join(
-        in_doubt.selectExpr("source AS node"), "node", "left_semi"
-    )
-    return extremes.where("label = downstream").select("node", "label"), rewritten(continued)
+    found = extremes.where("label = downstream").select("node", "label")
+    return found, in_doubt.select("source", "node")
 
 
 def _lowest_upstream(links: DataFrame, undirected: bool = False) -> DataFrame:
@@ -81,10 +101,8 @@ def _lowest_upstream(links: DataFrame, undirected: bool = False) -> DataFrame:
     offers = links.selectExpr("explode(array(source, node)) AS node", "source AS label")
     offers = offers.selectExpr("node", "least(node, label) AS label", "node AS before")
     for passes in count(1):
-        state, measured = checkpoint_measured(
-            offers.groupBy("node").agg(F.min("label").alias("label"), F.min("before").alias("before")),
-            changed=F.count_if(F.expr("label < before")),
-        )
+        lowest = offers.groupBy("node").min("label", "before").toDF("node", "label", "before")
+        state, measured = checkpoint_measured(lowest, changed=F.expr("count_if(label < before)"))
         labels = state.drop("before")
         if not measured["changed"]:
             return labels
@@ -103,5 +121,7 @@ def _lowest_upstream(links: DataFrame, undirected: bool = False) -> DataFrame:
 
 
 def _with_sizes(labels: DataFrame) -> DataFrame:
-    sizes = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    sizes = labels.groupBy("label").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return lookup(labels, sizes, ["label"]).drop("label")

@@ -4,6 +4,7 @@ A graph is a DataFrame of links ``(source, node)``. A path table has the same co
 ``depth``, the fewest links between the two, and holds each pair once however many routes join it.
 """
 
+from functools import cache
 from math import inf
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 from plantlytics.operators.lineage import checkpoint_measured
 from plantlytics.operators.sizing import BROADCAST_ROWS, broadcast_within_limit
 
-# Known paths serve as shortcuts while there are at most this many of them for each link.
-_SHORTCUTS_PER_LINK = 16
+# With at most this many known paths for each link, a graph is thin enough to double unchecked.
+_THIN_PATHS_PER_LINK = 16
+# Beyond that, a doubling may join at most this many routes for each known path.
+_ROUTES_PER_PATH = 4
 # With fewer starts than this for each link, a large graph is not worth building shortcuts for.
 _STARTS_PER_LINK = 0.01
 
@@ -27,9 +30,9 @@ def shortest_paths(
     ``max_depth`` the walk goes on until nothing new is found.
 
     Each pass extends the longest known paths by all known paths, which doubles the depth covered:
-    30 levels take five passes. That pays while the graph is thin. Once the known paths far
-    outnumber the links, or if the starts are few, the shortcuts stop growing and only the starts
-    walk on, by a fixed stride.
+    30 levels take five passes. In a dense graph that would find the same pair by countless routes,
+    and for a few starts it would mostly find paths that nobody asked for. In both cases the
+    shortcuts stop growing, and only the starts walk on, by a fixed stride.
 
     With ``routes``, each link has a one-element array ``route``, and each path gets the smallest
     concatenation of these among its shortest routes (null at depth 0).
@@ -37,12 +40,15 @@ def shortest_paths(
     starts = starts.toDF("source")
     walk = _Walk(links, max_depth, routes)
     link_count = walk.path_count
-    worthwhile = (
-        link_count <= BROADCAST_ROWS.of(links) or starts.count() >= link_count * _STARTS_PER_LINK
-    )
+    has_many_starts = cache(lambda: starts.count() >= link_count * _STARTS_PER_LINK)
+
+    def doubling_pays() -> bool:
+        if walk.path_count <= link_count * _THIN_PATHS_PER_LINK:
+            return link_count <= BROADCAST_ROWS.of(links) or has_many_starts()
+        return has_many_starts() and walk.cost_of_doubling() <= walk.path_count * _ROUTES_PER_PATH
 
     shortcuts, stride = walk.as_shortcuts(), 1
-    while walk.unfinished and worthwhile and walk.path_count <= link_count * _SHORTCUTS_PER_LINK:
+    while walk.unfinished and doubling_pays():
         shortcuts, stride = walk.as_shortcuts(), walk.depth
         walk.advance(shortcuts, stride)
     if walk.unfinished:
@@ -102,6 +108,14 @@ class _Walk:
         )
         return broadcast_within_limit(renamed, self.path_count)
 
+    def cost_of_doubling(self) -> int:
+        """How many routes would result from extending the longest paths by all known paths."""
+        ends = self.paths.selectExpr(
+            f"stack(2, node, int(depth = {self.depth}), 0, source, 0, 1) AS (via, arrives, leaves)"
+        )
+        routes = ends.groupBy("via").agg(F.expr("double(sum(arrives)) * sum(leaves) AS routes"))
+        return int(routes.agg(F.sum("routes")).first()[0])
+
     def advance(self, shortcuts: DataFrame, stride: int) -> None:
         """Go ``stride`` levels deeper; ``shortcuts`` must hold all paths up to that length."""
         covered, self.depth = self.depth, min(self.depth + stride, self._max_depth)

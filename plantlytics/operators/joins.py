@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantlytics.functions.columns import all_of
+from plantlytics.functions.columns import all_of, any_of
 from plantlytics.operators.sizing import JOIN_PARTNERS, crowded_keys
 
+_MOST_RANGES = 64
+
 
 def union_all(*parts: DataFrame) -> DataFrame:
     """All rows of the parts, matched by column name; a column that a part lacks is null."""
@@ -27,6 +29,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def near_ids(wanted: DataFrame, column: str) -> Column:
+    """A filter that all the wanted ids pass, made of a few literal ranges.
+
+    Put before a join, it lets the scan skip Parquet files and row groups by their statistics. Ids
+    mostly rise with time, so a batch of recent ids and some late ones skips most of a history.
+    """
+    key = F.col(column)
+    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return key.isNull()
+    dropped_bits = ((highest - lowest) // _MOST_RANGES).bit_length()
+    ranges = wanted.groupBy(F.shiftright(key, dropped_bits)).agg(F.min(key), F.max(key))
+    in_ranges = [key.between(low, high) for _, low, high in ranges.dropna().collect()]
+    return any_of([key.isNull(), *in_ranges])
+
+
 def unique_matches(table: DataFrame, key: str, value: str) -> DataFrame:
     """The ``value`` of each non-null key that occurs exactly once; ambiguous keys are left out."""
     return (

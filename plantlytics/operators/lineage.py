@@ -61,7 +61,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], T], at_once: int = 4)
 
     The last passes of a graph walk occupy few executors, so the other steps fill the cluster.
     """
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(at_once) as pool:
-        started = [pool.submit(inherit(step)) for step in steps]
+        # Each step is wrapped on its own, to get its own copy of the caller's job group and tags.
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in started]

@@ -7,7 +7,7 @@ its own and then combined with a one-row summary of the slices before or after i
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +27,11 @@ class Scan:
     aggregate: Callable[[ColumnOrName], Column]
     combine: Callable[[Column, Column], Column]
     looks_ahead: bool = False
+    subgroup: tuple[str, ...] = ()
+
+    def within(self, *subgroup: str) -> "Scan":
+        """The same scan over the rows that also agree in these columns, at no extra shuffle."""
+        return replace(self, subgroup=subgroup)
 
     def over(self, value: ColumnOrName, keys: Sequence[str], order: Sequence[str]) -> Column:
         """The aggregate as a window function.
@@ -35,7 +40,7 @@ class Scan:
         every row, but extends a frame that starts at the first.
         """
         direction = F.desc if self.looks_ahead else F.asc
-        window = Window.partitionBy(*keys).orderBy(*map(direction, order))
+        window = Window.partitionBy(*keys, *self.subgroup).orderBy(*map(direction, order))
         return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
@@ -76,12 +81,10 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans:
     """
     crowded = crowded_keys(rows, keys, GROUP_ROWS)
     if crowded is None:
-        return rows.withColumns(
-            {
-                name: scan.combine(scan.over(scan.value, keys, order), F.lit(None))
-                for name, scan in scans.items()
-            }
-        )
+        for name, scan in scans.items():
+            within_group = scan.over(scan.value, keys, order)
+            rows = rows.withColumn(name, scan.combine(within_group, F.lit(None)))
+        return rows
 
     # Range boundaries come from a sample, so the slices are fixed before they are read twice.
     sliced = checkpoint(
@@ -90,32 +93,41 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans:
         .withColumn("_slice", F.spark_partition_id())
     )
     whole = lookup(rows, crowded, keys, "left_anti").withColumn("_slice", F.lit(0))
-    slice_keys = [*keys, "_slice"]
+    scanned = sliced.unionByName(whole)
+    for name, scan in scans.items():
+        scanned = scanned.withColumn(name, scan.over(scan.value, [*keys, "_slice"], order))
+    for subgroup in dict.fromkeys(scan.subgroup for scan in scans.values()):
+        alike = {name: scan for name, scan in scans.items() if scan.subgroup == subgroup}
+        carried = broadcast_if_small(_carried_over(sliced, keys, subgroup, alike))
+        scanned = lookup(scanned, carried, [*keys, *subgroup, "_slice"])
+    return scanned.select(
+        *rows.columns,
+        *(
+            scan.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
+            for name, scan in scans.items()
+        ),
+    )
+
+
+def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *more: str) -> DataFrame:
+    """Add ``next``: the order columns and ``more`` of the following row, null in the last."""
+    return running(rows, keys, order, next=min_after(F.struct(*order, *more)))
+
 
+def _carried_over(
+    sliced: DataFrame, keys: Sequence[str], subgroup: Sequence[str], scans: dict[str, Scan]
+) -> DataFrame:
+    """What each scan has gathered by the time it enters a slice."""
+    slice_keys = [*keys, *subgroup, "_slice"]
     summaries = sliced.groupBy(*slice_keys).agg(
         *(scan.aggregate(scan.value).alias(name) for name, scan in scans.items())
     )
     # A sum of sums would be so wide a decimal that adding to it loses places; hence the cast.
     types = dict(summaries.dtypes)
-    carried = summaries.select(
+    return summaries.select(
         *slice_keys,
         *(
             scan.over(name, keys, ["_slice"]).cast(types[name]).alias(f"_carried_{name}")
             for name, scan in scans.items()
         ),
     )
-    scanned = sliced.unionByName(whole).withColumns(
-        {name: scan.over(scan.value, slice_keys, order) for name, scan in scans.items()}
-    )
-    return lookup(scanned, broadcast_if_small(carried), slice_keys).select(
-        *rows.columns,
-        *(
-            scan.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
-            for name, scan in scans.items()
-        ),
-    )
-
-
-def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *more: str) -> DataFrame:
-    """Add ``next``: the order columns and ``more`` of the following row, null in the last."""
-    return running(rows, keys, order, next=min_after(F.struct(*order, *more)))

@@ -27,7 +27,7 @@ BROADCAST_ROWS = Limit("spark.plantlytics.broadcastRows", 500_000)
 GROUP_ROWS = Limit("spark.plantlytics.groupRows", 100_000)
 """The most rows of one key that are sorted in a single task."""
 
-JOIN_PARTNERS = Limit("spark.plantlytics.joinPartners", 500)
+JOIN_PARTNERS = Limit("spark.plantlytics.joinPartners", 1000)
 """The most rows of one key that a many-to-many join pairs with a row in a single task."""
 
 _SAMPLED_ROWS_AT_LIMIT = 200
@@ -49,21 +49,23 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return broadcast_within_limit(rows, measured["rows"])
 
 
+def looks_small(rows: DataFrame, limit: Limit) -> bool:
+    """Whether the planner expects so few bytes that a closer look would cost more than it saves."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= limit.of(rows) * _STORED_BYTES_PER_ROW
+
+
 def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: Limit) -> DataFrame | None:
     """The keys that hold more rows than the limit, with their ``_key_rows``; None without any.
 
     The counts come from a sample, so a key near the limit may fall on either side. The answer is
     checkpointed, so that every reader divides the keys in the same way.
     """
-    most = limit.of(rows)
-    if _estimated_bytes(rows) <= most * _STORED_BYTES_PER_ROW:
+    if looks_small(rows, limit):
         return None
+    most = limit.of(rows)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / most)
     sample = rows.select(*keys).sample(fraction, seed=0)
     counts = sample.groupBy(*keys).agg(F.ceil(F.count("*") / fraction).alias("_key_rows"))
     crowded, measured = checkpoint_measured(counts.where(F.col("_key_rows") > most))
     return broadcast_within_limit(crowded, measured["rows"]) if measured["rows"] else None
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,5 +1,7 @@
 """Looking up the version of a value that is valid at a given moment."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ _OPEN_END = 2**58
 _MOST_BUCKETS = 20_000
 
 
-def resolve_versions(versions: DataFrame) -> DataFrame:
-    """Cut overlapping ``(valid_from, valid_to, value)`` rows into consecutive segments.
+def resolve_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut each key's overlapping ``(valid_from, valid_to, value)`` rows into consecutive segments.
 
     ``valid_to`` is excluded, and null is an open end. Of the versions valid at a moment, the one
     that started last wins, even if its value is null; among equal starts the greatest value wins.
@@ -24,18 +26,19 @@ def resolve_versions(versions: DataFrame) -> DataFrame:
     still valid applies again.
     """
     intervals = versions.select(
-        F.lit(0).alias("series"), *_bounds(), F.struct("valid_from", "value").alias("value")
+        *keys, *_bounds(), F.struct("valid_from", "value").alias("value")
     ).where("start < end")
     changes = (
-        intervals.selectExpr("series", "explode(array(start, end)) AS at")
+        intervals.selectExpr(*keys, "explode(array(start, end)) AS at")
         .where(F.col("at") < _OPEN_END)
         .distinct()
     )
-    winners = best_covering(changes, intervals, ["series"], F.max)
+    winners = best_covering(changes, intervals, keys, F.max)
     return (
-        with_next(changes, ["series"], ["at"])
-        .join(winners, "at", "left")
+        with_next(changes, keys, ["at"])
+        .join(winners, [*keys, "at"], "left")
         .select(
+            *keys,
             from_micros("at").alias("valid_from"),
             from_micros("next.at").alias("valid_to"),
             "value.value",

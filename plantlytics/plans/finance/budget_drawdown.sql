@@ -18,6 +18,7 @@ SELECT center_id, account_id, 2026 AS "year", trim(code, ' ') AS center_code,
        (100 * actual / nullif(planned, 0))::DECIMAL(38, 9)::DECIMAL(28, 2) AS spent_percent,
        CASE sign(planned - actual) WHEN -1 THEN 'EXCEEDED' WHEN 0 THEN 'EXHAUSTED'
             WHEN 1 THEN 'WITHIN_BUDGET' ELSE 'NOT_SET' END AS status,
-       if(moves_without_rate = 0, in_euros, NULL)::DECIMAL(38, 8)::DECIMAL(28, 2) AS spent_converted,
+       if(moves_without_rate = 0, in_euros, NULL)::DECIMAL(38, 8)::DECIMAL(28, 2)
+           AS spent_converted,
        move_count, moves_without_rate
 FROM lines JOIN managed_centers USING (center_id) JOIN budget_accounts USING (account_id)

@@ -6,13 +6,13 @@ attributes, under a key that holds the year and the center's code.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantlytics.defaults import YEAR
 from plantlytics.functions.attributes import attribute_map, is_number, parse_number
-from plantlytics.functions.columns import ColumnOrName, present
-from plantlytics.functions.numbers import TOTAL, or_zero, rounded, rounded_quotient
+from plantlytics.functions.columns import present
+from plantlytics.functions.numbers import TOTAL, as_money, or_zero, rounded, rounded_quotient
 from plantlytics.functions.text import non_blank
 from plantlytics.functions.times import in_year, month_of, months_of_year
 from plantlytics.plans.finance.currency import CURRENCY, converted_totals, with_rates
@@ -78,11 +78,6 @@ def unreadable_budgets(accounts: DataFrame) -> DataFrame:
     return as_findings(values, "code_lists", "NUMBER")
 
 
-def as_money(amount: ColumnOrName) -> Column:
-    """An amount as the budget reports show it, with two places."""
-    return rounded(amount, 2, precision=28)
-
-
 def budget_vs_actual(budgets: DataFrame, totals: DataFrame, how: str = "full") -> DataFrame:
     """Set budgets against ``converted_totals``. The status comes from the unrounded amounts."""
     budget, spent = F.col("budget"), or_zero("spent")

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlytics.defaults import YEAR
-from plantlytics.functions.numbers import or_zero, rounded, total
-from plantlytics.functions.times import in_year, moment
+from plantlytics.functions.numbers import as_money, or_zero, rounded, total
+from plantlytics.functions.times import in_year, moment, month_of
 from plantlytics.operators.joins import union_all
 from plantlytics.operators.lineage import checkpoint
 from plantlytics.operators.running import max_before, running
 from plantlytics.operators.validity import Timeline, resolve_versions
+from plantlytics.plans.finance.dimensions import EXPENSE_PREFIX, read_accounts
 from plantlytics.plans.finance.ledger import read_postings
 from plantlytics.sources.schemas import RATE
 from plantlytics.sources.tables import Source, read_code_list
@@ -23,8 +24,8 @@ CURRENCY = "EUR"
 def rate_segments(rates: DataFrame, currency: str) -> DataFrame:
     """The currency's rate through time: the imported rate, else the fixed one; 0 is no rate."""
     usable = F.expr("coalesce(nullif(imported_rate, 0), nullif(fixed_rate, 0))").cast(RATE)
-    versions = rates.where(F.col("code") == currency)
-    return resolve_versions(versions.select("valid_from", "valid_to", usable.alias("value")))
+    versions = rates.where(F.col("code") == currency).withColumn("value", usable)
+    return resolve_versions(versions, ["code"])
 
 
 def with_rates(postings: DataFrame, rates: DataFrame, currency: str) -> DataFrame:
@@ -61,6 +62,22 @@ def converted_moves(spark: SparkSession, source: Source, *, currency: str = CURR
     )
 
 
+def monthly_converted_expenses(
+    spark: SparkSession, source: Source, *, currency: str = CURRENCY
+) -> DataFrame:
+    """Total the expenses of every cost center and month in both currencies, for group reporting."""
+    expenses = (
+        read_postings(spark, source)
+        .where("time IS NOT NULL")
+        .join(read_accounts(spark, source, EXPENSE_PREFIX), "account_id", "left_semi")
+        .withColumn("month", month_of("time"))
+    )
+    rated = with_rates(expenses, read_code_list(spark, source, "RATE"), currency)
+    return converted_totals(rated, ["cost_center_id", "month"]).withColumns(
+        {name: as_money(name) for name in ("spent", "spent_converted")}
+    )
+
+
 def rate_gaps(
     spark: SparkSession, source: Source, *, year: int = YEAR, currency: str = CURRENCY
 ) -> DataFrame:
@@ -70,10 +87,10 @@ def rate_gaps(
         F.col("value").isNotNull() & (F.col("valid_from") < end)
     )
     year_end = spark.range(1, numPartitions=1).select(end.alias("valid_from"))
-    resumptions = checkpoint(union_all(covered, year_end).withColumn("currency", F.lit(currency)))
+    resumptions = checkpoint(union_all(covered, year_end).withColumn("code", F.lit(currency)))
     covered_to = max_before(F.coalesce("valid_to", end))
     gaps = (
-        running(resumptions, ["currency"], ["valid_from"], covered_to=covered_to)
+        running(resumptions, ["code"], ["valid_from"], covered_to=covered_to)
         .select(F.greatest("covered_to", start), "valid_from")
         .toDF("gap_from", "gap_to")
         .where("gap_from < gap_to")

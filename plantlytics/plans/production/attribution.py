@@ -83,7 +83,8 @@ class Attribution:
             "id", F.col("goods_id").alias("source"), to_micros("created_at").alias("time")
         )
         if batch_ids is not None:
-            self._subjects = checkpoint(self._subjects.join(batch_ids.toDF("id"), "id", "left_semi"))
+            chosen = self._subjects.join(batch_ids.toDF("id"), "id", "left_semi")
+            self._subjects = checkpoint(chosen)
 
     def by_genealogy(self, strongest_only: bool = False) -> DataFrame:
         """Candidates of priorities 1 to 3.
@@ -202,18 +203,21 @@ class Attribution:
             )
         )
 
-    def best(self) -> DataFrame:
-        """The one best order of each batch that has any candidate."""
-        candidates = side_by_side(
+    def contenders(self) -> list[DataFrame]:
+        """The candidates that could win: by genealogy, plan, plan number and nearest batch."""
+        return side_by_side(
             self._spark,
             lambda: self.by_genealogy(strongest_only=True),
             lambda: self.by_plan(strongest_only=True),
             self.by_plan_number,
             self.by_nearest_batch,
         )
+
+    def best(self) -> DataFrame:
+        """The one best order of each batch that has any candidate."""
         types = F.map_from_arrays(F.lit([*ASSIGNMENT_TYPES]), F.lit([*ASSIGNMENT_TYPES.values()]))
         days = F.when(F.col("priority") == NEAREST_BATCH, _days_difference())
-        return strongest(union_all(*candidates)).select(
+        return strongest(union_all(*self.contenders())).select(
             "batch_id",
             "sales_order_id",
             "priority",

@@ -1,6 +1,7 @@
 -- uses: balanced_transfers, effective_stock_moves
 WITH legs AS (
-    SELECT [stock_document_id, stock_id, goods_id, batch_id, reserving_batch_id]::TEXT AS transfer, *
+    SELECT [stock_document_id, stock_id, goods_id, batch_id, reserving_batch_id]::TEXT
+               AS transfer, *
     FROM effective_stock_moves
     WHERE transfer IN (
         SELECT [stock_document_id, stock_id, goods_id, batch_id, reserving_batch_id]::TEXT

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantlytics.defaults import AS_OF
@@ -15,6 +15,8 @@ from plantlytics.sources.tables import Source, read_table
 
 _SHELF = ("stock_id", "goods_id", "position")
 _BALANCE = "decimal(38,9)"
+# Narrow enough that Spark adds and subtracts it without giving up places.
+_EXACT_SUM = "decimal(34,9)"
 
 
 def stock_running_balance(spark: SparkSession, source: Source) -> DataFrame:
@@ -29,10 +31,14 @@ def stock_running_balance(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("position", non_blank("position"))
         .select("id", *_SHELF, "moved_at", "quantity")
     )
-    order = ["moved_at", "id"]
-    moves = running(moves, ["goods_id"], order, goods_before=sum_before("quantity"))
-    moves = running(moves, _SHELF, order, shelf_before=sum_before("quantity"))
-    return moves.selectExpr(
+    balances = running(
+        moves,
+        ["goods_id"],
+        ["moved_at", "id"],
+        goods_before=sum_before("quantity"),
+        shelf_before=sum_before("quantity").within("stock_id", "position"),
+    )
+    return balances.selectExpr(
         "id",
         "goods_id",
         "moved_at",
@@ -61,6 +67,34 @@ def position_stock(spark: SparkSession, source: Source, *, as_of: datetime = AS_
     )
 
 
+def stock_age(spark: SparkSession, source: Source, *, as_of: datetime = AS_OF) -> DataFrame:
+    """Split what is on hand of each product by the month it came in, to find stock that is ageing.
+
+    Goods are taken to leave oldest first. Transfers only move them, so they don't count.
+    """
+    months = (
+        read_table(spark, source, "stock_moves")
+        .where("goods_id IS NOT NULL AND quantity <> 0 AND NOT document_type <=> 'TRANSFER'")
+        .where(F.col("moved_at") <= moment(as_of))
+        .groupBy("goods_id", month_of("moved_at").alias("month"))
+        .agg(
+            F.expr("sum(quantity) AS change"),
+            F.expr("sum(greatest(quantity, 0)) AS received"),
+        )
+    )
+    # A product has one row per month here, so the calendar bounds these windows.
+    product = Window.partitionBy("goods_id")
+    on_hand = F.sum("change").over(product).cast(_EXACT_SUM)
+    received_since = F.sum("received").over(product.orderBy(F.desc("month"))).cast(_EXACT_SUM)
+    remaining = F.least("received", on_hand - received_since + F.col("received"))
+    return months.select(
+        "goods_id",
+        "month",
+        F.months_between(month_of(moment(as_of)), "month").cast("int").alias("age_months"),
+        remaining.cast(_BALANCE).alias("on_hand"),
+    ).where("on_hand > 0")
+
+
 def reversal_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Check each reversal against the move it cancels.
 

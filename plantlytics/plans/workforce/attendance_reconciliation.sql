@@ -5,7 +5,8 @@ WITH days AS (
            coalesce(work_hours, 0) AS worked,
            if(indirect.indirect_hours <> worked, indirect.indirect_hours, 0) AS other,
            greatest(0, epoch_us(departure - INTERVAL 30 MINUTE)
-                       - epoch_us(greatest(punched.arrived_at, work_date + TIME '06:00'))) AS attended
+                       - epoch_us(greatest(punched.arrived_at, work_date + TIME '06:00')))
+               AS attended
     FROM daily_punch_bounds punched
     FULL JOIN net_work_hours USING (person_id, work_date)
     LEFT JOIN imputed_departures imputed USING (person_id, work_date)

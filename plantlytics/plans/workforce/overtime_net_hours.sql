@@ -8,7 +8,8 @@ WITH timed AS (
 )
 SELECT request_id::TEXT AS request_id, ordered_by, firstname AS first_name, lastname AS last_name,
        timed.planned_from, timed.planned_to, actual_from, actual_to,
-       if(unreturned OR timed.planned_from IS NULL, NULL, paused / 60)::DECIMAL(18, 2) AS break_hours,
+       if(unreturned OR timed.planned_from IS NULL, NULL, paused / 60)::DECIMAL(18, 2)
+           AS break_hours,
        if(unreturned, NULL, if(net < 0, 0, net / 60))::DECIMAL(18, 2) AS net_hours,
        CASE WHEN unreturned THEN 'MISSING_BREAK_RETURN' WHEN net >= 0 THEN 'OK'
             WHEN net < 0 THEN 'BREAKS_EXCEED_OVERTIME' ELSE 'MISSING_DEPARTURE' END AS status,

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from plantlytics.defaults import AS_OF, BASE_URL
 from plantlytics.functions.columns import ColumnOrName, present
-from plantlytics.functions.numbers import or_zero
+from plantlytics.functions.numbers import or_zero, rounded_quotient, total
 from plantlytics.functions.text import entity_link, non_blank
 from plantlytics.functions.times import minute_text, month_of
-from plantlytics.operators.joins import lookup
+from plantlytics.operators.joins import fan_out_join, lookup, union_all
 from plantlytics.operators.lineage import checkpoint, side_by_side
 from plantlytics.plans.production.supply import SupplyTrace
 from plantlytics.plans.quality.findings import FindingsHandler, log_findings
@@ -27,6 +27,7 @@ from plantlytics.plans.workforce.overtime import (
     with_net_hours,
     with_reason,
 )
+from plantlytics.plans.workforce.payroll import monthly_pay_on
 from plantlytics.sources.tables import Source, read_code_list, read_names, read_table
 
 _TIMES = ("planned_from", "planned_to", "actual_from", "actual_to")
@@ -85,15 +86,16 @@ def overtime_by_order(
         lambda: _with_actual_times(spark, source, requests, as_of),
         lambda: _supply_trace(spark, source, requests).orders,
     )
-    hours = (
+    hours = checkpoint(
         with_net_hours(actuals, daily_breaks(spark, source, as_of=as_of))
         .where(present("net_hours"))
         .groupBy("batch_id", "person_id")
         .agg(F.count("*").alias("requests"), F.sum("net_hours").cast("double").alias("hours"))
     )
     order_counts = orders.groupBy("batch_id").agg(F.count("*").alias("order_count"))
+    hours = lookup(hours, order_counts, ["batch_id"])
     return (
-        hours.join(lookup(orders, order_counts, ["batch_id"]), "batch_id", "left")
+        union_all(fan_out_join(hours, orders, ["batch_id"]), hours.where("order_count IS NULL"))
         .groupBy("sales_order_id")
         .agg(
             F.sum("requests").alias("request_count"),
@@ -126,6 +128,39 @@ def overtime_year_to_date(
     )
 
 
+def overtime_cost(
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: datetime = AS_OF,
+    process_id: int = OVERTIME_PROCESS,
+    hours_per_month: int = 174,
+    premium_percent: int = 25,
+) -> DataFrame:
+    """Price the net overtime of each cost center and month at its people's pay plus a premium.
+
+    The pay is that of the person's best-paid position on the day the overtime starts.
+    ``unpriced_hours`` are those of people without one, which the cost leaves out.
+    """
+    actuals = actual_overtime(spark, source, as_of=as_of, process_id=process_id)
+    people = read_table(spark, source, "people").withColumnRenamed("id", "person_id")
+    days = (
+        with_net_hours(actuals, daily_breaks(spark, source, as_of=as_of))
+        .where(present("net_hours"))
+        .groupBy("person_id", F.to_date("planned_from").alias("day"))
+        .agg(F.sum("net_hours").cast("decimal(14,2)").alias("hours"))
+        .join(people, "person_id", "left")
+        .withColumn("pay", monthly_pay_on(F.col("day")))
+    )
+    with_premium = total(F.expr("hours * pay * 100")) * (100 + premium_percent)
+    cost = rounded_quotient(with_premium, F.lit(hours_per_month * 100 * 100), 2)
+    return days.groupBy("cost_center_id", month_of("day").alias("month")).agg(
+        _as_hours(F.sum("hours")).alias("net_hours"),
+        _as_hours(F.expr("sum(if(pay IS NULL, hours, 0))")).alias("unpriced_hours"),
+        cost.cast("decimal(28,2)").alias("cost"),
+    )
+
+
 def _requests_with_batches(spark: SparkSession, source: Source, process_id: int) -> DataFrame:
     """Several steps read the requests, so their attributes are parsed once and kept."""
     batches = read_table(spark, source, "batches")

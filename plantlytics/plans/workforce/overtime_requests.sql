@@ -1,7 +1,9 @@
 -- uses: planned_times
 SELECT id AS request_id, entity_id AS person_id,
-       (SELECT planned FROM planned_times WHERE id = run.id AND key = 'overtime_from') AS planned_from,
-       (SELECT planned FROM planned_times WHERE id = run.id AND key = 'overtime_to') AS planned_to,
+       (SELECT planned FROM planned_times WHERE id = run.id AND key = 'overtime_from')
+           AS planned_from,
+       (SELECT planned FROM planned_times WHERE id = run.id AND key = 'overtime_to')
+           AS planned_to,
        free_attributes ->> 'overtime_ordered_by' AS ordered_by,
        free_attributes ->> 'batch_number' AS batch_number,
        if(len(batch_ids) = 1, batch_ids[1], NULL) AS batch_id,

@@ -15,6 +15,19 @@ from plantlytics.plans.finance.ledger import read_postings
 from plantlytics.sources.tables import Source, read_table
 
 
+def monthly_pay_on(day: Column) -> Column:
+    """On a row of people: the pay of the best-paid position in force on a day; null without one."""
+
+    def best_pay(contract: Column) -> Column:
+        in_force = day.between(
+            F.coalesce(contract.valid_from, day), F.coalesce(contract.valid_to, day)
+        )
+        pay = F.array_max(F.transform(contract.job_positions, _total_pay))
+        return F.when(in_force & ~contract.deleted, pay)
+
+    return F.array_max(F.transform("contracts", best_pay))
+
+
 def payroll_roster(
     spark: SparkSession, source: Source, *, as_of: datetime | date = AS_OF
 ) -> DataFrame:
@@ -35,7 +48,7 @@ def payroll_roster(
             F.col("job.wage").alias("base_wage"),
             or_zero("job.wage_variable_component1").alias("variable_1"),
             or_zero("job.wage_variable_component2").alias("variable_2"),
-            _total_pay().alias("total_pay"),
+            _total_pay(F.col("job")).alias("total_pay"),
             "valid_from",
         )
         .orderBy(F.asc_nulls_last("last_name"), F.asc_nulls_last("first_name"))
@@ -50,7 +63,7 @@ def payroll_against_ledger(spark: SparkSession, source: Source, *, year: int = Y
     contracted = (
         _contracts(read_table(spark, source, "people"))
         .withColumn("job", F.explode_outer("job_positions"))
-        .withColumns({"pay": _total_pay(), "month": F.explode(months_of_year(year))})
+        .withColumns({"pay": _total_pay(F.col("job")), "month": F.explode(months_of_year(year))})
         .where("month BETWEEN coalesce(valid_from, month) AND coalesce(valid_to, month)")
         .select("cost_center_id", "month", "person_id", "pay")
     )
@@ -78,9 +91,5 @@ def _contracts(people: DataFrame) -> DataFrame:
     ).where("NOT deleted")
 
 
-def _total_pay() -> Column:
-    return (
-        F.col("job.wage")
-        + or_zero("job.wage_variable_component1")
-        + or_zero("job.wage_variable_component2")
-    )
+def _total_pay(job: Column) -> Column:
+    return job.wage + or_zero(job.wage_variable_component1) + or_zero(job.wage_variable_component2)

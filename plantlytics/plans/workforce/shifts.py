@@ -5,12 +5,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlytics.functions.columns import present
-from plantlytics.functions.times import HOUR, MICROSECOND, SECOND, elapsed, hour_of, whole_units
+from plantlytics.functions.columns import is_not_true, present
+from plantlytics.functions.times import (
+    HOUR,
+    MICROSECOND,
+    MINUTE,
+    SECOND,
+    elapsed,
+    hour_of,
+    whole_units,
+)
+from plantlytics.operators.joins import union_all
 from plantlytics.operators.lineage import checkpoint
-from plantlytics.operators.running import with_next
+from plantlytics.operators.running import max_before, running, with_next
 from plantlytics.operators.temporal import as_of_join
-from plantlytics.plans.workforce.overtime import OVERTIME_PROCESS, read_requests, real_punches
+from plantlytics.plans.workforce.overtime import OVERTIME_PROCESS, PLAN, read_requests, real_punches
 from plantlytics.sources.tables import Source, read_table, read_work
 
 MAX_SHIFT = timedelta(hours=24)
@@ -82,6 +91,61 @@ def hourly_presence(
     )
 
 
+def short_rest_periods(
+    spark: SparkSession,
+    source: Source,
+    *,
+    min_rest: timedelta = timedelta(hours=11),
+    max_shift: timedelta = MAX_SHIFT,
+    process_id: int = OVERTIME_PROCESS,
+) -> DataFrame:
+    """Find the shifts that began less than the required rest after the person's last one ended."""
+    shifts = checkpoint(shift_sessions(spark, source, max_shift=max_shift, process_id=process_id))
+    return (
+        running(shifts, ["person_id"], ["arrived_at", "punch_id"], rest_from=max_before("left_at"))
+        .where(F.expr("arrived_at - rest_from") < F.lit(min_rest))
+        .select("punch_id", "person_id", "rest_from", "arrived_at")
+        .withColumn("rest_minutes", elapsed("rest_from", "arrived_at", MINUTE))
+    )
+
+
+def unrequested_overtime(
+    spark: SparkSession,
+    source: Source,
+    *,
+    usual_shift: timedelta = timedelta(hours=9),
+    max_shift: timedelta = MAX_SHIFT,
+    process_id: int = OVERTIME_PROCESS,
+) -> DataFrame:
+    """Find the shifts longer than usual that no overtime request of their person overlaps.
+
+    The overtime reports start from requests, so they never show these hours.
+    """
+    long_shifts = checkpoint(
+        shift_sessions(spark, source, max_shift=max_shift, process_id=process_id)
+        .where(F.expr("left_at - arrived_at") > F.lit(usual_shift))
+        .selectExpr("*", "left_at AS moment")
+    )
+    requests = (
+        checkpoint(read_requests(spark, source, process_id).select(*PLAN))
+        .where("planned_from < planned_to")
+        .withColumnRenamed("planned_from", "moment")
+    )
+    # At its end, each shift learns how far the requests that began before then reach.
+    timeline = running(
+        union_all(long_shifts, requests),
+        ["person_id"],
+        ["moment", "request_id"],
+        requested_to=max_before("planned_to"),
+    )
+    extra = elapsed(F.col("arrived_at") + usual_shift, "left_at", MINUTE)
+    return (
+        timeline.where(present("punch_id") & is_not_true(F.expr("requested_to > arrived_at")))
+        .select("punch_id", "person_id", "arrived_at", "left_at")
+        .withColumn("extra_minutes", extra)
+    )
+
+
 def work_presence_check(spark: SparkSession, source: Source) -> DataFrame:
     """Give each work record its person's last punch, to find work booked while away."""
     records = (

@@ -119,19 +119,23 @@ class ErpSource(Mapping[str, DataFrame]):
         )
 
     def _process_executions(self) -> DataFrame:
-        steps = self._read("process_step_executions")
-        steps = self._looked_up(steps, "process_step_definitions", "process_step_definition_id", "type")
+        steps = self._looked_up(
+            self._read("process_step_executions"),
+            "process_step_definitions",
+            "process_step_definition_id",
+            "type",
+        )
         return _with_lists(
             self._read("process_executions"), steps=_lines(steps, "process_execution_id", *_STEP)
         )
 
     def _accounting_documents(self) -> DataFrame:
         rows = self._read("accounting_documents")
-        rows = self._looked_up(rows, "addresses", "address_id", "name AS address_name", "company_id")
-        return self._looked_up(rows, "companies", "company_id", "name AS company_name")
+        rows = self._looked_up(rows, "addresses", "address_id", "name address_name", "company_id")
+        return self._looked_up(rows, "companies", "company_id", "name company_name")
 
     def _goods(self) -> DataFrame:
-        goods = self._read("goods")
+        goods, parts = self._read("goods"), self._read("bill_of_material_items")
         components = self._read("operation_bill_of_material_items")
         operations = _with_lists(
             self._read("workflow_operations"),
@@ -141,7 +145,7 @@ class ErpSource(Mapping[str, DataFrame]):
         listers = goods.groupBy("workflow_id").agg(F.min("id").alias("lister"))
         return _with_lists(
             goods,
-            bom=_lines(self._read("bill_of_material_items"), "goods_id", "part_goods_id", "ignored"),
+            bom=_lines(parts, "goods_id", "part_goods_id", "ignored"),
             operations=_lines(
                 operations.join(listers, "workflow_id"), "lister", "id", "deleted", "component_ids"
             ),

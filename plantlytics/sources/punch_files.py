@@ -25,19 +25,24 @@ def punch_lines(punches: DataFrame) -> DataFrame:
     return punches.select(F.to_json(F.struct(*_COLUMNS), options).alias("line"))
 
 
-def judge_lines(lines: DataFrame, people: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """``(line, punch, outcome, copies)`` for lines of text; ``copies`` adds up to all lines.
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct ``line`` with its ``count``, and with its ``punch`` and ``id`` if it is valid.
 
-    Of the valid lines of an id, all but one are RESENT, and all are if the id is among the
-    ``stored`` punches. Equal lines are counted first, so a terminal that is stuck resending one
-    line costs next to nothing.
+    Equal lines are counted first, so a terminal stuck resending one line costs next to nothing.
     """
     # from_json stops reading at the first closing brace; the brackets expose anything after it.
     is_json = F.json_array_length(F.concat(F.lit("["), "line", F.lit("]"))) == 1
     punch = F.when(is_json, F.from_json("line", ddl(_COLUMNS), STRICT_JSON))
     parsed = checkpoint(lines.toDF("line").groupBy("line").count().withColumn("punch", punch))
-    parsed = parsed.select("*", "punch.id", "punch.person_id")
+    return parsed.select("*", "punch.id", "punch.person_id")
+
+
+def judge_lines(parsed: DataFrame, people: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """``(line, punch, outcome, copies)`` for parsed lines; ``copies`` adds up to all lines.
 
+    Of the valid lines of an id, all but one are RESENT, and all are if the id is among the
+    ``stored`` punches.
+    """
     firsts = parsed.groupBy("id").agg(F.min("line").alias("first_line"))
     if stored is not None:
         firsts = firsts.join(stored.select("id"), "id", "left_anti")
@@ -88,7 +93,9 @@ class PunchStore:
         )
 
     def _store(self, label: str, lines: DataFrame, people: DataFrame) -> None:
-        judged = judge_lines(lines, people, self.accepted.read() if self.accepted.labels() else None)
+        parsed = parse_lines(lines)
+        stored = self.accepted.read(parsed.select("id")) if self.accepted.exists() else None
+        judged = judge_lines(parsed, people, stored)
         is_accepted = F.col("outcome") == ACCEPTED
         # The quarantine goes first: once the punches are stored, a retry would call them resent.
         self.quarantine.append(

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantlytics.functions.times import month_of
-from plantlytics.operators.joins import lookup, union_all
+from plantlytics.operators.joins import lookup, near_ids, union_all
 from plantlytics.operators.ranking import first_per_group
+from plantlytics.operators.sizing import GROUP_ROWS, looks_small
 from plantlytics.sources.folders import Folder
 
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
@@ -33,7 +34,8 @@ class StoredTable:
 
     With ``by_month_of``, commits are divided by the month of that column, and scoped reads open
     only the months they need. After ``compact_after`` commits, the whole state is written as a
-    commit without a label, and readers start from there.
+    commit without a label, and readers start from there. Earlier commits then serve only to read
+    past states and to recognise their labels.
     """
 
     def __init__(self, folder: Folder, *, by_month_of: str | None = None, compact_after: int = 50):
@@ -41,6 +43,10 @@ class StoredTable:
         self._by_month_of = by_month_of
         self._compact_after = compact_after
 
+    def exists(self) -> bool:
+        """Whether anything has been committed. Until then the table has no columns to read."""
+        return bool(self._folder.names())
+
     def labels(self) -> list[str]:
         """The labels applied so far, oldest first."""
         return [label for label in map(_label_of, self._folder.names()) if label]
@@ -57,18 +63,28 @@ class StoredTable:
     def read(self, scope: DataFrame | None = None, *, after: str | None = None) -> DataFrame:
         """The current rows, or the rows as they stood ``after`` a label was applied.
 
-        With a ``scope``, only the rows that agree with one of its rows in all its columns.
+        With a ``scope``, only the rows that agree with one of its rows in all its columns. Files
+        that cannot hold such rows, by their month or by their ids, are skipped.
         """
         commits = self._folder.names()
         if after is not None:
             commits = commits[: commits.index(self._commit_of(after)) + 1]
-        rows = self._open(_since_compaction(commits))
-        return self._state(rows if scope is None else self._within(rows, scope)).drop("_removed")
+        return self._read(commits, scope)
+
+    def read_before(self, label: str, scope: DataFrame | None = None) -> DataFrame:
+        """The rows as they stood before a label was applied."""
+        commits = self._folder.names()
+        earlier = commits[: commits.index(self._commit_of(label))]
+        return self._read(earlier, scope) if earlier else self.changed_by(label).limit(0)
 
     def changed_by(self, label: str) -> DataFrame:
         """The rows that one commit wrote."""
         return self._open([self._commit_of(label)]).drop("commit", "in_month", "_removed")
 
+    def _read(self, commits: list[str], scope: DataFrame | None) -> DataFrame:
+        rows = self._open(_since_compaction(commits))
+        return self._state(rows if scope is None else self._within(rows, scope)).drop("_removed")
+
     def _state(self, committed: DataFrame) -> DataFrame:
         return committed.drop("commit", "in_month")
 
@@ -77,18 +93,20 @@ class StoredTable:
             # The calendar bounds this list, and only literals prune folders before the scan.
             months = scope.agg(F.collect_set(month_of(self._by_month_of))).first()[0]
             rows = rows.where(F.col("in_month").isin(months) | F.col("in_month").isNull())
+        elif scope.dtypes[0][1] == "bigint" and not looks_small(rows, GROUP_ROWS):
+            rows = rows.where(near_ids(scope, scope.columns[0]))
         return lookup(rows, scope.distinct(), scope.columns, "left_semi")
 
     def _commit_of(self, label: str) -> str:
         return {_label_of(commit): commit for commit in self._folder.names()}[label]
 
     def _commit(self, suffix: str, rows: DataFrame) -> None:
-        partitions = []
-        if self._by_month_of:
-            rows, partitions = rows.withColumn("in_month", month_of(self._by_month_of)), ["in_month"]
+        partitions = ["in_month"] if self._by_month_of else []
+        if partitions:
+            rows = rows.withColumn("in_month", month_of(self._by_month_of))
             rows = rows.hint("rebalance", *partitions)
-        commit = self._folder / f"commit={len(self._folder.names()) + 1:09d}{suffix}"
-        with commit.publishing() as staging:
+        number = max(map(_number_of, self._folder.names()), default=0) + 1
+        with (self._folder / f"commit={number:09d}{suffix}").publishing() as staging:
             rows.write.partitionBy(partitions).parquet(staging.path)
             staging.write_json(_SCHEMA_FILE, rows.schema.jsonValue())
 
@@ -114,7 +132,7 @@ class KeyedTable(StoredTable):
 
     def restate(self, label: str, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Make ``rows`` all that the table holds within the scope, writing only what differs."""
-        if not self.labels():
+        if not self.exists():
             self.upsert(label, rows)
             return
         whole_row = F.struct(*rows.columns)
@@ -135,6 +153,10 @@ class KeyedTable(StoredTable):
         return super()._state(latest.where("NOT _removed"))
 
 
+def _number_of(commit: str) -> int:
+    return int(commit.partition("-")[0].removeprefix("commit="))
+
+
 def _label_of(commit: str) -> str:
     return commit.partition("-")[2]
 

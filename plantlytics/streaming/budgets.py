@@ -47,7 +47,7 @@ class BudgetSpend:
 
     def _store(self, label: str, totals: DataFrame) -> None:
         # The first batch also brings in the budgets that have no posting yet.
-        lines = budget_vs_actual(self._budgets, totals, "right" if self.lines.labels() else "full")
+        lines = budget_vs_actual(self._budgets, totals, "right" if self.lines.exists() else "full")
         self.lines.upsert(label, lines.drop("spent_percent"))
 
 

@@ -55,7 +55,7 @@ class LaborWindows:
             .withColumn("window_start", F.explode(starts))
             .withColumn("window_end", F.col("window_start") + self._length)
         )
-        if self.windows.labels():
+        if self.windows.exists():
             terms = union_all(terms, self.windows.read(terms.select(*_WINDOW)))
         minutes = {name: F.col(name).cast(TOTAL) for name in _SUMS[1:]}
         self.windows.upsert(label, _summed(terms, *_WINDOW).withColumns(minutes))

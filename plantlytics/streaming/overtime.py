@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plantlytics.defaults import AS_OF
-from plantlytics.functions.columns import ColumnOrName, as_column, is_not_true, present
+from plantlytics.functions.columns import ColumnOrName, is_not_true, present
+from plantlytics.functions.times import from_micros, midnight, to_micros
 from plantlytics.operators.joins import lookup, union_all
-from plantlytics.operators.lineage import checkpoint
+from plantlytics.operators.lineage import checkpoint, checkpoint_measured
+from plantlytics.operators.sizing import broadcast_within_limit
 from plantlytics.plans.workforce.overtime import (
     OVERTIME_PROCESS,
     PLAN,
@@ -60,16 +62,17 @@ class OvertimeDepartures:
         new, known = self._events.changed_by(label), self._events.read()
         requests, departures = known.where(present("request_id")), known.where(present("id"))
 
-        # A new punch matters at its own time, a new request at the departure it may have written.
-        moment = F.coalesce("time", "planned_to")
-        nearby = _overlapping(
-            requests, "planned_from", departure_deadline(), _spans(new, moment, moment)
-        )
+        # A new request matters to others through the punch it may have written at its end.
+        changed = F.coalesce("time", "planned_to")
+        nearby = _Spans(new, changed, changed).meeting(requests, "planned_from", "planned_to")
         affected = checkpoint(
             union_all(new.where(present("request_id")), nearby).select(*PLAN).distinct()
         )
-        searched = _spans(affected, "planned_from", departure_deadline())
-        real = real_punches(requests, _overlapping(departures, "time", "time", searched))
+        searched = _Spans(affected, "planned_from", departure_deadline())
+        real = real_punches(
+            searched.meeting(requests, "planned_to", "planned_to"),
+            searched.meeting(departures, "time", "time"),
+        )
         self.actuals.upsert(label, with_actual_times(affected, real, self._as_of))
 
 
@@ -92,11 +95,24 @@ def stream_overtime_departures(
     return job.actuals.read()
 
 
-def _spans(rows: DataFrame, start: ColumnOrName, end: Column) -> DataFrame:
-    return rows.groupBy("person_id").agg(F.min(start).alias("earliest"), F.max(end).alias("latest"))
+class _Spans:
+    """For each person, the time from the day of their earliest start to their latest end."""
+
+    def __init__(self, rows: DataFrame, start: ColumnOrName, end: ColumnOrName):
+        spans = rows.groupBy("person_id").agg(
+            midnight(F.min(start)).alias("earliest"), F.max(end).alias("latest")
+        )
+        spans, measured = checkpoint_measured(
+            spans, earliest=F.min(to_micros("earliest")), latest=F.max(to_micros("latest"))
+        )
+        self._spans = broadcast_within_limit(spans, measured["rows"])
+        self._overall = [from_micros(F.lit(measured[name] or 0)) for name in ("earliest", "latest")]
+
+    def meeting(self, rows: DataFrame, start: str, end: str) -> DataFrame:
+        """The rows whose period meets their person's span. Files of other times are skipped."""
 
+        def meets(earliest: Column, latest: Column) -> Column:
+            return (F.col(start) <= latest) & (F.col(end) >= earliest)
 
-def _overlapping(rows: DataFrame, start: str, end: ColumnOrName, spans: DataFrame) -> DataFrame:
-    """The rows whose period meets the span of their person."""
-    meets = (F.col(start) <= F.col("latest")) & (as_column(end) >= F.col("earliest"))
-    return lookup(rows, spans, ["person_id"], "inner").where(meets).select(*rows.columns)
+        near = lookup(rows.where(meets(*self._overall)), self._spans, ["person_id"], "inner")
+        return near.where(meets(F.col("earliest"), F.col("latest"))).select(*rows.columns)

@@ -45,13 +45,19 @@ class TestWorkMinutes:
         factor = F.when(F.col("started_at") >= "2026-10-01", 3).otherwise(1)
         changed = records.withColumn("worker_minutes", F.col("worker_minutes") * factor)
         first, second = (
-            rows_of(work_minutes_prediction(spark, {"work_records": rows}), "record_id", "predicted_minutes")
+            rows_of(
+                work_minutes_prediction(spark, {"work_records": rows}),
+                "record_id",
+                "predicted_minutes",
+            )
             for rows in (records, changed)
         )
         assert first == second
         assert first and all(0 <= minutes < np.inf for _, minutes in first)
 
-    @pytest.mark.parametrize(("past", "expected"), [([], [0, 0, 30]), ([work(1, "08:00", 7)], [7] * 3)])
+    @pytest.mark.parametrize(
+        ("past", "expected"), [([], [0, 0, 30]), ([work(1, "08:00", 7)], [7] * 3)]
+    )
     def test_little_or_no_history(self, spark, make_source, past, expected):
         later = [work(1, "2026-11-01", 1, standard, 5) for standard in (None, -1, 30)]
         scored = work_minutes_prediction(spark, make_source(work_records=numbered(past + later)))
@@ -82,7 +88,14 @@ class TestAccountSuggestions:
     def test_only_the_words_decide(self, suggestions):
         rows = suggestions(
             past=[(501, "šrouby M8"), (501, "plech"), (512, "hotel Straße")],
-            later=[(548, " STRASSE "), (512, "straße"), (512, "ŠROUBY"), (501, "?"), (501, ""), (601, "x")],
+            later=[
+                (548, " STRASSE "),
+                (512, "straße"),
+                (512, "ŠROUBY"),
+                (501, "?"),
+                (501, ""),
+                (601, "x"),
+            ],
         )
         assert {text: (row.suggested_group, row.differs) for text, row in rows.items()} == {
             " STRASSE ": ("512", True),
@@ -105,7 +118,9 @@ class TestShiftStarts:
 
         def error(starts):
             clusters = np.searchsorted(starts, values, side="right")
-            means = {n: np.average(values, weights=weights * (clusters == n)) for n in set(clusters)}
+            means = {
+                n: np.average(values, weights=weights * (clusters == n)) for n in set(clusters)
+            }
             return sum(weights * (values - [means[n] for n in clusters]) ** 2)
 
         least = min(error([values[0], *rest]) for rest in combinations(values[1:], 3))
@@ -116,7 +131,10 @@ class TestShiftStarts:
         [
             ([], []),
             (["06:00:59", "06:00"], [(1, 360, 360, 2, 360)]),
-            (["00:00", "05:58", "06:02", "23:59"], [(1, 0, 0, 1, 0), (2, 358, 362, 2, 360), (3, 1439, 1439, 1, 1439)]),
+            (
+                ["00:00", "05:58", "06:02", "23:59"],
+                [(1, 0, 0, 1, 0), (2, 358, 362, 2, 360), (3, 1439, 1439, 1, 1439)],
+            ),
         ],
     )
     def test_clusters(self, spark, make_source, times, expected):
@@ -164,7 +182,8 @@ class TestSpendForecast:
 
     def test_an_autumn_forecast_holds_against_the_real_year(self, spark):
         source = sample_data("sf0.1")
-        query = f"SELECT center_id, account_id, spent::DOUBLE FROM ({specification('budget_drawdown')})"
+        whole_year = specification("budget_drawdown")
+        query = f"SELECT center_id, account_id, spent::DOUBLE FROM ({whole_year})"
         real = {row[:2]: row[2] for row in run_sql(source, query).rows}
         rows = year_end_spend_forecast(spark, source, as_of=at("2026-10-01")).collect()
         spent = np.array([real[row.center_id, row.account_id] for row in rows])
@@ -187,8 +206,8 @@ class TestOrderRanking:
 
     def test_it_ranks_existing_orders_for_the_untraced_batches(self, spark, odd_source):
         rows = order_attribution_model(spark, odd_source).orderBy("order_rank").collect()
-        untraced = f"""SELECT id, created_at FROM batches
-                       WHERE id NOT IN (SELECT batch_id FROM ({specification("order_candidates")}))"""
+        traced = f"SELECT batch_id FROM ({specification('order_candidates')})"
+        untraced = f"SELECT id, created_at FROM batches WHERE id NOT IN ({traced})"
         created = dict(run_sql(odd_source, untraced).rows)
         assert {n for n in created if created[n]} <= {row.batch_id for row in rows} <= set(created)
         assert {(row.sales_order_id,) for row in rows} <= set(

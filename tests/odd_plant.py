@@ -6,7 +6,7 @@ every column is sometimes null.
 
 import json
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 from itertools import count
 
@@ -85,7 +85,7 @@ class _Dice(random.Random):
 
 
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
-    """All twelve tables. Each has dice of its own, so changing one leaves the others as they are."""
+    """All twelve tables. Each has dice of its own, so changing one leaves the others alone."""
     makers = {
         "code_lists": _code_lists,
         "people": _people,
@@ -239,7 +239,9 @@ def _work(dice):
             "finished_at": dice.pick([dice.near(start, (-600, 0, 3, 18, 3600, 43_200, 200_000))]),
             "created_at": dice.pick([dice.near(start, (-60, 7200)), *PERIOD_EDGES[6:10]], null=0.2),
             "quantity": dice.decimal("-1", "0", "1", "2", "2.5", "40"),
-            "worker_minutes": dice.decimal("-30", "0", "0.3", "0.05", "60", "60", "90.1234", "2000"),
+            "worker_minutes": dice.decimal(
+                "-30", "0", "0.3", "0.05", "60", "60", "90.1234", "2000"
+            ),
             "standard_minutes": dice.decimal("-0.05", "0", "30", "45.55"),
             "delivery_bill_id": dice.rarely([1], 0.05),
             "delivery_bill_package_id": dice.rarely([1], 0.05),
@@ -353,7 +355,10 @@ def _goods(dice):
             "free_attributes": dice.rarely([dice.attributes(PLAN=plans)], 0.4),
             "bom": dice.some(lambda: {"part_goods_id": near(number), "ignored": dice.flag()}, 4),
             "operations": dice.some(
-                lambda: {"deleted": dice.flag(), "component_ids": dice.some(lambda: near(number))}, 2
+                lambda: {
+                    "deleted": dice.flag(),
+                    "component_ids": dice.some(lambda: near(number)),
+                }, 2
             ),
         }
         for number in GOODS

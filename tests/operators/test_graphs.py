@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plantlytics.operators.components import connected_components, cycles
 from plantlytics.operators.graph import paths_via, shortest_paths, walk_from
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def chain(nodes):
@@ -82,6 +82,20 @@ def test_shortest_paths_through_a_hub_that_links_everything(pressed):
     assert rows_of(paths) == depths([1, 2, 100], links)
 
 
+def test_shortest_paths_where_everything_reaches_everything(spark):
+    spokes = [link for node in range(1, 80) for link in ((node, 0), (0, node))]
+    links = spokes + chain([1, 100, 101])
+    paths = shortest_paths(link_frame(spark, links), id_frame(spark, range(40)))
+    assert rows_of(paths) == depths(range(40), links)
+
+
+def test_a_long_chain_takes_few_passes(spark):
+    links = spark.range(600).selectExpr("id AS source", "id + 1 AS node")
+    paths = shortest_paths(links, spark.range(600))
+    assert plan_of(paths).count("ExistingRDD") == 11
+    assert paths.count() == paths.where("depth = node - source").count() == 601 * 602 // 2 - 1
+
+
 def test_shortest_paths_from_one_start_in_a_large_graph(pressed):
     paths = shortest_paths(link_frame(pressed, MIXED), id_frame(pressed, [2000]), 4)
     assert rows_of(paths) == depths([2000], MIXED, 4)

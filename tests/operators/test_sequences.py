@@ -44,7 +44,9 @@ def test_running_scans(either_session):
     rows = keyed_times(1)
     tiny = Decimal("0.000000001")
     scanned = running(
-        frame(either_session, rows).withColumn("amount", (F.col("id") * tiny).cast("decimal(24,9)")),
+        frame(either_session, rows).withColumn(
+            "amount", (F.col("id") * tiny).cast("decimal(24,9)")
+        ),
         ["key"],
         ["time", "id"],
         before=sum_before("amount"),
@@ -58,7 +60,9 @@ def test_running_scans(either_session):
         later = [n for t, n in peers if (t, n) > (time, number)]
         return number, sum(earlier) * tiny, sum(later), max(earlier, default=None)
 
-    assert rows_of(scanned, "id", "before", "after", "highest") == sorted(expected(*r) for r in rows)
+    assert rows_of(scanned, "id", "before", "after", "highest") == sorted(
+        expected(*r) for r in rows
+    )
 
 
 def test_a_hot_group_of_equal_times_is_spread_over_the_tasks(spark):
@@ -96,7 +100,9 @@ def test_as_of_join(either_session):
     joined = as_of_join(frame(either_session, rows), frame(either_session, events), ["key"], "time")
 
     def latest(key, time):
-        known = [(t, n) for n, k, t in events if None not in (k, t, time) and k == key and t <= time]
+        known = [
+            (t, n) for n, k, t in events if None not in (k, t, time) and k == key and t <= time
+        ]
         return max(known)[1] if known else None
 
     assert rows_of(joined, "id", "event.id") == sorted((n, latest(k, t)) for n, k, t in rows)
@@ -105,7 +111,9 @@ def test_as_of_join(either_session):
 def test_nearest_join(either_session):
     rows, events = keyed_times(5), keyed_times(6, 25)
     joined = nearest_join(
-        frame(either_session, rows), frame(either_session, events, "value key time"), ["key"], "time"
+        frame(either_session, rows), frame(either_session, events, "value key time"), [
+            "key"
+        ], "time"
     )
     nearest = {}
     for (number, key, time), (value, event_key, event_time) in product(rows, events):
@@ -137,7 +145,12 @@ def test_nearest_linked_finds_the_nearest_event_at_each_depth(either_session):
 
 
 def test_best_covering(either_session):
-    points, intervals = keyed_times(9), [*spans(10), (-1, 1, 5, 5), (-2, 1, 5, -5), (-3, 1, None, 9)]
+    points, intervals = keyed_times(9), [
+        *spans(10),
+        (-1, 1, 5, 5),
+        (-2, 1, 5, -5),
+        (-3, 1, None, 9),
+    ]
     covered = best_covering(
         frame(either_session, points, "id key at"),
         frame(either_session, intervals, "value key start end"),
@@ -154,7 +167,9 @@ def test_overlaps(either_session):
     intervals = spans(11)
     found = overlaps(frame(either_session, intervals, "id key start end"), ["key"])
     others = {
-        number: [n for n, k, s, e in intervals if n != number and k == key and s < end and start < e]
+        number: [
+            n for n, k, s, e in intervals if n != number and k == key and s < end and start < e
+        ]
         for number, key, start, end in intervals
     }
     assert rows_of(found, "id", "overlap_count", "first_other") == sorted(
@@ -166,7 +181,9 @@ def test_new_coverage_adds_up_to_the_union(either_session):
     intervals = [span for span in spans(12) if span[3] < 100] + [(-1, 1, 90, 80), (-2, 1, 95, 95)]
     pieces = with_new_coverage(frame(either_session, intervals, "id key start end"), ["key"])
     assert dict(pieces.groupBy("key").sum("newly_covered").collect()) == {
-        key: len({point for _, k, start, end in intervals if k == key for point in range(start, end)})
+        key: len(
+            {point for _, k, start, end in intervals if k == key for point in range(start, end)}
+        )
         for _, key, _, _ in intervals
     }
 
@@ -176,7 +193,10 @@ def test_timeline_gives_the_latest_starting_valid_version(either_session):
     moments = [at("2026-01-01") + timedelta(hours=9 * step) for step in range(60)]
     starts = [dice.randrange(2, 50) for _ in range(16)]
     versions = [
-        *((moments[s], moments[s + dice.randint(-1, 6)], dice.choice([s, -s, None])) for s in starts),
+        *(
+            (moments[s], moments[s + dice.randint(-1, 6)], dice.choice([s, -s, None]))
+            for s in starts
+        ),
         (moments[40], None, 100),
         (moments[45], at("9999-12-31"), 200),
         (None, None, 300),

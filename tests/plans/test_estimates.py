@@ -1,4 +1,4 @@
-"""The approximate jobs stay within their error bounds, on inputs too large to be counted exactly."""
+"""The approximate jobs stay within their error bounds, on inputs that fill their sketches."""
 
 import math
 import random
@@ -25,7 +25,15 @@ def moves():
 
     months = ["2025-12-31", "2026-01-01", "2026-01-15", "2026-02-01"]
     return [
-        move(n, "A", 1, dice.choice(months), dice.randrange(20_000), goods_id=product(), stock_id=stock)
+        move(
+            n,
+            "A",
+            1,
+            dice.choice(months),
+            dice.randrange(20_000),
+            goods_id=product(),
+            stock_id=stock,
+        )
         for n, stock in enumerate([1] * 60_000 + [2] * 150 + [None] * 50)
     ]
 
@@ -77,13 +85,17 @@ def test_variance_quantiles(spark, make_source):
     assert [row[:2] for row in estimates] == [(None, 40), (1, 30_000), (2, 1)]
     for stage, size, *quantiles in estimates:
         ranked = sorted(
-            row["worker_minutes"] - row["standard_minutes"] for row in records if row["stage_id"] == stage
+            row["worker_minutes"] - row["standard_minutes"] for row in records if row[
+                "stage_id"
+            ] == stage
         )
         for share, estimate in zip((0.1, 0.5, 0.9, 0.99), quantiles):
             first, last = math.floor((share - 0.001) * size), math.ceil((share + 0.001) * size) + 1
             assert estimate in ranked[max(first - 1, 0) : last]
 
 
-@pytest.mark.parametrize("job", [approx_transfer_documents, frequent_moved_goods, approx_variance_quantiles])
+@pytest.mark.parametrize(
+    "job", [approx_transfer_documents, frequent_moved_goods, approx_variance_quantiles]
+)
 def test_no_input_gives_no_estimates(spark, empty_source, job):
     assert job(spark, empty_source).collect() == []

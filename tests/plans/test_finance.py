@@ -71,7 +71,9 @@ class TestBudgets:
 
     def test_another_year_and_the_unreadable_budgets(self, spark, source):
         findings = []
-        report = budget_drawdown(spark, source, year=2025, currency="USD", on_unreadable=findings.append)
+        report = budget_drawdown(
+            spark, source, year=2025, currency="USD", on_unreadable=findings.append
+        )
         assert rows_of(report, "account_id", "year", "category") == [(17, 2025, "SUBSIDIES")]
         assert rows_of(*findings, "row_id", "raw_value") == [(15, "9,- approx")]
 
@@ -112,7 +114,9 @@ class TestExpenses:
                 entry(23, "DOCUMENT_TYPE"),
             ],
             accounting_documents=[
-                {"id": n, "accounting_document_type_id": 20 + n, "deleted": False} for n in (1, 2, 3)
+                {"id": n, "accounting_document_type_id": 20 + n, "deleted": False} for n in (
+                    1, 2, 3
+                )
             ],
             accounting_moves=[
                 expense(11, 1, time="2026-12-31"),

@@ -54,8 +54,13 @@ def test_every_producing_record_is_set_against_its_whole_stage(spark, make_sourc
     ]
     source = make_source(work_records=numbered(records), code_lists=[entry(1, "STAGE", "SAW")])
     rows = labor_variance(spark, source, as_of=at("12:00"), base_url="https://x.test").collect()
-    assert [values_of(row, "duration norm_time diff_time") for row in rows] == [(30, 0, 30), (60, 50, 10)]
-    assert values_of(rows[0], "workplace batch_label batch_url") == ("SAW", "  ", "https://x.test/batch/")
+    assert [values_of(row, "duration norm_time diff_time") for row in rows] == [
+        (30, 0, 30),
+        (60, 50, 10),
+    ]
+    assert values_of(rows[0], "workplace batch_label batch_url") == (
+        "SAW", "  ", "https://x.test/batch/"
+    )
     assert labor_variance(spark, source, as_of=at("12:00"), days=41).count() == 3
 
 
@@ -74,7 +79,9 @@ class TestAttribution:
         source = make_source(
             work_records=[work(1, f"08:{n:02}", 10, 7.55, id=n, batch_id=n) for n in range(1, 11)],
             sales_orders=[
-                order(1, SN=" 77 ", MACHINE_NO="typed", MACHINE_TYPE_TEXT="", JIRA_MACHINE_TYPE="Saw"),
+                order(
+                    1, SN=" 77 ", MACHINE_NO="typed", MACHINE_TYPE_TEXT="", JIRA_MACHINE_TYPE="Saw"
+                ),
                 order(3),
                 order(4, SN="see plate", MACHINE_NO="typed"),
                 order(5, "2026-02-01", PLAN_NO=7),
@@ -89,7 +96,9 @@ class TestAttribution:
                 {"id": 62, "workflow_id": 1, "operations": [{"component_ids": [60]}]},
             ],
             batches=[
-                batch(1, sales_order_item_id=100, serial_numbers=[{"id": 77, "serial_number": "S1"}]),
+                batch(
+                    1, sales_order_item_id=100, serial_numbers=[{"id": 77, "serial_number": "S1"}]
+                ),
                 batch(2, consuming_sales_order_ids=[9]),
                 batch(20, made_from=[2]),
                 batch(21, made_from=[20], sales_order_item_id=300),

@@ -20,13 +20,17 @@ def published(folder):
     return sorted(str(path.relative_to(folder)) for path in folder.glob("*/version=*"))
 
 
-def test_a_stopped_run_shows_no_partial_report_and_resumes(spark, odd_source, tmp_path, monkeypatch):
+def test_a_stopped_run_shows_no_partial_report_and_resumes(
+    spark, odd_source, tmp_path, monkeypatch
+):
     report = REPORTS["position_transfers"]
 
     @wraps(report.build)
     def failing(*arguments, **parameters):
         rows = report.build(*arguments, **parameters)
-        return rows.withColumn("items", F.when(F.col("year") == 2026, F.raise_error("stopped")).otherwise(1))
+        return rows.withColumn(
+            "items", F.when(F.col("year") == 2026, F.raise_error("stopped")).otherwise(1)
+        )
 
     failing.__kwdefaults__ = report.build.__kwdefaults__
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
@@ -34,7 +38,9 @@ def test_a_stopped_run_shows_no_partial_report_and_resumes(spark, odd_source, tm
         report_suite_run(spark, odd_source, folder=tmp_path, reports=QUICK)
     assert published(tmp_path) == ["payroll_roster/version=000001"]
 
-    runs = [rows_of(report_suite_run(spark, odd_source, folder=tmp_path, reports=QUICK)) for _ in "12"]
+    runs = [
+        rows_of(report_suite_run(spark, odd_source, folder=tmp_path, reports=QUICK)) for _ in "12"
+    ]
     assert runs[0] == runs[1]
     assert published(tmp_path) == [f"{name}/version=000001" for name in QUICK]
     for name, _, row_count in runs[0]:

@@ -16,13 +16,18 @@ SPLIT = [move(1, "A", -5), move(2, "B", -5), move(3, "C", 10)]
 @pytest.fixture
 def report(spark, make_source):
     def rows(moves, **parameters):
-        return result_of(position_transfers(spark, make_source(stock_moves=moves), **parameters)).rows
+        return result_of(
+            position_transfers(spark, make_source(stock_moves=moves), **parameters)
+        ).rows
 
     return rows
 
 
 def test_a_document_counts_in_each_month_but_once_in_its_year(report):
-    later = [move(n, position, quantity, "2026-02-10", goods_id=2) for n, position, quantity in ((4, "A", -1), (5, "B", 1))]
+    later = [
+        move(n, position, quantity, "2026-02-10", goods_id=2)
+        for n, position, quantity in ((4, "A", -1), (5, "B", 1))
+    ]
     assert report(later + SPLIT) == [
         (2026, "2026-01", 2, 1, 1),
         (2026, "2026-02", 1, 1, 1),

@@ -14,7 +14,8 @@ def person(number, **more):
 
 
 def punch(person_id, kind, time, **more):
-    return {"person_id": person_id, "type": kind, "time": at(time), "ip_address": "192.0.2.1"} | more
+    row = {"person_id": person_id, "type": kind, "time": at(time), "ip_address": "192.0.2.1"}
+    return row | more
 
 
 def break_punches(person_id, *times):
@@ -79,11 +80,17 @@ def order(number, created="2026-01-01", **attributes):
 
 def batch(number, made_from=(), **more):
     used = [{"used_batch_id": other, "deleted": False} for other in made_from]
-    return {"id": number, "number": f"D{number}", "production_batch": True, "used_batches": used} | more
+    row = {"id": number, "number": f"D{number}", "production_batch": True, "used_batches": used}
+    return row | more
 
 
 def match(used, using=None, demand=None, is_batch=True):
-    return {"used_supply_id": used, "using_supply_id": using, "demand_id": demand, "is_batch": is_batch}
+    return {
+        "used_supply_id": used,
+        "using_supply_id": using,
+        "demand_id": demand,
+        "is_batch": is_batch,
+    }
 
 
 def move(number, position, quantity, time="2026-01-10", document=1, **more):

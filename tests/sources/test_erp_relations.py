@@ -24,7 +24,8 @@ def of_kind(kind, columns, table="code_lists"):
 CONTRACTS = """(SELECT id AS person_id, id * 10 + place AS contract_id, contract
                 FROM people, unnest(contracts) WITH ORDINALITY AS listed(contract, place))"""
 POSITIONS = f"""(SELECT contract_id, contract_id * 10 + place AS position_id, job
-                 FROM {CONTRACTS}, unnest(contract.job_positions) WITH ORDINALITY AS listed(job, place)
+                 FROM {CONTRACTS},
+                      unnest(contract.job_positions) WITH ORDINALITY AS listed(job, place)
                  WHERE job IS NOT NULL)"""
 OPERATIONS = """(SELECT id * 10 + place AS operation_id, workflow_id, operation
                  FROM goods, unnest(operations) WITH ORDINALITY AS listed(operation, place))"""
@@ -76,17 +77,20 @@ RELATIONS = {
     "batches": "SELECT * EXCLUDE (used_batches, repair_batch_ids, serial_numbers) FROM batches",
     "goods": "SELECT * EXCLUDE (bom, operations) FROM goods",
     "used_batches_evidence": lines_of("batches", "used_batches", "using_batch_id"),
-    "batch_repairs_evidence": "SELECT id batch_id, unnest(repair_batch_ids) repair_batch_id FROM batches",
+    "batch_repairs_evidence": """SELECT id AS batch_id,
+        unnest(repair_batch_ids) AS repair_batch_id FROM batches""",
     "batch_serial_numbers": lines_of("batches", "serial_numbers", "batch_id"),
     "bill_of_material_items": lines_of("goods", "bom", "goods_id"),
     "operation_bill_of_material_items": f"""SELECT operation_id AS workflow_operation_id,
         unnest(operation.component_ids) AS goods_id FROM {OPERATIONS}""",
-    "workflow_operations": f"SELECT operation_id id, workflow_id, operation.deleted FROM {OPERATIONS}",
+    "workflow_operations": f"""SELECT operation_id AS id, workflow_id, operation.deleted
+        FROM {OPERATIONS}""",
     "supply_demand_matches": "FROM supply_demand_matches",
     "sales_order_items": lines_of("sales_orders", "order_items", "sales_order_id"),
     "sales_orders": "SELECT * EXCLUDE (order_items) FROM sales_orders",
     "stock_moves": "SELECT * EXCLUDE (document_type) FROM stock_moves",
-    "stock_documents": "SELECT DISTINCT stock_document_id AS id, document_type AS type FROM stock_moves",
+    "stock_documents": """SELECT DISTINCT stock_document_id AS id, document_type AS type
+        FROM stock_moves""",
 }
 
 

@@ -55,7 +55,10 @@ def test_loading_an_export_again_replaces_only_its_own_rows(spark, make_source,
     ]
     load("march", "third", corrected)
 
-    assert rows_of(store.ledger(), "export", "debit_amount") == [("february", 1), *[("march", 2)] * 2]
+    assert rows_of(store.ledger(), "export", "debit_amount") == [
+        ("february", 1),
+        *[("march", 2)] * 2,
+    ]
     assert rows_of(store.quarantine(), "outcome", "debit_amount") == [
         ("NO_AMOUNT", None),
         ("NO_TIME", None),

@@ -77,3 +77,12 @@ def test_versions_never_replace_each_other(folder, pairs):
     assert rows_of(first.union(second), "key") == [(1,), (2,)]
     with pytest.raises(FileExistsError), folder.latest_version().publishing():
         pass
+
+
+def test_a_scoped_read_of_a_large_table_pushes_id_ranges_into_the_scan(pressed, tmp_path):
+    table = StoredTable(Folder(pressed, tmp_path / "table"))
+    table.append("a", pressed.range(-5000, 5000).selectExpr("nullif(id, 0) AS id"))
+    wanted = [(None,), (-4000,), (4990,), (4992,)]
+    found = table.read(pressed.createDataFrame(wanted, "id bigint"))
+    assert rows_of(found) == wanted
+    assert "GreaterThanOrEqual(id," in plan_of(found).partition("PushedFilters")[2]

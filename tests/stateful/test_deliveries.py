@@ -18,7 +18,10 @@ def test_the_highest_version_wins_in_any_order(spark, tmp_path, make_source):
 
     first = changes((1, 1, False), (2, 2, None), (3, 2, True), (4, 1, False), (4, 1, False))
     second = changes((1, 3, False), (1, 2, True), (2, 1, False), (3, 1, False), (4, 2, True))
-    for name, deliveries in {"in-order": [first, second, first], "reversed": [second, first]}.items():
+    for name, deliveries in {
+        "in-order": [first, second, first],
+        "reversed": [second, first],
+    }.items():
         store = WorkRecordStore(spark, tmp_path / name)
         for number, delivery in enumerate(deliveries):
             store.merge(str(number), delivery)
@@ -49,7 +52,9 @@ def test_a_delivery_rewrites_only_its_own_days(spark, tmp_path, make_source, sto
 
 
 @pytest.mark.parametrize("commits", [1, 2])
-def test_a_late_reversal_restates_its_month_once(spark, tmp_path, make_source, stopped_after, commits):
+def test_a_late_reversal_restates_its_month_once(
+    spark, tmp_path, make_source, stopped_after, commits
+):
     def delivery(*moves):
         return read_table(spark, make_source(stock_moves=moves), "stock_moves")
 
@@ -57,7 +62,12 @@ def test_a_late_reversal_restates_its_month_once(spark, tmp_path, make_source, s
     report = TransferReport(TransferStore(spark, tmp_path))
     report.apply(
         "first",
-        delivery(move(1, "A", -1), move(2, "B", 1), move(3, "A", -1, **february), move(4, "B", 1, **february)),
+        delivery(
+            move(1, "A", -1),
+            move(2, "B", 1),
+            move(3, "A", -1, **february),
+            move(4, "B", 1, **february),
+        ),
     )
     late = delivery(move(5, "B", -1, "2026-09-01", document=2, cancelled_stock_move_id=2))
     with stopped_after(commits):
@@ -65,6 +75,9 @@ def test_a_late_reversal_restates_its_month_once(spark, tmp_path, make_source, s
     for _ in range(2):
         report.apply("second", late)
 
-    assert rows_of(report.counts.read()) == [(2026, "2026-02", 1, 1, 1), (2026, "YEAR_TOTAL", 1, 1, 1)]
+    assert rows_of(report.counts.read()) == [
+        (2026, "2026-02", 1, 1, 1),
+        (2026, "YEAR_TOTAL", 1, 1, 1),
+    ]
     assert rows_of(report.counts.changed_by("second"), "month") == [("2026-01",), ("YEAR_TOTAL",)]
     assert report.counts.read(after="first").count() == 3

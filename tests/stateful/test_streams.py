@@ -9,7 +9,12 @@ from plantlytics.sources.tables import read_table
 from plantlytics.streaming.budgets import BudgetSpend
 from plantlytics.streaming.labor import LaborWindows
 from plantlytics.streaming.overtime import OvertimeDepartures
-from plantlytics.streaming.punches import BreakPairs, PresenceBoard, PunchBounds, stream_punch_bounds
+from plantlytics.streaming.punches import (
+    BreakPairs,
+    PresenceBoard,
+    PunchBounds,
+    stream_punch_bounds,
+)
 from plantlytics.streaming.runner import read_stream
 from plantlytics.streaming.transfers import TransferStream
 from tests.rows import entry, generated_punch, move, person, posting, punch, request, work
@@ -39,13 +44,18 @@ def test_a_batch_repeated_after_a_stop_counts_once(spark, tmp_path, inbox, stopp
     punches, job = inbox("attendance_records"), PunchBounds(spark, tmp_path)
     with stopped_after(1):
         job.start(punches.receive(punch(1, "ARRIVE", "07:00"))).awaitTermination()
-    job.start(punches.receive(punch(1, "ARRIVE", "06:00"), punch(1, None, "09:00"))).awaitTermination()
-    assert rows_of(job.days.read(), "arrived_at", "left_at", "punch_count") == [(at("06:00"), None, 3)]
+    punches.receive(punch(1, "ARRIVE", "06:00"), punch(1, None, "09:00"))
+    job.start(punches.stream).awaitTermination()
+    assert rows_of(job.days.read(), "arrived_at", "left_at", "punch_count") == [
+        (at("06:00"), None, 3)
+    ]
 
 
 def test_a_late_punch_does_not_change_the_live_board(spark, tmp_path, inbox, make_source):
     punches = inbox("attendance_records")
-    job = PresenceBoard(spark, tmp_path, read_table(spark, make_source(people=[person(1)]), "people"))
+    job = PresenceBoard(
+        spark, tmp_path, read_table(spark, make_source(people=[person(1)]), "people")
+    )
     query = job.start(punches.stream, every="100 milliseconds")
     try:
         for row in (punch(1, "LEAVE", "11:00", is_break=True), punch(1, "ARRIVE", "2025-01-01")):
@@ -85,7 +95,9 @@ def test_a_late_request_takes_a_generated_punch_from_the_others(spark, tmp_path,
     assert departures() == {at("16:00"): at("17:00"), at("18:00"): None}
 
 
-def test_a_credit_takes_a_budget_back_from_exceeded(spark, tmp_path, inbox, make_source, stopped_after):
+def test_a_credit_takes_a_budget_back_from_exceeded(
+    spark, tmp_path, inbox, make_source, stopped_after
+):
     budget = as_json(rozpocet_2026_510=100)
     accounts = [entry(n, "ACCOUNT", "501", free_attributes=budget) for n in (2, 3)]
     source = make_source(code_lists=[entry(1, "COST_CENTER", "510"), *accounts])

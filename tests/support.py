@@ -87,7 +87,7 @@ def by_key(frame: DataFrame, key: str) -> dict[Any, Row]:
 
 
 def assert_same(actual: Result, expected: Result) -> None:
-    """Equal columns, types and rows, in any order. Only doubles may differ, in their last digits."""
+    """Equal columns, types and rows, in any order. Doubles may differ in their last digits."""
     assert actual.columns == expected.columns
     extra, missing = (
         sorted((Counter(one) - Counter(other)).elements(), key=_exact_values)

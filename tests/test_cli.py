@@ -28,7 +28,11 @@ def test_describe_shows_the_parameters(capsys):
     ("job", "settings", "expected"),
     [
         ("labor_variance", ["as_of=2026-03-02T12:00", "days=7"], [at("12:00"), 7]),
-        ("position_transfers", ["end=2026-01-01", "tolerance=0.1"], [date(2026, 1, 1), Decimal("0.1")]),
+        (
+            "position_transfers",
+            ["end=2026-01-01", "tolerance=0.1"],
+            [date(2026, 1, 1), Decimal("0.1")],
+        ),
         ("cost_center_expenses", ["excluded_prefixes=521,524"], [("521", "524")]),
         ("budget_drawdown", ["on_unreadable=refuse"], [refuse_findings]),
         (

@@ -1,12 +1,14 @@
 """Every job that has a SQL specification returns exactly what the SQL does."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from plantlytics.jobs import JOBS
 from plantlytics.specifications import specification, specified_names
-from tests.support import assert_same, result_of, run_sql, sample_data
+from tests.support import assert_same, plan_of, result_of, run_sql, sample_data
 
 # A stream's final result is specified under the name of what it computes.
 SPECIFICATION_OF = {name: name for name in JOBS if name in specified_names()} | {
@@ -21,6 +23,12 @@ SPECIFICATION_OF = {name: name for name in JOBS if name in specified_names()} |
 SCENARIOS = ("sample", "odd_under_pressure", "empty")
 
 
+def with_checked_plan(rows):
+    """No plan may pair every row with every other, or leave the JVM."""
+    assert not re.findall(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(rows))
+    return rows
+
+
 @pytest.fixture(scope="module")
 def runs(request, spark, pressed, odd_source, empty_source):
     """Starts the selected comparisons together, since one small job leaves most cores idle."""
@@ -33,16 +41,18 @@ def runs(request, spark, pressed, odd_source, empty_source):
     def run(job, scenario):
         session, source = inputs[scenario]
         expected = run_sql(source, specification(SPECIFICATION_OF[job]))
-        return result_of(JOBS[job](session, source)), expected
+        return result_of(with_checked_plan(JOBS[job](session, source))), expected
 
     selected = [
         (item.callspec.params["job"], item.callspec.params["scenario"])
         for item in request.session.items
         if item.originalname == test_job_matches_its_specification.__name__
     ]
-    pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    pool, checkpoint = ThreadPoolExecutor(6), DataFrame.checkpoint
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", lambda rows: checkpoint(with_checked_plan(rows)))
+        yield {case: pool.submit(run, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job", SPECIFICATION_OF)
