@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
             # The tables are tiny, so start-up costs are all that matters.
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": (
-                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+                "-Xms3g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+                "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
             ),
             "spark.buffer.pageSize": "1m",
             "spark.sql.ui.explainMode": "simple",

@@ -211,8 +211,10 @@ def test_timeline_gives_the_latest_starting_valid_version(either_session):
         ]
         return max(valid)[2] if valid else None
 
-    schema = "valid_from timestamp_ntz, valid_to timestamp_ntz, value int"
-    timeline = Timeline(resolve_versions(either_session.createDataFrame(versions, schema)))
+    schema = "key string, valid_from timestamp_ntz, valid_to timestamp_ntz, value int"
+    keyed = [("EUR", *version) for version in versions] + [("USD", moments[0], None, 400)]
+    segments = resolve_versions(either_session.createDataFrame(keyed, schema), ["key"])
+    timeline = Timeline(segments.where("key = 'EUR'"))
     rows = either_session.createDataFrame([(time,) for time in times], "time timestamp_ntz")
     found = timeline.attach(rows, "time", "value").collect()
     assert len(found) == len(times)
