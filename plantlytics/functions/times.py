@@ -74,9 +74,11 @@ def as_micros(length: ColumnOrName, unit: timedelta) -> Column:
 
 
 def in_units(micros: ColumnOrName, unit: timedelta, places: int, precision: int = 18) -> Column:
-    """A length in microseconds as a rounded decimal number of units."""
-    exact = as_column(micros).cast("decimal(26,0)") / Decimal(unit // MICROSECOND)
-    return rounded(exact, places, precision)
+    """A length in microseconds as a number of units, rounded to at most six places."""
+    # Cutting one place after the last rounds just the same, and needs no slow decimal division.
+    step = Decimal(1).scaleb(-places - 1)
+    steps = F.call_function("div", micros, F.lit(int(unit // MICROSECOND * step)))
+    return rounded(steps * step, places, precision)
 
 
 def in_period(time: ColumnOrName, start: date | datetime, end: date | datetime) -> Column:

@@ -6,12 +6,13 @@ A graph is a DataFrame of links ``(source, node)``. A path table has the same co
 
 from functools import cache
 from math import inf
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantlytics.operators.lineage import checkpoint_measured
-from plantlytics.operators.sizing import BROADCAST_ROWS, broadcast_within_limit
+from plantlytics.operators.sizing import BROADCAST_ROWS, GROUP_ROWS, broadcast_within_limit
 
 # With at most this many known paths for each link, a graph is thin enough to double unchecked.
 _THIN_PATHS_PER_LINK = 16
@@ -19,6 +20,8 @@ _THIN_PATHS_PER_LINK = 16
 _ROUTES_PER_PATH = 4
 # With fewer starts than this for each link, a large graph is not worth building shortcuts for.
 _STARTS_PER_LINK = 0.01
+# Unreachable links are peeled off again as long as a pass leaves less than this share.
+_WORTH_PEELING_AGAIN = 0.7
 
 
 def shortest_paths(
@@ -39,22 +42,28 @@ def shortest_paths(
     """
     starts = starts.toDF("source")
     walk = _Walk(links, max_depth, routes)
+    start_count = cache(starts.count)
+    is_large = walk.path_count > GROUP_ROWS.of(links)
+    if is_large and start_count() < walk.path_count / 2:
+        walk.drop_unreachable_links(starts)
     link_count = walk.path_count
-    has_many_starts = cache(lambda: starts.count() >= link_count * _STARTS_PER_LINK)
 
     def doubling_pays() -> bool:
-        if walk.path_count <= link_count * _THIN_PATHS_PER_LINK:
-            return link_count <= BROADCAST_ROWS.of(links) or has_many_starts()
-        return has_many_starts() and walk.cost_of_doubling() <= walk.path_count * _ROUTES_PER_PATH
-
-    shortcuts, stride = walk.as_shortcuts(), 1
+        is_thin = walk.path_count <= link_count * _THIN_PATHS_PER_LINK
+        if is_thin and not is_large:
+            return True
+        if start_count() < link_count * _STARTS_PER_LINK:
+            return False
+        return is_thin or walk.cost_of_doubling() <= walk.path_count * _ROUTES_PER_PATH
+
+    shortcuts = walk.as_shortcuts()
     while walk.unfinished and doubling_pays():
-        shortcuts, stride = walk.as_shortcuts(), walk.depth
-        walk.advance(shortcuts, stride)
+        shortcuts = walk.as_shortcuts()
+        walk.advance(shortcuts)
     if walk.unfinished:
         walk.keep_only(starts)
     while walk.unfinished:
-        walk.advance(shortcuts, stride)
+        walk.advance(shortcuts)
 
     itself = starts.selectExpr("source", "source AS node", "0 AS depth")
     reached = walk.paths.join(starts, "source", "left_semi")
@@ -85,10 +94,18 @@ def walk_from(first_links: DataFrame, links: DataFrame, max_depth: int | None =
     if walk.unfinished:
         single_steps = _Walk(links, max_depth).as_shortcuts()
         while walk.unfinished:
-            walk.advance(single_steps, 1)
+            walk.advance(single_steps)
     return walk.paths
 
 
+class _Shortcuts(NamedTuple):
+    """All paths of up to ``stride`` links, named for joining to the ends of other paths."""
+
+    paths: DataFrame
+    size: int
+    stride: int
+
+
 class _Walk:
     """All shortest paths of up to ``depth`` links. Each pass checkpoints only what it adds."""
 
@@ -101,12 +118,15 @@ class _Walk:
             self._shortest(single.where(f"depth <= {self.depth}"))
         )
 
-    def as_shortcuts(self) -> DataFrame:
-        """The known paths, named for joining to the ends of other paths."""
-        renamed = self.paths.withColumnsRenamed(
-            {"source": "via", "node": "end", "depth": "length", "route": "rest"}
-        )
-        return broadcast_within_limit(renamed, self.path_count)
+    @property
+    def unfinished(self) -> bool:
+        """Whether there may be longer paths to find."""
+        return self._frontier_size > 0 and self.depth < self._max_depth
+
+    def as_shortcuts(self) -> _Shortcuts:
+        """The paths known now."""
+        names = {"source": "via", "node": "end", "depth": "length", "route": "rest"}
+        return _Shortcuts(self.paths.withColumnsRenamed(names), self.path_count, self.depth)
 
     def cost_of_doubling(self) -> int:
         """How many routes would result from extending the longest paths by all known paths."""
@@ -116,19 +136,22 @@ class _Walk:
         routes = ends.groupBy("via").agg(F.expr("double(sum(arrives)) * sum(leaves) AS routes"))
         return int(routes.agg(F.sum("routes")).first()[0])
 
-    def advance(self, shortcuts: DataFrame, stride: int) -> None:
-        """Go ``stride`` levels deeper; ``shortcuts`` must hold all paths up to that length."""
-        covered, self.depth = self.depth, min(self.depth + stride, self._max_depth)
+    def advance(self, shortcuts: _Shortcuts) -> None:
+        """Extend the longest paths by the shortcuts."""
+        covered, self.depth = self.depth, min(self.depth + shortcuts.stride, self._max_depth)
+        frontier, known = self.paths.where(f"depth = {covered}"), self.paths
+        if self._frontier_size <= BROADCAST_ROWS.of(known) < self.path_count:
+            # Few paths get this deep, so the many that have ended need not be shuffled again.
+            frontier = F.broadcast(frontier)
+            known = known.join(frontier, "source", "left_semi")
+
         columns = ["source", "end AS node", "depth + length AS depth"]
         if self._routes:
             columns.append("concat(route, rest) AS route")
-        longer = (
-            self.paths.where(f"depth = {covered}")
-            .join(shortcuts, F.expr("node = via AND end <> source"))
-            .where(f"length <= {self.depth - covered}")
-            .selectExpr(*columns)
-        )
-        shortest = self._shortest(self.paths.unionByName(longer))
+        onward = broadcast_within_limit(shortcuts.paths, shortcuts.size)
+        fits = F.expr(f"node = via AND end <> source AND length <= {self.depth - covered}")
+        longer = frontier.join(onward, fits).selectExpr(*columns)
+        shortest = self._shortest(known.unionByName(longer))
         found, count = self._store(shortest.where(f"depth > {covered}"))
         self.paths, self.path_count = self.paths.unionByName(found), self.path_count + count
 
@@ -136,6 +159,13 @@ class _Walk:
         """Forget the paths of all other sources."""
         self.paths, self.path_count = self._store(self.paths.join(sources, "source", "left_semi"))
 
+    def drop_unreachable_links(self, starts: DataFrame) -> None:
+        """Peel off the links that neither a start nor another link leads to, while that pays."""
+        before = inf
+        while self.path_count < before * _WORTH_PEELING_AGAIN:
+            before = self.path_count
+            self.keep_only(starts.union(self.paths.select("node")).distinct())
+
     def _shortest(self, paths: DataFrame) -> DataFrame:
         pairs = paths.groupBy("source", "node")
         if self._routes:
@@ -144,6 +174,7 @@ class _Walk:
         return pairs.agg(F.min("depth").alias("depth"))
 
     def _store(self, paths: DataFrame) -> tuple[DataFrame, int]:
-        stored, measured = checkpoint_measured(paths, deepest=F.max("depth"))
-        self.unfinished = measured["deepest"] == self.depth < self._max_depth
+        longest = F.expr(f"count_if(depth = {self.depth})")
+        stored, measured = checkpoint_measured(paths, longest=longest)
+        self._frontier_size = measured["longest"]
         return stored, measured["rows"]
