@@ -40,7 +40,7 @@ class AttendanceStore:
         self._spark = spark
         self._rules = rules
         self._totals = StoredTable(root / "totals", by_month_of="work_date")
-        self.days = KeyedTable(root / "days", PERSON_DAY, by_month_of="work_date")
+        self.days = KeyedTable(root / "days", PERSON_DAY)
 
     def applied(self) -> list[int]:
         """The deliveries that are fully applied."""

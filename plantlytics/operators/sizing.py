@@ -1,5 +1,6 @@
 """Size checks that decide how an operator runs. They never change what it returns."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -51,8 +52,10 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def looks_small(rows: DataFrame, limit: Limit) -> bool:
     """Whether the planner expects so few bytes that a closer look would cost more than it saves."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= limit.of(rows) * _STORED_BYTES_PER_ROW
+    # Estimates multiply with every join, until they have more digits than Python reads as an int.
+    statistics = rows._jdf.queryExecution().optimizedPlan().stats().simpleString()
+    size, unit = re.match(r"sizeInBytes=(\S+) (\w)", statistics).groups()
+    return float(size) * 1024 ** "BKMGTPE".index(unit) <= limit.of(rows) * _STORED_BYTES_PER_ROW
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: Limit) -> DataFrame | None:

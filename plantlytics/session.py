@@ -16,7 +16,7 @@ RECOMMENDED_SETTINGS = {
     # Let Spark drop a checkpoint once no DataFrame reads it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
-    # Streams accept rows however late they come, so their state belongs on disk.
+    # Streaming state, such as the latest punch of every person, need not fit the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -6,7 +6,7 @@ applied, and applying the same label again does nothing. One job writes a table
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -130,6 +130,12 @@ class KeyedTable(StoredTable):
         """Insert or replace rows, at most one for each key."""
         self.append(label, rows.withColumn("_removed", F.lit(False)))
 
+    def merge(self, label: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert what ``combine`` makes of the rows together with the stored rows of their keys."""
+        if self.exists():
+            rows = union_all(rows, self.read(rows.select(*self._keys)))
+        self.upsert(label, combine(rows))
+
     def restate(self, label: str, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Make ``rows`` all that the table holds within the scope, writing only what differs."""
         if not self.exists():

@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Punches and postings are keyed in weeks late, so no job has a watermark: every row counts, and the
-result does not depend on arrival order, batch boundaries or restarts.
+result does not depend on arrival order, batch boundaries or restarts. Streaming state is used only
+where it is bounded, by the people or the budget lines. What grows with time lies in stored tables.
 
 Each job is a class whose ``start`` takes any streaming DataFrame, from files or Kafka alike. The
 ``stream_*`` function beside it replays a stored table through the job and returns the result.

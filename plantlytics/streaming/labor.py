@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plantlytics.functions.columns import present
-from plantlytics.functions.numbers import TOTAL
+from plantlytics.functions.numbers import total
 from plantlytics.functions.times import DAY, midnight
-from plantlytics.operators.joins import union_all
 from plantlytics.operators.lineage import checkpoint
 from plantlytics.sources.folders import Folder
 from plantlytics.sources.stored import KeyedTable
@@ -17,7 +16,7 @@ from plantlytics.streaming.runner import REPLAY_BATCHES, replay, start_stream
 WINDOW_DAYS = 30
 
 _WINDOW = ("stage_id", "window_start", "window_end")
-_SUMS = ("record_count", "booked_minutes", "standard_minutes", "variance_minutes")
+_MINUTES = ("booked_minutes", "standard_minutes", "variance_minutes")
 
 
 class LaborWindows:
@@ -55,10 +54,7 @@ class LaborWindows:
             .withColumn("window_start", F.explode(starts))
             .withColumn("window_end", F.col("window_start") + self._length)
         )
-        if self.windows.exists():
-            terms = union_all(terms, self.windows.read(terms.select(*_WINDOW)))
-        minutes = {name: F.col(name).cast(TOTAL) for name in _SUMS[1:]}
-        self.windows.upsert(label, _summed(terms, *_WINDOW).withColumns(minutes))
+        self.windows.merge(label, terms, lambda rows: _summed(rows, *_WINDOW))
 
 
 def stream_labor_windows(
@@ -77,4 +73,6 @@ def stream_labor_windows(
 
 
 def _summed(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _SUMS))
+    return rows.groupBy(*keys).agg(
+        F.sum("record_count").alias("record_count"), *(total(name).alias(name) for name in _MINUTES)
+    )

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plantlytics.defaults import AS_OF
 from plantlytics.functions.times import SECOND, elapsed, moment
+from plantlytics.operators.lineage import checkpoint
 from plantlytics.plans.workforce.attendance import PERSON_DAY, day_totals, punch_entries
 from plantlytics.plans.workforce.breaks import break_punches, pair_breaks
 from plantlytics.plans.workforce.shifts import presence_changes
@@ -18,16 +19,22 @@ from plantlytics.streaming.runner import REPLAY_BATCHES, replay, start_stream
 
 
 class PunchBounds:
-    """Each person's first arrival and last departure of each day."""
+    """Each person's first arrival and last departure of each day.
+
+    The days never stop adding up, so they are not held as streaming state. Each batch's totals
+    are merged with the stored days of the months it touches.
+    """
 
     def __init__(self, spark: SparkSession, folder: Location):
         self._folder = Folder(spark, folder)
-        self.days = KeyedTable(self._folder / "days", PERSON_DAY)
+        self.days = KeyedTable(self._folder / "days", PERSON_DAY, by_month_of="work_date")
 
     def start(self, punches: DataFrame, every: str | None = None) -> StreamingQuery:
         """Upsert the days that streaming punches change."""
-        days = day_totals(punch_entries(punches))
-        return start_stream(days, self._folder, self.days.upsert, aggregated=True, every=every)
+        return start_stream(punch_entries(punches), self._folder, self._merge, every=every)
+
+    def _merge(self, label: str, entries: DataFrame) -> None:
+        self.days.merge(label, checkpoint(day_totals(entries)), day_totals)
 
 
 class PresenceBoard:

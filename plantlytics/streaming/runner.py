@@ -40,7 +40,7 @@ def replay(source: Source, table: str, folder: Folder, batches: int) -> DataFram
             with inbox.publishing() as staging:
                 rows.write.option("maxRecordsPerFile", rows_per_file).parquet(staging.path)
         files = len(inbox.names())
-    return read_stream(folder.spark, inbox, table, math.ceil(files / batches))
+    return read_stream(folder.spark, inbox, table, max(files // batches, 1))
 
 
 def start_stream(

@@ -15,7 +15,7 @@ from plantlytics.models.spend_forecast import year_end_spend_forecast
 from plantlytics.models.work_time import work_minutes_prediction
 from plantlytics.sources.tables import read_table
 from plantlytics.specifications import specification
-from tests.rows import entry, posting, punch, work
+from tests.rows import batch, entry, order, posting, punch, work
 from tests.support import as_json, at, by_key, numbered, rows_of, run_sql, sample_data
 
 
@@ -204,6 +204,16 @@ class TestOrderRanking:
         assert figures["batches"] > 100
         assert figures["model_accuracy"] > max(0.6, 2 * figures["estimate_accuracy"])
 
+    def test_without_traced_batches_the_clues_are_counted(self, spark, make_source):
+        source = make_source(
+            batches=[batch(1, created_at=at("2026-02-01")), batch(2)],
+            sales_orders=[order(7, "2026-01-01"), order(8, "2026-03-01"), order(9, "2026-04-01")],
+        )
+        assert rows_of(order_attribution_model(spark, source)) == [
+            (1, 7, 2, None, ("order_before",)),
+            (1, 8, 1, None, ("order_after",)),
+        ]
+
     def test_it_ranks_existing_orders_for_the_untraced_batches(self, spark, odd_source):
         rows = order_attribution_model(spark, odd_source).orderBy("order_rank").collect()
         traced = f"SELECT batch_id FROM ({specification('order_candidates')})"

@@ -4,9 +4,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantlytics.operators.joins import fan_out_join, lookup, unique_matches
-from plantlytics.operators.lineage import checkpoint_measured, shared_folder, side_by_side
+from plantlytics.operators.lineage import (
+    checkpoint,
+    checkpoint_measured,
+    shared_folder,
+    side_by_side,
+)
 from plantlytics.operators.ranking import top_per_group
-from plantlytics.operators.sizing import BROADCAST_ROWS, JOIN_PARTNERS, broadcast_if_small
+from plantlytics.operators.sizing import (
+    BROADCAST_ROWS,
+    GROUP_ROWS,
+    JOIN_PARTNERS,
+    broadcast_if_small,
+    looks_small,
+)
 from tests.support import plan_of, rows_of, session_with
 
 NEVER_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -63,6 +74,15 @@ def test_only_a_table_counted_as_small_is_broadcast(spark, size, is_broadcast):
     assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 
+def test_size_estimates_are_read_however_large_they_grow(spark):
+    assert looks_small(spark.range(300_000), GROUP_ROWS)
+    assert not looks_small(spark.range(500_000), GROUP_ROWS)
+    rows = spark.range(0, 1000, 1, 1)
+    for _ in range(11):
+        rows = checkpoint(rows.join(F.broadcast(rows), "id"))
+    assert not looks_small(rows, GROUP_ROWS)
+
+
 def test_checkpoints_lie_in_the_configured_folder(spark):
     rows, measured = checkpoint_measured(spark.range(5), highest=F.max("id"))
     assert measured == {"rows": 5, "highest": 4}
