@@ -3,5 +3,3 @@
 Every job is a function ``job(spark, source, **parameters)`` that returns a DataFrame. ``source``
 is a folder of Parquet tables or a mapping from table name to DataFrame.
 """
-
-__version__ = "0.1.0"

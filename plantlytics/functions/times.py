@@ -75,7 +75,7 @@ def as_micros(length: ColumnOrName, unit: timedelta) -> Column:
 
 def in_units(micros: ColumnOrName, unit: timedelta, places: int, precision: int = 18) -> Column:
     """A length in microseconds as a number of units, rounded to at most six places."""
-    # Cutting one place after the last rounds just the same, and needs no slow decimal division.
+    # One further place, cut off, decides the rounding as well as a slow decimal division would.
     step = Decimal(1).scaleb(-places - 1)
     steps = F.call_function("div", micros, F.lit(int(unit // MICROSECOND * step)))
     return rounded(steps * step, places, precision)

@@ -26,6 +26,8 @@ class WorkRecordStore:
 
     def merge(self, delivery: str, changes: DataFrame) -> None:
         """Apply whole work records with a ``version``. Only those that are news are written."""
+        if delivery in self.applied():
+            return
         changes = changes.select(*SCHEMAS["work_records"], "version")
         newest = first_per_group(changes, ["id"], [F.desc("version")])
         if self._records.exists():

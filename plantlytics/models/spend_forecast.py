@@ -72,7 +72,10 @@ def year_end_spend_forecast(
         (deviation * NormalDist().inv_cdf((1 + confidence) / 2)).alias("margin"),
     )
 
-    forecast, margin = or_zero("spent") + or_zero("to_come"), or_zero("margin")
+    # The range reaches as far as no more postings at all, but not to a line that runs backwards.
+    spent, to_come, margin = map(or_zero, ("spent", "to_come", "margin"))
+    least = F.greatest(to_come - margin, F.when(to_come >= 0, 0))
+    most = F.least(to_come + margin, F.when(to_come < 0, 0))
     outlook = (
         F.when(F.col("budget").isNull(), "NOT_SET")
         .when(F.expr("spent_to_date > budget"), "EXCEEDED")
@@ -87,10 +90,10 @@ def year_end_spend_forecast(
         .select(
             *LINE,
             as_money("budget").alias("budget"),
-            as_money(or_zero("spent")).alias("spent_to_date"),
-            as_money(forecast).alias("forecast"),
-            as_money(forecast - margin).alias("forecast_low"),
-            as_money(forecast + margin).alias("forecast_high"),
+            as_money(spent).alias("spent_to_date"),
+            as_money(spent + to_come).alias("forecast"),
+            as_money(spent + least).alias("forecast_low"),
+            as_money(spent + most).alias("forecast_high"),
         )
         .withColumn("outlook", outlook)
     )

@@ -11,7 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantlytics.operators.joins import lookup
 from plantlytics.operators.lineage import checkpoint_measured
+from plantlytics.operators.ranking import top_per_group
 from plantlytics.operators.sizing import BROADCAST_ROWS, GROUP_ROWS, broadcast_within_limit
 
 # With at most this many known paths for each link, a graph is thin enough to double unchecked.
@@ -98,6 +100,20 @@ def walk_from(first_links: DataFrame, links: DataFrame, max_depth: int | None =
     return walk.paths
 
 
+def without_detours(links: DataFrame, goals: DataFrame) -> DataFrame:
+    """Only the links that can matter in a search for the nearest goal ``(node, value)``.
+
+    Among equally near goals the greatest value wins. So a node next to several goals keeps just
+    its links to the best two; the second serves a search that started at the first and must not
+    return. This keeps a hub from pairing all that lies before it with all that lies behind.
+    """
+    links = links.where("source <> node").select("source", "node")
+    to_goals = lookup(links.distinct(), goals, ["node"], "inner")
+    best = top_per_group(to_goals, ["source"], [F.desc("value")], 2, "rank")
+    others = lookup(links, best.where("rank = 2"), ["source"], "left_anti")
+    return others.union(best.select("source", "node"))
+
+
 class _Shortcuts(NamedTuple):
     """All paths of up to ``stride`` links, named for joining to the ends of other paths."""
 

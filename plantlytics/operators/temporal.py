@@ -73,10 +73,33 @@ def nearest_linked(rows: DataFrame, links: DataFrame, events: DataFrame) -> Data
 
     visits = rows.join(routed.select("source", "depth", "timeline").distinct(), "source")
     shown = events.join(routed.select("node", "timeline").distinct(), "node")
-    nearest = nearest_join(visits, shown, ["timeline"], "time")
+    both = checkpoint(union_all(visits, shown))
+    visits, shown = (both.where(present(side)) for side in ("source", "node"))
+    nearest = nearest_join(
+        visits.select("id", "depth", "timeline", "time"), shown, ["timeline"], "time"
+    )
     return nearest.select("id", "depth", "value", "distance")
 
 
+def always_near(rows: DataFrame, events: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """Keys that are sure to have an event within ``reach`` of the integer ``time`` of every row.
+
+    Their events leave no stretch of that length empty, from the first row to the last.
+    """
+    earliest, latest = (time or 0 for time in rows.agg(F.min("time"), F.max("time")).first())
+    stretch = F.expr(f"(time - ({earliest - reach})) div {reach + 1}")
+    is_gapless = F.count_distinct("_stretch") == F.max("_stretch") - F.min("_stretch") + 1
+    spans_rows = (F.min("time") <= earliest + reach) & (F.max("time") >= latest - reach)
+    return (
+        events.where(F.col("time").between(earliest - reach, latest + reach))
+        .withColumn("_stretch", stretch)
+        .groupBy(*keys)
+        .agg((is_gapless & spans_rows).alias("_always_near"))
+        .where("_always_near")
+        .select(*keys)
+    )
+
+
 def _read_timeline(
     rows: DataFrame, events: DataFrame, keys: Sequence[str], at: ColumnOrName, **scans: Scan
 ) -> DataFrame:

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from plantlytics.functions.attributes import attribute, string_elements
 from plantlytics.functions.columns import present
 from plantlytics.functions.times import DAY, MICROSECOND, in_units, to_micros
-from plantlytics.operators.graph import shortest_paths
+from plantlytics.operators.graph import shortest_paths, without_detours
 from plantlytics.operators.joins import fan_out_join, lookup, union_all
 from plantlytics.operators.lineage import checkpoint, side_by_side
 from plantlytics.operators.ranking import first_per_group
-from plantlytics.operators.temporal import nearest_linked
+from plantlytics.operators.temporal import always_near, nearest_linked
 from plantlytics.plans.production import genealogy, structure, supply
 from plantlytics.plans.production.orders import (
     PLAN_NUMBER_KEY,
@@ -89,15 +89,18 @@ class Attribution:
     def by_genealogy(self, strongest_only: bool = False) -> DataFrame:
         """Candidates of priorities 1 to 3.
 
-        ``strongest_only`` keeps one order per linked batch and priority, so that a batch with many
-        consumers does not multiply everything that leads to it.
+        ``strongest_only`` leaves out orders and links that cannot win, so that a batch with many
+        of them does not multiply everything that leads to it.
         """
         batches, orders = self._table("batches"), self._table("sales_orders")
-        consumers = consuming_orders(batches, orders)
+        ordered = ordered_batches(batches, live_items(orders)).withColumnRenamed("batch_id", "node")
+        consumers = consuming_orders(batches, orders).withColumnRenamed("batch_id", "node")
+        links = genealogy.genealogy_links(batches)
         if strongest_only:
-            consumers = _latest_order(consumers, "batch_id")
+            consumers = _latest_order(consumers, "node")
+            links = without_detours(links, _as_goals(ordered, F.col("node")))
         evidence = union_all(
-            ordered_batches(batches, live_items(orders)).withColumn("is_item", F.lit(True)),
+            ordered.withColumn("is_item", F.lit(True)),
             consumers.withColumn("is_item", F.lit(False)),
         )
         priority = (
@@ -105,9 +108,8 @@ class Attribution:
             .when(F.col("depth") == 0, OWN_ITEM)
             .otherwise(REACHED_ITEM)
         )
-        starts = self._subjects.select("id")
-        paths = genealogy.trace_genealogy(batches, starts, self._limits.genealogy_depth)
-        return paths.join(evidence, F.expr("node = batch_id")).select(
+        paths = shortest_paths(links, self._subjects.select("id"), self._limits.genealogy_depth)
+        return paths.join(evidence, "node").select(
             F.col("source").alias("batch_id"),
             "sales_order_id",
             priority.alias("priority"),
@@ -121,16 +123,19 @@ class Attribution:
         matches = self._table("supply_demand_matches")
         items = live_items(self._table("sales_orders"))
         evidence = supply.demands(matches).join(items, F.expr("demand_id = item_id"))
+        linked_batch, goals = F.when(F.col("node") > 0, F.col("node")), None
         if strongest_only:
-            evidence = _latest_order(evidence, "node", "is_batch")
-        paths = supply.trace_plan(matches, self._subjects.select("id"), self._limits.plan_depth)
-        return supply.meet_demands(paths, evidence).selectExpr(
-            "source AS batch_id",
+            evidence = checkpoint(_latest_order(evidence, "node", "is_batch"))
+            goals = _as_goals(_latest_order(evidence, "node"), linked_batch)
+        starts = self._subjects.select("id")
+        paths = supply.trace_plan(matches, starts, self._limits.plan_depth, goals)
+        return supply.meet_demands(paths, evidence).select(
+            F.col("source").alias("batch_id"),
             "sales_order_id",
-            f"{PLANNED} AS priority",
-            "CASE WHEN node > 0 THEN node END AS linked_batch_id",
+            F.lit(PLANNED).alias("priority"),
+            linked_batch.alias("linked_batch_id"),
             "depth",
-            "0 AS distance",
+            F.lit(0).alias("distance"),
         )
 
     def by_plan_number(self) -> DataFrame:
@@ -171,28 +176,32 @@ class Attribution:
         )
 
     def by_nearest_batch(self) -> DataFrame:
-        """The strongest candidates of priority 6: the nearest in time at each depth."""
-        goods = self._table("goods")
+        """The strongest candidates of priority 6: the nearest at each depth that could win."""
+        goods, reach = self._table("goods"), self._limits.time_distance // MICROSECOND
+        ordered = checkpoint(
+            ordered_batches(self._table("batches"), live_items(self._table("sales_orders")))
+            .join(goods.selectExpr("id AS goods_id", "workflow_id"), "goods_id", "left")
+            .withColumn("time", to_micros("created_at"))
+        )
+        # A workflow that many products share would link every part to every machine. But it also
+        # has an ordered batch near any time, and then nothing deeper can win.
+        decisive = always_near(self._subjects, ordered, ["workflow_id"], reach)
         workflows = structure.trace_workflows(
-            goods, self._known_goods_ids(), self._limits.structure_depth
+            goods, self._known_goods_ids(), self._limits.structure_depth, stop_at=decisive
         )
         links = union_all(
             self._goods_ids().selectExpr("id AS source", "'goods ' || id AS node", "0 AS depth"),
             workflows.selectExpr("source", "'workflow ' || node AS node", "depth"),
         )
         # The complement reverses the order of the batch ids: among equals, the lowest wins.
-        ordered = checkpoint(
-            ordered_batches(self._table("batches"), live_items(self._table("sales_orders")))
-            .join(goods.selectExpr("id AS goods_id", "workflow_id"), "goods_id", "left")
-            .select(
-                F.expr("explode(array('goods ' || goods_id, 'workflow ' || workflow_id)) AS node"),
-                to_micros("created_at").alias("time"),
-                F.expr("struct(sales_order_id, ~batch_id AS complement) AS value"),
-            )
+        events = ordered.selectExpr(
+            "explode(array('goods ' || goods_id, 'workflow ' || workflow_id)) AS node",
+            "time",
+            "struct(sales_order_id, ~batch_id AS complement) AS value",
         )
         return (
-            nearest_linked(self._subjects, links, ordered)
-            .where(F.col("distance") <= self._limits.time_distance // MICROSECOND)
+            nearest_linked(self._subjects, links, events)
+            .where(F.col("distance") <= reach)
             .selectExpr(
                 "id AS batch_id",
                 "value.sales_order_id",
@@ -299,6 +308,12 @@ def _latest_order(evidence: DataFrame, *keys: str) -> DataFrame:
     return evidence.groupBy(*keys).agg(F.max("sales_order_id").alias("sales_order_id"))
 
 
+def _as_goals(evidence: DataFrame, linked_batch: Column) -> DataFrame:
+    """Nodes with one order each, valued so that the greater is the one ``strongest`` prefers."""
+    value = F.struct("sales_order_id", F.bitwise_not(linked_batch))
+    return evidence.select("node", value.alias("value"))
+
+
 def _orders_with_plan(orders: DataFrame) -> DataFrame:
     return orders.select(
         F.col("id").alias("sales_order_id"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plantlytics.functions.columns import is_not_true, present
 from plantlytics.operators.components import cycles
 from plantlytics.operators.graph import paths_via, shortest_paths
-from plantlytics.operators.joins import fan_out_join
+from plantlytics.operators.joins import fan_out_join, lookup
 from plantlytics.operators.lineage import checkpoint
 from plantlytics.sources.tables import Source, read_table
 
@@ -22,11 +22,14 @@ def bom_links(goods: DataFrame) -> DataFrame:
     )
 
 
-def trace_workflows(goods: DataFrame, goods_ids: DataFrame, max_depth: int) -> DataFrame:
+def trace_workflows(
+    goods: DataFrame, goods_ids: DataFrame, max_depth: int, stop_at: DataFrame | None = None
+) -> DataFrame:
     """The shortest paths from each of ``goods_ids`` up to the workflows it ends up in.
 
     A component goes into every product of a workflow that consumes it. Walking from workflow to
-    workflow avoids a link for each pair of component and product.
+    workflow avoids a link for each pair of component and product. No path goes on from a
+    ``workflow_id`` in ``stop_at``.
     """
     consumed = checkpoint(
         goods.select("workflow_id", F.inline("operations"))
@@ -35,6 +38,8 @@ def trace_workflows(goods: DataFrame, goods_ids: DataFrame, max_depth: int) -> D
         .distinct()
     )
     between_workflows = consumed.join(goods.selectExpr("id AS source", "workflow_id"), "source")
+    if stop_at is not None:
+        between_workflows = lookup(between_workflows, stop_at, ["workflow_id"], "left_anti")
     return paths_via(
         consumed.join(goods_ids.toDF("source"), "source", "left_semi"),
         between_workflows.selectExpr("workflow_id AS source", "node"),

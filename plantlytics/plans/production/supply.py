@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plantlytics.defaults import BASE_URL
 from plantlytics.functions.attributes import attribute
 from plantlytics.functions.text import entity_link, non_blank, sorted_list
-from plantlytics.operators.graph import paths_via, shortest_paths, walk_from
+from plantlytics.operators.graph import paths_via, shortest_paths, walk_from, without_detours
 from plantlytics.operators.joins import lookup, union_all
 from plantlytics.operators.lineage import checkpoint, checkpoint_measured
 from plantlytics.plans.production.orders import (
@@ -93,10 +93,13 @@ class SupplyTrace:
         return planned.distinct().unionByName(direct)
 
 
-def trace_plan(matches: DataFrame, batch_ids: DataFrame, max_depth: int) -> DataFrame:
+def trace_plan(
+    matches: DataFrame, batch_ids: DataFrame, max_depth: int, goals: DataFrame | None = None
+) -> DataFrame:
     """The shortest paths from each batch along matches without a demand.
 
     Only the first match has to be flagged as using a batch, and no path returns to its start.
+    With ``goals``, paths that cannot lead to the nearest of them may be left out.
     """
     starts = batch_ids.toDF("source")
     links = checkpoint(
@@ -105,7 +108,8 @@ def trace_plan(matches: DataFrame, batch_ids: DataFrame, max_depth: int) -> Data
         .agg(F.expr("bool_or(is_batch <=> true) AS is_batch"))
     )
     first_links = links.where("is_batch").join(starts, "source", "left_semi")
-    paths = checkpoint(paths_via(first_links, links, max_depth))
+    onward = links if goals is None else without_detours(links, goals)
+    paths = checkpoint(paths_via(first_links, onward, max_depth))
 
     # Coming back gains a path nothing, unless it can then leave by a match that was closed to it
     # at first. The few starts where it could are walked again, level by level.
@@ -115,7 +119,7 @@ def trace_plan(matches: DataFrame, batch_ids: DataFrame, max_depth: int) -> Data
         .select("source")
     )
     if measured["rows"]:
-        rewalked = walk_from(first_links.join(misled, "source", "left_semi"), links, max_depth)
+        rewalked = walk_from(first_links.join(misled, "source", "left_semi"), onward, max_depth)
         paths = paths.join(misled, "source", "left_anti").unionByName(rewalked)
     itself = starts.selectExpr("source", "source AS node", "0 AS depth")
     return paths.where("source <> node").unionByName(itself)

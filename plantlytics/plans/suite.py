@@ -134,7 +134,7 @@ def _publish(
                 parameters = {**parameters, "on_unreadable": handler}
             rows = REPORTS[name].build(spark, source, **parameters)
             rows.write.mode("append").parquet(staging.path)
-            row_count = spark.read.schema(rows.schema).parquet(staging.path).count()
+            row_count = spark.read.schema(rows.schema).parquet(f"{staging}/*.parquet").count()
             record = {"run": run, "row_count": row_count}
             staging.write_json(RECORD_FILE, record)
         logger.info("published %s with %d rows", name, row_count)

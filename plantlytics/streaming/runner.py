@@ -28,19 +28,17 @@ def replay(source: Source, table: str, folder: Folder, batches: int) -> DataFram
     """A stored table as a stream of about ``batches`` micro-batches.
 
     A table with enough files is streamed where it lies. Any other is first copied into that many
-    files within ``folder``.
+    files within ``folder``, and a restart goes on with that copy.
     """
-    rows = read_table(folder.spark, source, table)
-    if not isinstance(source, Mapping) and (files := len(rows.inputFiles())) >= max(batches, 2):
-        inbox = table_path(source, table)
-    else:
-        inbox = folder / f"inbox-{table}"
-        if not inbox.exists():
-            rows_per_file = math.ceil(rows.count() / batches)
-            with inbox.publishing() as staging:
-                rows.write.option("maxRecordsPerFile", rows_per_file).parquet(staging.path)
-        files = len(inbox.names())
-    return read_stream(folder.spark, inbox, table, max(files // batches, 1))
+    rows, copy = read_table(folder.spark, source, table), folder / f"inbox-{table}"
+    if not copy.exists():
+        files = 0 if isinstance(source, Mapping) else len(rows.inputFiles())
+        if files >= max(batches, 2):
+            return read_stream(folder.spark, table_path(source, table), table, files // batches)
+        rows_per_file = math.ceil(rows.count() / batches)
+        with copy.publishing() as staging:
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(staging.path)
+    return read_stream(folder.spark, copy, table, max(len(copy.names()) // batches, 1))
 
 
 def start_stream(

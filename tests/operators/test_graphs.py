@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantlytics.operators.components import connected_components, cycles
-from plantlytics.operators.graph import paths_via, shortest_paths, walk_from
+from plantlytics.operators.graph import paths_via, shortest_paths, walk_from, without_detours
 from tests.support import plan_of, rows_of
 
 
@@ -125,6 +125,28 @@ def test_walk_from_never_passes_through_its_source(spark):
     assert rows_of(paths) == [row for row in depths(nodes_of(links), links, None, first) if row[2]]
 
 
+@pytest.mark.parametrize("seed", [5, 6])
+def test_dropping_detours_keeps_every_nearest_goal(spark, seed):
+    dice = random.Random(seed)
+    hub = [link for node in range(1001, 1040) for link in ((node, 1000), (1000, node))]
+    links = tangles(seed) + hub
+    goals = {node: value for value, node in enumerate(dice.sample(nodes_of(links), 90))}
+    # From 2000, the only goal next to 2001 is the start itself, so the detour is needed.
+    links += chain([2000, 2001, 2000]) + chain([2001, 2002, 2003])
+    goals |= {2000: -1, 2003: -2}
+    goal_frame = spark.createDataFrame(list(goals.items()), "node bigint, value int")
+    kept = rows_of(without_detours(link_frame(spark, links), goal_frame))
+
+    def nearest_other_goal(start, usable):
+        routes = routes_from(start, usable)
+        found = [(len(routes[node]), -goals[node]) for node in goals if routes.get(node)]
+        return min(found, default=None)
+
+    assert sum(source == 1000 for source, _ in kept) == 2
+    for start in nodes_of(links):
+        assert nearest_other_goal(start, kept) == nearest_other_goal(start, links)
+
+
 def groups_of(nodes, members_of):
     members = {node: members_of(node) for node in nodes}
     return [(node, min(group), len(group)) for node, group in members.items() if group]

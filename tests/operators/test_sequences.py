@@ -12,7 +12,7 @@ from plantlytics.operators.intervals import best_covering, overlaps, with_new_co
 from plantlytics.operators.ranking import exact_quantiles, first_per_group
 from plantlytics.operators.running import max_before, running, sum_after, sum_before, with_next
 from plantlytics.operators.sizing import GROUP_ROWS
-from plantlytics.operators.temporal import as_of_join, nearest_join, nearest_linked
+from plantlytics.operators.temporal import always_near, as_of_join, nearest_join, nearest_linked
 from plantlytics.operators.validity import Timeline, resolve_versions
 from tests.support import at, rows_of, session_with
 
@@ -65,6 +65,18 @@ def test_running_scans(either_session):
     )
 
 
+def test_a_scan_within_subgroups(either_session):
+    rows = [(number, key, time, number % 3 or None) for number, key, time in keyed_times(15)]
+    count_before = sum_before(F.lit(1)).within("part")
+    scanned = running(
+        frame(either_session, rows, "id key time part"), ["key"], ["time", "id"], place=count_before
+    )
+    assert rows_of(scanned, "id", "place") == sorted(
+        (number, sum((k, p) == (key, part) and (t, n) < (time, number) for n, k, t, p in rows))
+        for number, key, time, part in rows
+    )
+
+
 def test_a_hot_group_of_equal_times_is_spread_over_the_tasks(spark):
     session = session_with(
         spark,
@@ -144,6 +156,17 @@ def test_nearest_linked_finds_the_nearest_event_at_each_depth(either_session):
     assert rows_of(best, "id", "depth", "value") == sorted((*k, v[1]) for k, v in nearest.items())
 
 
+def test_a_key_called_always_near_has_an_event_near_every_row(spark):
+    dice, times = random.Random(14), range(-10, 11)
+    events = [(0, key, dice.randint(-20, 20)) for key in range(200) for _ in range(key // 5)]
+    events += [(0, -1, time) for time in times[::3]]
+    rows = frame(spark, [(0, 0, time) for time in (*times, None)])
+    found = {key for (key,) in rows_of(always_near(rows, frame(spark, events), ["key"], 3))}
+    assert -1 in found and len(found) > 20
+    for key, time in product(found, times):
+        assert any(k == key and abs(t - time) <= 3 for _, k, t in events)
+
+
 def test_best_covering(either_session):
     points, intervals = keyed_times(9), [
         *spans(10),

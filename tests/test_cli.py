@@ -8,8 +8,9 @@ from plantlytics.cli import main, parse_parameters
 from plantlytics.jobs import JOBS
 from plantlytics.plans.quality.findings import refuse_findings
 from plantlytics.plans.workforce.attendance import WorkdayRules
-from tests.rows import move
-from tests.support import at
+from plantlytics.sources.schemas import SCHEMAS
+from tests.rows import entry, move, person
+from tests.support import as_json, at
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -70,3 +71,20 @@ def test_suite_publishes_the_named_reports(odd_source, tmp_path, capsys):
     main(["suite", *folders, "--as-of", "now", "--reports", "payroll_roster"])
     assert "payroll_roster" in capsys.readouterr().out
     assert [path.name for path in tmp_path.iterdir()] == ["payroll_roster"]
+
+
+def test_files_are_loaded(make_source, tmp_path, capsys):
+    source = make_source(people=[person(1)], code_lists=[entry(2, "ACCOUNT")])
+    files, inbox = tmp_path / "export", tmp_path / "inbox"
+    files.mkdir()
+    inbox.mkdir()
+    header = ",".join(SCHEMAS["accounting_moves"])
+    (files / "march.csv").write_text(f"{header}\n2,,,2026-03-02 08:00:00,,12.5,,false\n")
+    (inbox / "gate.jsonl").write_text(as_json(id=1, person_id=9, type="LEAVE", time="2026-03-02"))
+
+    common = ["--source", source, "--store"]
+    main(["load-ledger", *common, f"{tmp_path}/ledger", "--files", str(files), "--export", "march"])
+    main(["load-punches", *common, f"{tmp_path}/punches", "--inbox", str(inbox)])
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|ACCEPTED|2026-03-01|1|12.5000|" in shown
+    assert "|UNKNOWN_PERSON|2026-03-01|1|" in shown
