@@ -96,6 +96,17 @@ def test_a_hot_group_of_equal_times_is_spread_over_the_tasks(spark):
     assert largest < 8000
 
 
+def test_slices_are_the_same_after_all_shuffle_output_is_lost(pressed):
+    rows = pressed.range(3000).selectExpr("id", "id % 2 AS key")
+    scanned = running(rows, ["key"], ["id"], place=sum_before(F.lit(1)))
+    expected = [(number, number % 2, number // 2) for number in range(3000)]
+    assert sorted(scanned.collect()) == expected
+
+    tracker = pressed.sparkContext._jsc.sc().env().mapOutputTracker()
+    tracker.removeOutputsOnExecutor(pressed.conf.get("spark.executor.id"))
+    assert sorted(scanned.collect()) == expected
+
+
 def test_exact_quantiles(either_session):
     rows = [*keyed_times(2), (999, 1, None)]
     found = exact_quantiles(frame(either_session, rows), ["key"], "time", low=0.25, top=1.0)
