@@ -19,6 +19,7 @@ from plantlytics.operators.sizing import GROUP_ROWS, looks_small
 from plantlytics.sources.folders import Folder
 
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
+_COMMIT = re.compile(r"commit=(?P<number>\d+)(-(?P<label>.+)|_(?P<merges_from>\d+))")
 _SCHEMA_FILE = "_schema.json"
 
 
@@ -33,12 +34,14 @@ class StoredTable:
     """A table that grows by appending.
 
     With ``by_month_of``, commits are divided by the month of that column, and scoped reads open
-    only the months they need. After ``compact_after`` commits, the whole state is written as a
-    commit without a label, and readers start from there. Earlier commits then serve only to read
-    past states and to recognise their labels.
+    only the months they need. Every ``compact_after`` commits are merged into one that readers
+    open in their place, and so are that many merged ones in turn. So a reader opens few folders,
+    and a row is rewritten only a few times however long the job runs.
     """
 
     def __init__(self, folder: Folder, *, by_month_of: str | None = None, compact_after: int = 50):
+        if compact_after < 2:
+            raise ValueError("compact_after must be at least 2")
         self._folder = folder
         self._by_month_of = by_month_of
         self._compact_after = compact_after
@@ -56,9 +59,12 @@ class StoredTable:
         if checked_label(label) in self.labels():
             return
         self._commit(f"-{label}", rows)
-        commits = _since_compaction(self._folder.names())
-        if len(commits) > self._compact_after:
-            self._commit("", self._state(self._open(commits)))
+
+        applied, span = len(self.labels()), self._compact_after
+        while applied % span == 0:
+            recent = _current(self._folder.names())[-self._compact_after :]
+            self._commit(f"_{_number_of(recent[0])}", self._merged(self._open(recent)))
+            span *= self._compact_after
 
     def read(self, scope: DataFrame | None = None, *, after: str | None = None) -> DataFrame:
         """The current rows, or the rows as they stood ``after`` a label was applied.
@@ -82,10 +88,10 @@ class StoredTable:
         return self._open([self._commit_of(label)]).drop("commit", "in_month", "_removed")
 
     def _read(self, commits: list[str], scope: DataFrame | None) -> DataFrame:
-        rows = self._open(_since_compaction(commits))
-        return self._state(rows if scope is None else self._within(rows, scope)).drop("_removed")
+        rows = self._open(_current(commits))
+        return self._merged(rows if scope is None else self._within(rows, scope))
 
-    def _state(self, committed: DataFrame) -> DataFrame:
+    def _merged(self, committed: DataFrame) -> DataFrame:
         return committed.drop("commit", "in_month")
 
     def _within(self, rows: DataFrame, scope: DataFrame) -> DataFrame:
@@ -154,19 +160,26 @@ class KeyedTable(StoredTable):
         )
         self.append(label, changes.select("_row.*", "_removed"))
 
-    def _state(self, committed: DataFrame) -> DataFrame:
-        latest = first_per_group(committed, self._keys, [F.desc("commit")])
-        return super()._state(latest.where("NOT _removed"))
+    def _read(self, commits: list[str], scope: DataFrame | None) -> DataFrame:
+        return super()._read(commits, scope).where("NOT _removed").drop("_removed")
+
+    def _merged(self, committed: DataFrame) -> DataFrame:
+        return super()._merged(first_per_group(committed, self._keys, [F.desc("commit")]))
 
 
 def _number_of(commit: str) -> int:
-    return int(commit.partition("-")[0].removeprefix("commit="))
+    return int(_COMMIT.fullmatch(commit)["number"])
 
 
-def _label_of(commit: str) -> str:
-    return commit.partition("-")[2]
+def _label_of(commit: str) -> str | None:
+    return _COMMIT.fullmatch(commit)["label"]
 
 
-def _since_compaction(commits: list[str]) -> list[str]:
-    compactions = [index for index, commit in enumerate(commits) if not _label_of(commit)]
-    return commits[max(compactions, default=0) :]
+def _current(commits: list[str]) -> list[str]:
+    """The commits that no later one has merged."""
+    current = []
+    for commit in commits:
+        if merges_from := _COMMIT.fullmatch(commit)["merges_from"]:
+            current = [kept for kept in current if _number_of(kept) < int(merges_from)]
+        current.append(commit)
+    return current

@@ -38,6 +38,8 @@ def test_every_state_stays_readable_across_compactions(folder, pairs):
         "b": [(None, None), (2, "x")],
         "c": [(1, "back"), (2, "x")],
         "d": [(1, "back"), (2, "y")],
+        "e": [(2, "y")],
+        "f": [(2, "y"), (3, "x")],
     }
     for label, rows in states.items():
         table.restate(label, pairs(*rows))
@@ -46,6 +48,15 @@ def test_every_state_stays_readable_across_compactions(folder, pairs):
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
 
 
+def test_compaction_rewrites_only_recent_commits(folder, pairs):
+    table = StoredTable(folder, compact_after=3)
+    for number in range(7):
+        table.append(str(number), pairs((number, "x")))
+    assert rows_of(table.read(), "key") == [(number,) for number in range(7)]
+    commit = F.regexp_extract(F.input_file_name(), "commit=([^/]+)", 1)
+    assert rows_of(table.read().groupBy(commit).count(), "count") == [(1,), (3,), (3,)]
+
+
 def test_restating_leaves_rows_outside_the_scope_alone(folder, pairs):
     table = KeyedTable(folder, ["key"])
     table.upsert("a", pairs((1, "x"), (2, "x"), (3, "x")))
