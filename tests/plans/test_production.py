@@ -8,7 +8,7 @@ import pytest
 from plantlytics.plans.production.attribution import SearchLimits
 from plantlytics.plans.production.genealogy import batch_genealogy
 from plantlytics.plans.production.labor import labor_variance, labor_variance_by_order
-from plantlytics.plans.production.supply import planning_walk, supply_closure
+from plantlytics.plans.production.supply import linked_orders, planning_walk, supply_closure
 from tests.rows import batch, entry, match, order, work
 from tests.support import as_json, at, by_key, numbered, rows_of, values_of
 
@@ -43,6 +43,14 @@ class TestSupplyWalks:
         assert rows_of(planning_walk(spark, source)) == [(1, -5, 100, 1), (2, 2, 200, 0)]
 
 
+def test_a_deleted_order_item_still_links_its_order(spark, make_source):
+    source = make_source(
+        batches=[batch(1, sales_order_item_id=100)],
+        sales_orders=[{"id": 1, "order_items": [{"id": 100, "deleted": True}]}],
+    )
+    assert rows_of(linked_orders(spark, source)) == [(1, 1, "DIRECT")]
+
+
 def test_every_producing_record_is_set_against_its_whole_stage(spark, make_source):
     def evidence(start, standard, quantity=1, **more):
         return work(1, start, None, standard, quantity, kind="EVIDENCE", stage_id=1, **more)

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from plantlytics.plans.warehouse.stock import stock_running_balance
+from plantlytics.plans.warehouse.stock import stock_age, stock_running_balance
 from plantlytics.plans.warehouse.transfers import position_flows, position_transfers
 from tests.rows import move
 from tests.support import result_of, rows_of
@@ -68,3 +68,13 @@ def test_a_shelf_turns_negative_only_when_it_crosses_zero(spark, make_source):
         (3, 8, -1, True),
         (4, 7, -2, False),
     ]
+
+
+def test_issues_use_up_the_oldest_receipts_first(spark, make_source):
+    history = [("2026-01-05", 10), ("2026-02-05", 10), ("2026-03-05", -14), ("2026-12-01", 3)]
+    moves = [
+        move(number, "A", quantity, time, document_type=None)
+        for number, (time, quantity) in enumerate(history, 4)
+    ]
+    ages = stock_age(spark, make_source(stock_moves=SPLIT + moves))
+    assert rows_of(ages, "age_months", "on_hand") == [(0, 3), (10, 6)]
