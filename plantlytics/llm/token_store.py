@@ -85,7 +85,7 @@ def write_tokens(
         for batch in batches:
             if "encode" not in kept:
                 kept["encode"] = text_encoder(kept["definition"], width)
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], max(segment_bytes // 2, 1)):
                 ids = [kept["encode"](text) + end for text in batch["text"][part].to_pylist()]
                 yield pa.table(batch[part].drop_columns("text")).append_column("ids", [ids])
 
