@@ -34,11 +34,18 @@ def column_function(
         for values in batches:
             for part in slices(values, least=least):
                 yield function(values[part])
+        release_memory()
 
     in_slices.__name__ = function.__name__
     return F.arrow_udf(in_slices, returns)
 
 
+def release_memory() -> None:
+    """Hand freed memory back at the end of a task; an idle worker would keep its peak otherwise."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def gathered(tables: Iterable[pa.Table], size: int) -> Iterator[pa.Table]:
     """Combine small tables into ones of about ``size`` bytes; empty ones vanish."""
     waiting, held = [], 0

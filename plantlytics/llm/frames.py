@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantlytics.operators.joins import lookup
+from plantlytics.operators.lineage import checkpoint_measured
 
 WORD = r"[^\x20\x09-\x0D]+"
 """A word is a run of anything but ASCII white space."""
 
+_NUMBERS_PER_TASK = 500_000
+
 
 def text_of(column: str = "text") -> Column:
     """A text column with null as the empty text, and U+FFFD for bytes that are not UTF-8."""
@@ -39,6 +42,21 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def compacted(
+    rows: DataFrame, least_tasks: int | None = None, **measures: Column
+) -> tuple[DataFrame, dict]:
+    """A measured checkpoint, to be read by no more tasks than its size calls for.
+
+    A small table that is left of a large one would otherwise keep all its partitions, and each
+    later shuffle would write files for every one. The size is the measure ``numbers``, or else the
+    rows. By default, there remains a task for every core.
+    """
+    rows, measured = checkpoint_measured(rows, **measures)
+    needed = (measured.get("numbers") or measured["rows"]) // _NUMBERS_PER_TASK + 1
+    least_tasks = least_tasks or rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(needed, least_tasks)), measured
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts together, from which operators derive their number of buckets."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

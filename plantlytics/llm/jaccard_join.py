@@ -4,9 +4,8 @@
    packed shuffle of the segment keys clears these.
 2. Each remaining distinct text enters the buckets of its rarest segments, just enough of them for
    the pigeonhole principle. Segments from boilerplate come last, and so are rarely used.
-3. A bucket's members are compared with its first one, and then only across the groups found so
-   far. A group of near copies thus costs about one comparison for each member.
-4. A comparison checks the Hamming distance of the sketches, and then the shingle sets.
+3. The members of a bucket are compared, by the Hamming distance of their sketches and then by their
+   shingle sets, as far as it takes to know their groups. See ``jaccard_groups``.
 
 No step can lose a link that joins two groups. Shingles are compared by 64-bit hashes.
 """
@@ -23,23 +22,28 @@ from plantlytics.llm.arrays import (
     column_function,
     gathered,
     list_array,
+    release_memory,
     run_starts,
     slices,
     starts_run,
 )
-from plantlytics.llm.frames import shuffle_partitions, spare_names, text_bytes, text_of, with_match
+from plantlytics.llm.frames import (
+    compacted,
+    shuffle_partitions,
+    spare_names,
+    text_bytes,
+    text_of,
+    with_match,
+)
+from plantlytics.llm.jaccard_groups import similar_groups
 from plantlytics.llm.parity_sketch import Similarity
-from plantlytics.operators.components import connected_components
-from plantlytics.operators.joins import fan_out_join, lookup
-from plantlytics.operators.lineage import checkpoint, checkpoint_measured, rewritten
+from plantlytics.operators.joins import lookup
 from plantlytics.operators.ranking import first_per_group
 from plantlytics.operators.sizing import broadcast_if_small
 
 _TEXT_BYTES_PER_BUCKET = 16 << 20
-_COMBINED_BYTES = 32 << 20
+_COMBINED_BYTES = 8 << 20
 _SEVERAL_OWNERS = 0
-# With no more pairs left than this for each bucket member, all of them are compared.
-_PAIRS_PER_MEMBER = 4
 _PARCEL = pa.schema(
     {"bucket": pa.int32(), "keys": pa.binary(), "owners": pa.binary(), "spare": pa.binary()}
 )
@@ -83,13 +87,15 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     ``key`` is the text's SHA-256, and ``label`` is the same for all texts of a group.
     """
     sketches = _sketches_of_suspects(docs, similarity)
-    linked = sketches.select("node", "digest").distinct().join(_groups(sketches, similarity), "node")
+    groups = similar_groups(_bucket_members(sketches), sketches, similarity)
+    linked = sketches.select("node", "digest").join(groups, "node")
     texts = docs.where(text_of().rlike(r"\S")).groupBy(_digest().alias("digest"))
-    texts = checkpoint(
+    label = F.coalesce(F.col("component").cast("string").cast("binary"), "digest")
+    texts, _ = compacted(
         texts.agg(F.min("doc_id").alias("lowest_id"), F.count("*").alias("copies"))
         .join(linked, "digest", "left")
         .where("copies > 1 OR component IS NOT NULL")
-        .selectExpr("digest AS key", "coalesce(binary(string(component)), digest) label", "lowest_id")
+        .select(F.col("digest").alias("key"), label.alias("label"), "lowest_id")
     )
     lowest = texts.groupBy("label").agg(F.min("lowest_id").alias("lowest_id"))
     return broadcast_if_small(lookup(texts.drop("lowest_id"), lowest, ["label"]))
@@ -128,6 +134,7 @@ def _suspects(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sketches in gathered(owned_keys(batches), _COMBINED_BYTES):
             yield pa.RecordBatch.from_pylist(list(_key_parcels(sketches, buckets)), _PARCEL)
+        release_memory()
 
     return (
         docs.select(_owner().alias("owner"), text_of().alias("text"))
@@ -225,102 +232,34 @@ def _sketches_of_suspects(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     suspects = broadcast_if_small(_suspects(docs, similarity))
     texts = docs.select("text").join(suspects, _owner() == F.col("owner"), "left_semi").distinct()
-    return checkpoint(
-        texts.select(_digest().alias("digest"), described(text_of()).alias("described"))
-        .select("digest", "described.*")
-        .withColumn("node", F.monotonically_increasing_id())
-    )
+    texts = texts.select(_digest().alias("digest"), described(text_of()).alias("described"))
+    nodes = texts.select("digest", "described.*", F.monotonically_increasing_id().alias("node"))
+    return compacted(nodes, numbers=F.sum(F.size("shingles")))[0]
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """``(key, node)`` for each sketch's ``tolerance + 1`` rarest segments, unless it is alone there.
+    """``(key, band, node, own)`` for the shared ones of a sketch's ``tolerance + 1`` rarest segments.
 
     All sketches rank segments alike, so the first that two similar ones share is among those of
-    both. Empty segments rank last, and a sketch has only as many of them as it needs.
-    """
-    keys = sketches.select("node", F.inline("sketches"))
-    keys = keys.select("node", "band", "tolerance", F.size("keys").alias("held"), F.explode("keys"))
-    keys = keys.withColumnRenamed("col", "key")
-    shared = keys.groupBy("key").count().where("count > 1")
-    commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("count"), F.desc("key"))
-    return (
-        lookup(keys, shared, ["key"], "inner")
-        .withColumn("rank", F.row_number().over(commonest_first))
-        .where("rank >= held - tolerance")
-        .select("key", "node")
-    )
-
-
-def _groups(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(node, component)`` of the texts that are similar to another."""
-    members, links, pairs_before = checkpoint(_bucket_members(sketches)), None, float("inf")
-    while True:
-        firsts = members.groupBy("key").agg(F.min("node").alias("source"))
-        members = lookup(members, firsts, ["key"]).where("node <> source")
-        found = _verified(members.select("source", "node"), sketches, similarity)
-        groups = rewritten(connected_components(found if links is None else found.union(links)))
-        links = groups.selectExpr("component AS source", "node")
-        members, left = _undecided(members.drop("source"), groups)
-        if not left["pairs"]:
-            return groups
-        # Comparing with the next first member pays only while it settles most of what is left.
-        if left["pairs"] <= _PAIRS_PER_MEMBER * left["rows"] or left["pairs"] > pairs_before / 2:
-            break
-        members, pairs_before = members.select("key", "node"), left["pairs"]
-
-    outsiders = members.where("is_outsider").selectExpr("key", "node source", "component own")
-    pairs = fan_out_join(outsiders, members, ["key"]).where("own <> component")
-    found = _verified(pairs.select("source", "node"), sketches, similarity)
-    return connected_components(found.union(links))
-
-
-def _undecided(members: DataFrame, groups: DataFrame) -> tuple[DataFrame, dict]:
-    """The members of buckets that span several groups, and how many ``pairs`` these could form.
-
-    An outsider is a member that is not of the bucket's largest group.
+    both. Empty segments rank last, and a sketch has only as many of them as it needs. Segments that
+    the very same sketches share are ranked together, as one bucket. ``own`` counts the unshared.
     """
-    members = members.join(groups, "node", "left")
-    members = members.selectExpr("key", "node", "coalesce(component, node) AS component")
-    shares = members.groupBy("key", "component").agg(
-        F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("roster")
-    )
-    mixed = shares.groupBy("key").agg(
-        F.expr("max(struct(count, component)).component AS largest"),
-        F.sum("count").alias("crowd"),
-        F.bit_xor("roster").alias("roster"),
-        F.count("*").alias("groups"),
-    )
-    # Similar texts meet in many buckets. Of buckets with the same members, one will do.
-    mixed = mixed.where("groups > 1").groupBy("roster", "crowd", "largest")
-    members = lookup(members, mixed.agg(F.min("key").alias("key")), ["key"], "inner")
-    return checkpoint_measured(
-        members.selectExpr("key", "node", "component", "component <> largest is_outsider", "crowd"),
-        pairs=F.expr("sum(if(is_outsider, double(crowd), 0))"),
-    )
-
-
-def _verified(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those pairs ``(source, node)`` whose texts are similar."""
-
-    def with_both(pairs: DataFrame, value: str) -> DataFrame:
-        values = sketches.selectExpr("node", value)
-        return pairs.join(values.toDF("node", "b"), "node").join(values.toDF("source", "a"), "source")
-
-    pairs = pairs.selectExpr("least(source, node) source", "greatest(source, node) node").distinct()
-    outline = (
-        "struct(bigint(size(shingles)) AS size, sketches[0].band AS band, "
-        "map_from_arrays(sketches.band, sketches.bits) AS bits)"
-    )
-    band = F.greatest("a.band", "b.band")
-    flipped = F.zip_with(
-        F.col("a.bits")[band], F.col("b.bits")[band], lambda a, b: F.bit_count(a.bitwiseXOR(b))
+    keys = sketches.select("node", F.inline("sketches")).selectExpr(
+        "node", "band", "tolerance", "size(keys) AS held", "explode(keys) AS key"
     )
-    hamming = F.aggregate(flipped, F.lit(0), lambda total, bits: total + bits)
-    close = with_both(pairs, outline).where(
-        hamming <= similarity.most_different(F.col("a.size"), F.col("b.size"))
+    rosters = keys.groupBy("key").agg(
+        F.count("*").alias("count"),
+        F.min("node").alias("first"),
+        F.bit_xor(F.xxhash64("node", "band")).alias("roster"),
     )
-    common = F.size(F.array_intersect("a", "b")).cast("long")
-    sizes = F.size("a").cast("long") + F.size("b")
-    is_similar = (100 + similarity.percent) * common >= similarity.percent * sizes
-    similar = with_both(close.select("source", "node"), "shingles").where(is_similar)
-    return similar.select("source", "node")
+    buckets = rosters.where("count > 1").groupBy("count", "first", "roster")
+    buckets = buckets.agg(F.min("key").alias("key"), F.count("*").alias("segments"))
+    one_sketch = Window.partitionBy("node", "band")
+    commonest_first = one_sketch.orderBy(F.desc("count"), F.desc("key"))
+    return compacted(
+        lookup(keys, broadcast_if_small(buckets.drop("first", "roster")), ["key"], "inner")
+        .withColumn("so_far", F.sum("segments").over(commonest_first))
+        .withColumn("own", F.col("held") - F.sum("segments").over(one_sketch))
+        .where("so_far >= held - tolerance")
+        .select("key", "band", "node", "own")
+    )[0]
