@@ -132,7 +132,8 @@ class Words(NamedTuple):
 
     def joined(self) -> pa.Array:
         """Each text with one space between its words."""
-        return pc.binary_join(list_array(self.offsets, self.values), pa.scalar(" ", self.values.type))
+        space = pa.scalar(" ", self.values.type)
+        return pc.binary_join(list_array(self.offsets, self.values), space)
 
 
 class SpanHasher:

@@ -21,11 +21,11 @@ from plantlytics.sources.tables import Location
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Unicode's White_Space characters, which is what \s means to tiktoken.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # ASCII punctuation but the apostrophe, which may begin a contraction, and CJK comma and stop.
-_MARK = r"!-&(-/:-@\[-`{-~" "、。，"
+_MARK = r"!-&(-/:-@\[-`{-~\u3001\u3002\uff0c"
 # ASCII letters, kana and common ideographs: letters in every version of Unicode.
-_LETTER = "A-Za-zぁ-んァ-ヶ一-龥"
+_LETTER = r"A-Za-z\u3041-\u3093\u30a1-\u30f6\u4e00-\u9fa5"
 
 # A match of the split pattern ends here, and ends here too if the text does.
 _SAFE_BOUNDARY = re.compile(

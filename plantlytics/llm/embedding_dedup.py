@@ -158,7 +158,7 @@ def ordered_blocks(vectors: DataFrame, axes: np.ndarray, grid: Grid) -> DataFram
             "copies": rows["copies"].chunk(0),
             "vectors": values,
         }
-        packed = {name: list_array(np.array([0, len(items)]), items) for name, items in lists.items()}
+        packed = {name: list_array(np.array([0, len(one)]), one) for name, one in lists.items()}
         return pa.table({"block": rows["block"][:1], **packed})
 
     # A row's id is its partition, followed by 33 bits for its place there.

@@ -68,7 +68,12 @@ def hash_slice(rows: DataFrame, position: Column) -> Column:
 
 
 def with_offset(
-    rows: DataFrame, key: Column, order: Sequence[Column], size: Column, slices: DataFrame, name: str
+    rows: DataFrame,
+    key: Column,
+    order: Sequence[Column],
+    size: Column,
+    slices: DataFrame,
+    name: str,
 ) -> DataFrame:
     """Add the struct ``name``: the row's match in ``slices`` and its ``offset``.
 

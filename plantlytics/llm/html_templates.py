@@ -73,13 +73,8 @@ def extract_main_text(pages: DataFrame, deduction: Deduction = Deduction()) -> D
     @F.arrow_udf("string")
     def extract(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for htmls, hosts, their_parts in batches:
-            known = {}
             for rows in slices(htmls):
-                texts = []
-                for html, host, parts in zip(htmls[rows], hosts[rows].to_pylist(), their_parts[rows]):
-                    if host not in known:
-                        known[host] = {part.pop("token"): Part(**part) for part in parts.as_py() or ()}
-                    texts.append(main_text(read_page(html.as_py()), known[host], deduction))
+                texts = _main_texts(htmls[rows], hosts[rows], their_parts[rows], deduction)
                 yield pa.array(texts, pa.string())
 
     [template] = spare_names(pages, "template")
@@ -91,7 +86,7 @@ def extract_main_text(pages: DataFrame, deduction: Deduction = Deduction()) -> D
 
 
 def deduce_templates(pages: DataFrame, deduction: Deduction = Deduction()) -> DataFrame:
-    """``(host, token, vector, rank, pages, prose)`` for the tokens of large and frequent classes."""
+    """``(host, token, vector, rank, pages, prose)``: the tokens of large and frequent classes."""
     hosted = pages.select(_host().alias("host"), text_of("html").alias("html")).dropna()
     columns = "host string, token long, pages long, vector long, place long, prose long"
     tokens = checkpoint(
@@ -174,6 +169,16 @@ def nested_classes(page: Page, template: dict[int, Part]) -> set[int]:
     return valid
 
 
+def _main_texts(
+    htmls: pa.Array, hosts: pa.Array, their_parts: pa.Array, deduction: Deduction
+) -> Iterator[str]:
+    templates = {}
+    for html, host, parts in zip(htmls, hosts.to_pylist(), their_parts):
+        if host not in templates:
+            templates[host] = {part.pop("token"): Part(**part) for part in parts.as_py() or ()}
+        yield main_text(read_page(html.as_py()), templates[host], deduction)
+
+
 def _host() -> Column:
     host = F.regexp_extract(F.col("url").cast("string"), r"//(?:[^/?#]*@)?([^/?#:]*)", 1)
     return F.nullif(F.lower(host), F.lit(""))
@@ -239,7 +244,8 @@ def _prose_by_element(page: Page, blocks: list[Block]) -> Counter[Element]:
     siblings = Counter((element.parent, element.role) for element in page.elements)
     for element in page.elements:
         wraps_one = blocks_before[element.last] - blocks_before[element.first] == 1
-        is_item = element.tag in _ITEM_TAGS or (wraps_one and siblings[element.parent, element.role] > 1)
+        is_repeated = siblings[element.parent, element.role] > 1
+        is_item = element.tag in _ITEM_TAGS or (wraps_one and is_repeated)
         holders[element] = holders[element.parent] if is_item else element
     prose = Counter()
     for block in blocks:

@@ -33,7 +33,7 @@ _TILES_PER_SEAT = 4
 
 
 def similar_groups(members: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(node, component)`` of the texts that are similar to another member of one of their buckets.
+    """``(node, component)`` of the texts that are similar to another in one of their buckets.
 
     ``members`` are ``(key, band, node, own)``; the fewer segments of its ``own`` a text has, the
     more typical it is. ``sketches`` holds each node's ``shingles`` and ``sketches``.
@@ -104,7 +104,8 @@ def _slack(nodes: DataFrame, sketches: DataFrame, similarity: Similarity) -> Dat
 
 def _seats(members: DataFrame) -> DataFrame:
     """Each node once in each of its rooms. An outsider is not of the room's largest group."""
-    seats, _ = compacted(_with_rooms(members).select("room", "node", "component", "size").distinct())
+    seats = _with_rooms(members).select("room", "node", "component", "size")
+    seats, _ = compacted(seats.distinct())
     shares = seats.groupBy("room", "component").count()
     largest = shares.groupBy("room").agg(F.max_by("component", "count").alias("largest"))
     seats = lookup(seats, broadcast_if_small(largest), ["room"])
@@ -129,7 +130,7 @@ def _tile(outer_block: Column, block: Column, asks: bool, answers: bool) -> Colu
 
 
 def _own_block(seed: int) -> Column:
-    """One tile for each block. The room's typical member is in all of them, to tie them together."""
+    """One tile for each block. The room's typical member is in all, to tie them together."""
     own = F.array(F.pmod(F.xxhash64(F.lit(seed), "node"), "blocks"))
     blocks = F.when(F.expr("node = room.node"), F.expr("sequence(0, blocks - 1)")).otherwise(own)
     return F.transform(blocks, lambda block: _tile(block, block, True, True))
@@ -140,7 +141,7 @@ def _all_blocks() -> Column:
     outer, own = (F.pmod(F.xxhash64("node"), blocks) for blocks in ("outer_blocks", "blocks"))
     asked = F.expr("if(is_outsider, sequence(0, blocks - 1), array())")
     return F.concat(
-        F.transform(F.expr("sequence(0, outer_blocks - 1)"), lambda by: _tile(by, own, False, True)),
+        F.transform(F.expr("sequence(0, outer_blocks - 1)"), lambda n: _tile(n, own, False, True)),
         F.transform(asked, lambda block: _tile(outer, block, True, False)),
     )
 
@@ -148,7 +149,7 @@ def _all_blocks() -> Column:
 def _links_in_tiles(
     seats: DataFrame, tiles: Column, sketches: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Links ``(source, node)`` between components, enough to connect all similar texts of a tile."""
+    """Links ``(source, node)`` between components, enough to connect a tile's similar texts."""
 
     def compare(tile: pa.Table) -> pa.Table:
         links = np.array(_spanning_links(tile.combine_chunks(), similarity), np.int64)

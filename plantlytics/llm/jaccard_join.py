@@ -238,7 +238,7 @@ def _sketches_of_suspects(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """``(key, band, node, own)`` for the shared ones of a sketch's ``tolerance + 1`` rarest segments.
+    """``(key, band, node, own)`` for each sketch's ``tolerance + 1`` rarest segments, if shared.
 
     All sketches rank segments alike, so the first that two similar ones share is among those of
     both. Empty segments rank last, and a sketch has only as many of them as it needs. Segments that

@@ -144,7 +144,8 @@ class LanguageModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: Location) -> "LanguageModel":
         """Read a model that ``save`` wrote."""
-        _, languages, code, weights, accuracy = zip(*sorted(spark.read.parquet(str(folder)).collect()))
+        bits = sorted(spark.read.parquet(str(folder)).collect())
+        _, languages, code, weights, accuracy = zip(*bits)
         return cls(languages[0], np.float32(code).T, np.float32(weights).T, np.array(accuracy).T)
 
 

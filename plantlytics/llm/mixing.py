@@ -128,7 +128,8 @@ def apportion(docs: DataFrame, mix: Mix) -> DataFrame:
     start = F.sum("words").over(Window.partitionBy("key.source").orderBy("key.slice"))
     slices = slices.select("key", (start - F.col("words")).alias("start"))
 
-    placed = with_offset(docs, tape_slice, [position, F.col("doc_id")], F.col("size"), slices, place)
+    order = [position, F.col("doc_id")]
+    placed = with_offset(docs, tape_slice, order, F.col("size"), slices, place)
     taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda sum_, piece: sum_ + piece["words"])
     return (
         with_match(placed, source, plan, quota)
@@ -141,7 +142,7 @@ def apportion(docs: DataFrame, mix: Mix) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The mix itself: a row of ``docs`` for each piece taken, with its ``shard`` if there are several.
+    """The mix itself: a row of ``docs`` for each piece taken, and its ``shard`` if it has several.
 
     Where a quota ends within a document, ``text`` is the part taken, with its own white space.
     """

@@ -108,7 +108,8 @@ class Similarity:
             its_segments = is_key[offsets[sketch] : offsets[sketch + 1]]
             its_segments[np.flatnonzero(~its_segments)[: missing[sketch]]] = True
         key_offsets = offsets_of(is_key)[offsets]
-        label = np.flatnonzero(is_key) + np.repeat((band << 40) - offsets[:-1], np.diff(key_offsets))
+        first_label = np.repeat((band << 40) - offsets[:-1], np.diff(key_offsets))
+        label = first_label + np.flatnonzero(is_key)
         keys = contents[is_key] ^ scrambled(label.astype(np.uint64))
         folded = Sets(folded.view(np.int64), offsets // 4)
         return Sketches(number, band, tolerance, Sets(keys, key_offsets), folded)

@@ -70,7 +70,8 @@ def language_predictions(spark: SparkSession, source: Location) -> DataFrame:
 
 def jaccard_components(spark: SparkSession, source: Location) -> DataFrame:
     """Each document's group, where documents link that share 75% of their 5-word shingles."""
-    return with_components(read_corpus(spark, source)).select("doc_id", "n_shingles", "component_id")
+    grouped = with_components(read_corpus(spark, source))
+    return grouped.select("doc_id", "n_shingles", "component_id")
 
 
 def page_texts(spark: SparkSession, source: Location) -> DataFrame:

@@ -253,8 +253,9 @@ def _repeats_in_bucket(strings: pa.Array, origins: np.ndarray, window: int) -> n
     words = Words.of(strings)
     codes = words.values.dictionary_encode().indices.to_numpy()
     starts = np.sort(_repeated_windows(codes, _window_starts(words, window), window))
-    runs = run_starts(starts - np.arange(len(starts)), np.searchsorted(words.offsets, starts, "right"))
-    string = np.searchsorted(words.offsets, starts[runs], side="right") - 1
+    in_string = np.searchsorted(words.offsets, starts, side="right") - 1
+    runs = run_starts(starts - np.arange(len(starts)), in_string)
+    string = in_string[runs]
     spans = np.empty(len(runs), _SPAN)
     spans[list(_ORIGIN.names)] = origins[string]
     spans["start"] += starts[runs] - words.offsets[string]

@@ -75,7 +75,8 @@ class _WordMemory(dict):
 
     def __init__(self, tokenizer: Tokenizer, width: int):
         self._tokenizer, self._model, self._width = tokenizer, tokenizer.model, width
-        normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        normalize = tokenizer.normalizer.normalize_str
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
         letters = re.findall(_LETTER, "".join(map(chr, range(256))))
         self._spelling = {ord(letter): split(normalize(letter))[0][0] for letter in letters}
 
