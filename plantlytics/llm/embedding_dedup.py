@@ -22,14 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantlytics.llm.arrays import column_function, list_array
-from plantlytics.llm.frames import shuffle_partitions, spare_names, with_match
-from plantlytics.operators.components import connected_components
+from plantlytics.llm.arrays import column_function, flattened, list_array
+from plantlytics.llm.clusters import clusters, united
+from plantlytics.llm.frames import compacted, shuffle_partitions, spare_names, with_match
 from plantlytics.operators.joins import lookup, union_all
-from plantlytics.operators.lineage import checkpoint, checkpoint_measured
 
 _FAN_OUT = 16
-_PAIRS_PER_TASK = 16
+_PAIRS_PER_TASK = 8
 # Rounding must not make boxes look farther apart than they are.
 _ROUNDING_MARGIN = 1e-9
 
@@ -64,11 +63,12 @@ def link_embeddings(rows: DataFrame, grid: Grid = Grid()) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = is_finite & F.exists(vector, lambda x: x != 0)
-    distinct = checkpoint(
+    distinct, _ = compacted(
         rows.where(usable)
         .groupBy(vector.alias("vector"))
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("lowest_id"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("node", F.monotonically_increasing_id()),
+        numbers=F.sum(F.size("vector")),
     )
     lengths = distinct.groupBy(F.size("vector")).count().where("count > 1").collect()
     links = [
@@ -76,11 +76,10 @@ def link_embeddings(rows: DataFrame, grid: Grid = Grid()) -> DataFrame:
         for length, count in lengths
     ]
     none = distinct.selectExpr("node", "node AS source", "copies AS links").limit(0)
-    links = checkpoint(union_all(none, *links))
+    links, _ = compacted(union_all(none, *links))
 
-    groups = connected_components(links.select("source", "node"))
     nodes = distinct.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-    nodes = nodes.join(groups, "node", "left").selectExpr(
+    nodes = nodes.join(clusters(links), "node", "left").selectExpr(
         "vector AS key",
         "coalesce(links, 0) + copies - 1 AS n_links",
         "coalesce(component, node) AS component",
@@ -103,21 +102,18 @@ def _join(vectors: DataFrame, length: int, count: int, grid: Grid) -> DataFrame:
     blocks = ordered_blocks(vectors, axes, grid)
     pairs, pair_count = close_block_pairs(blocks, ceil(count / grid.block_rows), grid)
 
-    def join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                sides = ["one"] if batch["a"][row] == batch["b"][row] else ["one", "other"]
-                yield _links_between([batch[side][row] for side in sides], axes, grid)
+    def join_blocks(pair: pa.Table) -> pa.Table:
+        return _links_between(pair.sort_by("block"), axes, grid)
 
-    contents = blocks.selectExpr("block", "struct(nodes, copies, vectors)")
     tasks = max(ceil(pair_count / _PAIRS_PER_TASK), shuffle_partitions(vectors))
     # Each block goes straight to the pairs that it is in, so no task gets all pairs of a block.
-    one, other = (
-        pairs.join(contents.toDF(side, name), side).repartition(tasks, "a", "b")
-        for side, name in (("a", "one"), ("b", "other"))
+    links = (
+        pairs.withColumn("block", F.explode(F.array_distinct(F.array("a", "b"))))
+        .join(blocks.drop("low", "high"), "block")
+        .repartition(tasks, "a", "b")
+        .groupBy("a", "b")
+        .applyInArrow(join_blocks, "node long, source long, links long")
     )
-    links = one.join(other.hint("merge"), ["a", "b"])
-    links = links.mapInArrow(join_blocks, "node long, source long, links long")
     return links.groupBy("node", "source").agg(F.sum("links").alias("links"))
 
 
@@ -162,22 +158,25 @@ def ordered_blocks(vectors: DataFrame, axes: np.ndarray, grid: Grid) -> DataFram
         return pa.table({"block": rows["block"][:1], **packed})
 
     # A row's id is its partition, followed by 33 bits for its place there.
-    ordered = checkpoint(
+    ordered, _ = compacted(
         vectors.withColumn("cell", column_function(grid_cells, "array<int>")("vector"))
         .repartitionByRange("cell", "node")
         .sortWithinPartitions("cell", "node")
-        .select("node", "copies", "vector", F.monotonically_increasing_id().alias("id"))
-    ).withColumn("part", F.shiftright("id", 33))
+        .select("node", "copies", "vector", F.monotonically_increasing_id().alias("id")),
+        numbers=F.count("*") * length,
+    )
+    ordered = ordered.withColumn("part", F.shiftright("id", 33))
     before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
     parts = ordered.groupBy("part").count().select("part", before.alias("before"))
     ranked = ordered.join(F.broadcast(parts), "part")
     ranked = ranked.withColumn("rank", F.expr("before + id - shiftleft(part, 33)"))
     box = "block long, low array<double>, high array<double>"
-    return checkpoint(
+    blocks = (
         ranked.withColumn("block", F.expr(f"rank div {grid.block_rows}"))
         .groupBy("block")
         .applyInArrow(pack, f"{box}, nodes array<long>, copies array<long>, vectors array<double>")
     )
+    return compacted(blocks, numbers=F.sum(F.size("vectors")))[0]
 
 
 def close_block_pairs(blocks: DataFrame, count: int, grid: Grid) -> tuple[DataFrame, int]:
@@ -187,7 +186,7 @@ def close_block_pairs(blocks: DataFrame, count: int, grid: Grid) -> tuple[DataFr
     of intervals are split, and the parts whose boxes are too far apart are dropped.
     """
     boxes = blocks.selectExpr("block", "posexplode(arrays_zip(low, high)) AS (axis, box)")
-    boxes = checkpoint(boxes.select("block", "axis", "box.*"))
+    boxes, _ = compacted(boxes.select("block", "axis", "box.*"))
     pairs, width = blocks.sparkSession.range(1).selectExpr("id AS a", "id AS b"), _FAN_OUT
     while width < count:
         width *= _FAN_OUT
@@ -206,7 +205,7 @@ def close_block_pairs(blocks: DataFrame, count: int, grid: Grid) -> tuple[DataFr
         )
         split = pairs.withColumn("a", parts("a")).withColumn("b", parts("b")).where("a <= b")
         split = split.join(intervals.toDF("a", "one"), "a").join(intervals.toDF("b", "other"), "b")
-        pairs, size = checkpoint_measured(split.where(distance <= grid.epsilon).select("a", "b"))
+        pairs, size = compacted(split.where(distance <= grid.epsilon).select("a", "b"))
     return pairs, size["rows"]
 
 
@@ -217,15 +216,12 @@ def _unit(values: pa.Array, length: int) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _links_between(blocks: list[pa.StructScalar], axes: np.ndarray, grid: Grid) -> pa.RecordBatch:
+def _links_between(blocks: pa.Table, axes: np.ndarray, grid: Grid) -> pa.Table:
     """The links between two blocks, or within one."""
-    nodes, copies, values = (
-        pa.concat_arrays([block[name].values for block in blocks])
-        for name in ("nodes", "copies", "vectors")
-    )
-    nodes, copies, units = nodes.to_numpy(), copies.to_numpy(), _unit(values, len(axes))
-    first = slice(0, len(blocks[0]["nodes"]))
-    last = slice(len(nodes) - len(blocks[-1]["nodes"]), len(nodes))
+    offsets, nodes = flattened(blocks["nodes"].combine_chunks())
+    _, copies = flattened(blocks["copies"].combine_chunks())
+    units = _unit(blocks["vectors"].combine_chunks().flatten(), len(axes))
+    first, last = slice(*offsets[:2]), slice(*offsets[-2:])
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for one, other in _close_leaves(units @ axes, first, last, grid):
         is_linked = units[one] @ units[other].T >= grid.min_cosine
@@ -235,11 +231,9 @@ def _links_between(blocks: list[pa.StructScalar], axes: np.ndarray, grid: Grid)
             links[one] += is_linked @ copies[other]
             links[other] += copies[one] @ is_linked
             rows, columns = np.nonzero(is_linked)
-            roots = _united(roots, rows + one.start, columns + other.start)
+            roots = united(roots, rows + one.start, columns + other.start)
     linked = np.flatnonzero(links)
-    return pa.record_batch(
-        {"node": nodes[linked], "source": nodes[roots[linked]], "links": links[linked]}
-    )
+    return pa.table({"node": nodes[linked], "source": nodes[roots[linked]], "links": links[linked]})
 
 
 def _close_leaves(
@@ -270,13 +264,3 @@ def _close_leaves(
             yield slice(*a), slice(*b)
         else:
             pending += parts
-
-
-def _united(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Each position's root after uniting the pairs; a root is the lowest position of its tree."""
-    while len(apart := np.flatnonzero(roots[one] != roots[other])):
-        one, other = roots[one[apart]], roots[other[apart]]
-        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-        while ((above := roots[roots]) != roots).any():
-            roots = above
-    return roots
