@@ -141,17 +141,20 @@ def apportion(docs: DataFrame, mix: Mix) -> DataFrame:
     )
 
 
-def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
+def mixed_documents(docs: DataFrame, mix: Mix, *, whole: bool = False) -> DataFrame:
     """The mix itself: a row of ``docs`` for each piece taken, and its ``shard`` if it has several.
 
     Where a quota ends within a document, ``text`` is the part taken, with its own white space.
+    With ``whole``, no text is cut: a document goes where its middle word does.
     """
     packed = docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
     pieces = apportion(packed, mix).select("document", "size", F.inline("pieces"))
     text = F.col("document.text")
     spaced_words = F.regexp_extract_all(text, F.lit(WORD + r"[\x20\x09-\x0D]*"), 0)
     part = F.slice(spaced_words, F.col("first_word").cast("int") + 1, F.col("words").cast("int"))
-    taken = F.when(F.expr("words = size"), text).otherwise(F.array_join(part, ""))
+    taken = F.when(F.expr("words = size") | whole, text).otherwise(F.array_join(part, ""))
+    if whole:
+        pieces = pieces.where("size div 2 - first_word BETWEEN 0 AND words - 1")
     document = F.col("document").withField("text", taken)
     if mix.shards > 1:
         document = document.withField("shard", F.col("shard"))
