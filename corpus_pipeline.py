@@ -31,16 +31,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out the passages that occur twice or more. A document that loses all its words goes."""
     cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("document")))
     left = cut.where("n_removed = 0 OR n_removed < n_words")
-    edited = left.select(F.col("document").withField("text", F.col("text")).alias("document"))
-    return _recounted(edited.select("document.*"))
+    edited = F.col("document").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        recounted = F.when(F.col("n_removed") > 0, length).otherwise(F.col("document.n_chars"))
+        edited = edited.withField("n_chars", recounted)
+    return left.select(edited.alias("document")).select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the mix takes it: not at all, once or twice.
 
-    The result is one table, so it is mixed as one shard. At most two texts of a source are cut.
+    No text is cut, so a source may miss its target by up to the length of one document.
     """
-    return _recounted(mixed_documents(docs, TRAINING_MIX))
+    return mixed_documents(docs, TRAINING_MIX, whole=True)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +68,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES):
         docs = stage(spark, rewritten(docs) if number else docs, sf_dir)
     return docs
-
-
-def _recounted(docs: DataFrame) -> DataFrame:
-    if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
