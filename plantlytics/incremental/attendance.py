@@ -48,9 +48,9 @@ class AttendanceStore:
 
     def apply(self, delivery: int, source: Source) -> None:
         """Apply a source that holds new punches and work records, and all people and code lists."""
-        if delivery in self.applied():
-            return
         label = str(delivery)
+        if self.days.has(label):
+            return
         # An activity touches its day even if it adds no time to it.
         activity_days = (
             read_work(self._spark, source, "ACTIVITY")
@@ -77,14 +77,14 @@ def attendance_reconciliation_upsert(
     """Fill an ``AttendanceStore`` from history, in deliveries by when the rows were entered.
 
     Returns the stored days, each with the last delivery that touched it. Run again with the same
-    ``folder``, it goes on where it stopped.
+    ``folder``, it goes on where it stopped, and applies new rows as a further delivery.
     """
-    store = AttendanceStore(spark, Folder.given_or_new(spark, folder, "attendance"), rules)
-    complete = {name: read_table(spark, source, name) for name in ("people", "code_lists")}
-    for delivery, is_delivered in deliveries("created_at", cutoffs):
-        delivered = {
-            name: read_table(spark, source, name).where(is_delivered)
-            for name in ("attendance_records", "work_records")
-        }
+    root = Folder.given_or_new(spark, folder, "attendance")
+    store = AttendanceStore(spark, root, rules)
+    complete, growing = (
+        {name: read_table(spark, source, name) for name in names}
+        for names in (("people", "code_lists"), ("attendance_records", "work_records"))
+    )
+    for delivery, delivered in deliveries(growing, "created_at", cutoffs, root):
         store.apply(delivery, complete | delivered)
     return store.days.read()

@@ -1,22 +1,66 @@
 """Dividing history into deliveries, to fill a stored result step by step."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlytics.functions.columns import all_of
 from plantlytics.functions.times import moment
+from plantlytics.operators.joins import union_all
+from plantlytics.sources.changes import gained_rows, row_digest
+from plantlytics.sources.folders import Folder
+from plantlytics.sources.stored import StoredTable
 
+Tables = Mapping[str, DataFrame]
 
-def deliveries(time: str, cutoffs: Sequence[date]) -> Iterator[tuple[int, Column]]:
-    """The number and the row filter of each delivery. Rows without a time go in the first."""
-    bounds = [None, *sorted(cutoffs), None]
-    for number, (start, end) in enumerate(zip(bounds, bounds[1:]), start=1):
+
+def deliveries(
+    tables: Tables, time: str, cutoffs: Sequence[date], folder: Folder
+) -> Iterator[tuple[int, Tables]]:
+    """The number and the rows of each delivery; the ``cutoffs`` divide the rows by their ``time``.
+
+    Which rows each delivery held is recorded in ``folder``. A rerun gives those deliveries again,
+    and then the rows that the tables have gained, whatever their time, as one more. It raises
+    ``InputError`` if a delivered row was changed or removed.
+    """
+    record = StoredTable(folder / "delivered")
+    recorded = len(record.labels())
+    if recorded:
+        waiting = gained_rows(_entries(tables), record.read(), " or ".join(tables))
+        for number in range(1, recorded + 1):
+            yield number, _rows_of(tables, record.changed_by(str(number)))
+        tables = _rows_of(tables, waiting)
+        if recorded > len(cutoffs) and waiting.isEmpty():
+            return
+    for number, is_due in enumerate(_periods(time, sorted(cutoffs)[recorded:]), recorded + 1):
+        due = {name: rows.where(is_due) for name, rows in tables.items()}
+        record.append(str(number), _entries(due))
+        yield number, due
+
+
+def _entries(tables: Tables) -> DataFrame:
+    entries = (rows.select(F.lit(name), "id", row_digest()) for name, rows in tables.items())
+    return union_all(*(rows.toDF("table", "id", "digest") for rows in entries))
+
+
+def _rows_of(tables: Tables, entries: DataFrame) -> Tables:
+    return {
+        name: rows.withColumn("digest", row_digest())
+        .join(entries.where(F.col("table") == name), ["id", "digest"], "left_semi")
+        .select(*rows.columns)
+        for name, rows in tables.items()
+    }
+
+
+def _periods(time: str, cutoffs: Sequence[date]) -> Iterator[Column]:
+    """The row filter of each period. Rows without a time go in the first."""
+    bounds = [None, *cutoffs, None]
+    for start, end in zip(bounds, bounds[1:]):
         conditions = []
         if start is not None:
             conditions.append(F.col(time) >= moment(start))
         if end is not None:
             conditions.append((F.col(time) < moment(end)) | F.col(time).isNull())
-        yield number, all_of(conditions)
+        yield all_of(conditions)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlytics.defaults import YEAR
-from plantlytics.functions.columns import present
 from plantlytics.incremental.deliveries import deliveries
 from plantlytics.operators.joins import union_all
 from plantlytics.operators.lineage import checkpoint_measured
@@ -40,7 +39,8 @@ class TransferStore:
     """The balanced ``transfers`` among all moves applied so far.
 
     Transfer moves and reversals are kept, because either may come first. Only the documents that
-    new moves belong to or cancel from are judged again.
+    new moves belong to or cancel from are judged again. Each of the three lookups that this takes
+    has a table of its own, sorted by what is looked up.
     """
 
     def __init__(
@@ -52,27 +52,27 @@ class TransferStore:
         tolerance: Decimal = TOLERANCE,
     ):
         self.folder = Folder(spark, folder)
-        self.transfers = KeyedTable(self.folder / "transfers", GROUP)
-        self._moves = StoredTable(self.folder / "moves")
+        self.transfers = KeyedTable(self.folder / "transfers", GROUP, sorted_by="stock_document_id")
+        self._moves = StoredTable(self.folder / "moves", sorted_by="stock_document_id")
+        self._documents = StoredTable(self.folder / "documents", sorted_by="id")
+        self._cancelled = StoredTable(self.folder / "cancelled", sorted_by="id")
         self._period = (start, end)
         self._tolerance = tolerance
 
     def apply(self, label: str, moves: DataFrame) -> None:
         """Insert, update and withdraw the transfers that these new moves affect."""
-        if label in self.transfers.labels():
+        if self.transfers.has(label):
             return
-        relevant = is_transfer_move(*self._period) | present("cancelled_stock_move_id")
-        self._moves.append(label, moves.where(relevant))
-
-        new = self._moves.changed_by(label)
-        newly_cancelled = self._moves.read(cancelled_ids(new))
-        documents = broadcast_if_small(
-            union_all(new, newly_cancelled).select("stock_document_id").distinct()
-        )
+        self._moves.append(label, moves.where(is_transfer_move(*self._period)))
+        self._cancelled.append(label, cancelled_ids(moves))
+        new = self._moves.changed_by(label).select("id", "stock_document_id")
+        self._documents.append(label, new)
+
+        newly_cancelled = self._documents.read(self._cancelled.changed_by(label))
+        documents = broadcast_if_small(new.union(newly_cancelled).drop("id").distinct())
         touched, measured = checkpoint_measured(self._moves.read(documents))
-        their_ids = touched.selectExpr("id AS cancelled_stock_move_id")
-        reversals = self._moves.read(broadcast_within_limit(their_ids, measured["rows"]))
-        standing = standing_moves(touched, cancelled_ids(reversals), *self._period)
+        their_ids = broadcast_within_limit(touched.select("id"), measured["rows"])
+        standing = standing_moves(touched, self._cancelled.read(their_ids), *self._period)
         self.transfers.restate(label, balanced_groups(standing, self._tolerance), documents)
 
 
@@ -89,7 +89,7 @@ class TransferReport:
 
     def apply(self, label: str, moves: DataFrame) -> None:
         """Apply a delivery of moves, and restate the months and year totals that it changes."""
-        if label in self.counts.labels():
+        if self.counts.has(label):
             return
         self._store.apply(label, moves)
 
@@ -118,14 +118,15 @@ def position_transfers_refresh(
     """Fill a ``TransferReport`` from history, in deliveries by the time of the moves.
 
     Returns the report as it stood after each delivery, which shows how much past months get
-    restated. Run again with the same ``folder``, it goes on where it stopped.
+    restated. Run again with the same ``folder``, it goes on where it stopped, and applies new
+    moves as a further delivery.
     """
     root = Folder.given_or_new(spark, folder, "transfer-report")
     report = TransferReport(TransferStore(spark, root, start, end, tolerance))
-    moves = read_table(spark, source, "stock_moves")
+    history = {"stock_moves": read_table(spark, source, "stock_moves")}
     states = []
-    for delivery, is_delivered in deliveries("moved_at", cutoffs):
-        report.apply(str(delivery), moves.where(is_delivered))
+    for delivery, delivered in deliveries(history, "moved_at", cutoffs, root):
+        report.apply(str(delivery), delivered["stock_moves"])
         state = report.counts.read(after=str(delivery))
         states.append(state.select(F.lit(delivery).alias("delivery"), "*"))
     return union_all(*states)

@@ -18,7 +18,7 @@ class WorkRecordStore:
     """
 
     def __init__(self, spark: SparkSession, folder: Location):
-        self._records = KeyedTable(Folder(spark, folder), ["id"])
+        self._records = KeyedTable(Folder(spark, folder), ["id"], sorted_by="id")
 
     def applied(self) -> list[str]:
         """The deliveries merged so far."""
@@ -26,7 +26,7 @@ class WorkRecordStore:
 
     def merge(self, delivery: str, changes: DataFrame) -> None:
         """Apply whole work records with a ``version``. Only those that are news are written."""
-        if delivery in self.applied():
+        if self._records.has(delivery):
             return
         changes = changes.select(*SCHEMAS["work_records"], "version")
         newest = first_per_group(changes, ["id"], [F.desc("version")])

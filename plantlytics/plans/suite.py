@@ -22,6 +22,7 @@ from plantlytics.plans.warehouse.transfers import position_transfers
 from plantlytics.plans.workforce.attendance import attendance_reconciliation
 from plantlytics.plans.workforce.overtime_reports import overtime_net_hours, overtime_register
 from plantlytics.plans.workforce.payroll import payroll_roster
+from plantlytics.sources.changes import fingerprint
 from plantlytics.sources.folders import Folder
 from plantlytics.sources.tables import Location, Source, check_tables
 
@@ -81,13 +82,15 @@ def report_suite_run(
     as_of: datetime = AS_OF,
     reports: Sequence[str] = tuple(REPORTS),
     overrides: Mapping[str, Any] | None = None,
+    republish: bool = False,
 ) -> DataFrame:
     """Publish the reports to ``<folder>/<report>/version=N`` and return their row counts.
 
     The input is checked before anything is written. A version appears only when it is complete,
-    with a record of its parameters and row count, and with the values that it could not read. A
-    report whose latest version has the same record is not run again, so a stopped run resumes
-    with the unfinished reports.
+    with a record of its input, parameters and row count, and with the values that it could not
+    read. A report whose input and parameters are those of its latest version is not run again,
+    unless ``republish`` is set. So a stopped run resumes with the unfinished reports, and a
+    corrected table gives new versions of the reports that read it.
 
     Years and periods follow ``as_of``. ``overrides`` sets other parameters, such as ``base_url``,
     in every report that has them.
@@ -98,11 +101,31 @@ def report_suite_run(
     parameters = {name: REPORTS[name].parameters(as_of, overrides) for name in reports}
     if unused := set(overrides).difference(*parameters.values()):
         raise ValueError(f"none of the reports has the parameters {sorted(unused)}")
-    check_tables(spark, source, sorted({t for name in reports for t in REPORTS[name].tables}))
-
+    tables = sorted({table for name in reports for table in REPORTS[name].tables})
+    check_tables(spark, source, tables)
+    steps = (partial(fingerprint, spark, source, table) for table in tables)
+    fingerprints = dict(zip(tables, side_by_side(spark, *steps)))
     root = Folder.given_or_new(spark, folder, "reports")
-    steps = (partial(_publish, source, root, name, as_of, parameters[name]) for name in parameters)
-    return union_all(*side_by_side(spark, *steps))
+
+    def publish_if_due(name: str) -> DataFrame:
+        run = {
+            "report": name,
+            "as_of": as_of.isoformat(),
+            "source": None if isinstance(source, Mapping) else str(source),
+            "tables": {table: fingerprints[table] for table in REPORTS[name].tables},
+            "parameters": {k: str(v) for k, v in parameters[name].items() if not callable(v)},
+        }
+        versions = root / name
+        record = versions.latest_version().read_json(RECORD_FILE) if versions.versions() else {}
+        if republish or record.get("run") != run:
+            record = _publish(source, versions.next_version(), run, parameters[name])
+        return spark.range(1, numPartitions=1).select(
+            F.lit(name).alias("report"),
+            moment(as_of).alias("as_of"),
+            F.lit(record["row_count"]).cast("bigint").alias("row_count"),
+        )
+
+    return union_all(*side_by_side(spark, *(partial(publish_if_due, name) for name in parameters)))
 
 
 def read_report(spark: SparkSession, folder: Location, name: str) -> DataFrame:
@@ -117,32 +140,20 @@ def read_findings(spark: SparkSession, folder: Location, name: str) -> DataFrame
 
 
 def _publish(
-    source: Source, root: Folder, name: str, as_of: datetime, parameters: dict[str, Any]
-) -> DataFrame:
-    spark, versions = root.spark, root / name
-    run = {
-        "report": name,
-        "as_of": as_of.isoformat(),
-        "source": None if isinstance(source, Mapping) else str(source),
-        "parameters": {key: str(value) for key, value in parameters.items() if not callable(value)},
-    }
-    record = versions.latest_version().read_json(RECORD_FILE) if versions.versions() else {}
-    if record.get("run") != run:
-        with versions.next_version().publishing() as staging:
-            if "on_unreadable" in parameters:
-                handler = partial(_keep_findings, staging, parameters["on_unreadable"])
-                parameters = {**parameters, "on_unreadable": handler}
-            rows = REPORTS[name].build(spark, source, **parameters)
-            rows.write.mode("append").parquet(staging.path)
-            row_count = spark.read.schema(rows.schema).parquet(f"{staging}/*.parquet").count()
-            record = {"run": run, "row_count": row_count}
-            staging.write_json(RECORD_FILE, record)
-        logger.info("published %s with %d rows", name, row_count)
-    return spark.range(1, numPartitions=1).select(
-        F.lit(name).alias("report"),
-        moment(as_of).alias("as_of"),
-        F.lit(record["row_count"]).cast("bigint").alias("row_count"),
-    )
+    source: Source, version: Folder, run: dict[str, Any], parameters: dict[str, Any]
+) -> dict[str, Any]:
+    spark = version.spark
+    with version.publishing() as staging:
+        if "on_unreadable" in parameters:
+            handler = partial(_keep_findings, staging, parameters["on_unreadable"])
+            parameters = {**parameters, "on_unreadable": handler}
+        rows = REPORTS[run["report"]].build(spark, source, **parameters)
+        rows.write.mode("append").parquet(staging.path)
+        row_count = spark.read.schema(rows.schema).parquet(f"{staging}/*.parquet").count()
+        record = {"run": run, "row_count": row_count}
+        staging.write_json(RECORD_FILE, record)
+    logger.info("published %s with %d rows", run["report"], row_count)
+    return record
 
 
 def _keep_findings(report: Folder, then: FindingsHandler, findings: DataFrame) -> None:

@@ -48,6 +48,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def file_count(self) -> int:
+        """The number of Parquet files directly in the folder."""
+        return len(self._files.globStatus((self / "*.parquet")._hadoop_path))
+
     def write_json(self, name: str, content: Any) -> None:
         """Create a small JSON file in the folder."""
         stream = self._files.create((self / name)._hadoop_path, False)

@@ -1,17 +1,20 @@
 """Tables that a job keeps between deliveries or micro-batches, in plain Parquet.
 
-Each change is one new subfolder, ``commit=<number>-<label>``, that appears all at once. The label
-names the delivery or batch behind it, so the folder listing is also the record of what has been
-applied, and applying the same label again does nothing. One job writes a table at a time.
+Each change is one new subfolder, ``commit=<number>``, that appears all at once with a small record:
+the label of the delivery or batch behind it, and the commits that now make up the table. Applying
+the same label again does nothing. The commits are never listed, so a change costs the same however
+many came before it. One job writes a table at a time.
 """
 
 import re
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plantlytics.functions.columns import ColumnOrName, any_of
 from plantlytics.functions.times import month_of
 from plantlytics.operators.joins import lookup, near_ids, union_all
 from plantlytics.operators.ranking import first_per_group
@@ -19,8 +22,8 @@ from plantlytics.operators.sizing import GROUP_ROWS, looks_small
 from plantlytics.sources.folders import Folder
 
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
-_COMMIT = re.compile(r"commit=(?P<number>\d+)(-(?P<label>.+)|_(?P<merges_from>\d+))")
-_SCHEMA_FILE = "_schema.json"
+_RECORD_FILE = "_commit.json"
+_NO_COMMIT = {"number": 0, "label": None, "applied": 0, "live": []}
 
 
 def checked_label(label: str) -> str:
@@ -34,36 +37,51 @@ class StoredTable:
     """A table that grows by appending.
 
     With ``by_month_of``, commits are divided by the month of that column, and scoped reads open
-    only the months they need. Every ``compact_after`` commits are merged into one that readers
-    open in their place, and so are that many merged ones in turn. So a reader opens few folders,
-    and a row is rewritten only a few times however long the job runs.
+    only the months they need. With ``sorted_by``, files are in the order of that id column, so
+    reads scoped by it skip most of each file, whichever ids arrived together.
+
+    Every ``compact_after`` commits are merged into one that readers open in their place, and so
+    are that many merged ones in turn. So a reader opens few folders, and a row is rewritten only a
+    few times however long the job runs.
     """
 
-    def __init__(self, folder: Folder, *, by_month_of: str | None = None, compact_after: int = 50):
+    def __init__(
+        self,
+        folder: Folder,
+        *,
+        by_month_of: str | None = None,
+        sorted_by: str | None = None,
+        compact_after: int = 50,
+    ):
         if compact_after < 2:
             raise ValueError("compact_after must be at least 2")
         self._folder = folder
         self._by_month_of = by_month_of
+        self._sorted_by = sorted_by
         self._compact_after = compact_after
+        self._last_seen = _NO_COMMIT
 
     def exists(self) -> bool:
         """Whether anything has been committed. Until then the table has no columns to read."""
-        return bool(self._folder.names())
+        return self._latest()["number"] > 0
+
+    def has(self, label: str) -> bool:
+        """Whether the label has been applied."""
+        return self._record_of(label) is not None
 
     def labels(self) -> list[str]:
-        """The labels applied so far, oldest first."""
-        return [label for label in map(_label_of, self._folder.names()) if label]
+        """The labels applied so far, oldest first. Unlike ``has``, this reads every record."""
+        records = map(self._record, range(1, self._latest()["number"] + 1))
+        return [record["label"] for record in records if record["label"]]
 
     def append(self, label: str, rows: DataFrame) -> None:
         """Commit the rows, unless this label has been applied before."""
-        if checked_label(label) in self.labels():
+        if self.has(label):
             return
-        self._commit(f"-{label}", rows)
-
-        applied, span = len(self.labels()), self._compact_after
-        while applied % span == 0:
-            recent = _current(self._folder.names())[-self._compact_after :]
-            self._commit(f"_{_number_of(recent[0])}", self._merged(self._open(recent)))
+        record, span = self._commit(label, rows), self._compact_after
+        while record["applied"] % span == 0:
+            recent = record["live"][-self._compact_after :]
+            record = self._commit(None, self._merged(self._open(recent)), replaces=recent)
             span *= self._compact_after
 
     def read(self, scope: DataFrame | None = None, *, after: str | None = None) -> DataFrame:
@@ -72,56 +90,109 @@ class StoredTable:
         With a ``scope``, only the rows that agree with one of its rows in all its columns. Files
         that cannot hold such rows, by their month or by their ids, are skipped.
         """
-        commits = self._folder.names()
-        if after is not None:
-            commits = commits[: commits.index(self._commit_of(after)) + 1]
-        return self._read(commits, scope)
+        record = self._latest() if after is None else self._applied(after)
+        return self._read(record["live"], scope)
 
     def read_before(self, label: str, scope: DataFrame | None = None) -> DataFrame:
         """The rows as they stood before a label was applied."""
-        commits = self._folder.names()
-        earlier = commits[: commits.index(self._commit_of(label))]
+        earlier = self._applied(label)["live"][:-1]
         return self._read(earlier, scope) if earlier else self.changed_by(label).limit(0)
 
+    def read_months(self, periods: DataFrame, start: ColumnOrName, end: ColumnOrName) -> DataFrame:
+        """The rows of the months that any of the periods touches, and the rows without a month."""
+        # The calendar bounds this list, and only literals prune folders before the scan.
+        spans = periods.select(month_of(start), month_of(end)).toDF("first", "last").dropna()
+        merged = []
+        for first, last in sorted(spans.groupBy("first").agg(F.max("last")).collect()):
+            if merged and (first - merged[-1][1]).days <= 31:
+                merged[-1][1] = max(merged[-1][1], last)
+            else:
+                merged.append([first, max(first, last)])
+        month = F.col("in_month")
+        is_wanted = any_of([month.isNull(), *(month.between(*span) for span in merged)])
+        return self._current(self._open(self._latest()["live"]).where(is_wanted))
+
     def changed_by(self, label: str) -> DataFrame:
         """The rows that one commit wrote."""
-        return self._open([self._commit_of(label)]).drop("commit", "in_month", "_removed")
+        return self._open([self._applied(label)["number"]]).drop("commit", "in_month", "_removed")
+
+    def _read(self, commits: list[int], scope: DataFrame | None) -> DataFrame:
+        rows = self._open(commits)
+        return self._current(rows if scope is None else self._within(rows, scope))
 
-    def _read(self, commits: list[str], scope: DataFrame | None) -> DataFrame:
-        rows = self._open(_current(commits))
-        return self._merged(rows if scope is None else self._within(rows, scope))
+    def _current(self, committed: DataFrame) -> DataFrame:
+        return self._merged(committed)
 
     def _merged(self, committed: DataFrame) -> DataFrame:
         return committed.drop("commit", "in_month")
 
     def _within(self, rows: DataFrame, scope: DataFrame) -> DataFrame:
         if self._by_month_of in scope.columns:
-            # The calendar bounds this list, and only literals prune folders before the scan.
             months = scope.agg(F.collect_set(month_of(self._by_month_of))).first()[0]
             rows = rows.where(F.col("in_month").isin(months) | F.col("in_month").isNull())
         elif scope.dtypes[0][1] == "bigint" and not looks_small(rows, GROUP_ROWS):
             rows = rows.where(near_ids(scope, scope.columns[0]))
         return lookup(rows, scope.distinct(), scope.columns, "left_semi")
 
-    def _commit_of(self, label: str) -> str:
-        return {_label_of(commit): commit for commit in self._folder.names()}[label]
-
-    def _commit(self, suffix: str, rows: DataFrame) -> None:
+    def _latest(self) -> dict[str, Any]:
+        """The last commit's record, found by probing ahead of the last one seen."""
+        number, step = self._last_seen["number"], 1
+        while step:
+            if (self._folder / _name(number + step)).exists():
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number != self._last_seen["number"]:
+            self._last_seen = self._record(number)
+        return self._last_seen
+
+    def _record(self, number: int) -> dict[str, Any]:
+        return (self._folder / _name(number)).read_json(_RECORD_FILE)
+
+    def _attempts(self, label: str) -> Folder:
+        """Holds a file named after each commit that was about to apply the label."""
+        return self._folder / f"_labels/label={checked_label(label)}"
+
+    def _record_of(self, label: str) -> dict[str, Any] | None:
+        tried = map(int, self._attempts(label).names())
+        records = (self._record(number) for number in tried if number <= self._latest()["number"])
+        return next((record for record in records if record["label"] == label), None)
+
+    def _applied(self, label: str) -> dict[str, Any]:
+        if (record := self._record_of(label)) is None:
+            raise KeyError(f"{label!r} has not been applied to {self._folder}")
+        return record
+
+    def _commit(self, label: str | None, rows: DataFrame, replaces: Sequence[int] = ()) -> dict:
         partitions = ["in_month"] if self._by_month_of else []
         if partitions:
             rows = rows.withColumn("in_month", month_of(self._by_month_of))
             rows = rows.hint("rebalance", *partitions)
-        number = max(map(_number_of, self._folder.names()), default=0) + 1
-        with (self._folder / f"commit={number:09d}{suffix}").publishing() as staging:
+        if self._sorted_by:
+            rows = rows.sortWithinPartitions(*partitions, self._sorted_by)
+        before = self._latest()
+        number = before["number"] + 1
+        record = {
+            "number": number,
+            "label": label,
+            "applied": before["applied"] + (label is not None),
+            "live": [*(kept for kept in before["live"] if kept not in replaces), number],
+            "schema": rows.schema.jsonValue(),
+        }
+        if label and str(number) not in self._attempts(label).names():
+            self._attempts(label).write_json(str(number), None)
+        with (self._folder / _name(number)).publishing() as staging:
             rows.write.partitionBy(partitions).parquet(staging.path)
-            staging.write_json(_SCHEMA_FILE, rows.schema.jsonValue())
+            staging.write_json(_RECORD_FILE, record)
+        self._last_seen = record
+        return record
 
-    def _open(self, commits: Sequence[str]) -> DataFrame:
+    def _open(self, commits: Sequence[int]) -> DataFrame:
         if not commits:
             raise FileNotFoundError(f"nothing has been committed to {self._folder}")
-        schema = StructType.fromJson((self._folder / commits[-1]).read_json(_SCHEMA_FILE))
+        schema = StructType.fromJson(self._record(commits[-1])["schema"])
         reader = self._folder.spark.read.schema(schema.add("commit", "string"))
-        paths = [f"{self._folder}/{commit}" for commit in commits]
+        paths = [f"{self._folder}/{_name(number)}" for number in commits]
         return reader.option("basePath", self._folder.path).parquet(*paths)
 
 
@@ -160,26 +231,12 @@ class KeyedTable(StoredTable):
         )
         self.append(label, changes.select("_row.*", "_removed"))
 
-    def _read(self, commits: list[str], scope: DataFrame | None) -> DataFrame:
-        return super()._read(commits, scope).where("NOT _removed").drop("_removed")
+    def _current(self, committed: DataFrame) -> DataFrame:
+        return self._merged(committed).where("NOT _removed").drop("_removed")
 
     def _merged(self, committed: DataFrame) -> DataFrame:
         return super()._merged(first_per_group(committed, self._keys, [F.desc("commit")]))
 
 
-def _number_of(commit: str) -> int:
-    return int(_COMMIT.fullmatch(commit)["number"])
-
-
-def _label_of(commit: str) -> str | None:
-    return _COMMIT.fullmatch(commit)["label"]
-
-
-def _current(commits: list[str]) -> list[str]:
-    """The commits that no later one has merged."""
-    current = []
-    for commit in commits:
-        if merges_from := _COMMIT.fullmatch(commit)["merges_from"]:
-            current = [kept for kept in current if _number_of(kept) < int(merges_from)]
-        current.append(commit)
-    return current
+def _name(number: int) -> str:
+    return f"commit={number:09d}"

@@ -2,16 +2,16 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plantlytics.defaults import AS_OF
 from plantlytics.functions.columns import ColumnOrName, is_not_true, present
-from plantlytics.functions.times import from_micros, midnight, to_micros
+from plantlytics.functions.times import midnight, month_of
 from plantlytics.operators.joins import lookup, union_all
-from plantlytics.operators.lineage import checkpoint, checkpoint_measured
-from plantlytics.operators.sizing import broadcast_within_limit
+from plantlytics.operators.lineage import checkpoint
+from plantlytics.operators.sizing import broadcast_if_small
 from plantlytics.plans.workforce.overtime import (
     OVERTIME_PROCESS,
     PLAN,
@@ -21,17 +21,21 @@ from plantlytics.plans.workforce.overtime import (
     with_actual_times,
 )
 from plantlytics.sources.folders import Folder
+from plantlytics.sources.schemas import SCHEMAS
 from plantlytics.sources.stored import KeyedTable, StoredTable
 from plantlytics.sources.tables import Location, Source
 from plantlytics.streaming.runner import REPLAY_BATCHES, replay, start_stream
 
+_PUNCH = list(SCHEMAS["attendance_records"])
+
 
 class OvertimeDepartures:
     """The rows of ``actual_overtime``, kept current.
 
     A stream-stream join cannot take a match back, but a late request may show that a punch was
-    generated, and so undo the departure of other requests. Both streams are therefore kept in one
-    table, and each batch works out anew the requests of the people and times that it touches.
+    generated, and so undo the departure of other requests. Both streams are therefore kept in
+    tables by month, and each batch works out anew the requests of the people and times that it
+    touches, from those months only.
     """
 
     def __init__(
@@ -44,7 +48,8 @@ class OvertimeDepartures:
         self._folder = Folder(spark, folder)
         self._as_of = as_of
         self._process_id = process_id
-        self._events = StoredTable(self._folder / "events")
+        self._requests = StoredTable(self._folder / "requests", by_month_of="within_month_of")
+        self._departures = StoredTable(self._folder / "departures", by_month_of="time")
         self.actuals = KeyedTable(self._folder / "actuals", ["request_id"])
 
     def start(
@@ -58,20 +63,23 @@ class OvertimeDepartures:
         return start_stream(events, self._folder, self._match, every=every)
 
     def _match(self, label: str, events: DataFrame) -> None:
-        self._events.append(label, events)
-        new, known = self._events.changed_by(label), self._events.read()
-        requests, departures = known.where(present("request_id")), known.where(present("id"))
+        new = checkpoint(events)
+        # The few requests that reach into another month belong to none, and are always read.
+        in_one_month = is_not_true(month_of("planned_from") < month_of("planned_to"))
+        month = F.when(in_one_month, F.col("planned_to")).alias("within_month_of")
+        self._requests.append(label, new.where(present("planned_to")).select(*PLAN, "steps", month))
+        self._departures.append(label, new.where(present("time")).select(*_PUNCH))
 
         # A new request matters to others through the punch it may have written at its end.
         changed = F.coalesce("time", "planned_to")
-        nearby = _Spans(new, changed, changed).meeting(requests, "planned_from", "planned_to")
+        nearby = _Spans(new, changed, changed).meeting(self._requests, "planned_from", "planned_to")
         affected = checkpoint(
             union_all(new.where(present("request_id")), nearby).select(*PLAN).distinct()
         )
         searched = _Spans(affected, "planned_from", departure_deadline())
         real = real_punches(
-            searched.meeting(requests, "planned_to", "planned_to"),
-            searched.meeting(departures, "time", "time"),
+            searched.meeting(self._requests, "planned_to", "planned_to"),
+            checkpoint(searched.meeting(self._departures, "time", "time")),
         )
         self.actuals.upsert(label, with_actual_times(affected, real, self._as_of))
 
@@ -99,20 +107,12 @@ class _Spans:
     """For each person, the time from the day of their earliest start to their latest end."""
 
     def __init__(self, rows: DataFrame, start: ColumnOrName, end: ColumnOrName):
-        spans = rows.groupBy("person_id").agg(
-            midnight(F.min(start)).alias("earliest"), F.max(end).alias("latest")
-        )
-        spans, measured = checkpoint_measured(
-            spans, earliest=F.min(to_micros("earliest")), latest=F.max(to_micros("latest"))
-        )
-        self._spans = broadcast_within_limit(spans, measured["rows"])
-        self._overall = [from_micros(F.lit(measured[name] or 0)) for name in ("earliest", "latest")]
-
-    def meeting(self, rows: DataFrame, start: str, end: str) -> DataFrame:
-        """The rows whose period meets their person's span. Files of other times are skipped."""
-
-        def meets(earliest: Column, latest: Column) -> Column:
-            return (F.col(start) <= latest) & (F.col(end) >= earliest)
-
-        near = lookup(rows.where(meets(*self._overall)), self._spans, ["person_id"], "inner")
-        return near.where(meets(F.col("earliest"), F.col("latest"))).select(*rows.columns)
+        self._periods = (rows, start, end)
+        span = midnight(F.min(start)).alias("earliest"), F.max(end).alias("latest")
+        self._spans = broadcast_if_small(rows.groupBy("person_id").agg(*span))
+
+    def meeting(self, table: StoredTable, start: str, end: str) -> DataFrame:
+        """Of the rows in the months touched, those whose period meets their person's span."""
+        rows = table.read_months(*self._periods)
+        meets = (F.col(start) <= F.col("latest")) & (F.col(end) >= F.col("earliest"))
+        return lookup(rows, self._spans, ["person_id"], "inner").where(meets).select(*rows.columns)

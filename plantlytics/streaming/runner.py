@@ -1,15 +1,16 @@
 """Reading tables as streams, and running streams into stored tables exactly once."""
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from plantlytics.operators.lineage import checkpoint
+from plantlytics.sources.changes import gained_rows
 from plantlytics.sources.folders import Folder
 from plantlytics.sources.schemas import SCHEMAS, ddl
-from plantlytics.sources.tables import Location, Source, read_table, table_path
+from plantlytics.sources.tables import Location, Source, read_table
 
 REPLAY_BATCHES = 3
 
@@ -27,18 +28,19 @@ def read_stream(
 def replay(source: Source, table: str, folder: Folder, batches: int) -> DataFrame:
     """A stored table as a stream of about ``batches`` micro-batches.
 
-    A table with enough files is streamed where it lies. Any other is first copied into that many
-    files within ``folder``, and a restart goes on with that copy.
+    The rows are copied into an inbox within ``folder``. A rerun adds the rows that the table has
+    gained since. It raises ``InputError`` if any were changed or removed, because a stream cannot
+    take a row back. Files that only ever arrive need no copy: give them to ``read_stream``.
     """
-    rows, copy = read_table(folder.spark, source, table), folder / f"inbox-{table}"
-    if not copy.exists():
-        files = 0 if isinstance(source, Mapping) else len(rows.inputFiles())
-        if files >= max(batches, 2):
-            return read_stream(folder.spark, table_path(source, table), table, files // batches)
-        rows_per_file = math.ceil(rows.count() / batches)
-        with copy.publishing() as staging:
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(staging.path)
-    return read_stream(folder.spark, copy, table, max(len(copy.names()) // batches, 1))
+    spark, inbox = folder.spark, folder / f"inbox-{table}"
+    rows, files = read_table(spark, source, table), f"{inbox}/version=*/*.parquet"
+    if is_rerun := bool(inbox.versions()):
+        rows = gained_rows(rows, spark.read.schema(rows.schema).parquet(files), table)
+    count = rows.count()
+    if count or not is_rerun:
+        with inbox.next_version().publishing() as staging:
+            rows.write.option("maxRecordsPerFile", math.ceil(count / batches)).parquet(staging.path)
+    return read_stream(spark, files, table, max(inbox.latest_version().file_count() // batches, 1))
 
 
 def start_stream(

@@ -1,6 +1,7 @@
 import json
 from dataclasses import replace
 from functools import wraps
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from plantlytics.plans.suite import REPORTS, read_report, report_suite_run
 from plantlytics.sources.schemas import SCHEMAS
 from plantlytics.sources.tables import InputError, read_table
 from plantlytics.specifications import specification
-from tests.rows import move
-from tests.support import assert_same, at, result_of, rows_of, run_sql
+from tests.rows import move, person
+from tests.support import assert_same, at, result_of, rows_of, run_sql, write_file
 
 QUICK = ["payroll_roster", "position_transfers"]
 
@@ -95,3 +96,22 @@ def test_unknown_names_are_refused(spark, tmp_path):
         report_suite_run(spark, tmp_path, reports=["payrol"])
     with pytest.raises(ValueError, match="currency"):
         report_suite_run(spark, tmp_path, reports=QUICK, overrides={"currency": "USD"})
+
+
+@pytest.mark.parametrize("as_mapping", [False, True])
+def test_changed_input_gives_a_new_version_of_its_reports(spark, make_source, tmp_path, as_mapping):
+    folder = make_source()
+    contracts = [{"deleted": False, "job_positions": [{"id": 1}]}]
+
+    def staff(**options):
+        tables = {name: read_table(spark, folder, name) for name in SCHEMAS}
+        source = tables if as_mapping else folder
+        counts = report_suite_run(spark, source, folder=tmp_path, reports=QUICK, **options)
+        return counts.where("report = 'payroll_roster'").first().row_count
+
+    for count in (1, 3):
+        people = [person(number, contracts=contracts) for number in range(count)]
+        write_file(Path(folder, "people.parquet"), "people", people)
+        assert staff() == staff() == count
+    assert [name[-1] for name in published(tmp_path)] == ["1", "2", "1"]
+    assert staff(republish=True) == 3 and len(published(tmp_path)) == 5

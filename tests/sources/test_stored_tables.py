@@ -97,3 +97,29 @@ def test_a_scoped_read_of_a_large_table_pushes_id_ranges_into_the_scan(pressed,
     found = table.read(pressed.createDataFrame(wanted, "id bigint"))
     assert rows_of(found) == wanted
     assert "GreaterThanOrEqual(id," in plan_of(found).partition("PushedFilters")[2]
+
+
+def test_an_append_costs_the_same_however_many_came_before(folder, pairs, monkeypatch):
+    table, touched = StoredTable(folder), []
+    for name in ("exists", "read_json", "names"):
+
+        def counting(*arguments, call=getattr(Folder, name)):
+            answer = call(*arguments)
+            touched[-1] += 1 + (len(answer) if isinstance(answer, list) else 0)
+            return answer
+
+        monkeypatch.setattr(Folder, name, counting)
+    for number in range(12):
+        touched.append(0)
+        table.append(str(number), pairs((number, "x")))
+    assert len(set(touched)) == 1
+    assert StoredTable(folder).read().count() == 12
+
+
+def test_a_label_that_failed_can_be_applied_after_another(folder, pairs):
+    table = StoredTable(folder)
+    with pytest.raises(Exception, match="stopped"):
+        table.append("a", pairs((1, "")).where(F.raise_error("stopped").isNull()))
+    for label in ("b", "a", "a"):
+        StoredTable(folder).append(label, pairs((1, label)))
+    assert table.labels() == ["b", "a"] and rows_of(table.changed_by("a")) == [(1, "a")]

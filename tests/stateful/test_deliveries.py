@@ -51,7 +51,7 @@ def test_a_delivery_rewrites_only_its_own_days(spark, tmp_path, make_source, sto
     assert days == [(1, 0, 0, 1), (2, 1, 2, 2)]
 
 
-@pytest.mark.parametrize("commits", [1, 2])
+@pytest.mark.parametrize("commits", [1, 2, 4])
 def test_a_late_reversal_restates_its_month_once(
     spark, tmp_path, make_source, stopped_after, commits
 ):

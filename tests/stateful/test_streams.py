@@ -141,11 +141,27 @@ def test_windows_add_a_repeated_batch_once(spark, tmp_path, inbox, stopped_after
     ]
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
-    for number in range(4):
-        file = tmp_path / "attendance_records.parquet" / f"{number}.parquet"
-        write_file(file, "attendance_records", [punch(1, "ARRIVE", "07:00", id=number)])
-    days = stream_punch_bounds(spark, tmp_path, folder=tmp_path / "job", batches=2)
+def test_a_table_is_replayed_in_several_batches(spark, make_source, tmp_path):
+    source = make_source(attendance_records=[punch(1, "ARRIVE", "07:00", id=n) for n in range(4)])
+    days = stream_punch_bounds(spark, source, folder=tmp_path, batches=2)
     assert rows_of(days, "punch_count") == [(4,)]
-    assert PunchBounds(spark, tmp_path / "job").days.labels() == ["batch-0", "batch-1"]
-    assert not list(tmp_path.glob("job/inbox*"))
+    assert PunchBounds(spark, tmp_path).days.labels() == ["batch-0", "batch-1"]
+
+
+def test_an_overtime_batch_opens_only_the_months_that_it_touches(spark, tmp_path, inbox):
+    processes, punches = inbox("process_executions"), inbox("attendance_records")
+    job = OvertimeDepartures(spark, tmp_path)
+    days = ["2026-01-10", "2026-02-10", "2026-04-10"]
+    overnight = request(2, "2026-03-31 22:00", "2026-04-01 02:00")
+    processes.receive(overnight, *(request(1, f"{day} 14:00", f"{day} 18:00") for day in days))
+    punches.receive(*(punch(1, "LEAVE", f"{day} 15:00") for day in days))
+    job.start(processes.stream, punches.stream).awaitTermination()
+
+    february = list(tmp_path.glob("*/commit=*/in_month=2026-02-01/*.parquet"))
+    for file in february:
+        file.write_bytes(b"damaged on purpose, so that opening it fails")
+    late = [punch(1, "LEAVE", f"{day} 16:00") for day in days[::2]]
+    punches.receive(*late, punch(2, "LEAVE", "2026-04-01 01:00"))
+    job.start(processes.stream, punches.stream).awaitTermination()
+    assert len(february) == 2
+    assert [end.hour for (end,) in rows_of(job.actuals.read(), "actual_to")] == [16, 15, 1, 16]
