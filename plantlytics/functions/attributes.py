@@ -8,13 +8,20 @@ text they cannot read, so that one typing error never fails a job.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plantlytics.functions.columns import ColumnOrName
+from plantlytics.functions.columns import ColumnOrName, as_column
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_UP_TO_NEXT_NUMBER = rf'\G(?:{_JSON_STRING}|[^":]++|:(?!\s*+[-\d]))*+:\s*+'
+# An object or array, nested up to this deep.
+_NESTING = 16
+_JSON_NESTED = (
+    rf'[\[{{](?:{_JSON_STRING}|[^"\[\]{{}}]++|' * _NESTING + "(?!)" + r")*+[\]}]" * _NESTING
+)
+_UP_TO_NEXT_NUMBER = (
+    rf'\G(?:\A\s*+\{{)?+(?:{_JSON_STRING}|[^":\[{{]++|:(?!\s*+[-\d])|{_JSON_NESTED}|[\[{{])*+:\s*+'
+)
 
 _INTEGER = r"[+-]?\d+"
 _NUMBER = r"[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?"
@@ -22,8 +29,12 @@ _TIMESTAMP = r"(?!0000)\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?)?"
 
 
 def _with_numbers_quoted(json: ColumnOrName) -> Column:
-    """Turn number values into strings; Spark would respell 12345678.90 as 1.23456789E7."""
-    return F.regexp_replace(json, f"({_UP_TO_NEXT_NUMBER})({_JSON_NUMBER})", '$1"$2"')
+    """Turn the object's own numbers into strings; Spark would respell 12345678.90 as 1.23456789E7.
+
+    Most texts hold no number, which a much simpler pattern shows.
+    """
+    quoted = F.regexp_replace(json, f"({_UP_TO_NEXT_NUMBER})({_JSON_NUMBER})", '$1"$2"')
+    return F.when(as_column(json).rlike(r":\s*+[-\d]"), quoted).otherwise(as_column(json))
 
 
 def attributes(json: ColumnOrName, *keys: str) -> Column:
@@ -59,8 +70,21 @@ def is_number(text: ColumnOrName) -> Column:
 
 
 def parse_number(text: ColumnOrName) -> Column:
-    """Space-trimmed numeric text as a decimal with ten places."""
-    return _trimmed_match(text, _NUMBER).try_cast("decimal(36,10)")
+    """Space-trimmed numeric text as a decimal with ten places; null from 10^26 on.
+
+    A longer fraction is cut after nine places, and a 1 in the tenth stands for the rest. So the
+    result compares with any amount of up to nine places, and rounds to fewer, as the text does.
+    """
+    number = _trimmed_match(text, _NUMBER)
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(number, r"^([+-]?)(\d*)\.?(\d*)[eE]?(.*)", part) for part in (1, 2, 3, 4)
+    )
+    shift = F.coalesce(exponent.try_cast("double"), F.lit(0))
+    to_ninth_place = F.greatest(F.length(whole) + shift + 9, F.lit(0)).try_cast("int")
+    digits = F.concat(whole, fraction)
+    cut = F.concat(sign, F.left(digits, to_ninth_place), F.lit("1e-10"))
+    has_rest = F.length(F.rtrim(digits, F.lit("0"))) > to_ninth_place
+    return F.when(has_rest, cut).otherwise(number).try_cast("decimal(36,10)")
 
 
 def parse_integer(text: ColumnOrName) -> Column:

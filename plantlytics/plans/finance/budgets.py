@@ -6,7 +6,7 @@ attributes, under a key that holds the year and the center's code.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantlytics.defaults import YEAR
@@ -72,10 +72,24 @@ class BudgetScope:
 
 def unreadable_budgets(accounts: DataFrame) -> DataFrame:
     """Findings for the budget attributes of any year that are neither blank nor a number."""
-    values = accounts.select("id", F.explode(attribute_map("free_attributes"))).where(
-        F.col("key").startswith(BUDGET_PREFIX) & ~is_number(non_blank("value"))
+    return _budget_findings(accounts, ~is_number("value"))
+
+
+def unusable_budgets(accounts: DataFrame) -> DataFrame:
+    """Findings for the unreadable budgets, and for numbers too large to be an amount."""
+    return _budget_findings(accounts, parse_number("value").isNull())
+
+
+def _budget_findings(accounts: DataFrame, is_faulty: Column) -> DataFrame:
+    """Of a key that is written twice, the last value counts."""
+    values = (
+        accounts.select("id", F.posexplode(attribute_map("free_attributes")))
+        .where(F.col("key").startswith(BUDGET_PREFIX))
+        .groupBy("id", "key")
+        .agg(F.max_by("value", "pos").alias("value"))
     )
-    return as_findings(values, "code_lists", "NUMBER")
+    faulty = values.where(non_blank("value").isNotNull() & is_faulty)
+    return as_findings(faulty, "code_lists", "NUMBER")
 
 
 def budget_vs_actual(budgets: DataFrame, totals: DataFrame, how: str = "full") -> DataFrame:
@@ -115,7 +129,7 @@ def budget_drawdown(
     of all postings, with wages, internal documents and postings without a document, so it differs
     from ``cost_center_expenses``; ``expense_report_bridge`` shows by how much.
     """
-    on_unreadable(unreadable_budgets(read_code_list(spark, source, "ACCOUNT")))
+    on_unreadable(unusable_budgets(read_code_list(spark, source, "ACCOUNT")))
     scope = BudgetScope.read(spark, source, centers)
     postings = scope.covered(read_postings(spark, source).where(in_year("time", year)))
     rated = with_rates(postings, read_code_list(spark, source, "RATE"), currency)
@@ -143,8 +157,10 @@ def monthly_budget_burn(
     *,
     year: int = YEAR,
     centers: CenterSelection = MANAGED_CENTERS,
+    on_unreadable: FindingsHandler = log_findings,
 ) -> DataFrame:
     """Show for all twelve months how each budget is used up, and when it is first exceeded."""
+    on_unreadable(unusable_budgets(read_code_list(spark, source, "ACCOUNT")))
     scope = BudgetScope.read(spark, source, centers)
     spend = (
         scope.covered(read_postings(spark, source).where(in_year("time", year)))

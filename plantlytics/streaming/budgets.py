@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 from plantlytics.defaults import YEAR
 from plantlytics.functions.times import in_year
 from plantlytics.operators.lineage import checkpoint
-from plantlytics.plans.finance.budgets import LINE, BudgetScope, budget_vs_actual
+from plantlytics.plans.finance.budgets import LINE, BudgetScope, budget_vs_actual, unusable_budgets
 from plantlytics.plans.finance.currency import CURRENCY, converted_totals, with_rates
 from plantlytics.plans.finance.dimensions import MANAGED_CENTERS, CenterSelection
 from plantlytics.plans.finance.ledger import live_postings
+from plantlytics.plans.quality.findings import FindingsHandler, log_findings
 from plantlytics.sources.folders import Folder
 from plantlytics.sources.stored import KeyedTable
 from plantlytics.sources.tables import Location, Source, read_code_list
@@ -60,8 +61,10 @@ def stream_budget_spend(
     year: int = YEAR,
     centers: CenterSelection = MANAGED_CENTERS,
     currency: str = CURRENCY,
+    on_unreadable: FindingsHandler = log_findings,
 ) -> DataFrame:
     """Stream the ledger postings into the spend and status of every budget line."""
+    on_unreadable(unusable_budgets(read_code_list(spark, source, "ACCOUNT")))
     root = Folder.given_or_new(spark, folder, "budget-spend")
     job = BudgetSpend(spark, root, source, year, centers, currency)
     job.start(replay(source, "accounting_moves", root, batches)).awaitTermination()
