@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlytics.functions.columns import all_of, any_of
-from plantlytics.operators.sizing import JOIN_PARTNERS, crowded_keys
+from plantlytics.operators.lineage import checkpoint_measured
+from plantlytics.operators.sizing import (
+    BROADCAST_ROWS,
+    GROUP_ROWS,
+    JOIN_PARTNERS,
+    crowded_keys,
+    looks_small,
+)
 
 _MOST_RANGES = 64
 
@@ -29,6 +36,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows that agree with none of ``wanted``, where that saves shuffling them.
+
+    It does if the rows are many and the wanted keys few enough to broadcast. Otherwise all rows
+    stay, so this must not be the only filter.
+    """
+    if looks_small(rows, GROUP_ROWS):
+        return rows
+    keys, measured = checkpoint_measured(wanted.distinct())
+    if measured["rows"] > BROADCAST_ROWS.of(rows):
+        return rows
+    return lookup(rows, F.broadcast(keys), keys.columns, "left_semi")
+
+
 def near_ids(wanted: DataFrame, column: str) -> Column:
     """A filter that all the wanted ids pass, made of a few literal ranges.
 

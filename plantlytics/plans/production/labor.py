@@ -20,7 +20,7 @@ from plantlytics.functions.times import (
     in_units,
     moment,
 )
-from plantlytics.operators.joins import lookup
+from plantlytics.operators.joins import lookup, narrowed
 from plantlytics.plans.production.attribution import (
     PLAN_NUMBER,
     STANDARD_LIMITS,
@@ -51,9 +51,13 @@ def labor_variance(
     """
     evidence = read_work(spark, source, "EVIDENCE")
     stage = ["batch_id", "stage_id"]
-    # An aggregate and a join rather than a window, which would put the overhead batch in one task.
-    standards = evidence.groupBy(*stage).agg(F.sum("standard_minutes").alias("stage_standard"))
     recent = evidence.where(in_trailing_days("started_at", as_of, days))
+    # An aggregate and a join rather than a window, which would put the overhead batch in one task.
+    standards = (
+        narrowed(evidence, recent.select(*stage))
+        .groupBy(*stage)
+        .agg(F.sum("standard_minutes").alias("stage_standard"))
+    )
 
     spent = elapsed("started_at", F.coalesce("finished_at", moment(as_of)))
     allowed = or_zero(F.when(F.col("quantity") > 0, F.col("stage_standard")))

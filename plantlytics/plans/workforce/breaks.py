@@ -38,10 +38,17 @@ def daily_breaks(spark: SparkSession, source: Source, *, as_of: datetime = AS_OF
 
     The lengths are added up before they are cut to whole minutes.
     """
-    punches = read_table(spark, source, "attendance_records").where(F.col("time") <= moment(as_of))
+    return break_totals(read_table(spark, source, "attendance_records"), as_of)
+
+
+def break_totals(punches: DataFrame, as_of: datetime, days: DataFrame | None = None) -> DataFrame:
+    """The rows of ``daily_breaks``, for all people's days or just for those in ``days``."""
+    flagged = break_punches(punches.where(F.col("time") <= moment(as_of)))
+    if days is not None:
+        flagged = flagged.join(days, list(PERSON_DAY), "left_semi")
     length = F.sum(F.expr("coalesce(returned_at, time) - time"))
     return (
-        pair_breaks(break_punches(punches))
+        pair_breaks(flagged)
         .groupBy(*PERSON_DAY)
         .agg(
             F.count("returned_at").alias("break_count"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlytics.defaults import AS_OF
-from plantlytics.functions.attributes import attribute_map, attributes, parse_timestamp
+from plantlytics.functions.attributes import attributes, parse_timestamp
 from plantlytics.functions.columns import is_not_true, present
 from plantlytics.functions.numbers import or_zero
 from plantlytics.functions.text import localized, non_blank
@@ -29,7 +29,8 @@ from plantlytics.functions.times import (
 )
 from plantlytics.operators.intervals import best_covering, overlaps
 from plantlytics.operators.joins import lookup, unique_matches
-from plantlytics.operators.lineage import checkpoint
+from plantlytics.operators.lineage import checkpoint, checkpoint_measured
+from plantlytics.operators.sizing import broadcast_within_limit
 from plantlytics.operators.temporal import as_of_join
 from plantlytics.plans.quality.findings import as_findings
 from plantlytics.plans.workforce.attendance import PERSON_DAY
@@ -46,6 +47,8 @@ _TIME_FIELDS = ("overtime_from", "overtime_to")
 _TEXT_FIELDS = ("overtime_ordered_by", "overtime_reason", "batch_number", "machine_serial_number")
 _REASON_LANGUAGES = ("2", "cs")
 
+_LONGEST_LISTED_DAYS = 31
+
 PLAN = ["request_id", "person_id", "planned_from", "planned_to"]
 
 
@@ -78,8 +81,8 @@ def unreadable_planned_times(processes: DataFrame, process_id: int) -> DataFrame
     """Findings for the planned times that are neither blank nor a timestamp."""
     values = (
         processes.where(F.col("process_definition_id") == process_id)
-        .select("id", F.explode(attribute_map("free_attributes")))
-        .where(F.col("key").isin(*_TIME_FIELDS))
+        .select("id", F.inline(F.array(attributes("free_attributes", *_TIME_FIELDS))))
+        .unpivot("id", list(_TIME_FIELDS), "key", "value")
         .where(non_blank("value").isNotNull() & parse_timestamp("value").isNull())
     )
     return as_findings(values, "process_executions", "TIMESTAMP")
@@ -142,6 +145,25 @@ def real_punches(requests: DataFrame, punches: DataFrame) -> DataFrame:
     return clocked.select("id", "person_id", "type", "time").join(generated, "id", "left_anti")
 
 
+def possible_departures(requests: DataFrame, punches: DataFrame) -> DataFrame:
+    """The departures on the days that a request of the same person covers.
+
+    A request of over a month, which is a typing error, asks for all its person's departures.
+    """
+    first, last = F.to_date("planned_from"), F.to_date("planned_to")
+    days = F.when(F.datediff(last, first) <= _LONGEST_LISTED_DAYS, F.sequence(first, last))
+    wanted, measured = checkpoint_measured(
+        requests.where("planned_from < planned_to")
+        .select("person_id", F.explode_outer(days).alias("day"))
+        .groupBy("person_id")
+        .agg(F.expr("if(count(day) = count(*), collect_set(day), NULL) AS days")),
+        days=F.sum(F.array_size("days")),
+    )
+    wanted = broadcast_within_limit(wanted, measured["rows"] + (measured["days"] or 0))
+    departures = punches.where("type = 'LEAVE'").join(wanted, "person_id")
+    return departures.where("days IS NULL OR array_contains(days, date(time))").drop("days")
+
+
 def departure_deadline() -> Column:
     """The last moment at which a departure can end a request: that of its planned last day."""
     return midnight("planned_to") + (DAY - MICROSECOND)
@@ -219,8 +241,8 @@ def actual_overtime(
 ) -> DataFrame:
     """Find when each requested overtime really ended, from the person's last real departure."""
     requests = checkpoint(read_requests(spark, source, process_id).select(*PLAN, "steps"))
-    real = real_punches(requests, read_table(spark, source, "attendance_records"))
-    return with_actual_times(requests.select(*PLAN), real, as_of)
+    departures = possible_departures(requests, read_table(spark, source, "attendance_records"))
+    return with_actual_times(requests.select(*PLAN), real_punches(requests, departures), as_of)
 
 
 def overlapping_overtime(

@@ -14,11 +14,11 @@ from plantlytics.operators.joins import fan_out_join, lookup, union_all
 from plantlytics.operators.lineage import checkpoint, side_by_side
 from plantlytics.plans.production.supply import SupplyTrace
 from plantlytics.plans.quality.findings import FindingsHandler, log_findings
-from plantlytics.plans.workforce.breaks import daily_breaks
+from plantlytics.plans.workforce.breaks import break_totals
 from plantlytics.plans.workforce.overtime import (
     OVERTIME_PROCESS,
     PLAN,
-    actual_overtime,
+    possible_departures,
     read_requests,
     real_punches,
     unreadable_planned_times,
@@ -46,7 +46,8 @@ def overtime_register(
 
     Each is traced through its batch to the sales orders and machines that the work was for.
     """
-    traced = _traced_requests(spark, source, as_of, process_id, base_url, on_unreadable)
+    requests = _checked_requests(spark, source, process_id, on_unreadable)
+    traced = _traced_requests(spark, source, requests, as_of, base_url)
     return _as_report(traced, base_url, *(minute_text(name).alias(name) for name in _TIMES))
 
 
@@ -64,8 +65,9 @@ def overtime_net_hours(
     The rows are those of ``overtime_register`` with real timestamps. ``status`` says what has to
     be cleared up before the hours can be paid.
     """
-    traced = _traced_requests(spark, source, as_of, process_id, base_url, on_unreadable)
-    netted = with_net_hours(traced, daily_breaks(spark, source, as_of=as_of))
+    requests = _checked_requests(spark, source, process_id, on_unreadable)
+    traced = _traced_requests(spark, source, requests, as_of, base_url)
+    netted = with_net_hours(traced, _breaks_of(spark, source, requests, as_of))
     return _as_report(netted, base_url, *_TIMES, "break_hours", "net_hours", "status")
 
 
@@ -87,7 +89,7 @@ def overtime_by_order(
         lambda: _supply_trace(spark, source, requests).orders,
     )
     hours = checkpoint(
-        with_net_hours(actuals, daily_breaks(spark, source, as_of=as_of))
+        with_net_hours(actuals, _breaks_of(spark, source, requests, as_of))
         .where(present("net_hours"))
         .groupBy("batch_id", "person_id")
         .agg(F.count("*").alias("requests"), F.sum("net_hours").cast("double").alias("hours"))
@@ -113,10 +115,11 @@ def overtime_year_to_date(
     process_id: int = OVERTIME_PROCESS,
 ) -> DataFrame:
     """Track each person's net overtime by month and through the year, as yearly limits require."""
-    actuals = actual_overtime(spark, source, as_of=as_of, process_id=process_id)
+    requests = checkpoint(read_requests(spark, source, process_id).select(*PLAN, "steps"))
+    actuals = _with_actual_times(spark, source, requests, as_of)
     year_so_far = Window.partitionBy("person_id", F.year("month")).orderBy("month")
     return (
-        with_net_hours(actuals, daily_breaks(spark, source, as_of=as_of))
+        with_net_hours(actuals, _breaks_of(spark, source, requests, as_of))
         .where(present("person_id", "planned_from"))
         .groupBy("person_id", month_of("planned_from").alias("month"))
         .agg(
@@ -142,10 +145,11 @@ def overtime_cost(
     The pay is that of the person's best-paid position on the day the overtime starts.
     ``unpriced_hours`` are those of people without one, which the cost leaves out.
     """
-    actuals = actual_overtime(spark, source, as_of=as_of, process_id=process_id)
+    requests = checkpoint(read_requests(spark, source, process_id).select(*PLAN, "steps"))
+    actuals = _with_actual_times(spark, source, requests, as_of)
     people = read_table(spark, source, "people").withColumnRenamed("id", "person_id")
     days = (
-        with_net_hours(actuals, daily_breaks(spark, source, as_of=as_of))
+        with_net_hours(actuals, _breaks_of(spark, source, requests, as_of))
         .where(present("net_hours"))
         .groupBy("person_id", F.to_date("planned_from").alias("day"))
         .agg(F.sum("net_hours").cast("decimal(14,2)").alias("hours"))
@@ -170,31 +174,42 @@ def _requests_with_batches(spark: SparkSession, source: Source, process_id: int)
 def _with_actual_times(
     spark: SparkSession, source: Source, requests: DataFrame, as_of: datetime
 ) -> DataFrame:
-    punches = read_table(spark, source, "attendance_records")
-    real = real_punches(requests.select(*PLAN, "steps"), punches)
+    departures = possible_departures(requests, read_table(spark, source, "attendance_records"))
+    real = real_punches(requests.select(*PLAN, "steps"), departures)
     return with_actual_times(requests.drop("steps"), real, as_of)
 
 
+def _breaks_of(
+    spark: SparkSession, source: Source, requests: DataFrame, as_of: datetime
+) -> DataFrame:
+    days = requests.selectExpr("person_id", "date(planned_from) AS work_date")
+    return break_totals(read_table(spark, source, "attendance_records"), as_of, days)
+
+
 def _supply_trace(spark: SparkSession, source: Source, requests: DataFrame) -> SupplyTrace:
     batch_ids = requests.where(present("batch_id")).select("batch_id").distinct()
     return SupplyTrace(spark, source, batch_ids)
 
 
-def _traced_requests(
-    spark: SparkSession,
-    source: Source,
-    as_of: datetime,
-    process_id: int,
-    base_url: str,
-    on_unreadable: FindingsHandler,
+def _checked_requests(
+    spark: SparkSession, source: Source, process_id: int, on_unreadable: FindingsHandler
 ) -> DataFrame:
     processes = read_table(spark, source, "process_executions")
-    requests = _requests_with_batches(spark, source, process_id)
-    actuals, summary, _ = side_by_side(
+    requests, _ = side_by_side(
+        spark,
+        lambda: _requests_with_batches(spark, source, process_id),
+        lambda: on_unreadable(unreadable_planned_times(processes, process_id)),
+    )
+    return requests
+
+
+def _traced_requests(
+    spark: SparkSession, source: Source, requests: DataFrame, as_of: datetime, base_url: str
+) -> DataFrame:
+    actuals, summary = side_by_side(
         spark,
         lambda: _with_actual_times(spark, source, requests, as_of),
         lambda: _supply_trace(spark, source, requests).summary(base_url),
-        lambda: on_unreadable(unreadable_planned_times(processes, process_id)),
     )
     described = with_reason(actuals, read_code_list(spark, source, "OVERTIME_REASON"))
     named = described.join(read_names(spark, source), "person_id", "left")

@@ -10,7 +10,8 @@ from plantlytics.plans.finance.expenses import (
     cost_center_expenses,
     expense_report_bridge,
 )
-from tests.rows import decimals, entry, posting, rate
+from plantlytics.plans.quality.validation import attribute_validation
+from tests.rows import decimals, entry, posting, rate, request
 from tests.support import as_json, at, by_key, rows_of, values_of
 
 
@@ -157,3 +158,35 @@ class TestExpenses:
             "NO_DOCUMENT": 7,
             "EXCLUDED_ACCOUNT": 8,
         }
+
+
+def test_the_status_sees_every_place_of_a_budget_and_a_huge_one_is_reported(spark, make_source):
+    typed = {2: "99.99999999999999", 3: "100.00000000000001", 4: "1000000000000000e-13", 5: "1e30"}
+    source = make_source(
+        code_lists=[
+            entry(1, "COST_CENTER", "510"),
+            *(account(number, "501", rozpocet_2026_510=text) for number, text in typed.items()),
+        ],
+        accounting_moves=[posting(number, 100) for number in typed],
+    )
+    findings = []
+    report = budget_drawdown(spark, source, on_unreadable=findings.append)
+    statuses = [status for _, status in rows_of(report, "account_id", "status")]
+    assert statuses == ["EXCEEDED", "WITHIN_BUDGET", "EXHAUSTED", "NOT_SET"]
+    assert rows_of(findings[0], "raw_value") == [("1e30",)]
+    exceeded = monthly_budget_burn(spark, source).where("first_exceeded")
+    assert rows_of(exceeded, "account_id") == [(2,)]
+
+
+def test_a_key_written_twice_counts_once_and_a_nested_value_is_shown_as_json(spark, make_source):
+    budgets = '{"_a":"x","_a":"y","_b":"x","_b":1,"_c":{"a":5}}'.replace("_", "rozpocet_")
+    times = '{"overtime_from":"x","overtime_from":"y","overtime_to":"x","overtime_to":"2026-01-01"}'
+    source = make_source(
+        code_lists=[entry(2, "ACCOUNT", free_attributes=budgets)],
+        process_executions=[request(1) | {"id": 1, "free_attributes": times}],
+    )
+    assert rows_of(attribute_validation(spark, source), "attribute", "raw_value") == [
+        ("overtime_from", "y"),
+        ("rozpocet_a", "y"),
+        ("rozpocet_c", '{"a":5}'),
+    ]
