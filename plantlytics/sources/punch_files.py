@@ -1,6 +1,6 @@
 """Loading the clock terminals' JSON-lines files, which hold resent and damaged lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlytics.functions.attributes import STRICT_JSON
@@ -26,30 +26,49 @@ def punch_lines(punches: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Each distinct ``line`` with its ``count``, and with its ``punch`` and ``id`` if it is valid.
+    """Each distinct ``line`` with its ``count``, and its ``punch`` and ``id`` or its ``fault``.
 
-    Equal lines are counted first, so a terminal stuck resending one line costs next to nothing.
+    A line is MALFORMED if it is not JSON, has a BAD_FIELD if a value is not of its column's type,
+    and has NO_ID if it is any other JSON without an id. Equal lines are counted first, so a
+    terminal stuck resending one line costs next to nothing.
     """
     # from_json stops reading at the first closing brace; the brackets expose anything after it.
-    is_json = F.json_array_length(F.concat(F.lit("["), "line", F.lit("]"))) == 1
-    punch = F.when(is_json, F.from_json("line", ddl(_COLUMNS), STRICT_JSON))
-    parsed = checkpoint(lines.toDF("line").groupBy("line").count().withColumn("punch", punch))
+    is_whole = F.json_array_length(F.concat(F.lit("["), "line", F.lit("]"))) == 1
+
+    def read_as(columns: str) -> Column:
+        options = STRICT_JSON | {"columnNameOfCorruptRecord": "_unread"}
+        return F.from_json("line", f"{columns}, _unread string", options)
+
+    is_object = F.col("line").rlike(r"^\s*\{")
+    fault = (
+        F.when(is_not_true(is_whole), "MALFORMED")
+        .when(F.col("punch._unread").isNull(), F.when(F.col("punch.id").isNull(), "NO_ID"))
+        .when(~is_object, "NO_ID")
+        .when(read_as("id string")["_unread"].isNull(), "BAD_FIELD")
+        .otherwise("MALFORMED")
+    )
+    counted = lines.toDF("line").groupBy("line").count()
+    parsed = checkpoint(
+        counted.withColumn("punch", read_as(ddl(_COLUMNS)))
+        .withColumn("fault", fault)
+        .withColumn("punch", F.when(F.col("fault").isNull(), F.col("punch").dropFields("_unread")))
+    )
     return parsed.select("*", "punch.id", "punch.person_id")
 
 
 def judge_lines(parsed: DataFrame, people: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """``(line, punch, outcome, copies)`` for parsed lines; ``copies`` adds up to all lines.
 
-    Of the valid lines of an id, all but one are RESENT, and all are if the id is among the
-    ``stored`` punches.
+    Of the valid lines of an id, all but one are RESENT, and all are if the id is among those
+    ``stored`` before, as accepted or not.
     """
     firsts = parsed.groupBy("id").agg(F.min("line").alias("first_line"))
     if stored is not None:
         firsts = firsts.join(stored.select("id"), "id", "left_anti")
     known = people.selectExpr("id AS person_id", "true AS is_known")
-    malformed = F.when(F.col("id").isNull(), "MALFORMED")
+    faulty = F.when(F.col("fault").isNotNull(), F.col("fault"))
     first_copy = (
-        malformed.when(~F.col("line").eqNullSafe(F.col("first_line")), "RESENT")
+        faulty.when(~F.col("line").eqNullSafe(F.col("first_line")), "RESENT")
         .when(F.col("punch.time").isNull(), "NO_TIME")
         .when(is_not_true(F.col("punch.type").isin("ARRIVE", "LEAVE")), "BAD_TYPE")
         .when(F.col("is_known").isNull(), "UNKNOWN_PERSON")
@@ -57,7 +76,7 @@ def judge_lines(parsed: DataFrame, people: DataFrame, stored: DataFrame | None =
     )
     outcomes = F.array(
         F.struct(first_copy.alias("outcome"), F.expr("1L AS copies")),
-        F.struct(malformed.otherwise("RESENT").alias("outcome"), F.expr("count - 1 AS copies")),
+        F.struct(faulty.otherwise("RESENT").alias("outcome"), F.expr("count - 1 AS copies")),
     )
     return (
         lookup(parsed, firsts, ["id"])
@@ -94,14 +113,18 @@ class PunchStore:
 
     def _store(self, label: str, lines: DataFrame, people: DataFrame) -> None:
         parsed = parse_lines(lines)
-        stored = self.accepted.read(parsed.select("id")) if self.accepted.exists() else None
-        judged = judge_lines(parsed, people, stored)
+        ids, earlier = parsed.select("id").dropna(), []
+        if self.accepted.exists():
+            earlier.append(self.accepted.read(ids))
+        # The quarantine is written first, so a batch repeated after a stop may find its own lines.
+        if self.quarantine.has(label):
+            earlier.append(self.quarantine.read_before(label, ids))
+        elif self.quarantine.exists():
+            earlier.append(self.quarantine.read(ids))
+        judged = judge_lines(parsed, people, union_all(*earlier) if earlier else None)
         is_accepted = F.col("outcome") == ACCEPTED
-        # The quarantine goes first: once the punches are stored, a retry would call them resent.
+        refused = judged.where(~is_accepted)
         self.quarantine.append(
-            label,
-            judged.where(~is_accepted).selectExpr(
-                "line", "outcome", "copies", "if(outcome = 'MALFORMED', NULL, punch.time) AS time"
-            ),
+            label, refused.select("line", "outcome", "copies", "punch.id", "punch.time")
         )
         self.accepted.append(label, judged.where(is_accepted).select("punch.*"))

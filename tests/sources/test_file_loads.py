@@ -89,16 +89,21 @@ def test_every_punch_line_gets_one_outcome(spark, make_source, tmp_path):
         return as_json(fields, **changes)
 
     # Made-up damaged lines.
-    malformed = [line(1)[:-1], line(1)[:-1], line(2) + line(3), "", "noise", f"[{line(4)}]", "{}"]
+    malformed = [line(1)[:-1], line(1)[:-1], line(2) + line(3), "", "noise", "{'id': 4}"]
     first = {
         "MALFORMED": malformed,
+        "NO_ID": [f"[{line(4)}]", "{}", line(None)],
+        "BAD_FIELD": [line(11, is_break="yes"), line(12, created_at="noon"), line("thirteen")],
         "ACCEPTED": [line(1)],
         "RESENT": [line(1), line(1, type="LEAVE"), line(5, time=None)],
         "NO_TIME": [line(5, time=None)],
         "BAD_TYPE": [line(6, type="arrive"), line(7, type=None)],
         "UNKNOWN_PERSON": [line(8, person_id=2), line(9, person_id=None)],
     }
-    second = {"RESENT": [line(1)], "ACCEPTED": [line(8), line(10)]}
+    second = {
+        "RESENT": [line(1), line(6, type="arrive"), line(8)],
+        "ACCEPTED": [line(10), line(11)],
+    }
 
     people = read_table(spark, make_source(people=[person(1)]), "people")
     store, expected = PunchStore(spark, tmp_path / "store"), Counter()
@@ -111,4 +116,4 @@ def test_every_punch_line_gets_one_outcome(spark, make_source, tmp_path):
 
     quarantined = rows_of(store.quarantine.read(), "outcome", "line", "copies")
     assert sum((Counter({row[:2]: row[2]}) for row in quarantined), Counter()) == expected
-    assert rows_of(store.accepted.read(), "id") == [(1,), (8,), (10,)]
+    assert rows_of(store.accepted.read(), "id") == [(1,), (10,), (11,)]
