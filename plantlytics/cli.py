@@ -10,16 +10,17 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from plantlytics.jobs import JOBS
 from plantlytics.plans.quality import findings
 from plantlytics.plans.suite import REPORTS, report_suite_run
 from plantlytics.session import create_session
+from plantlytics.sources.erp import ErpSource
 from plantlytics.sources.folders import Folder
 from plantlytics.sources.ledger_files import CSV_DIALECT, LedgerStore
 from plantlytics.sources.punch_files import PunchStore
-from plantlytics.sources.tables import InputError, read_table
+from plantlytics.sources.tables import InputError, Source, read_table
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 _HANDLERS = {
@@ -94,6 +95,11 @@ def _defaults_of(*jobs: Callable) -> dict[str, Any]:
     return {name: value for job in jobs for name, value in (job.__kwdefaults__ or {}).items()}
 
 
+def _session_and_source(arguments: argparse.Namespace) -> tuple[SparkSession, Source]:
+    spark = create_session()
+    return spark, arguments.source or ErpSource.in_folder(spark, arguments.relations)
+
+
 def _list(arguments: argparse.Namespace) -> None:
     for name, job in JOBS.items():
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
@@ -109,12 +115,12 @@ def _describe(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     parameters = parse_parameters(_defaults_of(job), arguments.set)
-    spark = create_session()
+    spark, source = _session_and_source(arguments)
     if arguments.output is None:
-        job(spark, arguments.source, **parameters).show(truncate=False)
+        job(spark, source, **parameters).show(truncate=False)
         return
     with Folder(spark, arguments.output).publishing() as staging:
-        writer = job(spark, arguments.source, **parameters).write
+        writer = job(spark, source, **parameters).write
         writer.save(staging.path, arguments.format, **_FORMATS[arguments.format])
 
 
@@ -123,26 +129,27 @@ def _suite(arguments: argparse.Namespace) -> None:
     overrides = parse_parameters(defaults, arguments.set)
     _show_summary(
         report_suite_run(
-            create_session(),
-            arguments.source,
+            *_session_and_source(arguments),
             folder=arguments.output,
             as_of=arguments.as_of,
             reports=arguments.reports,
             overrides=overrides,
+            republish=arguments.republish,
         )
     )
 
 
 def _load_ledger(arguments: argparse.Namespace) -> None:
-    store = LedgerStore(create_session(), arguments.store)
-    store.load(arguments.export, arguments.files, arguments.source)
+    spark, source = _session_and_source(arguments)
+    store = LedgerStore(spark, arguments.store)
+    store.load(arguments.export, arguments.files, source)
     _show_summary(store.summary())
 
 
 def _load_punches(arguments: argparse.Namespace) -> None:
-    spark = create_session()
+    spark, source = _session_and_source(arguments)
     store = PunchStore(spark, arguments.store)
-    store.load(arguments.inbox, read_table(spark, arguments.source, "people"))
+    store.load(arguments.inbox, read_table(spark, source, "people"))
     _show_summary(store.summary())
 
 
@@ -161,7 +168,9 @@ def _parser() -> argparse.ArgumentParser:
 
     job, source, settings = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     job.add_argument("job", choices=JOBS, metavar="job")
-    source.add_argument("--source", required=True, help="the folder of the input tables")
+    either = source.add_mutually_exclusive_group(required=True)
+    either.add_argument("--source", help="the folder of the input tables")
+    either.add_argument("--relations", help="or a folder of the ERP's own relations, as Parquet")
     settings.add_argument(
         "--set",
         action="append",
@@ -181,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     suite.add_argument("--output", required=True, help="the folder of the published reports")
     suite.add_argument("--as-of", required=True, type=_parse_moment, help="a timestamp, or 'now'")
     suite.add_argument("--reports", nargs="+", choices=REPORTS, default=list(REPORTS))
+    suite.add_argument("--republish", action="store_true", help="also those that are up to date")
 
     ledger = command("load-ledger", _load_ledger, "load a ledger export in CSV", source)
     ledger.add_argument("--files", required=True, help="the folder of the export's files")

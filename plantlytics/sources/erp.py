@@ -6,8 +6,9 @@ own lines, such as an order's items, so it is no larger than that row of the inp
 """
 
 from collections.abc import Callable, Iterator, Mapping
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlytics.operators.joins import union_all
@@ -52,6 +53,11 @@ class ErpSource(Mapping[str, DataFrame]):
             "stock_moves": self._stock_moves,
         }
 
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: Location) -> "ErpSource":
+        """The relations that lie in a folder as ``<relation>.parquet``."""
+        return cls(cache(lambda relation: spark.read.parquet(table_path(folder, relation))))
+
     def __getitem__(self, table: str) -> DataFrame:
         typed = (F.col(name).cast(data_type) for name, data_type in SCHEMAS[table].items())
         return self._builders[table]().select(*typed)

@@ -3,7 +3,8 @@
 import duckdb
 import pytest
 
-from plantlytics.plans.suite import REPORTS
+from plantlytics.cli import main
+from plantlytics.plans.suite import REPORTS, read_report
 from plantlytics.plans.workforce.payroll import payroll_roster
 from plantlytics.sources.erp import ErpSource
 from plantlytics.sources.schemas import SCHEMAS
@@ -104,14 +105,19 @@ def tables(make_source):
 
 
 @pytest.fixture(scope="module")
-def erp(spark, tables, tmp_path_factory):
+def relations(tables, tmp_path_factory):
     folder = tmp_path_factory.mktemp("erp")
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.execute(f"CREATE VIEW {table} AS FROM '{tables}/{table}.parquet'")
         for relation, query in RELATIONS.items():
             database.execute(f"COPY ({query}) TO '{folder}/{relation}.parquet'")
-    return ErpSource(lambda relation: spark.read.parquet(f"{folder}/{relation}.parquet"))
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def erp(spark, relations):
+    return ErpSource.in_folder(spark, relations)
 
 
 @pytest.fixture(scope="module")
@@ -133,3 +139,10 @@ def test_report_is_unchanged(tables, exported, report):
 def test_a_job_runs_on_the_relations_directly(spark, erp, tables):
     expected = run_sql(tables, specification("payroll_roster"))
     assert_same(result_of(payroll_roster(spark, erp)), expected)
+
+
+def test_the_command_line_publishes_the_reports_from_relations(spark, relations, tables, tmp_path):
+    main(["suite", "--relations", relations, "--output", str(tmp_path), "--as-of=2026-12-15T12:00"])
+    for report in REPORTS:
+        expected = run_sql(tables, specification(report))
+        assert_same(result_of(read_report(spark, tmp_path, report)), expected)
