@@ -59,8 +59,10 @@ def order_attribution_model(
     batches created before ``training_end``. It is stored as a new version in ``folder``, with how
     often it and the rule-based estimate name the right order of the later traced batches. With
     nothing to learn from, the orders are ranked by their number of clues and have no probability.
+
+    A batch that no clue speaks for, such as an undated one, gets one row without an order.
     """
-    candidates = _candidates(spark, source, limits)
+    batches, candidates = _candidates(spark, source, limits)
     # A batch made for an order item is its own nearest ordered batch, so it would teach nothing.
     is_example = F.col("priority") > OWN_ITEM
     is_late = F.col("time") >= to_micros(moment(training_end))
@@ -79,13 +81,18 @@ def order_attribution_model(
         scored = scored.withColumn("probability", vector_to_array("probability")[1])
         report_evaluation(stored, _accuracy(_ranked(scored.where(is_example & is_late))))
 
-    return _ranked(scored.where(F.col("priority").isNull())).select(
-        "batch_id", "sales_order_id", "order_rank", "probability", "clues"
+    ranked = _ranked(scored.where(F.col("priority").isNull()))
+    untraced = batches.where(F.col("priority").isNull()).select("batch_id")
+    clues = F.coalesce("clues", F.array()).alias("clues")
+    return untraced.join(ranked, "batch_id", "left").select(
+        "batch_id", "sales_order_id", "order_rank", "probability", clues
     )
 
 
-def _candidates(spark: SparkSession, source: Source, limits: SearchLimits) -> DataFrame:
-    """Each batch's suggested orders with their features and, if it is traced, a ``label``."""
+def _candidates(
+    spark: SparkSession, source: Source, limits: SearchLimits
+) -> tuple[DataFrame, DataFrame]:
+    """All batches, and their suggested orders with features and, if traced, a ``label``."""
     *traces, by_plan_number, by_nearest_batch = Attribution(spark, source, limits).contenders()
     traced = strongest(union_all(*traces)).selectExpr(
         "batch_id", "priority", "sales_order_id AS known_order"
@@ -112,7 +119,7 @@ def _candidates(spark: SparkSession, source: Source, limits: SearchLimits) -> Da
         for clue in CLUES
         for value in (F.lit(1.0), remoteness)
     ]
-    return checkpoint(
+    return batches, checkpoint(
         clues.groupBy("batch_id", "sales_order_id")
         .agg(
             array_to_vector(F.array(*features)).alias("features"),

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from plantlytics.defaults import AS_OF
 from plantlytics.functions.numbers import as_money, or_zero
 from plantlytics.functions.times import DAY, MICROSECOND, elapsed, in_year, moment
-from plantlytics.operators.lineage import checkpoint_measured
 from plantlytics.plans.finance.budgets import LINE, BudgetScope
 from plantlytics.plans.finance.dimensions import MANAGED_CENTERS, CenterSelection
 from plantlytics.plans.finance.ledger import read_postings
@@ -32,10 +31,11 @@ def year_end_spend_forecast(
 ) -> DataFrame:
     """Forecast each budget line's spend for the year of ``as_of``, and warn of overruns.
 
-    Only postings up to ``as_of`` are used. A line goes on at its daily rate of the last two years,
-    in which a posting counts half after ``half_life_days``. The rate is corrected by its account's
-    season: how many more or fewer postings came in the same days of last year than the rate of
-    that time led one to expect.
+    All postings up to ``as_of`` are used. A line goes on at its daily rate since its own first
+    posting, in which a posting counts half after ``half_life_days``. A line with n postings is
+    taken to have run for at least an nth of a year, so a single invoice counts as a yearly one.
+    The rate is corrected by its account's season: how many more or fewer postings came in the same
+    days of last year than the rate of that time led one to expect.
 
     ``forecast_low`` and ``forecast_high`` enclose the year's spend with about the given confidence,
     taking postings to arrive independently. ``outlook`` is NOT_SET without a budget, EXCEEDED if it
@@ -45,26 +45,33 @@ def year_end_spend_forecast(
     scope = BudgetScope.read(spark, source, centers)
     days_left = (datetime(as_of.year + 1, 1, 1) - as_of) / DAY
     decay = math.log(2) / half_life_days
-    history, measured = checkpoint_measured(
-        _weighted_history(scope.covered(read_postings(spark, source)), as_of, days_left, decay),
-        days=F.max("oldest_age"),
+    postings = scope.covered(read_postings(spark, source))
+    history = _weighted_history(postings, as_of, days_left, decay)
+
+    def weighted_days(days: Column) -> Column:
+        return -F.expm1(-decay * F.greatest(days, F.lit(1.0))) / decay
+
+    def days_run(days_ago: int, count: str) -> Column:
+        # The first posting came about one usual gap after the line began.
+        since_first = (F.col("oldest_age") - days_ago) * (F.col(count) + 1)
+        return F.try_divide(F.greatest(since_first, F.lit(_YEAR_DAYS)), count)
+
+    # Only lines that ran a year ago show a season. The cost centers bound this window.
+    account = Window.partitionBy("account_id")
+    ran = F.col("postings_a_year_ago") > 0
+    daily = F.col("weight_a_year_ago") / weighted_days(days_run(_YEAR_DAYS, "postings_a_year_ago"))
+    came, expected = (
+        or_zero(F.sum(F.when(ran, count)).over(account))
+        for count in (F.col("postings_in_season"), daily * days_left)
     )
-
-    def weighted_days(days: float) -> float:
-        return -math.expm1(-decay * max(days, 1.0)) / decay
-
-    history_days = measured["days"] or 0.0
-    season = F.lit(1.0)
-    if history_days > _YEAR_DAYS + days_left / 2:
-        # The chart of accounts and the cost centers bound this window.
-        account = Window.partitionBy("account_id")
-        daily = F.sum("weight_a_year_ago").over(account) / weighted_days(history_days - _YEAR_DAYS)
-        came = F.sum("postings_in_season").over(account)
-        season = (came + _PRIOR_POSTINGS) / (daily * days_left + _PRIOR_POSTINGS)
-
-    # The variance is that of the postings to come, plus that of the estimated rate.
-    scale = season * (days_left / weighted_days(history_days))
-    deviation = F.sqrt(F.col("weighted_squares") * scale * (1 + scale / 2))
+    season = (came + _PRIOR_POSTINGS) / (expected + _PRIOR_POSTINGS)
+
+    # The variance is that of the postings to come, plus that of the estimated rate, which is the
+    # larger the shorter the line's history is.
+    days = days_run(0, "postings")
+    scale = season * days_left / weighted_days(days)
+    mean_weight = (1 + F.exp(-decay * days)) / 2
+    deviation = F.sqrt(F.col("weighted_squares") * scale * (1 + scale * mean_weight))
     lines = history.select(
         *LINE,
         "spent",
@@ -102,7 +109,7 @@ def year_end_spend_forecast(
 def _weighted_history(
     postings: DataFrame, as_of: datetime, days_left: float, decay: float
 ) -> DataFrame:
-    """All that the forecast needs of each line, from one pass over two years of postings."""
+    """All that the forecast needs of each line, from one pass over the postings."""
     age, amount = F.col("age"), F.col("amount").cast("double")
     in_season = (age < _YEAR_DAYS) & (age > _YEAR_DAYS - days_left)
 
@@ -110,7 +117,7 @@ def _weighted_history(
         return F.when(age >= days_ago, F.exp((days_ago - age) * decay)).otherwise(0.0)
 
     return (
-        postings.where(F.col("time").between(moment(as_of - 2 * _YEAR_DAYS * DAY), moment(as_of)))
+        postings.where(F.col("time") <= moment(as_of))
         .withColumn("age", elapsed("time", moment(as_of)) / (DAY / MICROSECOND))
         .groupBy(*LINE)
         .agg(
@@ -118,6 +125,8 @@ def _weighted_history(
             F.sum(weight(0) * amount).alias("weighted_amount"),
             F.sum(weight(0) * amount * amount).alias("weighted_squares"),
             F.sum(weight(_YEAR_DAYS)).alias("weight_a_year_ago"),
+            F.count("*").alias("postings"),
+            F.count_if(age >= _YEAR_DAYS).alias("postings_a_year_ago"),
             F.count_if(in_season).alias("postings_in_season"),
             F.max(age).alias("oldest_age"),
         )

@@ -180,6 +180,28 @@ class TestSpendForecast:
             "ON_TRACK",
         ]
 
+    def test_a_line_is_forecast_from_its_own_history(self, spark, make_source):
+        budget = as_json(rozpocet_2026_510=15_000)
+        accounts = [entry(n, "ACCOUNT", "501", free_attributes=budget) for n in (2, 3)]
+        young = [posting(2, 100, time=f"2026-06-{day:02d}") for day in range(1, 31)]
+
+        def lines(*more, **options):
+            source = make_source(
+                code_lists=[entry(1, "COST_CENTER", "510"), *accounts],
+                accounting_moves=[*young, *more],
+            )
+            found = year_end_spend_forecast(spark, source, as_of=at("2026-07-01"), **options)
+            return by_key(found, "account_id")
+
+        alone = lines()[2]
+        assert float(alone.forecast) == pytest.approx(3000 + 184 * 3000 / 31, rel=0.01)
+        assert alone.outlook == "LIKELY_TO_EXCEED"
+        assert lines(posting(3, 1, time="2024-08-01"))[2] == alone
+
+        # Only the half-life discounts a posting of three years ago.
+        old = [posting(3, 6000, time="2023-07-02"), posting(3, 0, time="2026-01-01")]
+        assert lines(*old, half_life_days=1e9)[3].forecast > 500
+
     def test_an_autumn_forecast_holds_against_the_real_year(self, spark):
         source = sample_data("sf0.1")
         whole_year = specification("budget_drawdown")
@@ -212,6 +234,7 @@ class TestOrderRanking:
         assert rows_of(order_attribution_model(spark, source)) == [
             (1, 7, 2, None, ("order_before",)),
             (1, 8, 1, None, ("order_after",)),
+            (2, None, None, None, ()),
         ]
 
     def test_it_ranks_existing_orders_for_the_untraced_batches(self, spark, odd_source):
@@ -219,7 +242,9 @@ class TestOrderRanking:
         traced = f"SELECT batch_id FROM ({specification('order_candidates')})"
         untraced = f"SELECT id, created_at FROM batches WHERE id NOT IN ({traced})"
         created = dict(run_sql(odd_source, untraced).rows)
-        assert {n for n in created if created[n]} <= {row.batch_id for row in rows} <= set(created)
+        assert {row.batch_id for row in rows} == set(created)
+        assert not any(created[row.batch_id] for row in rows if not row.clues)
+        rows = [row for row in rows if row.clues]
         assert {(row.sales_order_id,) for row in rows} <= set(
             run_sql(odd_source, "SELECT id FROM sales_orders").rows
         )
