@@ -2,23 +2,33 @@
 
 A graph is a DataFrame of links ``(source, node)``. A path table has the same columns plus
 ``depth``, the fewest links between the two, and holds each pair once however many routes join it.
+
+A hub with n links in and n out lies on n² paths. So ask for paths only where they are the result.
+``Reach.labels`` finds what lies at their ends without forming them.
 """
 
-from functools import cache
+from collections.abc import Callable, Sequence
+from functools import cache, cached_property
 from math import inf
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantlytics.operators.joins import lookup
-from plantlytics.operators.lineage import checkpoint_measured
-from plantlytics.operators.ranking import top_per_group
-from plantlytics.operators.sizing import BROADCAST_ROWS, GROUP_ROWS, broadcast_within_limit
-
-# With at most this many known paths for each link, a graph is thin enough to double unchecked.
-_THIN_PATHS_PER_LINK = 16
-# Beyond that, a doubling may join at most this many routes for each known path.
+from plantlytics.operators.joins import fan_out_join, lookup, union_all
+from plantlytics.operators.lineage import checkpoint, checkpoint_measured
+from plantlytics.operators.sizing import (
+    BROADCAST_ROWS,
+    GROUP_ROWS,
+    JOIN_PARTNERS,
+    broadcast_within_limit,
+    crowded_keys,
+)
+
+# A pass is cheap if it joins few routes, or at most this many for each link of the graph.
+_FEW_ROUTES = 2000
+_ROUTES_PER_LINK = 16
+# Where the paths are wanted anyway, it may also join this many for each known path.
 _ROUTES_PER_PATH = 4
 # With fewer starts than this for each link, a large graph is not worth building shortcuts for.
 _STARTS_PER_LINK = 0.01
@@ -26,65 +36,128 @@ _STARTS_PER_LINK = 0.01
 _WORTH_PEELING_AGAIN = 0.7
 
 
-def shortest_paths(
-    links: DataFrame, starts: DataFrame, max_depth: int | None = None, *, routes: bool = False
-) -> DataFrame:
-    """``(source, node, depth)`` for everything within ``max_depth`` links of each start.
+class Reach:
+    """What lies within ``max_depth`` links of some starts; without a limit, at any distance.
 
-    ``starts`` has one column of distinct ids. Every start reaches itself, at depth 0 only. Without
-    ``max_depth`` the walk goes on until nothing new is found.
+    ``starts`` has one column of distinct ids. Every start reaches itself, at depth 0 only.
 
-    Each pass extends the longest known paths by all known paths, which doubles the depth covered:
-    30 levels take five passes. In a dense graph that would find the same pair by countless routes,
-    and for a few starts it would mostly find paths that nobody asked for. In both cases the
-    shortcuts stop growing, and only the starts walk on, by a fixed stride.
+    The graph first gets shortcuts. Each pass extends the longest known paths by all known paths,
+    which doubles the depth covered: 30 levels take five passes. The routes of a pass are counted
+    beforehand, and the doubling stops where a hub or a dense part would make them outgrow the
+    links. Each question is then finished in its own way, in strides of the depth reached.
 
-    With ``routes``, each link has a one-element array ``route``, and each path gets the smallest
-    concatenation of these among its shortest routes (null at depth 0).
+    With ``routes``, each link has a one-element array ``route``, and each result gets the smallest
+    concatenation of these among its shortest routes.
     """
-    starts = starts.toDF("source")
-    walk = _Walk(links, max_depth, routes)
-    start_count = cache(starts.count)
-    is_large = walk.path_count > GROUP_ROWS.of(links)
-    if is_large and start_count() < walk.path_count / 2:
-        walk.drop_unreachable_links(starts)
-    link_count = walk.path_count
-
-    def doubling_pays() -> bool:
-        is_thin = walk.path_count <= link_count * _THIN_PATHS_PER_LINK
-        if is_thin and not is_large:
-            return True
-        if start_count() < link_count * _STARTS_PER_LINK:
-            return False
-        return is_thin or walk.cost_of_doubling() <= walk.path_count * _ROUTES_PER_PATH
 
-    shortcuts = walk.as_shortcuts()
-    while walk.unfinished and doubling_pays():
-        shortcuts = walk.as_shortcuts()
-        walk.advance(shortcuts)
-    if walk.unfinished:
-        walk.keep_only(starts)
-    while walk.unfinished:
-        walk.advance(shortcuts)
+    def __init__(
+        self,
+        links: DataFrame,
+        starts: DataFrame,
+        max_depth: int | None = None,
+        *,
+        routes: bool = False,
+    ):
+        self._starts = starts.toDF("source")
+        self._max_depth = inf if max_depth is None else max_depth
+        self._no_route = {"route": F.array().cast(links.schema["route"].dataType)} if routes else {}
+        self._walk = walk = _Walk(links, self._max_depth, "route" if routes else None)
+        start_count = cache(starts.count)
+        is_large = walk.path_count > GROUP_ROWS.of(links)
+        if is_large and start_count() < walk.path_count / 2:
+            walk.drop_unreachable_links(self._starts)
+        self._cheap = max(_FEW_ROUTES, walk.path_count * _ROUTES_PER_LINK)
+        self._may_double = not is_large or start_count() >= walk.path_count * _STARTS_PER_LINK
+        self._double(lambda: self._cheap)
+
+    def paths(self) -> DataFrame:
+        """``(source, node, depth)`` from each start to everything that it reaches."""
+        self._double(lambda: self._walk.path_count * _ROUTES_PER_PATH)
+        walk = self._walk
+        if walk.unfinished:
+            walk = walk.of_sources(self._starts).finish(walk.as_shortcuts(), self._cheap)
+        return self._with_starts(walk.paths, self._starts)
+
+    def labels(self, labels: DataFrame, starts: DataFrame | None = None) -> DataFrame:
+        """Each distinct label that a start reaches, as ``(source, ..., depth)``.
+
+        ``labels`` has a ``node`` that holds the label, and any other columns that are the label.
+        A column ``value`` is no part of it: of the nearest holders' values, the least is returned.
+        ``starts`` may name some of the starts.
+
+        Where the shortcuts stop at a hub, the labels spread backwards among the nodes that the
+        starts reach. That takes a row for each node and label, however many paths join them.
+        """
+        starts = self._starts if starts is None else starts.toDF("source")
+        carried = "value" if "value" in labels.columns else self._walk.carried
+        keys = [name for name in labels.columns if name not in ("node", "value")]
+        if not self._walk.unfinished:
+            paths = self._with_starts(self._walk.paths, starts)
+            join = fan_out_join if carried != "value" and self._has_crowded_end else DataFrame.join
+            return least_deep(join(labels, paths, ["node"]), ["source", *keys], carried)
+
+        shortcuts = self._walk.as_shortcuts()
+        flood = _Walk(starts.selectExpr("0 AS source", "source AS node"), self._max_depth, depth=0)
+        reached = flood.finish(shortcuts, self._cheap).paths.select("node")
+        held = labels.join(reached, "node", "left_semi").withColumns(
+            {"source": F.struct(F.lit(0), *keys), **self._no_route}
+        )
+        spread = _Walk(held, self._max_depth, carried, depth=0)
+        spread.finish(shortcuts.backwards_to(reached), self._cheap)
+        found = spread.paths.join(starts.toDF("node"), "node", "left_semi")
+        label = (F.col("source")[key].alias(key) for key in keys)
+        return found.select(F.expr("node AS source"), *label, "depth", *filter(None, [carried]))
+
+    def paths_via(
+        self, first_links: DataFrame, unsettled: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Shortest paths that lead to a start by one of ``first_links``, and on from there.
+
+        The sources need not be nodes of the graph. If they are, a path may lead back to its source.
+        ``unsettled`` is shown the paths up to some depth, and names the sources that need longer
+        ones; the others may get none.
+        """
+        if not self._walk.unfinished and unsettled is None:
+            first = first_links.selectExpr("source AS origin", "node AS source")
+            paths = fan_out_join(first, self.paths(), ["source"])
+            return least_deep(paths.selectExpr("origin source", "node", "depth + 1 depth"))
+        walk = _Walk(first_links, self._max_depth + 1, may_return=True)
+        cheap = max(self._cheap, walk.path_count * _ROUTES_PER_LINK)
+        return walk.finish(self._walk.as_shortcuts(), cheap, unsettled).paths
+
+    @cached_property
+    def _has_crowded_end(self) -> bool:
+        paths = self._walk.paths
+        is_small = self._walk.path_count <= JOIN_PARTNERS.of(paths)
+        return not is_small and crowded_keys(paths, ["node"], JOIN_PARTNERS) is not None
+
+    def _double(self, allowed: Callable[[], int]) -> None:
+        walk = self._walk
+        while self._may_double and walk.unfinished and walk.advance(walk.as_shortcuts(), allowed()):
+            pass
+
+    def _with_starts(self, paths: DataFrame, starts: DataFrame) -> DataFrame:
+        itself = starts.selectExpr("source", "source AS node", "0 AS depth")
+        reached = paths.join(starts, "source", "left_semi")
+        return reached.unionByName(itself.withColumns(self._no_route))
 
-    itself = starts.selectExpr("source", "source AS node", "0 AS depth")
-    reached = walk.paths.join(starts, "source", "left_semi")
-    return reached.unionByName(itself, allowMissingColumns=True)
 
+def shortest_paths(
+    links: DataFrame, starts: DataFrame, max_depth: int | None = None, *, routes: bool = False
+) -> DataFrame:
+    """``(source, node, depth)`` for everything within ``max_depth`` links of each start."""
+    return Reach(links, starts, max_depth, routes=routes).paths()
 
-def paths_via(first_links: DataFrame, links: DataFrame, max_depth: int) -> DataFrame:
-    """Shortest paths that consist of one of ``first_links`` and then any ``links``.
 
-    The sources need not be nodes of the graph. If they are, a path may lead back to its source.
-    """
-    first = first_links.selectExpr("source AS origin", "node AS source")
-    onward = shortest_paths(links, first.select("source").distinct(), max(max_depth - 1, 0))
-    return (
-        first.join(onward, "source")
-        .groupBy(F.col("origin").alias("source"), "node")
-        .agg((F.min("depth") + 1).alias("depth"))
-        .where(F.col("depth") <= max_depth)
-    )
+def paths_via(
+    first_links: DataFrame,
+    links: DataFrame,
+    max_depth: int,
+    unsettled: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Shortest paths that consist of one of ``first_links`` and then any ``links``."""
+    reach = Reach(links, first_links.select("node").distinct(), max(max_depth - 1, 0))
+    return reach.paths_via(first_links, unsettled).where(F.col("depth") <= max_depth)
 
 
 def walk_from(first_links: DataFrame, links: DataFrame, max_depth: int | None = None) -> DataFrame:
@@ -92,47 +165,85 @@ def walk_from(first_links: DataFrame, links: DataFrame, max_depth: int | None =
 
     A shortcut could lead through the source unseen, so this takes one pass per level.
     """
-    walk = _Walk(first_links, max_depth)
+    walk = _Walk(first_links, inf if max_depth is None else max_depth)
     if walk.unfinished:
-        single_steps = _Walk(links, max_depth).as_shortcuts()
-        while walk.unfinished:
-            walk.advance(single_steps)
+        walk.finish(_Walk(links, inf).as_shortcuts(), inf)
     return walk.paths
 
 
-def without_detours(links: DataFrame, goals: DataFrame) -> DataFrame:
-    """Only the links that can matter in a search for the nearest goal ``(node, value)``.
+def representatives(links: DataFrame, ids: DataFrame, apart: DataFrame) -> DataFrame:
+    """``(source, representative)``: for each of ``ids``, the lowest with the same outgoing links.
 
-    Among equally near goals the greatest value wins. So a node next to several goals keeps just
-    its links to the best two; the second serves a search that started at the first and must not
-    return. This keeps a hub from pairing all that lies before it with all that lies behind.
+    One walk then serves all that go into the same hub. The ids in ``apart`` stand for themselves.
+    Sets of links are compared by two 64-bit hashes.
     """
-    links = links.where("source <> node").select("source", "node")
-    to_goals = lookup(links.distinct(), goals, ["node"], "inner")
-    best = top_per_group(to_goals, ["source"], [F.desc("value")], 2, "rank")
-    others = lookup(links, best.where("rank = 2"), ["source"], "left_anti")
-    return others.union(best.select("source", "node"))
+    ids = ids.toDF("source")
+    ends = union_all(
+        links.select("source", "node"), apart.toDF("source").withColumn("itself", F.col("source"))
+    )
+    ends = union_all(ends.join(ids, "source", "left_semi"), ids).distinct()
+    is_link = F.col("node").isNotNull()
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), is_link, "node", "itself")) for seed in (1, 2))
+    hashed = ends.groupBy("source").agg(F.struct(*hashes).alias("links"))
+    lowest = hashed.groupBy("links").agg(F.min("source").alias("representative"))
+    return checkpoint(lookup(hashed, lowest, ["links"]).drop("links"))
+
+
+def least_deep(
+    rows: DataFrame, keys: Sequence[str] = ("source", "node"), carried: str | None = None
+) -> DataFrame:
+    """The least ``depth`` for each key, with the least value that ``carried`` has there."""
+    if carried is None:
+        return rows.groupBy(*keys).agg(F.min("depth").alias("depth"))
+    best = rows.groupBy(*keys).agg(F.min(F.struct("depth", carried)).alias("best"))
+    return best.select(*keys, "best.*")
 
 
 class _Shortcuts(NamedTuple):
-    """All paths of up to ``stride`` links, named for joining to the ends of other paths."""
+    """All ``size`` paths of up to ``stride`` links, named for joining to the ends of others.
+
+    At most ``widest`` of them leave one node.
+    """
 
     paths: DataFrame
     size: int
-    stride: int
+    stride: float
+    widest: int
+    backwards: bool = False
+
+    def single_steps(self) -> "_Shortcuts":
+        return self._replace(paths=self.paths.where("length = 1"), stride=1)
+
+    def backwards_to(self, nodes: DataFrame) -> "_Shortcuts":
+        turned = self.paths.withColumns({"via": F.col("end"), "end": F.col("via")})
+        paths, measured = checkpoint_measured(turned.join(nodes.toDF("end"), "end", "left_semi"))
+        return _Shortcuts(paths, measured["rows"], self.stride, measured["rows"], backwards=True)
 
 
 class _Walk:
-    """All shortest paths of up to ``depth`` links. Each pass checkpoints only what it adds."""
+    """All shortest paths of up to ``depth`` links. Each pass checkpoints only what it adds.
 
-    def __init__(self, links: DataFrame, max_depth: int | None, routes: bool = False):
-        self._max_depth = inf if max_depth is None else max_depth
-        self._routes = routes
-        self.depth = min(1, self._max_depth)
-        single = links.where("source <> node").withColumn("depth", F.lit(1))
-        self.paths, self.path_count = self._store(
-            self._shortest(single.where(f"depth <= {self.depth}"))
-        )
+    A walk that begins at depth 0 has labels as sources, not nodes.
+    """
+
+    def __init__(
+        self,
+        first: DataFrame,
+        max_depth: float,
+        carried: str | None = None,
+        *,
+        depth: int = 1,
+        may_return: bool = False,
+    ):
+        self._max_depth = max_depth
+        self._may_return = may_return or depth == 0
+        self.carried = carried
+        self.depth = min(depth, max_depth)
+        if "depth" not in first.columns:
+            first = first.withColumn("depth", F.lit(depth))
+        first = self._onward(first.where(f"depth <= {self.depth}"))
+        self.paths, self.path_count = self._store(least_deep(first, carried=carried))
+        self._widest = self.path_count
 
     @property
     def unfinished(self) -> bool:
@@ -140,57 +251,93 @@ class _Walk:
         return self._frontier_size > 0 and self.depth < self._max_depth
 
     def as_shortcuts(self) -> _Shortcuts:
-        """The paths known now."""
+        """The paths known now. If there are no longer ones, one stride goes any distance."""
         names = {"source": "via", "node": "end", "depth": "length", "route": "rest"}
-        return _Shortcuts(self.paths.withColumnsRenamed(names), self.path_count, self.depth)
+        stride = self.depth if self._frontier_size else inf
+        paths = self.paths.withColumnsRenamed(names)
+        return _Shortcuts(paths, self.path_count, stride, self._widest)
+
+    def of_sources(self, sources: DataFrame) -> "_Walk":
+        """A walk that goes on from here with some sources only."""
+        own = self.paths.join(sources, "source", "left_semi")
+        return _Walk(own, self._max_depth, self.carried, depth=self.depth)
+
+    def finish(
+        self,
+        shortcuts: _Shortcuts,
+        cheap: float,
+        unsettled: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> "_Walk":
+        """Walk to the end, in full strides where they are cheap and otherwise link by link."""
+        while self.unfinished:
+            allowed = max(cheap, self.path_count * _ROUTES_PER_PATH)
+            is_only_way = shortcuts.stride == 1 and unsettled is None
+            if not self.advance(shortcuts, inf if is_only_way else allowed):
+                sources = unsettled and checkpoint(unsettled(self.paths).select("source"))
+                self.advance(shortcuts.single_steps(), inf, sources)
+        return self
+
+    def advance(
+        self, shortcuts: _Shortcuts, allowed: float, sources: DataFrame | None = None
+    ) -> bool:
+        """Extend the longest paths by the shortcuts, unless that joins more routes than allowed."""
+        covered, known = self.depth, self.paths
+        frontier = known.where(f"depth = {covered}")
+        if sources is not None:
+            frontier = frontier.join(sources, "source", "left_semi")
+        routes = at_one_node = self._frontier_size * shortcuts.widest
+        if routes > min(allowed, GROUP_ROWS.of(known)):
+            routes, at_one_node, self._widest = _count_routes(frontier, shortcuts)
+        if routes > allowed:
+            return False
 
-    def cost_of_doubling(self) -> int:
-        """How many routes would result from extending the longest paths by all known paths."""
-        ends = self.paths.selectExpr(
-            f"stack(2, node, int(depth = {self.depth}), 0, source, 0, 1) AS (via, arrives, leaves)"
-        )
-        routes = ends.groupBy("via").agg(F.expr("double(sum(arrives)) * sum(leaves) AS routes"))
-        return int(routes.agg(F.sum("routes")).first()[0])
-
-    def advance(self, shortcuts: _Shortcuts) -> None:
-        """Extend the longest paths by the shortcuts."""
-        covered, self.depth = self.depth, min(self.depth + shortcuts.stride, self._max_depth)
-        frontier, known = self.paths.where(f"depth = {covered}"), self.paths
-        if self._frontier_size <= BROADCAST_ROWS.of(known) < self.path_count:
+        self.depth = min(covered + shortcuts.stride, self._max_depth)
+        frontier = frontier.withColumnRenamed("node", "via")
+        # A path that carries its route weighs as much as it has links.
+        weight = max(covered, 1) if self.carried == "route" else 1
+        if self._frontier_size * weight <= BROADCAST_ROWS.of(known) < self.path_count:
             # Few paths get this deep, so the many that have ended need not be shuffled again.
             frontier = F.broadcast(frontier)
             known = known.join(frontier, "source", "left_semi")
-
-        columns = ["source", "end AS node", "depth + length AS depth"]
-        if self._routes:
-            columns.append("concat(route, rest) AS route")
-        onward = broadcast_within_limit(shortcuts.paths, shortcuts.size)
-        fits = F.expr(f"node = via AND end <> source AND length <= {self.depth - covered}")
-        longer = frontier.join(onward, fits).selectExpr(*columns)
-        shortest = self._shortest(known.unionByName(longer))
+        onward = shortcuts.paths.where(F.col("length") <= self.depth - covered)
+        if at_one_node > GROUP_ROWS.of(known):
+            joined = fan_out_join(frontier, onward, ["via"])
+        else:
+            weight = self.depth - covered if self.carried == "route" else 1
+            joined = frontier.join(broadcast_within_limit(onward, shortcuts.size * weight), "via")
+
+        route = "concat(rest, route)" if shortcuts.backwards else "concat(route, rest)"
+        carried = {"route": [f"{route} AS route"], "value": ["value"], None: []}[self.carried]
+        longer = joined.selectExpr("source", "end AS node", "depth + length AS depth", *carried)
+        shortest = least_deep(known.unionByName(self._onward(longer)), carried=self.carried)
         found, count = self._store(shortest.where(f"depth > {covered}"))
         self.paths, self.path_count = self.paths.unionByName(found), self.path_count + count
-
-    def keep_only(self, sources: DataFrame) -> None:
-        """Forget the paths of all other sources."""
-        self.paths, self.path_count = self._store(self.paths.join(sources, "source", "left_semi"))
+        self._widest += count
+        return True
 
     def drop_unreachable_links(self, starts: DataFrame) -> None:
         """Peel off the links that neither a start nor another link leads to, while that pays."""
         before = inf
         while self.path_count < before * _WORTH_PEELING_AGAIN:
-            before = self.path_count
-            self.keep_only(starts.union(self.paths.select("node")).distinct())
+            before, reached = self.path_count, starts.union(self.paths.select("node")).distinct()
+            kept = self.paths.join(reached, "source", "left_semi")
+            self.paths, self.path_count = self._store(kept)
 
-    def _shortest(self, paths: DataFrame) -> DataFrame:
-        pairs = paths.groupBy("source", "node")
-        if self._routes:
-            best = pairs.agg(F.min(F.struct("depth", "route")).alias("best"))
-            return best.select("source", "node", "best.*")
-        return pairs.agg(F.min("depth").alias("depth"))
+    def _onward(self, paths: DataFrame) -> DataFrame:
+        return paths.where("node IS NOT NULL" if self._may_return else "source <> node")
 
     def _store(self, paths: DataFrame) -> tuple[DataFrame, int]:
-        longest = F.expr(f"count_if(depth = {self.depth})")
+        longest = F.count_if(F.col("depth") == self.depth)
         stored, measured = checkpoint_measured(paths, longest=longest)
         self._frontier_size = measured["longest"]
         return stored, measured["rows"]
+
+
+def _count_routes(frontier: DataFrame, shortcuts: _Shortcuts) -> list[float]:
+    """The routes that joining would give, the most at one node, and the most shortcuts of one."""
+    ends = frontier.selectExpr("node AS via", "1 AS arrives", "0 AS leaves")
+    ends = ends.union(shortcuts.paths.selectExpr("via", "0", "1")).groupBy("via")
+    routes = F.expr("double(sum(arrives)) * sum(leaves) AS routes")
+    nodes = ends.agg(routes, F.sum("leaves").alias("leaves"))
+    counts = nodes.selectExpr("sum(routes)", "max(routes)", "max(leaves)").first()
+    return [count or 0 for count in counts]

@@ -81,23 +81,26 @@ def nearest_linked(rows: DataFrame, links: DataFrame, events: DataFrame) -> Data
     return nearest.select("id", "depth", "value", "distance")
 
 
-def always_near(rows: DataFrame, events: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
-    """Keys that are sure to have an event within ``reach`` of the integer ``time`` of every row.
+def still_searching(rows: DataFrame, links: DataFrame, events: DataFrame, reach: int) -> DataFrame:
+    """The ``source`` of rows that are not yet sure of a linked event within ``reach`` of them.
 
-    Their events leave no stretch of that length empty, from the first row to the last.
+    The tables are those of ``nearest_linked``. Time is cut into stretches as long as the reach, and
+    each is judged on its own, so a stray row keeps no other source searching.
     """
-    earliest, latest = (time or 0 for time in rows.agg(F.min("time"), F.max("time")).first())
-    stretch = F.expr(f"(time - ({earliest - reach})) div {reach + 1}")
-    is_gapless = F.count_distinct("_stretch") == F.max("_stretch") - F.min("_stretch") + 1
-    spans_rows = (F.min("time") <= earliest + reach) & (F.max("time") >= latest - reach)
-    return (
-        events.where(F.col("time").between(earliest - reach, latest + reach))
-        .withColumn("_stretch", stretch)
-        .groupBy(*keys)
-        .agg((is_gapless & spans_rows).alias("_always_near"))
-        .where("_always_near")
-        .select(*keys)
+
+    def spans(timed: DataFrame, key: str) -> DataFrame:
+        stretch = F.expr(f"(time - pmod(time, {reach + 1})) div {reach + 1} AS stretch")
+        return timed.where(present("time")).groupBy(key, stretch).agg(F.min("time"), F.max("time"))
+
+    needed = spans(rows, "source").toDF("source", "stretch", "earliest", "latest")
+    offered = spans(events, "node").toDF("node", "stretch", "first", "last")
+    offered = offered.withColumn("stretch", F.expr("explode(sequence(stretch - 1, stretch + 1))"))
+    served = (
+        needed.join(links, "source")
+        .join(offered, ["node", "stretch"])
+        .where(f"first - {reach} <= earliest AND latest <= last + {reach}")
     )
+    return needed.join(served, ["source", "stretch"], "left_anti").select("source")
 
 
 def _read_timeline(

@@ -14,6 +14,8 @@ The first four are traced, the last two are estimates.
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +23,11 @@ from pyspark.sql import functions as F
 from plantlytics.functions.attributes import attribute, string_elements
 from plantlytics.functions.columns import present
 from plantlytics.functions.times import DAY, MICROSECOND, in_units, to_micros
-from plantlytics.operators.graph import shortest_paths, without_detours
+from plantlytics.operators.graph import Reach, representatives
 from plantlytics.operators.joins import fan_out_join, lookup, union_all
 from plantlytics.operators.lineage import checkpoint, side_by_side
 from plantlytics.operators.ranking import first_per_group
-from plantlytics.operators.temporal import always_near, nearest_linked
+from plantlytics.operators.temporal import nearest_linked, still_searching
 from plantlytics.plans.production import genealogy, structure, supply
 from plantlytics.plans.production.orders import (
     PLAN_NUMBER_KEY,
@@ -62,6 +64,18 @@ class SearchLimits:
 STANDARD_LIMITS = SearchLimits()
 
 
+class _Leads(NamedTuple):
+    """Where products look for an estimate, in the terms of ``nearest_linked``.
+
+    Products that go into the same ones have the same leads, so only their representative in
+    ``peers`` has ``links``.
+    """
+
+    peers: DataFrame
+    links: DataFrame
+    events: DataFrame
+
+
 class Attribution:
     """The evidence for the orders of some batches, or of all if ``batch_ids`` is None.
 
@@ -89,84 +103,55 @@ class Attribution:
     def by_genealogy(self, strongest_only: bool = False) -> DataFrame:
         """Candidates of priorities 1 to 3.
 
-        ``strongest_only`` leaves out orders and links that cannot win, so that a batch with many
-        of them does not multiply everything that leads to it.
+        With ``strongest_only``, each batch gets just its best ordered batch and its best consumer,
+        which takes two rows a batch however the genealogy branches.
         """
         batches, orders = self._table("batches"), self._table("sales_orders")
-        ordered = ordered_batches(batches, live_items(orders)).withColumnRenamed("batch_id", "node")
-        consumers = consuming_orders(batches, orders).withColumnRenamed("batch_id", "node")
-        links = genealogy.genealogy_links(batches)
-        if strongest_only:
-            consumers = _latest_order(consumers, "node")
-            links = without_detours(links, _as_goals(ordered, F.col("node")))
         evidence = union_all(
-            ordered.withColumn("is_item", F.lit(True)),
-            consumers.withColumn("is_item", F.lit(False)),
+            ordered_batches(batches, live_items(orders)).withColumn("is_item", F.lit(True)),
+            consuming_orders(batches, orders).withColumn("is_item", F.lit(False)),
+        ).selectExpr("batch_id AS node", "is_item", "sales_order_id", "batch_id AS linked_batch_id")
+        links, starts = genealogy.genealogy_links(batches), self._subjects.select("id")
+        found = Reach(links, starts, self._limits.genealogy_depth).labels(
+            _best_of_node(evidence, "is_item") if strongest_only else evidence
         )
         priority = (
             F.when(~F.col("is_item"), CONSUMED)
             .when(F.col("depth") == 0, OWN_ITEM)
             .otherwise(REACHED_ITEM)
         )
-        paths = shortest_paths(links, self._subjects.select("id"), self._limits.genealogy_depth)
-        return paths.join(evidence, "node").select(
-            F.col("source").alias("batch_id"),
-            "sales_order_id",
-            priority.alias("priority"),
-            F.col("node").alias("linked_batch_id"),
-            "depth",
-            F.lit(0).alias("distance"),
-        )
+        return _as_traced(found, priority)
 
     def by_plan(self, strongest_only: bool = False) -> DataFrame:
         """Candidates of priority 4. A planned supply, which has a negative id, links no batch."""
         matches = self._table("supply_demand_matches")
-        items = live_items(self._table("sales_orders"))
-        evidence = supply.demands(matches).join(items, F.expr("demand_id = item_id"))
-        linked_batch, goals = F.when(F.col("node") > 0, F.col("node")), None
-        if strongest_only:
-            evidence = checkpoint(_latest_order(evidence, "node", "is_batch"))
-            goals = _as_goals(_latest_order(evidence, "node"), linked_batch)
-        starts = self._subjects.select("id")
-        paths = supply.trace_plan(matches, starts, self._limits.plan_depth, goals)
-        return supply.meet_demands(paths, evidence).select(
-            F.col("source").alias("batch_id"),
-            "sales_order_id",
-            F.lit(PLANNED).alias("priority"),
-            linked_batch.alias("linked_batch_id"),
-            "depth",
-            F.lit(0).alias("distance"),
+        evidence = (
+            supply.demands(matches)
+            .join(live_items(self._table("sales_orders")), F.expr("demand_id = item_id"))
+            .select("node", "is_batch", "sales_order_id")
+            .withColumn("linked_batch_id", F.when(F.col("node") > 0, F.col("node")))
         )
+        evidence = _best_of_node(evidence, "is_batch") if strongest_only else evidence.distinct()
+        starts = self._subjects.select("id")
+        found = supply.follow_plan(matches, starts, evidence, self._limits.plan_depth)
+        return _as_traced(found, F.lit(PLANNED))
 
-    def by_plan_number(self) -> DataFrame:
+    def by_plan_number(self, subjects: DataFrame | None = None) -> DataFrame:
         """The strongest candidates of priority 5: least deep, and nearest to the batch in time.
 
         If either the batch or the order has no creation time, their distance counts as 0.
         """
-        orders = checkpoint(_orders_with_plan(self._table("sales_orders")))
-        plans = orders.groupBy("plan").agg(
-            F.max("sales_order_id").alias("latest"),
-            F.max(F.when(F.col("time").isNull(), F.col("sales_order_id"))).alias("latest_undated"),
-        )
-        listed = _plans_of(self._table("goods"), self._known_goods_ids(), self._limits)
-        listed = checkpoint(lookup(listed, plans, ["plan"], "inner"))
-        least_depth = listed.groupBy("source").agg(F.min("depth").alias("depth"))
-        closest = lookup(listed, least_depth, ["source", "depth"], "left_semi")
-
-        dated = nearest_linked(
-            self._subjects,
-            closest.selectExpr("source", "plan AS node", "depth"),
-            orders.selectExpr("plan AS node", "time", "sales_order_id AS value"),
-        )
-        fallbacks = closest.groupBy("source", "depth").agg(
+        leads = self._plan_leads
+        batches = _represented(self._subjects if subjects is None else subjects, leads.peers)
+        fallbacks = leads.links.groupBy("source", "depth").agg(
             F.max("latest").alias("latest"), F.max("latest_undated").alias("latest_undated")
         )
         undated = (
-            self._subjects.join(fallbacks, "source")
+            lookup(batches, fallbacks, ["source"], "inner")
             .selectExpr("id", "depth", "if(time IS NULL, latest, latest_undated) AS value")
             .where(present("value"))
         )
-        return union_all(dated, undated).selectExpr(
+        return union_all(nearest_linked(batches, leads.links, leads.events), undated).selectExpr(
             "id AS batch_id",
             "value AS sales_order_id",
             f"{PLAN_NUMBER} AS priority",
@@ -175,33 +160,13 @@ class Attribution:
             "coalesce(distance, 0) AS distance",
         )
 
-    def by_nearest_batch(self) -> DataFrame:
+    def by_nearest_batch(self, subjects: DataFrame | None = None) -> DataFrame:
         """The strongest candidates of priority 6: the nearest at each depth that could win."""
-        goods, reach = self._table("goods"), self._limits.time_distance // MICROSECOND
-        ordered = checkpoint(
-            ordered_batches(self._table("batches"), live_items(self._table("sales_orders")))
-            .join(goods.selectExpr("id AS goods_id", "workflow_id"), "goods_id", "left")
-            .withColumn("time", to_micros("created_at"))
-        )
-        # A workflow that many products share would link every part to every machine. But it also
-        # has an ordered batch near any time, and then nothing deeper can win.
-        decisive = always_near(self._subjects, ordered, ["workflow_id"], reach)
-        workflows = structure.trace_workflows(
-            goods, self._known_goods_ids(), self._limits.structure_depth, stop_at=decisive
-        )
-        links = union_all(
-            self._goods_ids().selectExpr("id AS source", "'goods ' || id AS node", "0 AS depth"),
-            workflows.selectExpr("source", "'workflow ' || node AS node", "depth"),
-        )
-        # The complement reverses the order of the batch ids: among equals, the lowest wins.
-        events = ordered.selectExpr(
-            "explode(array('goods ' || goods_id, 'workflow ' || workflow_id)) AS node",
-            "time",
-            "struct(sales_order_id, ~batch_id AS complement) AS value",
-        )
+        leads = self._batch_leads
+        batches = _represented(self._subjects if subjects is None else subjects, leads.peers)
         return (
-            nearest_linked(self._subjects, links, events)
-            .where(F.col("distance") <= reach)
+            nearest_linked(batches, leads.links, leads.events)
+            .where(F.col("distance") <= self._limits.time_distance // MICROSECOND)
             .selectExpr(
                 "id AS batch_id",
                 "value.sales_order_id",
@@ -223,10 +188,32 @@ class Attribution:
         )
 
     def best(self) -> DataFrame:
-        """The one best order of each batch that has any candidate."""
+        """The one best order of each batch that has any candidate.
+
+        An estimate is sought only for the batches that no stronger evidence has settled.
+        """
+        by_genealogy, by_plan, plans, _ = side_by_side(
+            self._spark,
+            lambda: checkpoint(self.by_genealogy(strongest_only=True)),
+            lambda: self.by_plan(strongest_only=True),
+            lambda: self._plan_leads,
+            lambda: self._batch_leads,
+        )
+        traced = union_all(by_genealogy, by_plan)
+        leading = plans.links.selectExpr("source AS representative")
+        planned = plans.peers.join(leading, "representative", "left_semi")
+        untraced = checkpoint(
+            self._subjects.join(traced, F.expr("id = batch_id"), "left_anti")
+            .join(planned.selectExpr("source", "true AS has_plan"), "source", "left")
+        )
+        estimates = side_by_side(
+            self._spark,
+            lambda: self.by_plan_number(untraced.where("has_plan")),
+            lambda: self.by_nearest_batch(untraced.where("has_plan IS NULL")),
+        )
         types = F.map_from_arrays(F.lit([*ASSIGNMENT_TYPES]), F.lit([*ASSIGNMENT_TYPES.values()]))
         days = F.when(F.col("priority") == NEAREST_BATCH, _days_difference())
-        return strongest(union_all(*self.contenders())).select(
+        return strongest(union_all(traced, *estimates)).select(
             "batch_id",
             "sales_order_id",
             "priority",
@@ -236,15 +223,71 @@ class Attribution:
             days.alias("assignment_days_difference"),
         )
 
+    @cached_property
+    def _plan_leads(self) -> _Leads:
+        """The plan numbers nearest above each product, and their orders."""
+        goods = self._table("goods")
+        orders = checkpoint(_orders_with_plan(self._table("sales_orders")))
+        plans = orders.groupBy("plan").agg(
+            F.max("sales_order_id").alias("latest"),
+            F.max(F.when(F.col("time").isNull(), F.col("sales_order_id"))).alias("latest_undated"),
+        )
+        listed = checkpoint(lookup(_listed_plans(goods), plans, ["plan"], "inner"))
+        # Nothing beyond a product that has a plan can be nearest.
+        with_plan = listed.selectExpr("node AS source")
+        links = structure.bom_links(goods).join(with_plan, "source", "left_anti")
+        known = self._goods_ids().join(goods, "id", "left_semi")
+        peers = representatives(links, known, apart=with_plan)
+        reached = Reach(links, _representatives(peers), self._limits.structure_depth).labels(listed)
+        least_depth = reached.groupBy("source").agg(F.min("depth").alias("depth"))
+        closest = lookup(reached, least_depth, ["source", "depth"], "left_semi")
+        events = orders.selectExpr("plan AS node", "time", "sales_order_id AS value")
+        return _Leads(peers, checkpoint(closest.withColumnRenamed("plan", "node")), events)
+
+    @cached_property
+    def _batch_leads(self) -> _Leads:
+        """Each product itself and the workflows above it, and their ordered batches."""
+        goods, reach = self._table("goods"), self._limits.time_distance // MICROSECOND
+        ordered, inputs = side_by_side(
+            self._spark,
+            lambda: checkpoint(
+                ordered_batches(self._table("batches"), live_items(self._table("sales_orders")))
+                .join(goods.selectExpr("id AS goods_id", "workflow_id"), "goods_id", "left")
+                .withColumn("time", to_micros("created_at"))
+            ),
+            lambda: structure.workflow_inputs(goods),
+        )
+        of_known_goods = inputs.join(goods, F.expr("source = id"), "left_semi")
+        peers = representatives(of_known_goods, self._goods_ids(), ordered.select("goods_id"))
+
+        # A workflow that many products share would link every part to every machine. But once a
+        # product's batches all have an ordered batch near in time, nothing deeper can win.
+        def unsettled(paths: DataFrame) -> DataFrame:
+            events = ordered.selectExpr("workflow_id AS node", "time")
+            return still_searching(_represented(self._subjects, peers), paths, events, reach)
+
+        products = _representatives(peers)
+        workflows = structure.trace_workflows(
+            goods, of_known_goods, products, self._limits.structure_depth, unsettled
+        )
+        links = union_all(
+            products.selectExpr("source", "'goods ' || source AS node", "0 AS depth"),
+            workflows.selectExpr("source", "'workflow ' || node AS node", "depth"),
+        )
+        # The complement reverses the order of the batch ids: among equals, the lowest wins.
+        events = ordered.selectExpr(
+            "explode(array('goods ' || goods_id, 'workflow ' || workflow_id)) AS node",
+            "time",
+            "struct(sales_order_id, ~batch_id AS complement) AS value",
+        )
+        return _Leads(peers, links, events)
+
     def _table(self, name: str) -> DataFrame:
         return read_table(self._spark, self._source, name)
 
     def _goods_ids(self) -> DataFrame:
         return self._subjects.where(present("source")).selectExpr("source AS id").distinct()
 
-    def _known_goods_ids(self) -> DataFrame:
-        return self._table("goods").select("id").join(self._goods_ids(), "id", "left_semi")
-
 
 def strongest(candidates: DataFrame) -> DataFrame:
     """The winner among each batch's candidates. The later order wins between equal evidence."""
@@ -264,11 +307,7 @@ def order_candidates(
     """List every sales order that each batch can be traced to, with the rank of the evidence."""
     attribution = Attribution(spark, source, limits)
     candidates = side_by_side(spark, attribution.by_genealogy, attribution.by_plan)
-    return (
-        union_all(*candidates)
-        .groupBy("batch_id", "sales_order_id", "priority", "linked_batch_id")
-        .agg(F.min("depth").alias("depth"))
-    )
+    return union_all(*candidates).drop("distance")
 
 
 def plan_number_candidates(
@@ -276,12 +315,11 @@ def plan_number_candidates(
 ) -> DataFrame:
     """Match products to sales orders by the plan numbers on them or on what they are built into."""
     goods = read_table(spark, source, "goods")
-    orders = _orders_with_plan(read_table(spark, source, "sales_orders")).drop("time")
-    return (
-        fan_out_join(_plans_of(goods, goods.select("id"), limits), orders, ["plan"])
-        .groupBy(F.col("source").alias("goods_id"), "sales_order_id")
-        .agg(F.min("depth").alias("depth"))
-    )
+    orders = checkpoint(_orders_with_plan(read_table(spark, source, "sales_orders")).drop("time"))
+    listed = _listed_plans(goods).join(orders.select("plan").distinct(), "plan", "left_semi")
+    reach = Reach(structure.bom_links(goods), goods.select("id"), limits.structure_depth)
+    matched = fan_out_join(reach.labels(listed), orders, ["plan"])
+    return matched.selectExpr("source AS goods_id", "sales_order_id", "depth")
 
 
 def nearest_batch_candidate(
@@ -304,14 +342,30 @@ def best_order(
     return Attribution(spark, source, limits).best()
 
 
-def _latest_order(evidence: DataFrame, *keys: str) -> DataFrame:
-    return evidence.groupBy(*keys).agg(F.max("sales_order_id").alias("sales_order_id"))
+def _best_of_node(evidence: DataFrame, kind: str) -> DataFrame:
+    """Each node's best evidence of a kind, valued so that ``strongest`` would prefer the least."""
+    order, linked = F.col("sales_order_id"), F.col("linked_batch_id")
+    value = F.struct(F.bitwise_not(order), linked.isNull(), linked, order)
+    return evidence.groupBy("node", kind).agg(F.min(value).alias("value"))
 
 
-def _as_goals(evidence: DataFrame, linked_batch: Column) -> DataFrame:
-    """Nodes with one order each, valued so that the greater is the one ``strongest`` prefers."""
-    value = F.struct("sales_order_id", F.bitwise_not(linked_batch))
-    return evidence.select("node", value.alias("value"))
+def _as_traced(found: DataFrame, priority: Column) -> DataFrame:
+    return (found.select("*", "value.*") if "value" in found.columns else found).select(
+        F.col("source").alias("batch_id"),
+        "sales_order_id",
+        priority.alias("priority"),
+        "linked_batch_id",
+        "depth",
+        F.lit(0).alias("distance"),
+    )
+
+
+def _representatives(peers: DataFrame) -> DataFrame:
+    return peers.where("source = representative").select("source")
+
+
+def _represented(batches: DataFrame, peers: DataFrame) -> DataFrame:
+    return batches.join(peers, "source").selectExpr("id", "representative AS source", "time")
 
 
 def _orders_with_plan(orders: DataFrame) -> DataFrame:
@@ -322,14 +376,9 @@ def _orders_with_plan(orders: DataFrame) -> DataFrame:
     ).where(present("plan"))
 
 
-def _plans_of(goods: DataFrame, goods_ids: DataFrame, limits: SearchLimits) -> DataFrame:
-    """``(source, plan, depth)``: the plan numbers on each product and on its BOM ancestors."""
-    listed = goods.select(
-        F.col("id").alias("node"),
-        F.explode(string_elements("free_attributes", PLANS_KEY)).alias("plan"),
-    )
-    paths = shortest_paths(structure.bom_links(goods), goods_ids, limits.structure_depth)
-    return paths.join(listed, "node").groupBy("source", "plan").agg(F.min("depth").alias("depth"))
+def _listed_plans(goods: DataFrame) -> DataFrame:
+    plans = string_elements("free_attributes", PLANS_KEY)
+    return goods.select(F.col("id").alias("node"), F.explode(plans).alias("plan"))
 
 
 def _days_difference() -> Column:

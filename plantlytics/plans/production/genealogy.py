@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from plantlytics.functions.columns import present
 from plantlytics.functions.numbers import total
 from plantlytics.operators.components import connected_components
-from plantlytics.operators.graph import shortest_paths
-from plantlytics.operators.joins import lookup, union_all
+from plantlytics.operators.graph import Reach, representatives, shortest_paths
+from plantlytics.operators.joins import fan_out_join, lookup, union_all
 from plantlytics.plans.production.orders import (
     batch_serial_numbers,
     consuming_orders,
@@ -42,9 +42,18 @@ def genealogy_links(batches: DataFrame) -> DataFrame:
     )
 
 
-def trace_genealogy(batches: DataFrame, batch_ids: DataFrame, max_depth: int) -> DataFrame:
-    """The shortest paths from each of ``batch_ids``. They may lead through ids of no batch."""
-    return shortest_paths(genealogy_links(batches), batch_ids, max_depth)
+def _shared_paths(
+    batches: DataFrame, ids: DataFrame, max_depth: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each batch's ``representative``, and the paths that lead away from the representatives.
+
+    Batches that nothing goes into, and that go into the same ones, share one walk.
+    """
+    links = genealogy_links(batches)
+    peers = representatives(links, ids, apart=links.select("node"))
+    starts = peers.where("source = representative").select("source")
+    paths = shortest_paths(links, starts, max_depth)
+    return peers, paths.where("depth > 0").withColumnRenamed("source", "representative")
 
 
 def batch_genealogy(
@@ -52,7 +61,7 @@ def batch_genealogy(
 ) -> DataFrame:
     """Trace every batch to the batches it went into, repaired or belongs to, with the distance."""
     batches = read_table(spark, source, "batches")
-    paths = trace_genealogy(batches, batches.select("id"), max_depth)
+    paths = shortest_paths(genealogy_links(batches), batches.select("id"), max_depth)
     return paths.selectExpr("source AS batch_id", "node AS reached_batch_id", "depth")
 
 
@@ -66,14 +75,14 @@ def genealogy_paths(
     """
     batches = read_table(spark, source, "batches")
     links = genealogy_links(batches).withColumn("route", F.array(F.struct("node", "relation")))
-    ordered = batches.where(present("sales_order_item_id")).selectExpr("id AS node")
+    ordered = batches.where(present("sales_order_item_id"))
     return (
-        shortest_paths(links, batches.select("id"), max_depth, routes=True)
+        Reach(links, batches.select("id"), max_depth, routes=True)
+        .labels(ordered.selectExpr("id AS node", "id AS reached_batch_id"))
         .where("depth > 0")
-        .join(ordered, "node", "left_semi")
         .select(
             F.col("source").alias("batch_id"),
-            F.col("node").alias("reached_batch_id"),
+            "reached_batch_id",
             "depth",
             F.concat(F.array("source"), "route.node").alias("path"),
             F.transform("route.relation", lambda index: F.lit(RELATIONS)[index]).alias("relations"),
@@ -91,13 +100,20 @@ def batch_rolled_up_labor(
         .groupBy(F.col("batch_id").alias("source"))
         .agg(F.sum("worker_minutes").alias("minutes"))
     )
-    paths = trace_genealogy(batches, batches.select("id"), max_depth)
+    peers, paths = _shared_paths(batches, batches.select("id"), max_depth)
+    own = peers.join(minutes, "source", "left").withColumn("batches", F.lit(1))
+    shared = own.groupBy("representative").agg(
+        total("minutes").alias("minutes"), F.count("*").alias("batches")
+    )
     return (
-        lookup(paths, minutes, ["source"])
+        union_all(
+            own.selectExpr("source AS node", "0 AS depth", "minutes", "batches"),
+            lookup(paths, shared, ["representative"]),
+        )
         .groupBy(F.col("node").alias("batch_id"))
         .agg(
             total(F.when(F.col("depth") == 0, F.col("minutes"))).alias("own_minutes"),
-            F.count("*").alias("source_count"),
+            F.sum("batches").alias("source_count"),
             total("minutes").alias("total_minutes"),
             (F.min("depth") == 0).alias("is_batch"),
         )
@@ -111,23 +127,44 @@ def material_recall_trace(
 ) -> DataFrame:
     """Size a recall: count the batches, serial numbers and orders that each bought batch is in."""
     batches, orders = (read_table(spark, source, name) for name in ("batches", "sales_orders"))
-    paths = trace_genealogy(batches, batches.where("NOT production_batch").select("id"), max_depth)
-    affected = union_all(
+    bought = batches.where("NOT production_batch").select("id")
+    peers, paths = _shared_paths(batches, bought, max_depth)
+    items = union_all(
         batches.selectExpr("id AS batch_id", "1 AS batches"),
         batch_serial_numbers(batches),
         ordered_batches(batches, live_items(orders)).select("batch_id", "sales_order_id"),
         consuming_orders(batches, orders),
-    )
+    ).withColumnRenamed("batch_id", "node")
+
+    def counted(affected: DataFrame, key: str) -> DataFrame:
+        return (
+            affected.groupBy(key, "serial_number", "sales_order_id")
+            .agg(F.sum("batches").alias("batches"), F.max("depth").alias("depth"))
+            .groupBy(key)
+            .agg(
+                F.sum("batches").alias("batch_count"),
+                F.max("depth").alias("max_depth"),
+                F.count("serial_number").alias("serial_count"),
+                F.count("sales_order_id").alias("order_count"),
+            )
+        )
+
+    # A batch's own serial numbers and orders count unless they also lie further on.
+    same_item = ["representative", "serial_number", "sales_order_id"]
+    further = fan_out_join(paths, items, ["node"])
+    named = further.where("batches IS NULL").select(*same_item).distinct()
+    own = peers.join(items, F.expr("source = node")).withColumn("depth", F.lit(0))
     return (
-        paths.join(affected, F.expr("node = batch_id"))
-        .groupBy("source", "serial_number", "sales_order_id")
-        .agg(F.sum("batches").alias("batches"), F.max("depth").alias("depth"))
+        union_all(
+            counted(lookup(own, named, same_item, "left_anti"), "source"),
+            lookup(peers, counted(further, "representative"), ["representative"], "inner"),
+        )
         .groupBy(F.col("source").alias("batch_id"))
         .agg(
-            F.sum("batches").alias("batch_count"),
-            F.max("depth").alias("max_depth"),
-            F.count("serial_number").alias("serial_count"),
-            F.count("sales_order_id").alias("order_count"),
+            F.sum("batch_count").alias("batch_count"),
+            F.max("max_depth").alias("max_depth"),
+            F.sum("serial_count").alias("serial_count"),
+            F.sum("order_count").alias("order_count"),
         )
     )
 

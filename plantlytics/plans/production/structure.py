@@ -1,12 +1,14 @@
 """Product structure: what each product goes into, by bill of materials and by operations."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlytics.functions.columns import is_not_true, present
 from plantlytics.operators.components import cycles
 from plantlytics.operators.graph import paths_via, shortest_paths
-from plantlytics.operators.joins import fan_out_join, lookup
+from plantlytics.operators.joins import fan_out_join
 from plantlytics.operators.lineage import checkpoint
 from plantlytics.sources.tables import Source, read_table
 
@@ -22,28 +24,35 @@ def bom_links(goods: DataFrame) -> DataFrame:
     )
 
 
+def workflow_inputs(goods: DataFrame) -> DataFrame:
+    """A link from each component up to each workflow that consumes it."""
+    return checkpoint(
+        goods.select("workflow_id", F.inline("operations"))
+        .where(is_not_true("deleted") & present("workflow_id"))
+        .selectExpr("explode(component_ids) AS source", "workflow_id AS node")
+        .distinct()
+    )
+
+
 def trace_workflows(
-    goods: DataFrame, goods_ids: DataFrame, max_depth: int, stop_at: DataFrame | None = None
+    goods: DataFrame,
+    inputs: DataFrame,
+    goods_ids: DataFrame,
+    max_depth: int,
+    unsettled: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The shortest paths from each of ``goods_ids`` up to the workflows it ends up in.
 
     A component goes into every product of a workflow that consumes it. Walking from workflow to
-    workflow avoids a link for each pair of component and product. No path goes on from a
-    ``workflow_id`` in ``stop_at``.
+    workflow avoids a link for each pair of component and product. ``inputs`` are the
+    ``workflow_inputs``, and ``unsettled`` is as in ``Reach.paths_via``.
     """
-    consumed = checkpoint(
-        goods.select("workflow_id", F.inline("operations"))
-        .where(is_not_true("deleted") & present("workflow_id"))
-        .selectExpr("explode(component_ids) AS source", "workflow_id AS node")
-        .distinct()
-    )
-    between_workflows = consumed.join(goods.selectExpr("id AS source", "workflow_id"), "source")
-    if stop_at is not None:
-        between_workflows = lookup(between_workflows, stop_at, ["workflow_id"], "left_anti")
+    between_workflows = inputs.join(goods.selectExpr("id AS source", "workflow_id"), "source")
     return paths_via(
-        consumed.join(goods_ids.toDF("source"), "source", "left_semi"),
+        inputs.join(goods_ids.toDF("source"), "source", "left_semi"),
         between_workflows.selectExpr("workflow_id AS source", "node"),
         max_depth,
+        unsettled,
     )
 
 
@@ -60,8 +69,9 @@ def operation_where_used(
     """List the products that each component goes into through the operations of workflows."""
     goods = read_table(spark, source, "goods")
     members = goods.where(present("workflow_id")).selectExpr("workflow_id AS node", "id")
+    workflows = trace_workflows(goods, workflow_inputs(goods), goods.select("id"), max_depth)
     ancestors = (
-        fan_out_join(trace_workflows(goods, goods.select("id"), max_depth), members, ["node"])
+        fan_out_join(workflows, members, ["node"])
         .where("source <> id")
         .selectExpr("source AS goods_id", "id AS ancestor_id", "depth")
     )

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from plantlytics.defaults import BASE_URL
 from plantlytics.functions.attributes import attribute
 from plantlytics.functions.text import entity_link, non_blank, sorted_list
-from plantlytics.operators.graph import paths_via, shortest_paths, walk_from, without_detours
-from plantlytics.operators.joins import lookup, union_all
+from plantlytics.operators.graph import Reach, least_deep, walk_from
+from plantlytics.operators.joins import fan_out_join, lookup, union_all
 from plantlytics.operators.lineage import checkpoint, checkpoint_measured
 from plantlytics.plans.production.orders import (
     MACHINE_NUMBER_KEY,
@@ -26,10 +26,10 @@ from plantlytics.sources.tables import Source, read_table
 MAX_PLAN_DEPTH = 30
 
 
-def trace_supplies(matches: DataFrame, batch_ids: DataFrame) -> DataFrame:
-    """``(batch_id, supply_id)`` for all that each batch feeds at any distance, itself included."""
+def supply_reach(matches: DataFrame, batch_ids: DataFrame) -> Reach:
+    """All that each batch feeds at any distance, itself included."""
     links = matches.where("is_batch").selectExpr("used_supply_id source", "using_supply_id node")
-    return shortest_paths(links, batch_ids).selectExpr("source AS batch_id", "node AS supply_id")
+    return Reach(links, batch_ids)
 
 
 class SupplyTrace:
@@ -44,17 +44,22 @@ class SupplyTrace:
         self._batches = read_table(spark, source, "batches")
         self._sales_orders = read_table(spark, source, "sales_orders")
         matches = read_table(spark, source, "supply_demand_matches")
-        self._supplies = trace_supplies(matches, batch_ids)
+        self._reach = supply_reach(matches, batch_ids)
 
-        linked = checkpoint(
-            self._supplies.join(self._orders_of_supplies(matches), "supply_id")
-            .groupBy("batch_id", "sales_order_id")
-            .agg(F.bool_or("planned").alias("planned"))
-        )
-        preferred = linked.groupBy("batch_id").agg(F.bool_or("planned").alias("planned"))
-        self.orders = lookup(linked, preferred, ["batch_id", "planned"], "left_semi").selectExpr(
-            "batch_id", "sales_order_id", "if(planned, 'PLANNED', 'DIRECT') AS link_source"
-        )
+        items = order_items(self._sales_orders)
+        last_matches = matches.where("is_batch AND using_supply_id IS NULL")
+        demanded = last_matches.join(items, F.expr("demand_id = item_id"))
+        demanded = demanded.selectExpr("used_supply_id AS node", "sales_order_id").distinct()
+        planned = checkpoint(self._reach.labels(demanded))
+        named = union_all(
+            ordered_batches(self._batches, items),
+            consuming_orders(self._batches, self._sales_orders),
+        ).selectExpr("batch_id AS node", "sales_order_id")
+        unplanned = batch_ids.toDF("source").join(planned, "source", "left_anti")
+        self.orders = union_all(
+            planned.withColumn("link_source", F.lit("PLANNED")),
+            self._reach.labels(named, unplanned).withColumn("link_source", F.lit("DIRECT")),
+        ).selectExpr("source AS batch_id", "sales_order_id", "link_source")
 
     def summary(self, base_url: str) -> DataFrame:
         """One row per batch with its orders and serial numbers as sorted lists."""
@@ -62,13 +67,13 @@ class SupplyTrace:
             F.col("id").alias("sales_order_id"),
             non_blank(attribute("free_attributes", MACHINE_NUMBER_KEY)).alias("serial_number"),
         )
-        serials = batch_serial_numbers(self._batches).withColumnRenamed("batch_id", "supply_id")
+        serials = batch_serial_numbers(self._batches).withColumnRenamed("batch_id", "node")
         # A list is a single value of the result. It is built from distinct entries only, so no
         # task gathers more than the row it returns.
         entries = union_all(
             self._batch_ids,
             self.orders.drop("link_source").join(machine_numbers, "sales_order_id"),
-            self._supplies.join(serials, "supply_id").drop("supply_id").distinct(),
+            self._reach.labels(serials).selectExpr("source AS batch_id", "serial_number"),
         )
         order_count = F.count("sales_order_id")
         only_order = F.when(order_count == 1, F.min("sales_order_id"))
@@ -79,50 +84,46 @@ class SupplyTrace:
             sorted_list("serial_number").alias("serial_numbers"),
         )
 
-    def _orders_of_supplies(self, matches: DataFrame) -> DataFrame:
-        items = order_items(self._sales_orders)
-        planned = (
-            matches.where("is_batch AND using_supply_id IS NULL")
-            .join(items, F.expr("demand_id = item_id"))
-            .selectExpr("used_supply_id AS supply_id", "sales_order_id", "true AS planned")
-        )
-        direct = union_all(
-            ordered_batches(self._batches, items),
-            consuming_orders(self._batches, self._sales_orders),
-        ).selectExpr("batch_id AS supply_id", "sales_order_id", "false AS planned")
-        return planned.distinct().unionByName(direct)
-
 
-def trace_plan(
-    matches: DataFrame, batch_ids: DataFrame, max_depth: int, goals: DataFrame | None = None
+def follow_plan(
+    matches: DataFrame, batch_ids: DataFrame, evidence: DataFrame, max_depth: int
 ) -> DataFrame:
-    """The shortest paths from each batch along matches without a demand.
+    """The ``evidence`` that each batch reaches along matches without a demand.
 
-    Only the first match has to be flagged as using a batch, and no path returns to its start.
-    With ``goals``, paths that cannot lead to the nearest of them may be left out.
+    Evidence and result are those of ``Reach.labels``, but evidence also has ``is_batch``. Only the
+    first match, or a start's own evidence, needs that flag, and no path returns to its start.
     """
-    starts = batch_ids.toDF("source")
+    starts, labels = batch_ids.toDF("source"), evidence.drop("is_batch")
+    carried = "value" if "value" in labels.columns else None
+    keys = ["source", *(name for name in labels.columns if name not in ("node", "value"))]
     links = checkpoint(
         matches.where("demand_id IS NULL AND used_supply_id <> using_supply_id")
         .groupBy(F.col("used_supply_id").alias("source"), F.col("using_supply_id").alias("node"))
         .agg(F.expr("bool_or(is_batch <=> true) AS is_batch"))
     )
-    first_links = links.where("is_batch").join(starts, "source", "left_semi")
-    onward = links if goals is None else without_detours(links, goals)
-    paths = checkpoint(paths_via(first_links, onward, max_depth))
-
-    # Coming back gains a path nothing, unless it can then leave by a match that was closed to it
-    # at first. The few starts where it could are walked again, level by level.
-    misled, measured = checkpoint_measured(
-        paths.where("source = node")
-        .join(links.where("NOT is_batch").select("source"), "source", "left_semi")
-        .select("source")
+    first_links = links.where("is_batch").join(starts, "source", "left_semi").drop("is_batch")
+    both_ends = first_links.select(F.explode(F.array("source", "node"))).distinct()
+    freely = checkpoint(Reach(links, both_ends, max_depth).labels(labels))
+
+    own = evidence.where("is_batch").drop("is_batch").withColumnRenamed("node", "source")
+    own = own.join(starts, "source", "left_semi").withColumn("depth", F.lit(0))
+    onward = fan_out_join(first_links, freely.withColumnRenamed("source", "node"), ["node"])
+    onward = onward.withColumn("depth", F.col("depth") + 1).where(F.col("depth") <= max_depth)
+
+    # Coming back gains a path nothing, unless it can then use what was closed to it at first. Such
+    # a path is two links longer than the free one. Its few starts are walked again, level by level.
+    may_have_returned = F.expr("depth >= free_depth + 2")
+    free_depths = freely.select(*keys, F.col("depth").alias("free_depth"))
+    found, measured = checkpoint_measured(
+        lookup(least_deep(union_all(own, onward), keys, carried), free_depths, keys),
+        doubtful=F.count_if(may_have_returned),
     )
-    if measured["rows"]:
-        rewalked = walk_from(first_links.join(misled, "source", "left_semi"), onward, max_depth)
-        paths = paths.join(misled, "source", "left_anti").unionByName(rewalked)
-    itself = starts.selectExpr("source", "source AS node", "0 AS depth")
-    return paths.where("source <> node").unionByName(itself)
+    if not measured["doubtful"]:
+        return found.drop("free_depth")
+    doubtful = found.where(may_have_returned).select("source")
+    paths = walk_from(first_links.join(doubtful, "source", "left_semi"), links, max_depth)
+    sure = found.join(doubtful, "source", "left_anti")
+    return least_deep(union_all(sure, own, fan_out_join(paths, labels, ["node"])), keys, carried)
 
 
 def demands(matches: DataFrame) -> DataFrame:
@@ -134,15 +135,11 @@ def demands(matches: DataFrame) -> DataFrame:
     )
 
 
-def meet_demands(paths: DataFrame, supply_demands: DataFrame) -> DataFrame:
-    """Join plan paths to the demands at their ends. A start's own count only as a batch's."""
-    return paths.join(supply_demands, "node").where("depth > 0 OR is_batch")
-
-
 def supply_closure(spark: SparkSession, source: Source) -> DataFrame:
     """Find every supply that each production batch feeds in the plan, however indirectly."""
     matches = read_table(spark, source, "supply_demand_matches")
-    return trace_supplies(matches, _production_batch_ids(spark, source))
+    paths = supply_reach(matches, _production_batch_ids(spark, source)).paths()
+    return paths.selectExpr("source AS batch_id", "node AS supply_id")
 
 
 def linked_orders(spark: SparkSession, source: Source) -> DataFrame:
@@ -162,10 +159,10 @@ def planning_walk(
 ) -> DataFrame:
     """Follow each batch through the plan's supply chain to the demands it meets."""
     matches = read_table(spark, source, "supply_demand_matches")
-    paths = trace_plan(matches, read_table(spark, source, "batches").select("id"), max_depth)
-    return meet_demands(paths, demands(matches)).selectExpr(
-        "source AS batch_id", "node AS supply_id", "demand_id", "depth"
-    )
+    batch_ids = read_table(spark, source, "batches").select("id")
+    evidence = demands(matches).withColumn("supply_id", F.col("node"))
+    met = follow_plan(matches, batch_ids, evidence, max_depth)
+    return met.selectExpr("source AS batch_id", "supply_id", "demand_id", "depth")
 
 
 def _production_batch_ids(spark: SparkSession, source: Source) -> DataFrame:

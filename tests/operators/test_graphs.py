@@ -6,8 +6,15 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from plantlytics.operators import graph
 from plantlytics.operators.components import connected_components, cycles
-from plantlytics.operators.graph import paths_via, shortest_paths, walk_from, without_detours
+from plantlytics.operators.graph import (
+    Reach,
+    paths_via,
+    representatives,
+    shortest_paths,
+    walk_from,
+)
 from tests.support import plan_of, rows_of
 
 
@@ -125,26 +132,60 @@ def test_walk_from_never_passes_through_its_source(spark):
     assert rows_of(paths) == [row for row in depths(nodes_of(links), links, None, first) if row[2]]
 
 
-@pytest.mark.parametrize("seed", [5, 6])
-def test_dropping_detours_keeps_every_nearest_goal(spark, seed):
-    dice = random.Random(seed)
-    hub = [link for node in range(1001, 1040) for link in ((node, 1000), (1000, node))]
-    links = tangles(seed) + hub
-    goals = {node: value for value, node in enumerate(dice.sample(nodes_of(links), 90))}
-    # From 2000, the only goal next to 2001 is the start itself, so the detour is needed.
-    links += chain([2000, 2001, 2000]) + chain([2001, 2002, 2003])
-    goals |= {2000: -1, 2003: -2}
-    goal_frame = spark.createDataFrame(list(goals.items()), "node bigint, value int")
-    kept = rows_of(without_detours(link_frame(spark, links), goal_frame))
-
-    def nearest_other_goal(start, usable):
-        routes = routes_from(start, usable)
-        found = [(len(routes[node]), -goals[node]) for node in goals if routes.get(node)]
-        return min(found, default=None)
-
-    assert sum(source == 1000 for source, _ in kept) == 2
-    for start in nodes_of(links):
-        assert nearest_other_goal(start, kept) == nearest_other_goal(start, links)
+def with_hub(links):
+    """The links, and a hub so large that no shortcuts are built."""
+    return links + [link for node in range(3001, 3100) for link in ((node, 3000), (3000, -node))]
+
+
+@pytest.mark.parametrize("links", [MIXED, with_hub(MIXED)], ids=["by shortcuts", "backwards"])
+def test_labels_within_reach_and_the_nearest_of_them(spark, links):
+    dice = random.Random(5)
+    labels = [(dice.choice(nodes_of(links)), dice.choice([1, 2, None]), n) for n in range(150)]
+    frame = spark.createDataFrame(labels, "node bigint, label int, value int")
+    starts, nearest = nodes_of(links)[::2], {}
+    for start in starts:
+        routes = routes_from(start, links, 4)
+        for node, label, value in labels:
+            if node in routes:
+                found = (len(routes[node]), value)
+                nearest[start, label] = min(nearest.get((start, label), found), found)
+
+    reach = Reach(link_frame(spark, links), id_frame(spark, starts), 4)
+    with_values = rows_of(reach.labels(frame), "source", "label", "depth", "value")
+    assert {row[:2]: row[2:] for row in with_values} == nearest and len(with_values) == len(nearest)
+    assert rows_of(reach.labels(frame.drop("value"))) == [row[:3] for row in with_values]
+
+
+def test_routes_spread_backwards_are_the_smallest_too(spark):
+    links, goals = with_hub(MIXED), nodes_of(MIXED)[::3]
+    routed = link_frame(spark, links).withColumn("route", F.array("node"))
+    reach = Reach(routed, id_frame(spark, nodes_of(links)), 5, routes=True)
+    found = reach.labels(id_frame(spark, goals).selectExpr("id AS node", "id AS goal"))
+    assert rows_of(found, "source", "goal", "route") == sorted(
+        (start, node, route)
+        for start in nodes_of(links)
+        for node, route in routes_from(start, links, 5).items()
+        if node in goals
+    )
+
+
+def test_the_product_of_a_hub_is_dealt_to_several_tasks(pressed, monkeypatch):
+    shares, fan_out_join = [], graph.fan_out_join
+
+    def measuring(*arguments):
+        joined = fan_out_join(*arguments)
+        shares.extend(row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect())
+        return joined
+
+    monkeypatch.setattr(graph, "fan_out_join", measuring)
+    shortest_paths(link_frame(pressed, with_hub([])), id_frame(pressed, range(3000, 3100)))
+    assert sum(shares) == 99 * 99 and max(shares) < 0.6 * sum(shares)
+
+
+def test_ids_with_the_same_links_share_a_representative(spark):
+    links = [(1, 8), (1, 9), (2, 9), (2, 8), (2, 8), (3, 8), (4, 8), (4, 9), (7, 7)]
+    peers = representatives(link_frame(spark, links), spark.range(1, 8), id_frame(spark, [4]))
+    assert rows_of(peers) == [(1, 1), (2, 1), (3, 3), (4, 4), (5, 5), (6, 5), (7, 7)]
 
 
 def groups_of(nodes, members_of):

@@ -12,7 +12,12 @@ from plantlytics.operators.intervals import best_covering, overlaps, with_new_co
 from plantlytics.operators.ranking import exact_quantiles, first_per_group
 from plantlytics.operators.running import max_before, running, sum_after, sum_before, with_next
 from plantlytics.operators.sizing import GROUP_ROWS
-from plantlytics.operators.temporal import always_near, as_of_join, nearest_join, nearest_linked
+from plantlytics.operators.temporal import (
+    as_of_join,
+    nearest_join,
+    nearest_linked,
+    still_searching,
+)
 from plantlytics.operators.validity import Timeline, resolve_versions
 from tests.support import at, rows_of, session_with
 
@@ -167,15 +172,17 @@ def test_nearest_linked_finds_the_nearest_event_at_each_depth(either_session):
     assert rows_of(best, "id", "depth", "value") == sorted((*k, v[1]) for k, v in nearest.items())
 
 
-def test_a_key_called_always_near_has_an_event_near_every_row(spark):
-    dice, times = random.Random(14), range(-10, 11)
-    events = [(0, key, dice.randint(-20, 20)) for key in range(200) for _ in range(key // 5)]
-    events += [(0, -1, time) for time in times[::3]]
-    rows = frame(spark, [(0, 0, time) for time in (*times, None)])
-    found = {key for (key,) in rows_of(always_near(rows, frame(spark, events), ["key"], 3))}
-    assert -1 in found and len(found) > 20
-    for key, time in product(found, times):
-        assert any(k == key and abs(t - time) <= 3 for _, k, t in events)
+def test_a_source_that_stops_searching_has_an_event_near_every_row(spark):
+    dice, times, keys = random.Random(14), range(-10, 11), range(-1, 200)
+    events = [(key, dice.randint(-20, 20)) for key in keys for _ in range(key // 5)]
+    events += [(-1, time) for time in times[::3]]
+    rows = frame(spark, [*product(keys, (*times, None)), (500, -9999)], "source time")
+    links = frame(spark, [*zip(keys, keys), (500, -1)], "source node")
+    searching = still_searching(rows, links, frame(spark, events, "node time"), 3)
+    settled = {*keys, 500} - {source for (source,) in rows_of(searching)}
+    assert -1 in settled and 500 not in settled and len(settled) > 20
+    for key, time in product(settled, times):
+        assert any(k == key and abs(t - time) <= 3 for k, t in events)
 
 
 def test_best_covering(either_session):
