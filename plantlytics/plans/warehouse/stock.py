@@ -9,8 +9,11 @@ from plantlytics.defaults import AS_OF
 from plantlytics.functions.columns import present
 from plantlytics.functions.text import non_blank
 from plantlytics.functions.times import moment, month_of
+from plantlytics.operators.graph import Reach
 from plantlytics.operators.joins import lookup
+from plantlytics.operators.lineage import checkpoint
 from plantlytics.operators.running import running, sum_before
+from plantlytics.operators.sizing import broadcast_if_small
 from plantlytics.sources.tables import Source, read_table
 
 _SHELF = ("stock_id", "goods_id", "position")
@@ -71,15 +74,19 @@ def stock_age(spark: SparkSession, source: Source, *, as_of: datetime = AS_OF) -
     """Split what is on hand of each product by the month it came in, to find stock that is ageing.
 
     Goods are taken to leave oldest first. Transfers only move them, so they don't count.
+
+    A reversal corrects the move that it cancels, in that move's month and type; so does a second
+    reversal, or the reversal of a reversal. One whose chain goes round in a circle, or that
+    names no known move, counts as a move of its own.
     """
+    moves = read_table(spark, source, "stock_moves").where(F.col("moved_at") <= moment(as_of))
     months = (
-        read_table(spark, source, "stock_moves")
+        _net_of_reversals(moves)
         .where("goods_id IS NOT NULL AND quantity <> 0 AND NOT document_type <=> 'TRANSFER'")
-        .where(F.col("moved_at") <= moment(as_of))
         .groupBy("goods_id", month_of("moved_at").alias("month"))
         .agg(
             F.expr("sum(quantity) AS change"),
-            F.expr("sum(greatest(quantity, 0)) AS received"),
+            F.expr("sum(greatest(quantity, 0))").cast(_EXACT_SUM).alias("received"),
         )
     )
     # A product has one row per month here, so the calendar bounds these windows.
@@ -127,3 +134,18 @@ def reversal_audit(spark: SparkSession, source: Source) -> DataFrame:
         residual.cast(_BALANCE).alias("residual"),
         (month_of("moved_at") != month_of("original.moved_at")).alias("other_month"),
     )
+
+
+def _net_of_reversals(moves: DataFrame) -> DataFrame:
+    """The moves, with each reversal's quantity added to the original at the end of its chain."""
+    named = moves.selectExpr("id source", "cancelled_stock_move_id node").where(present("node"))
+    links = checkpoint(named.join(moves.selectExpr("id node", "moved_at", "document_type"), "node"))
+    originals = links.join(links.selectExpr("source AS node"), "node", "left_anti")
+    originals = originals.selectExpr("node", "struct(node, moved_at, document_type) AS value")
+    involved = links.select(F.explode(F.array("source", "node"))).distinct()
+    traced = Reach(links, involved).labels(originals.distinct()).selectExpr("source id", "value")
+    moves = moves.join(broadcast_if_small(traced), "id", "left")
+    netted = moves.where(present("value")).groupBy("goods_id", "value").agg(F.sum("quantity"))
+    netted = netted.select("goods_id", "value.moved_at", "value.document_type", "sum(quantity)")
+    plain = moves.where("value IS NULL").select("goods_id", "moved_at", "document_type", "quantity")
+    return plain.union(netted)

@@ -78,3 +78,22 @@ def test_issues_use_up_the_oldest_receipts_first(spark, make_source):
     ]
     ages = stock_age(spark, make_source(stock_moves=SPLIT + moves))
     assert rows_of(ages, "age_months", "on_hand") == [(0, 3), (10, 6)]
+
+
+@pytest.mark.parametrize(
+    ("later", "expected"),
+    [
+        pytest.param([(10, None), (-10, 2)], [(11, 10)], id="a reversed receipt"),
+        pytest.param([(-4, None), (4, 2)], [(11, 10)], id="a reversed issue"),
+        pytest.param([(-10, 1), (10, 2)], [(11, 10)], id="a reversed reversal"),
+        pytest.param([(3, None), (-3, 2), (-3, 2)], [(11, 7)], id="a second reversal"),
+        pytest.param([(5, 404), (1, 3)], [(1, 6), (11, 10)], id="no original"),
+    ],
+)
+def test_a_reversal_corrects_the_month_of_its_original(spark, make_source, later, expected):
+    moves = [move(1, "A", 10, document_type="RECEIPT")] + [
+        move(n, "A", quantity, "2026-11-05", document_type=None, cancelled_stock_move_id=original)
+        for n, (quantity, original) in enumerate(later, 2)
+    ]
+    ages = stock_age(spark, make_source(stock_moves=moves))
+    assert rows_of(ages, "age_months", "on_hand") == expected
