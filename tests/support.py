@@ -48,6 +48,8 @@ class Result(NamedTuple):
 
 def sample_data(size: str) -> str:
     """The folder of the shared sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
