@@ -8,10 +8,11 @@ A hub with n links in and n out lies on n² paths. So ask for paths only where t
 """
 
 from collections.abc import Callable, Sequence
-from functools import cache, cached_property
+from functools import cache
 from math import inf
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,9 @@ from plantlytics.operators.sizing import (
     GROUP_ROWS,
     JOIN_PARTNERS,
     broadcast_within_limit,
-    crowded_keys,
+    reads_little,
+    tally,
+    tally_counts,
 )
 
 # A pass is cheap if it joins few routes, or at most this many for each link of the graph.
@@ -93,7 +96,8 @@ class Reach:
         keys = [name for name in labels.columns if name not in ("node", "value")]
         if not self._walk.unfinished:
             paths = self._with_starts(self._walk.paths, starts)
-            join = fan_out_join if carried != "value" and self._has_crowded_end else DataFrame.join
+            may_crowd = carried != "value" and self._walk.ending.max() > JOIN_PARTNERS.of(paths)
+            join = fan_out_join if may_crowd else DataFrame.join
             return least_deep(join(labels, paths, ["node"]), ["source", *keys], carried)
 
         shortcuts = self._walk.as_shortcuts()
@@ -103,7 +107,7 @@ class Reach:
             {"source": F.struct(F.lit(0), *keys), **self._no_route}
         )
         spread = _Walk(held, self._max_depth, carried, depth=0)
-        spread.finish(shortcuts.backwards_to(reached), self._cheap)
+        spread.finish(self._walk.as_way_back(reached), self._cheap)
         found = spread.paths.join(starts.toDF("node"), "node", "left_semi")
         label = (F.col("source")[key].alias(key) for key in keys)
         return found.select(F.expr("node AS source"), *label, "depth", *filter(None, [carried]))
@@ -125,12 +129,6 @@ class Reach:
         cheap = max(self._cheap, walk.path_count * _ROUTES_PER_LINK)
         return walk.finish(self._walk.as_shortcuts(), cheap, unsettled).paths
 
-    @cached_property
-    def _has_crowded_end(self) -> bool:
-        paths = self._walk.paths
-        is_small = self._walk.path_count <= JOIN_PARTNERS.of(paths)
-        return not is_small and crowded_keys(paths, ["node"], JOIN_PARTNERS) is not None
-
     def _double(self, allowed: Callable[[], int]) -> None:
         walk = self._walk
         while self._may_double and walk.unfinished and walk.advance(walk.as_shortcuts(), allowed()):
@@ -202,28 +200,24 @@ def least_deep(
 class _Shortcuts(NamedTuple):
     """All ``size`` paths of up to ``stride`` links, named for joining to the ends of others.
 
-    At most ``widest`` of them leave one node.
+    ``leaving`` tallies them by the node that they leave.
     """
 
     paths: DataFrame
     size: int
     stride: float
-    widest: int
+    leaving: np.ndarray
     backwards: bool = False
 
     def single_steps(self) -> "_Shortcuts":
         return self._replace(paths=self.paths.where("length = 1"), stride=1)
 
-    def backwards_to(self, nodes: DataFrame) -> "_Shortcuts":
-        turned = self.paths.withColumns({"via": F.col("end"), "end": F.col("via")})
-        paths, measured = checkpoint_measured(turned.join(nodes.toDF("end"), "end", "left_semi"))
-        return _Shortcuts(paths, measured["rows"], self.stride, measured["rows"], backwards=True)
-
 
 class _Walk:
     """All shortest paths of up to ``depth`` links. Each pass checkpoints only what it adds.
 
-    A walk that begins at depth 0 has labels as sources, not nodes.
+    A walk that begins at depth 0 has labels as sources, not nodes. While the paths are few, they
+    are tallied as they are stored, which mostly proves the next pass cheap without a further job.
     """
 
     def __init__(
@@ -242,8 +236,7 @@ class _Walk:
         if "depth" not in first.columns:
             first = first.withColumn("depth", F.lit(depth))
         first = self._onward(first.where(f"depth <= {self.depth}"))
-        self.paths, self.path_count = self._store(least_deep(first, carried=carried))
-        self._widest = self.path_count
+        self._store(least_deep(first, carried=carried), reads_little(first, BROADCAST_ROWS))
 
     @property
     def unfinished(self) -> bool:
@@ -255,7 +248,14 @@ class _Walk:
         names = {"source": "via", "node": "end", "depth": "length", "route": "rest"}
         stride = self.depth if self._frontier_size else inf
         paths = self.paths.withColumnsRenamed(names)
-        return _Shortcuts(paths, self.path_count, stride, self._widest)
+        return _Shortcuts(paths, self.path_count, stride, self.leaving)
+
+    def as_way_back(self, nodes: DataFrame) -> _Shortcuts:
+        """The paths known now, turned round, as far as they lead back to the nodes."""
+        forwards = self.as_shortcuts()
+        turned = forwards.paths.withColumns({"via": F.col("end"), "end": F.col("via")})
+        paths, measured = checkpoint_measured(turned.join(nodes.toDF("end"), "end", "left_semi"))
+        return _Shortcuts(paths, measured["rows"], forwards.stride, self.ending, backwards=True)
 
     def of_sources(self, sources: DataFrame) -> "_Walk":
         """A walk that goes on from here with some sources only."""
@@ -285,9 +285,11 @@ class _Walk:
         frontier = known.where(f"depth = {covered}")
         if sources is not None:
             frontier = frontier.join(sources, "source", "left_semi")
-        routes = at_one_node = self._frontier_size * shortcuts.widest
-        if routes > min(allowed, GROUP_ROWS.of(known)):
-            routes, at_one_node, self._widest = _count_routes(frontier, shortcuts)
+        at_most = self._arriving * shortcuts.leaving
+        routes = min(at_most.sum(), self._frontier_size * shortcuts.leaving.max())
+        at_one_node = at_most.max()
+        if routes > allowed or at_one_node > GROUP_ROWS.of(known):
+            routes, at_one_node = _count_routes(frontier, shortcuts)
         if routes > allowed:
             return False
 
@@ -310,9 +312,8 @@ class _Walk:
         carried = {"route": [f"{route} AS route"], "value": ["value"], None: []}[self.carried]
         longer = joined.selectExpr("source", "end AS node", "depth + length AS depth", *carried)
         shortest = least_deep(known.unionByName(self._onward(longer)), carried=self.carried)
-        found, count = self._store(shortest.where(f"depth > {covered}"))
-        self.paths, self.path_count = self.paths.unionByName(found), self.path_count + count
-        self._widest += count
+        is_small = routes <= BROADCAST_ROWS.of(known)
+        self._store(shortest.where(f"depth > {covered}"), is_small, in_addition=True)
         return True
 
     def drop_unreachable_links(self, starts: DataFrame) -> None:
@@ -320,24 +321,27 @@ class _Walk:
         before = inf
         while self.path_count < before * _WORTH_PEELING_AGAIN:
             before, reached = self.path_count, starts.union(self.paths.select("node")).distinct()
-            kept = self.paths.join(reached, "source", "left_semi")
-            self.paths, self.path_count = self._store(kept)
+            self._store(self.paths.join(reached, "source", "left_semi"), is_small=False)
 
     def _onward(self, paths: DataFrame) -> DataFrame:
         return paths.where("node IS NOT NULL" if self._may_return else "source <> node")
 
-    def _store(self, paths: DataFrame) -> tuple[DataFrame, int]:
-        longest = F.count_if(F.col("depth") == self.depth)
-        stored, measured = checkpoint_measured(paths, longest=longest)
-        self._frontier_size = measured["longest"]
-        return stored, measured["rows"]
+    def _store(self, paths: DataFrame, is_small: bool, in_addition: bool = False) -> None:
+        tallies = {end: tally(end) for end in ("source", "node") if is_small}
+        longest = F.expr(f"count_if(depth = double('{self.depth}'))")
+        paths, measured = checkpoint_measured(paths, longest=longest, **tallies)
+        count, self._frontier_size = measured["rows"], measured["longest"]
+        leaving, ending = (tally_counts(measured.get(end), count) for end in ("source", "node"))
+        self._arriving = np.minimum(ending, self._frontier_size)
+        if in_addition:
+            paths, count = self.paths.unionByName(paths), self.path_count + count
+            leaving, ending = self.leaving + leaving, self.ending + ending
+        self.paths, self.path_count, self.leaving, self.ending = paths, count, leaving, ending
 
 
 def _count_routes(frontier: DataFrame, shortcuts: _Shortcuts) -> list[float]:
-    """The routes that joining would give, the most at one node, and the most shortcuts of one."""
+    """How many routes joining would give, in all and at the busiest node."""
     ends = frontier.selectExpr("node AS via", "1 AS arrives", "0 AS leaves")
     ends = ends.union(shortcuts.paths.selectExpr("via", "0", "1")).groupBy("via")
-    routes = F.expr("double(sum(arrives)) * sum(leaves) AS routes")
-    nodes = ends.agg(routes, F.sum("leaves").alias("leaves"))
-    counts = nodes.selectExpr("sum(routes)", "max(routes)", "max(leaves)").first()
-    return [count or 0 for count in counts]
+    nodes = ends.agg(F.expr("double(sum(arrives)) * sum(leaves) AS routes"))
+    return [count or 0 for count in nodes.selectExpr("sum(routes)", "max(routes)").first()]

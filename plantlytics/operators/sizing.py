@@ -4,7 +4,8 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlytics.operators.lineage import checkpoint_measured
@@ -33,6 +34,7 @@ JOIN_PARTNERS = Limit("spark.plantlytics.joinPartners", 1000)
 
 _SAMPLED_ROWS_AT_LIMIT = 200
 _STORED_BYTES_PER_ROW = 32
+_TALLY_CELLS = 1 << 13
 
 
 def broadcast_within_limit(rows: DataFrame, row_count: int) -> DataFrame:
@@ -52,10 +54,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def looks_small(rows: DataFrame, limit: Limit) -> bool:
     """Whether the planner expects so few bytes that a closer look would cost more than it saves."""
-    # Estimates multiply with every join, until they have more digits than Python reads as an int.
-    statistics = rows._jdf.queryExecution().optimizedPlan().stats().simpleString()
-    size, unit = re.match(r"sizeInBytes=(\S+) (\w)", statistics).groups()
-    return float(size) * 1024 ** "BKMGTPE".index(unit) <= limit.of(rows) * _STORED_BYTES_PER_ROW
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return _estimated_bytes(plan) <= limit.of(rows) * _STORED_BYTES_PER_ROW
+
+
+def reads_little(rows: DataFrame, limit: Limit) -> bool:
+    """Whether the tables that the rows come from look small, whatever is joined on the way."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(_estimated_bytes(tables.apply(number)) for number in range(tables.size()))
+    return size <= limit.of(rows) * _STORED_BYTES_PER_ROW
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: Limit) -> DataFrame | None:
@@ -72,3 +79,24 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: Limit) -> DataFram
     counts = sample.groupBy(*keys).agg(F.ceil(F.count("*") / fraction).alias("_key_rows"))
     crowded, measured = checkpoint_measured(counts.where(F.col("_key_rows") > most))
     return broadcast_within_limit(crowded, measured["rows"]) if measured["rows"] else None
+
+
+def tally(key: str) -> Column:
+    """Aggregate: a count-min sketch of one row, for ``tally_counts`` to read."""
+    return F.expr(f"count_min_sketch(xxhash64({key}), {2 / _TALLY_CELLS}d, 0.5d, 0)")
+
+
+def tally_counts(sketch: bytes | None, rows: int) -> np.ndarray:
+    """Cells of which each key has one, the same in every tally. No key has more rows than its cell.
+
+    Without a sketch, all that is known of a cell is that it has no more than all ``rows``.
+    """
+    if sketch is None:
+        return np.full(_TALLY_CELLS, float(rows))
+    return np.frombuffer(sketch[-8 * _TALLY_CELLS :], ">i8").astype(float)
+
+
+def _estimated_bytes(plan) -> float:
+    # Estimates multiply with every join, until they have more digits than Python reads as an int.
+    size, unit = re.match(r"sizeInBytes=(\S+) (\w)", plan.stats().simpleString()).groups()
+    return float(size) * 1024 ** "BKMGTPE".index(unit)

@@ -237,8 +237,12 @@ class Attribution:
         with_plan = listed.selectExpr("node AS source")
         links = structure.bom_links(goods).join(with_plan, "source", "left_anti")
         known = self._goods_ids().join(goods, "id", "left_semi")
-        peers = representatives(links, known, apart=with_plan)
-        reached = Reach(links, _representatives(peers), self._limits.structure_depth).labels(listed)
+        peers, reach = side_by_side(
+            self._spark,
+            lambda: representatives(links, known, apart=with_plan),
+            lambda: Reach(links, known, self._limits.structure_depth),
+        )
+        reached = reach.labels(listed, _representatives(peers))
         least_depth = reached.groupBy("source").agg(F.min("depth").alias("depth"))
         closest = lookup(reached, least_depth, ["source", "depth"], "left_semi")
         events = orders.selectExpr("plan AS node", "time", "sales_order_id AS value")

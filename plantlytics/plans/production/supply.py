@@ -107,15 +107,18 @@ def follow_plan(
 
     own = evidence.where("is_batch").drop("is_batch").withColumnRenamed("node", "source")
     own = own.join(starts, "source", "left_semi").withColumn("depth", F.lit(0))
-    onward = fan_out_join(first_links, freely.withColumnRenamed("source", "node"), ["node"])
+    # With a value, a node has one row, so nothing fans out.
+    join = DataFrame.join if carried else fan_out_join
+    onward = join(first_links, freely.withColumnRenamed("source", "node"), ["node"])
     onward = onward.withColumn("depth", F.col("depth") + 1).where(F.col("depth") <= max_depth)
 
     # Coming back gains a path nothing, unless it can then use what was closed to it at first. Such
     # a path is two links longer than the free one. Its few starts are walked again, level by level.
     may_have_returned = F.expr("depth >= free_depth + 2")
-    free_depths = freely.select(*keys, F.col("depth").alias("free_depth"))
+    shortest = least_deep(union_all(own, onward), keys, carried)
+    same = shortest.drop("depth").columns
     found, measured = checkpoint_measured(
-        lookup(least_deep(union_all(own, onward), keys, carried), free_depths, keys),
+        lookup(shortest, freely.withColumnRenamed("depth", "free_depth"), same),
         doubtful=F.count_if(may_have_returned),
     )
     if not measured["doubtful"]:
@@ -123,7 +126,7 @@ def follow_plan(
     doubtful = found.where(may_have_returned).select("source")
     paths = walk_from(first_links.join(doubtful, "source", "left_semi"), links, max_depth)
     sure = found.join(doubtful, "source", "left_anti")
-    return least_deep(union_all(sure, own, fan_out_join(paths, labels, ["node"])), keys, carried)
+    return least_deep(union_all(sure, own, join(paths, labels, ["node"])), keys, carried)
 
 
 def demands(matches: DataFrame) -> DataFrame:
