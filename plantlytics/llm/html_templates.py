@@ -30,6 +30,8 @@ _ROOT_TOKEN = 0
 _SUMMED_TOKENS = 200_000
 # Text in these elements is an item of the element around them.
 _ITEM_TAGS = HEADINGS | {"p", "pre", "li", "dd", "dt", "figcaption"}
+# These are parts of a text, however much of it they hold.
+_INSET_TAGS = frozenset(["blockquote", "dl", "figure", "li", "ol", "ul"])
 
 
 @dataclass(frozen=True)
@@ -126,7 +128,7 @@ def main_text(page: Page, template: dict[int, Part], deduction: Deduction = Dedu
         usual = part.prose - (in_all[element] - own) if part else own
         return own > 0, usual * (4 if element.article else 1), own
 
-    first, last = _article_span(max(in_slots, key=weight), data)
+    first, last = _article_span(page, max(in_slots, key=weight), data)
     data_positions = {block.position for block in data}
     data_roles = {block.element.role for block in data}
 
@@ -219,7 +221,7 @@ def _outside_furniture(page: Page) -> list[Block]:
     """The blocks outside menus, adverts and the like.
 
     An element around the page's ``main``, or around an article with the headline, is layout
-    whatever it is called.
+    whatever it is called, and so is a form around everything.
     """
     layout = set()
     for element in page.elements:
@@ -228,6 +230,8 @@ def _outside_furniture(page: Page) -> list[Block]:
             while around and around not in layout:
                 layout.add(around)
                 around = around.parent
+    end = page.elements[0].last - 1
+    layout.update(e for e in page.elements[1:2] if e.tag == "form" and e.last == end)
     furniture = set()
     for element in page.elements:
         if element.parent in furniture or (element.is_furniture and element not in layout):
@@ -253,8 +257,15 @@ def _prose_by_element(page: Page, blocks: list[Block]) -> Counter[Element]:
     return prose
 
 
-def _article_span(body: Element, data: list[Block]) -> tuple[int, int]:
-    """The positions of the ``article`` around the body, or else from its headline to its end."""
-    whole = body.article or body
-    headlines = [b.position for b in data if b.element.tag == "h1" and b.position < whole.last]
-    return min([whole.first, *headlines[-1:]]), whole.last
+def _article_span(page: Page, body: Element, data: list[Block]) -> tuple[int, int]:
+    """The positions of the ``article`` around the body, or else from its headline to its end.
+
+    A body goes on in the siblings that have the same name.
+    """
+    while body.tag in _INSET_TAGS:
+        body = body.parent
+    parts = [body.article or body]
+    if body.is_named and not body.article:
+        parts = [e for e in page.elements if e.parent is body.parent and e.role == body.role]
+    headlines = [b.position for b in data if b.element.tag == "h1" and b.position < parts[0].last]
+    return min([parts[0].first, *headlines[-1:]]), parts[-1].last

@@ -20,6 +20,8 @@ _BLOCKS = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BREAKS = frozenset(["br", "hr"])
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Within these, a header belongs to the content and not to the site.
+_SECTIONS = ("article", "main", "section")
 # An unclosed element of these kinds ends where a sibling begins.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(["td", "th"], {"td", "th", "tr"})
@@ -54,6 +56,7 @@ class Element:
     parent: "Element | None"
     first: int
     last: int = 0
+    is_named: bool = False
     is_furniture: bool = False
     article: "Element | None" = None
 
@@ -161,7 +164,8 @@ class _Reader:
         parent = self._open[-1]
         name, is_furniture = _describe(attributes) if attributes else ("", False)
         element = Element(tag, _token(parent.role, f"<{tag} {name}"), parent, len(self.page.tokens))
-        holds_headline = tag == "header" and parent.article is not None
+        holds_headline = tag == "header" and any(map(self._depths.get, _SECTIONS))
+        element.is_named = bool(name) or tag in _SECTIONS
         element.is_furniture = is_furniture or (tag in _FURNITURE_TAGS and not holds_headline)
         element.article = element if tag == "article" else parent.article
         self._depths.setdefault(tag, []).append(len(self._open))

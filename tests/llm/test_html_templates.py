@@ -111,7 +111,10 @@ def test_copies_and_shared_lines_are_not_taken_for_template(spark):
         ("<p>cut <a href='never closed", "cut"),
         ("<p>cut<script>never closed", "cut"),
         ("<nav>only a menu</nav>", ""),
-        ("<form><main><p>in a page-wide form</p></main></form>", "in a page-wide form"),
+        ("<form><div><p>in a page-wide form</p></div></form>", "in a page-wide form"),
+        ("<header><h1>Site</h1></header><main><header><h1>A</h1></header><p>text", "A\ntext"),
+        ("<div><p>a</p><ul><li>a long list</ul><p>b</p></div><div>side</div>", "a\na long list\nb"),
+        ("<section><p>long<p>a</section><section><p>b<p>c</section><div>no", "long\na\nb\nc"),
         pytest.param("<div>" * 30_000 + "deep" + "</span>" * 30_000, "deep", id="deep"),
     ],
 )
