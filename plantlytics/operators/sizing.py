@@ -34,6 +34,7 @@ JOIN_PARTNERS = Limit("spark.plantlytics.joinPartners", 1000)
 
 _SAMPLED_ROWS_AT_LIMIT = 200
 _STORED_BYTES_PER_ROW = 32
+_FEW_PARTITIONS = 64
 _TALLY_CELLS = 1 << 13
 
 
@@ -59,10 +60,17 @@ def looks_small(rows: DataFrame, limit: Limit) -> bool:
 
 
 def reads_little(rows: DataFrame, limit: Limit) -> bool:
-    """Whether the tables that the rows come from look small, whatever is joined on the way."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(_estimated_bytes(tables.apply(number)) for number in range(tables.size()))
-    return size <= limit.of(rows) * _STORED_BYTES_PER_ROW
+    """Whether the tables that the rows come from look small, whatever is joined on the way.
+
+    A checkpoint's estimate says little, so it is judged by its number of partitions.
+    """
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return all(
+        table.rdd().getNumPartitions() <= _FEW_PARTITIONS
+        if table.nodeName() == "LogicalRDD"
+        else _estimated_bytes(table) <= limit.of(rows) * _STORED_BYTES_PER_ROW
+        for table in map(leaves.apply, range(leaves.size()))
+    )
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: Limit) -> DataFrame | None:

@@ -103,7 +103,8 @@ def follow_plan(
     )
     first_links = links.where("is_batch").join(starts, "source", "left_semi").drop("is_batch")
     both_ends = first_links.select(F.explode(F.array("source", "node"))).distinct()
-    freely = checkpoint(Reach(links, both_ends, max_depth).labels(labels))
+    reach = Reach(links, both_ends, max_depth)
+    freely = checkpoint(reach.labels(labels))
 
     own = evidence.where("is_batch").drop("is_batch").withColumnRenamed("node", "source")
     own = own.join(starts, "source", "left_semi").withColumn("depth", F.lit(0))
@@ -113,7 +114,8 @@ def follow_plan(
     onward = onward.withColumn("depth", F.col("depth") + 1).where(F.col("depth") <= max_depth)
 
     # Coming back gains a path nothing, unless it can then use what was closed to it at first. Such
-    # a path is two links longer than the free one. Its few starts are walked again, level by level.
+    # a path is two links longer than the free one, and starts on a cycle. The few starts of which
+    # both are true are walked again, level by level.
     may_have_returned = F.expr("depth >= free_depth + 2")
     shortest = least_deep(union_all(own, onward), keys, carried)
     same = shortest.drop("depth").columns
@@ -121,9 +123,13 @@ def follow_plan(
         lookup(shortest, freely.withColumnRenamed("depth", "free_depth"), same),
         doubtful=F.count_if(may_have_returned),
     )
+    if measured["doubtful"]:
+        suspects = found.where(may_have_returned).selectExpr("source AS node", "source AS start")
+        ways_back = reach.labels(suspects.distinct()).selectExpr("start source", "source node")
+        on_cycle = first_links.join(ways_back, ["source", "node"], "left_semi").select("source")
+        doubtful, measured = checkpoint_measured(on_cycle, doubtful=F.count("*"))
     if not measured["doubtful"]:
         return found.drop("free_depth")
-    doubtful = found.where(may_have_returned).select("source")
     paths = walk_from(first_links.join(doubtful, "source", "left_semi"), links, max_depth)
     sure = found.join(doubtful, "source", "left_anti")
     return least_deep(union_all(sure, own, join(paths, labels, ["node"])), keys, carried)
