@@ -1,6 +1,6 @@
 """The groups of similar texts among the members of pigeonhole buckets, without listing pairs.
 
-Buckets that have the same most typical member form a *room*, so a text travels once for all of
+Buckets around the same typical text form a *room*, so that a member travels once for all of
 them. A room is dealt into blocks of bounded size, and a task compares the texts of a *tile*, which
 is one block or two. It skips pairs that it has already connected, and returns only the links that
 joined two groups.
@@ -59,8 +59,12 @@ def similar_groups(members: DataFrame, sketches: DataFrame, similarity: Similari
 
 
 def _with_rooms(members: DataFrame) -> DataFrame:
-    rooms = members.groupBy("key").agg(F.min(F.struct("own", "node", "band")).alias("room"))
-    return lookup(members, broadcast_if_small(rooms), ["key"])
+    """Add each bucket's ``room``: the most typical text that its most typical member meets."""
+    typical = members.groupBy("key").agg(F.min(F.struct("own", "node", "band")).alias("typical"))
+    typical = broadcast_if_small(typical)
+    met = members.join(typical, "key").groupBy(F.struct("own", "node", "band").alias("typical"))
+    rooms = met.agg(F.min("typical").alias("room")).join(typical, "typical")
+    return members.join(broadcast_if_small(rooms.drop("typical")), "key")
 
 
 def _undecided(
@@ -77,7 +81,7 @@ def _undecided(
     members = members.join(broadcast_if_small(_slack(nodes, sketches, similarity)), "node")
     mixed = members.groupBy("key").agg(is_mixed, F.max("slack").alias("most")).where("is_mixed")
     members = lookup(members, broadcast_if_small(mixed), ["key"], "inner")
-    return members.where("slack + most >= 0").drop("slack", "most", "is_mixed")
+    return compacted(members.where("slack + most >= 0").drop("slack", "most", "is_mixed"))[0]
 
 
 def _slack(nodes: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
