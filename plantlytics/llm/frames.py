@@ -20,10 +20,10 @@ def text_of(column: str = "text") -> Column:
 
 
 def spare_names(rows: DataFrame, *stems: str) -> list[str]:
-    """Names for working columns that ``rows`` does not use."""
+    """Names for working columns. No column of ``rows`` contains one, so they may be extended."""
     taken = {name.lower() for name in rows.columns}
     prefix = "_"
-    while any(name.endswith(prefix + stem) for stem in stems for name in taken):
+    while any(prefix + stem in name for stem in stems for name in taken):
         prefix += "_"
     return [prefix + stem for stem in stems]
 
@@ -82,13 +82,15 @@ def with_offset(
     number of rows takes one shuffle and sorts no more than a slice in a task.
     """
     sliced_by = f"{name}_slice"
-    earlier = Window.partitionBy(sliced_by).orderBy(*order)
+    # Computed before the shuffle, so that the columns they come from need not go through it.
+    ordered_by = {f"{name}_order{number}": column for number, column in enumerate(order)}
+    earlier = Window.partitionBy(sliced_by).orderBy(*ordered_by)
     before = F.sum(size).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     packed = slices.select(F.col("key").alias(sliced_by), F.struct("*").alias(name))
     offset = F.col(name)["start"] + F.coalesce(before, F.lit(0))
     return (
-        rows.withColumn(sliced_by, key)
+        rows.withColumns({sliced_by: key, **ordered_by})
         .join(packed, sliced_by)
         .withColumn(name, F.col(name).withField("offset", offset))
-        .drop(sliced_by)
+        .drop(sliced_by, *ordered_by)
     )
