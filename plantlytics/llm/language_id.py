@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlytics.llm.arrays import column_function, offsets_of, slices
-from plantlytics.llm.frames import spare_names, text_of
-from plantlytics.operators.lineage import checkpoint, checkpoint_measured
+from plantlytics.llm.frames import compacted, spare_names, text_of
+from plantlytics.operators.lineage import checkpoint
 from plantlytics.operators.ranking import top_per_group
 from plantlytics.operators.sizing import broadcast_within_limit
 from plantlytics.sources.tables import Location
@@ -195,13 +195,16 @@ def _examples(docs: DataFrame, training: Training) -> tuple[DataFrame, list[str]
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .withColumn("draw", F.xxhash64(F.lit(training.seed), "text"))
     )
-    draws = labelled.select("lang", "draw").distinct()
-    drawn, size = checkpoint_measured(
-        top_per_group(draws, ["lang"], ["draw"], training.examples_per_language, "rank")
-    )
-    languages = sorted(row.lang for row in drawn.where("rank = 1").take(training.max_languages + 1))
+    draws, _ = compacted(labelled.select("lang", "draw").distinct())
+    counts, _ = compacted(draws.groupBy("lang").count())
+    languages = sorted(row.lang for row in counts.take(training.max_languages + 1))
     if len(languages) > training.max_languages:
         raise ValueError(f"more than {training.max_languages} languages; raise max_languages")
+    # Draws are even over 64 bits, so only about twice the wanted number has to meet in one task.
+    wanted = training.examples_per_language
+    is_low = (F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= 2 * wanted + 100
+    lowest = draws.join(F.broadcast(counts), "lang").where(is_low)
+    drawn, size = compacted(top_per_group(lowest, ["lang"], ["draw"], wanted, "rank"))
     tasks = max(ceil(size["rows"] / _EXAMPLES_PER_TASK), 1)
     tasks = min(tasks, ceil(training.examples_per_language / 100))
     examples = labelled.join(broadcast_within_limit(drawn, size["rows"]), ["lang", "draw"])

@@ -4,7 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from plantlytics.llm.language_id import LanguageModel, Training, codewords, fit_language_model
+from plantlytics.llm.language_id import (
+    LanguageModel,
+    Training,
+    _examples,
+    codewords,
+    fit_language_model,
+)
 from plantlytics.llm.queries import language_predictions, read_corpus
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -100,6 +106,12 @@ def test_unusable_and_repeated_rows_do_not_change_the_model(spark, model):
     assert again.languages == model.languages and np.allclose(again.weights, model.weights)
 
 
+def test_no_more_examples_than_allowed_are_drawn_of_a_large_language(spark):
+    rows = [(n, invented(n % 50 == 0, n, 3), f"l{n % 50 == 0:d}", None) for n in range(1000)]
+    examples, _, _ = _examples(rows_as_documents(spark, rows), Training(examples_per_language=30))
+    assert dict(examples.groupBy("lang").count().collect()) == {"l0": 30, "l1": 20}
+
+
 def test_one_language_or_none(spark):
     docs = documents(spark, ["some words"])
     assert fit_language_model(docs, QUICK).predict(docs).first().lang_pred == "en"
