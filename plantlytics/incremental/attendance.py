@@ -54,7 +54,7 @@ class AttendanceStore:
         # An activity touches its day even if it adds no time to it.
         activity_days = (
             read_work(self._spark, source, "ACTIVITY")
-            .where(present("person_id", "started_at"))
+            .where(present("person_id"))
             .selectExpr("person_id", "date(started_at) AS work_date")
         )
         new = day_totals(union_all(all_entries(self._spark, source, self._rules), activity_days))

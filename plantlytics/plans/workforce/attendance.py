@@ -71,9 +71,12 @@ class WorkdayRules:
 STANDARD_WORKDAY = WorkdayRules()
 
 
-def punch_entries(punches: DataFrame) -> DataFrame:
-    """What each punch adds to its day. Break punches and generated punches count too."""
-    return punches.where(present("person_id", "time")).selectExpr(
+def punch_entries(punches: DataFrame, *, undated: bool = False) -> DataFrame:
+    """What each punch adds to its day. Break punches and generated punches count too.
+
+    With ``undated``, a punch without a time counts towards the person's null day.
+    """
+    return punches.where(present("person_id") & (present("time") | undated)).selectExpr(
         "person_id",
         "date(time) AS work_date",
         "CASE WHEN type = 'ARRIVE' THEN time END AS arrived_at",
@@ -82,11 +85,14 @@ def punch_entries(punches: DataFrame) -> DataFrame:
     )
 
 
-def work_entries(work: DataFrame, rules: WorkdayRules) -> DataFrame:
-    """What each work record adds to its day. Early work is moved to the day's start in full."""
+def work_entries(work: DataFrame, rules: WorkdayRules, *, undated: bool = False) -> DataFrame:
+    """What each work record adds to its day. Early work is moved to the day's start in full.
+
+    With ``undated``, a record without a start counts towards the person's null day, for no time.
+    """
     start = to_micros(rules.counted_from("started_at", "started_at"))
-    minutes = or_zero("worker_minutes")
-    return work.where(present("person_id", "started_at")).select(
+    minutes = or_zero(F.when(present("started_at"), F.col("worker_minutes")))
+    return work.where(present("person_id") & (present("started_at") | undated)).select(
         "id",
         "person_id",
         F.to_date("started_at").alias("work_date"),
@@ -115,10 +121,10 @@ def activity_entries(activities: DataFrame, rules: WorkdayRules) -> DataFrame:
 
 
 def all_entries(spark: SparkSession, source: Source, rules: WorkdayRules) -> DataFrame:
-    """The entries of a source's punches, work and activities together."""
+    """The entries of a source's punches, work and activities together, undated ones included."""
     return union_all(
-        punch_entries(read_table(spark, source, "attendance_records")),
-        work_entries(read_work(spark, source), rules),
+        punch_entries(read_table(spark, source, "attendance_records"), undated=True),
+        work_entries(read_work(spark, source), rules, undated=True),
         activity_entries(read_work(spark, source, "ACTIVITY"), rules),
     )
 
@@ -186,7 +192,8 @@ def attendance_reconciliation(
 
     A negative ``difference_hours`` is time on site that nothing accounts for. Days are calendar
     days, so a night shift is split. A missing departure is made up and the day still reads OK;
-    ``imputed_departures`` lists those days.
+    ``imputed_departures`` lists those days. A person's punches and work without a time share a
+    last row with a null ``work_date`` and no hours, so that they can be found and corrected.
     """
     return _reconciled(spark, source, rules).orderBy(F.desc("work_date"), "employee", "person_id")
 

@@ -11,6 +11,13 @@ WITH days AS (
     FULL JOIN net_work_hours USING (person_id, work_date)
     LEFT JOIN imputed_departures imputed USING (person_id, work_date)
     LEFT JOIN indirect_hours indirect USING (person_id, work_date)
+    UNION ALL BY NAME
+    SELECT person_id, max(created_at) AS last_entry_at, count(id) AS record_count,
+           0 AS worked, 0 AS other, 0 AS attended
+    FROM (SELECT person_id, id, created_at
+          FROM work_records WHERE kind = 'WORK' AND NOT deleted AND started_at IS NULL
+          UNION ALL SELECT person_id, NULL, NULL FROM attendance_records WHERE "time" IS NULL)
+    GROUP BY person_id
 ), workplaces AS (
     SELECT id AS cost_center_id,
            regexp_replace(coalesce(name ->> '$."2"', name ->> '$."1"', name ->> 'cs', name),
