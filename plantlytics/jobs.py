@@ -12,6 +12,7 @@ from plantlytics.models import (
 from plantlytics.plans import suite
 from plantlytics.plans.finance import budgets, currency, expenses, ledger
 from plantlytics.plans.production import (
+    as_built,
     attribution,
     genealogy,
     labor,
@@ -19,6 +20,7 @@ from plantlytics.plans.production import (
     stages,
     structure,
     supply,
+    unfinished,
 )
 from plantlytics.plans.quality import integrity, validation
 from plantlytics.plans.warehouse import sketches, stock, transfers
@@ -76,6 +78,7 @@ _JOBS = (
     labor.labor_variance,
     labor.labor_variance_by_order,
     labor.order_labor_totals,
+    unfinished.work_in_progress,
     stages.stage_time_comparison,
     stages.workplace_efficiency,
     stages.labor_outliers,
@@ -90,6 +93,7 @@ _JOBS = (
     structure.bom_where_used,
     structure.operation_where_used,
     structure.bom_cycles,
+    as_built.as_built_check,
     supply.supply_closure,
     supply.linked_orders,
     supply.batch_order_summary,
