@@ -8,13 +8,15 @@ own lines, such as an order's items, so it is no larger than that row of the inp
 from collections.abc import Callable, Iterator, Mapping
 from functools import cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlytics.operators.joins import union_all
 from plantlytics.sources.folders import Folder
+from plantlytics.sources.relations import RELATIONS
 from plantlytics.sources.schemas import SCHEMAS
-from plantlytics.sources.tables import Location, table_path
+from plantlytics.sources.tables import InputError, Location, table_path
 
 _NAMED_ENTRY = ("id", "name")
 _CODE_LISTS = {
@@ -32,24 +34,25 @@ _PAY = ("name_in_contract", "wage", "wage_variable_component1", "wage_variable_c
 class ErpSource(Mapping[str, DataFrame]):
     """A source for any job. ``read`` gives a relation by its name, as ``spark.table`` does.
 
-    Only the relations that a job needs are read. Ids stay the ERP's, so in a table with a ``kind``
-    they are unique within each kind.
+    Only the relations behind a job's tables are read; if one is missing or lacks a column, that is
+    an ``InputError``. Ids stay the ERP's, so in a table with a ``kind`` they are unique within each
+    kind.
     """
 
     def __init__(self, read: Callable[[str], DataFrame]):
-        self._read = read
+        self._read_unchecked = read
         self._builders: dict[str, Callable[[], DataFrame]] = {
             "code_lists": self._code_lists,
             "people": self._people,
-            "attendance_records": lambda: read("attendance_records"),
+            "attendance_records": lambda: self._read("attendance_records"),
             "work_records": self._work_records,
             "process_executions": self._process_executions,
             "accounting_documents": self._accounting_documents,
-            "accounting_moves": lambda: read("accounting_moves_v"),
+            "accounting_moves": lambda: self._read("accounting_moves_v"),
             "goods": self._goods,
             "sales_orders": self._sales_orders,
             "batches": self._batches,
-            "supply_demand_matches": lambda: read("supply_demand_matches"),
+            "supply_demand_matches": lambda: self._read("supply_demand_matches"),
             "stock_moves": self._stock_moves,
         }
 
@@ -79,14 +82,26 @@ class ErpSource(Mapping[str, DataFrame]):
                 with target.publishing() as staging:
                     table.write.parquet(staging.path)
 
+    def _read(self, relation: str) -> DataFrame:
+        try:
+            rows = self._read_unchecked(relation)
+        except (KeyError, AnalysisException) as error:
+            raise InputError(f"the relation {relation} is missing") from error
+        # In a union of like relations, a column that one lacks would pass for all nulls.
+        if lacking := [name for name in RELATIONS[relation] if name not in rows.columns]:
+            raise InputError(f"the relation {relation} lacks {', '.join(lacking)}")
+        return rows
+
     def _code_lists(self) -> DataFrame:
         lists = (
             self._read(relation).selectExpr(f"'{kind}' AS kind", *columns)
             for kind, (relation, columns) in _CODE_LISTS.items()
         )
-        labels = self._read("enum_values").selectExpr(
-            "upper(enum_id) AS kind", "xxhash64(code, label) AS id", "code", "label AS name"
-        )
+        # Where a code has several labels the lowest id wins, so ids are kept if there are any.
+        labels = self._read("enum_values")
+        if "id" not in labels.columns:
+            labels = labels.withColumn("id", F.xxhash64("code", "label"))
+        labels = labels.selectExpr("upper(enum_id) AS kind", "id", "code", "label AS name")
         rates = self._read("currency_rates").selectExpr("'RATE' kind", "currency_id code", *_RATE)
         return union_all(*lists, labels, rates.withColumn("id", F.xxhash64("code", *_RATE)))
 

@@ -4,11 +4,11 @@ import duckdb
 import pytest
 
 from plantlytics.cli import main
-from plantlytics.plans.suite import REPORTS, read_report
+from plantlytics.plans.suite import REPORTS, read_report, report_suite_run
 from plantlytics.plans.workforce.payroll import payroll_roster
 from plantlytics.sources.erp import ErpSource
 from plantlytics.sources.schemas import SCHEMAS
-from plantlytics.sources.tables import check_tables
+from plantlytics.sources.tables import InputError, check_tables
 from plantlytics.specifications import specification
 from tests.odd_plant import odd_tables
 from tests.support import assert_same, result_of, run_sql
@@ -146,3 +146,21 @@ def test_the_command_line_publishes_the_reports_from_relations(spark, relations,
     for report in REPORTS:
         expected = run_sql(tables, specification(report))
         assert_same(result_of(read_report(spark, tmp_path, report)), expected)
+
+
+@pytest.mark.parametrize(
+    ("relation", "column"), [("activities", "deleted"), ("work_records", "batch_id")]
+)
+def test_a_missing_column_is_refused_before_publishing(spark, relations, tmp_path, relation, column):
+    def read(name):
+        rows = spark.read.parquet(f"{relations}/{name}.parquet")
+        return rows.drop(column) if name == relation else rows
+
+    with pytest.raises(InputError, match=f"{relation} lacks {column}"):
+        report_suite_run(spark, ErpSource(read), folder=tmp_path)
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_missing_relation_is_refused_by_name(spark, tmp_path):
+    with pytest.raises(InputError, match="relation stock_moves is missing"):
+        report_suite_run(spark, ErpSource.in_folder(spark, tmp_path), reports=["position_transfers"])
