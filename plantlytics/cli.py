@@ -3,22 +3,26 @@
 import argparse
 import dataclasses
 import inspect
+import json
 import logging
 import re
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plantlytics.jobs import JOBS
+from plantlytics.plans.export import CZECH, Wording, WordingError, Wordings, localized_report_export
 from plantlytics.plans.quality import findings
-from plantlytics.plans.suite import REPORTS, report_suite_run
+from plantlytics.plans.suite import REPORTS, profile_reports, report_suite_run
 from plantlytics.session import create_session
+from plantlytics.sources.csv_files import CSV_DIALECT
 from plantlytics.sources.erp import ErpSource
 from plantlytics.sources.folders import Folder
-from plantlytics.sources.ledger_files import CSV_DIALECT, LedgerStore
+from plantlytics.sources.ledger_files import LedgerStore
 from plantlytics.sources.punch_files import PunchStore
 from plantlytics.sources.tables import InputError, Source, read_table
 
@@ -36,15 +40,15 @@ class UsageError(ValueError):
     """A parameter on the command line is unknown or cannot be read."""
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command."""
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the caller's session if there is one."""
     parser = _parser()
-    arguments = parser.parse_args(argv)
+    arguments = parser.parse_args(argv, argparse.Namespace(spark=spark))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("plantlytics").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (UsageError, InputError, FileExistsError) as error:
+    except (UsageError, InputError, WordingError, FileExistsError, FileNotFoundError) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
 
 
@@ -91,12 +95,22 @@ def _parse_moment(text: str) -> datetime:
     return datetime.now() if text == "now" else datetime.fromisoformat(text)
 
 
+def _read_wordings(path: str) -> Wordings:
+    try:
+        return {
+            report: {column: Wording(**wording) for column, wording in columns.items()}
+            for report, columns in json.loads(Path(path).read_text(encoding="utf-8")).items()
+        }
+    except (OSError, ValueError, TypeError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"cannot read {path}: {error}") from error
+
+
 def _defaults_of(*jobs: Callable) -> dict[str, Any]:
     return {name: value for job in jobs for name, value in (job.__kwdefaults__ or {}).items()}
 
 
 def _session_and_source(arguments: argparse.Namespace) -> tuple[SparkSession, Source]:
-    spark = create_session()
+    spark = arguments.spark or create_session()
     return spark, arguments.source or ErpSource.in_folder(spark, arguments.relations)
 
 
@@ -124,21 +138,34 @@ def _run(arguments: argparse.Namespace) -> None:
         writer.save(staging.path, arguments.format, **_FORMATS[arguments.format])
 
 
-def _suite(arguments: argparse.Namespace) -> None:
+def _publish(job: Callable[..., DataFrame], arguments: argparse.Namespace, **more: Any) -> None:
     defaults = _defaults_of(*(REPORTS[name].build for name in arguments.reports))
     overrides = parse_parameters(defaults, arguments.set)
     _show_summary(
-        report_suite_run(
+        job(
             *_session_and_source(arguments),
             folder=arguments.output,
             as_of=arguments.as_of,
             reports=arguments.reports,
             overrides=overrides,
-            republish=arguments.republish,
+            **more,
         )
     )
 
 
+def _suite(arguments: argparse.Namespace) -> None:
+    _publish(report_suite_run, arguments, republish=arguments.republish)
+
+
+def _export(arguments: argparse.Namespace) -> None:
+    _publish(localized_report_export, arguments, wordings=arguments.wordings)
+
+
+def _profile(arguments: argparse.Namespace) -> None:
+    spark = arguments.spark or create_session()
+    _show_summary(profile_reports(spark, arguments.folder, arguments.reports))
+
+
 def _load_ledger(arguments: argparse.Namespace) -> None:
     spark, source = _session_and_source(arguments)
     store = LedgerStore(spark, arguments.store)
@@ -166,7 +193,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=action)
         return added
 
-    job, source, settings = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    job, source, settings, reports, output = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    )
     job.add_argument("job", choices=JOBS, metavar="job")
     either = source.add_mutually_exclusive_group(required=True)
     either.add_argument("--source", help="the folder of the input tables")
@@ -178,6 +207,10 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="a parameter, like year=2025, rules.lunch=45m or centers.codes=510,520",
     )
+    reports.add_argument("--reports", nargs="+", choices=REPORTS, default=list(REPORTS))
+    output.add_argument("--output", required=True, help="the folder of the published reports")
+    output.add_argument("--as-of", required=True, type=_parse_moment, help="a timestamp, or 'now'")
+    publishing = (source, settings, reports, output)
 
     command("list", _list, "list the jobs")
     command("describe", _describe, "say what a job does, and list its parameters", job)
@@ -186,12 +219,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="a new folder for the result; without it, show some rows")
     run.add_argument("--format", choices=_FORMATS, default="parquet")
 
-    suite = command("suite", _suite, "publish the standard reports", source, settings)
-    suite.add_argument("--output", required=True, help="the folder of the published reports")
-    suite.add_argument("--as-of", required=True, type=_parse_moment, help="a timestamp, or 'now'")
-    suite.add_argument("--reports", nargs="+", choices=REPORTS, default=list(REPORTS))
+    suite = command("suite", _suite, "publish the standard reports", *publishing)
     suite.add_argument("--republish", action="store_true", help="also those that are up to date")
 
+    export = command("export", _export, "write the standard reports as CSV", *publishing)
+    export.add_argument(
+        "--wordings", type=_read_wordings, default=CZECH, help="a JSON file of headings and texts"
+    )
+
+    profile = command("profile", _profile, "count the values in published reports", reports)
+    profile.add_argument("folder", help="the output of the command suite")
+
     ledger = command("load-ledger", _load_ledger, "load a ledger export in CSV", source)
     ledger.add_argument("--files", required=True, help="the folder of the export's files")
     ledger.add_argument("--export", required=True, help="its name; loading it again replaces it")

@@ -9,7 +9,7 @@ from plantlytics.models import (
     spend_forecast,
     work_time,
 )
-from plantlytics.plans import suite
+from plantlytics.plans import export, suite
 from plantlytics.plans.finance import budgets, currency, expenses, ledger
 from plantlytics.plans.production import (
     as_built,
@@ -116,6 +116,7 @@ _JOBS = (
     validation.attribute_validation,
     integrity.reference_audit,
     suite.report_suite_run,
+    export.localized_report_export,
     stored_attendance.attendance_reconciliation_upsert,
     stored_transfers.position_transfers_refresh,
     punch_streams.stream_punch_bounds,

@@ -14,6 +14,7 @@ from plantlytics.defaults import AS_OF
 from plantlytics.functions.times import moment
 from plantlytics.operators.joins import union_all
 from plantlytics.operators.lineage import side_by_side
+from plantlytics.operators.profiles import column_profile
 from plantlytics.plans.finance.budgets import budget_drawdown
 from plantlytics.plans.finance.expenses import ExpensePeriod, cost_center_expenses
 from plantlytics.plans.production.labor import labor_variance, labor_variance_by_order
@@ -74,6 +75,23 @@ REPORTS = {
 }
 
 
+def report_parameters(
+    reports: Sequence[str], as_of: datetime, overrides: Mapping[str, Any]
+) -> dict[str, dict[str, Any]]:
+    """The parameters of each report. Unknown reports and overrides that none has are refused."""
+    if unknown := set(reports) - set(REPORTS):
+        raise ValueError(f"unknown reports {sorted(unknown)}; choose from {list(REPORTS)}")
+    parameters = {name: REPORTS[name].parameters(as_of, overrides) for name in reports}
+    if unused := set(overrides).difference(*parameters.values()):
+        raise ValueError(f"none of the reports has the parameters {sorted(unused)}")
+    return parameters
+
+
+def tables_of(reports: Sequence[str]) -> list[str]:
+    """The input tables that any of the reports reads."""
+    return sorted({table for name in reports for table in REPORTS[name].tables})
+
+
 def report_suite_run(
     spark: SparkSession,
     source: Source,
@@ -95,13 +113,8 @@ def report_suite_run(
     Years and periods follow ``as_of``. ``overrides`` sets other parameters, such as ``base_url``,
     in every report that has them.
     """
-    if unknown := set(reports) - set(REPORTS):
-        raise ValueError(f"unknown reports {sorted(unknown)}; choose from {list(REPORTS)}")
-    overrides = overrides or {}
-    parameters = {name: REPORTS[name].parameters(as_of, overrides) for name in reports}
-    if unused := set(overrides).difference(*parameters.values()):
-        raise ValueError(f"none of the reports has the parameters {sorted(unused)}")
-    tables = sorted({table for name in reports for table in REPORTS[name].tables})
+    parameters = report_parameters(reports, as_of, overrides or {})
+    tables = tables_of(reports)
     check_tables(spark, source, tables)
     steps = (partial(fingerprint, spark, source, table) for table in tables)
     fingerprints = dict(zip(tables, side_by_side(spark, *steps)))
@@ -133,6 +146,21 @@ def read_report(spark: SparkSession, folder: Location, name: str) -> DataFrame:
     return spark.read.parquet((Folder(spark, folder) / name).latest_version().path)
 
 
+def profile_reports(
+    spark: SparkSession, folder: Location, reports: Sequence[str] = tuple(REPORTS)
+) -> DataFrame:
+    """The rows, nulls and distinct values in each column of the latest published reports.
+
+    A column that has gone empty or constant shows a broken input before the readers find it.
+    """
+    return union_all(
+        *(
+            column_profile(read_report(spark, folder, name)).selectExpr(f"'{name}' AS report", "*")
+            for name in reports
+        )
+    )
+
+
 def read_findings(spark: SparkSession, folder: Location, name: str) -> DataFrame:
     """The hand-typed values that the latest version of a report could not read."""
     version = (Folder(spark, folder) / name).latest_version()

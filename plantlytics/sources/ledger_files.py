@@ -1,12 +1,11 @@
 """Ledger exports in CSV, and loading them into a typed table."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlytics.functions.numbers import or_zero, total
 from plantlytics.functions.times import month_of
+from plantlytics.sources.csv_files import ROWS_PER_FILE, read_csv, write_csv
 from plantlytics.sources.folders import Folder
 from plantlytics.sources.schemas import SCHEMAS, ddl
 from plantlytics.sources.stored import checked_label
@@ -14,37 +13,20 @@ from plantlytics.sources.tables import Location, Source, read_code_list, read_ta
 
 ACCEPTED = "ACCEPTED"
 
-# The dialect that keeps every value: quotes are doubled, a backslash is an ordinary character,
-# outer spaces stay, null is an empty field and empty text is "".
-CSV_DIALECT = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 _COLUMNS = SCHEMAS["accounting_moves"]
 _ADDED_COLUMNS = {"outcome": "string", "export": "string", "area": "string", "month": "date"}
 
 
-def write_ledger_export(moves: DataFrame, folder: Location, rows_per_file: int = 1_000_000) -> None:
-    """Write postings as CSV files, of a limited size because one task has to read each."""
-    moves.select(*_COLUMNS).write.options(
-        **CSV_DIALECT,
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-        maxRecordsPerFile=rows_per_file,
-    ).csv(str(folder))
+def write_ledger_export(
+    moves: DataFrame, folder: Location, rows_per_file: int = ROWS_PER_FILE
+) -> None:
+    """Write postings as CSV files."""
+    write_csv(moves.select(*_COLUMNS), folder, rows_per_file)
 
 
 def read_ledger_export(spark: SparkSession, folder: Location) -> DataFrame:
     """Read CSV postings. A wrong header or an unreadable line fails the export as a whole."""
-    reader = spark.read.schema(ddl(_COLUMNS)).options(**CSV_DIALECT)
-    # Spark takes "" for null too, unless null has a marker of its own; this one is in no file.
-    return reader.csv(
-        str(folder), multiLine=True, mode="FAILFAST", enforceSchema=False, nullValue=uuid4().hex
-    )
+    return read_csv(spark, folder, ddl(_COLUMNS))
 
 
 def with_outcome(spark: SparkSession, source: Source, moves: DataFrame) -> DataFrame:
