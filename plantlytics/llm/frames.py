@@ -1,16 +1,23 @@
 """Adding columns to a caller's DataFrame, whatever its other columns are called."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantlytics.operators.joins import lookup
 from plantlytics.operators.lineage import checkpoint_measured
+from plantlytics.operators.sizing import Limit
 
 WORD = r"[^\x20\x09-\x0D]+"
 """A word is a run of anything but ASCII white space."""
 
+BUCKET_TASKS = Limit("spark.plantlytics.bucketTasks", 32_768)
+"""The most tasks that a shuffle of buckets has. Beyond that, each takes several buckets in turn."""
+
 _NUMBERS_PER_TASK = 500_000
 
 
@@ -62,6 +69,27 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def map_buckets(
+    parcels: DataFrame,
+    buckets: int,
+    function: Callable[[Iterable[dict]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Hand the rows of each ``bucket`` to the function, one bucket at a time.
+
+    Buckets are small so that they fit in memory, and a large corpus has more of them than a stage
+    can have tasks. Spark's own sort, which spills, keeps the buckets of one task apart.
+    """
+
+    def bucket_by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, of_bucket in groupby(rows, itemgetter("bucket")):
+            yield from function(of_bucket)
+
+    dealt = parcels.repartitionById(min(buckets, BUCKET_TASKS.of(parcels)), "bucket")
+    return dealt.sortWithinPartitions("bucket").mapInArrow(bucket_by_bucket, schema)
+
+
 def hash_slice(rows: DataFrame, position: Column) -> Column:
     """The leading bits of a 64-bit hash: a few even slices for each task, in the hash's order."""
     return F.shiftright(position, 62 - shuffle_partitions(rows).bit_length())

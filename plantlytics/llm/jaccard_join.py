@@ -10,7 +10,7 @@
 No step can lose a link that joins two groups. Shingles are compared by 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import ceil
 
 import numpy as np
@@ -29,6 +29,7 @@ from plantlytics.llm.arrays import (
 )
 from plantlytics.llm.frames import (
     compacted,
+    map_buckets,
     shuffle_partitions,
     spare_names,
     text_bytes,
@@ -136,11 +137,10 @@ def _suspects(docs: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.RecordBatch.from_pylist(list(_key_parcels(sketches, buckets)), _PARCEL)
         release_memory()
 
+    texts = docs.select(_owner().alias("owner"), text_of().alias("text"))
+    parcels = texts.mapInArrow(send, "bucket int, keys binary, owners binary, spare binary")
     return (
-        docs.select(_owner().alias("owner"), text_of().alias("text"))
-        .mapInArrow(send, "bucket int, keys binary, owners binary, spare binary")
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(_count_shared_keys, "owner long, spare long, shared long")
+        map_buckets(parcels, buckets, _count_shared_keys, "owner long, spare long, shared long")
         .groupBy("owner")
         .agg(F.expr("sum(shared) > min(spare) AS is_suspect"))
         .where("is_suspect")
@@ -183,10 +183,10 @@ def _key_parcels(sketches: pa.Table, buckets: int) -> Iterator[dict]:
         }
 
 
-def _count_shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_shared_keys(parcels: Iterable[dict]) -> Iterator[pa.RecordBatch]:
     """How many of one bucket's keys each owner shares with another; spare counts pass through."""
     keys, owners = [], []
-    for parcel in (parcel for batch in batches for parcel in batch.to_pylist()):
+    for parcel in parcels:
         its_owners = np.frombuffer(parcel["owners"], np.int64)
         if parcel["spare"]:
             spare = np.frombuffer(parcel["spare"], np.int64)

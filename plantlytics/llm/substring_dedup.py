@@ -11,7 +11,7 @@ strings once. Frequent phrases are not used as minimisers. And a window that has
 phrases goes where its own hash says. None of this, nor any hash collision, can change the result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from math import ceil
@@ -36,7 +36,14 @@ from plantlytics.llm.arrays import (
     slices,
     starts_run,
 )
-from plantlytics.llm.frames import shuffle_partitions, spare_names, text_bytes, text_of, with_match
+from plantlytics.llm.frames import (
+    map_buckets,
+    shuffle_partitions,
+    spare_names,
+    text_bytes,
+    text_of,
+    with_match,
+)
 
 # Where a super-k-mer comes from. A ``start`` of -1 stands for several places, already reported.
 _ORIGIN = np.dtype([("id_hash", "<i8"), ("text_hash", "<i8"), ("start", "<i4")])
@@ -119,10 +126,10 @@ def repeated_spans(docs: DataFrame, passages: Passages = Passages()) -> DataFram
         for combined in gathered(strings, _COMBINED_BYTES):
             yield pa.RecordBatch.from_pylist(list(_parcels(combined, buckets)), _PARCEL)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(parcels: Iterable[dict]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         strings, origins = [], []
-        for parcel in (parcel for batch in batches for parcel in batch.to_pylist()):
+        for parcel in parcels:
             if parcel["spans"]:
                 yield _as_batch(np.frombuffer(parcel["spans"], _SPAN))
             else:
@@ -132,11 +139,8 @@ def repeated_spans(docs: DataFrame, passages: Passages = Passages()) -> DataFram
             strings = pa.array(strings, pa.large_binary()).view(pa.large_string())
             yield _as_batch(_repeats_in_bucket(strings, np.concatenate(origins), passages.window))
 
-    return (
-        texts.mapInArrow(send, "bucket int, strings binary, origins binary, spans binary")
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(count, "id_hash long, text_hash long, start int, end int")
-    )
+    sent = texts.mapInArrow(send, "bucket int, strings binary, origins binary, spans binary")
+    return map_buckets(sent, buckets, count, "id_hash long, text_hash long, start int, end int")
 
 
 def _identity() -> list[Column]:

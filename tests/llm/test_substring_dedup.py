@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from hashlib import sha256
 
@@ -6,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from plantlytics.llm import substring_dedup
+from plantlytics.llm.frames import BUCKET_TASKS
 from plantlytics.llm.queries import read_corpus, repeated_passages
 from plantlytics.llm.substring_dedup import Passages, remove_repeats
 from tests.llm.corpus import (
@@ -20,7 +22,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import by_key, sample_data
+from tests.support import by_key, plan_of, sample_data, session_with
 
 
 def brute_force(texts, window=35):
@@ -55,6 +57,14 @@ def test_equals_brute_force(spark, passages):
     assert all(row.text == text for row, text in zip(rows, texts) if not row.n_removed)
 
 
+def test_a_task_may_take_many_buckets(spark):
+    texts, narrow = tricky_texts(), session_with(spark, {BUCKET_TASKS.setting: 2})
+    result = remove_repeats(documents(narrow, texts), Passages(bucket_bytes=2_000))
+    expected = Counter((n, removed) for n, (_, removed, _) in enumerate(brute_force(texts)))
+    assert tuples(result, "doc_id", "n_removed") == expected
+    assert re.search(r"Exchange \w+\(\w+\(bucket#\d+\), 2\)", plan_of(result))
+
+
 def test_colliding_hashes_do_not_make_windows_equal(monkeypatch):
     monkeypatch.setattr(substring_dedup, "scrambled", np.zeros_like)
     codes = np.array([1, 2, 0, 1, 2, 0, 0, 2, 1], np.int32)
