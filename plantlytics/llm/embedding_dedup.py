@@ -31,26 +31,35 @@ _FAN_OUT = 16
 _PAIRS_PER_TASK = 8
 # Rounding must not make boxes look farther apart than they are.
 _ROUNDING_MARGIN = 1e-9
+# Nor may single precision make a cosine's upper bound look lower than it is.
+_SCREEN_MARGIN = 1e-3
 
 
 @dataclass(frozen=True)
 class Grid:
     """Vectors link from ``min_cosine`` on. The other settings never change the result.
 
-    The grid has up to ``dimensions`` axes. A task joins blocks of ``block_rows`` vectors, and
-    multiplies out intervals of ``leaf_rows``.
+    The grid has up to ``dimensions`` axes. A task joins two blocks of up to ``block_numbers``
+    vector components each, and multiplies out intervals of ``leaf_rows``.
     """
 
     min_cosine: float = 0.95
-    dimensions: int = 12
-    block_rows: int = 4096
-    leaf_rows: int = 256
+    dimensions: int = 23
+    block_numbers: int = 1 << 22
+    leaf_rows: int = 512
 
     @property
     def epsilon(self) -> float:
         """The distance within which linked unit vectors lie."""
         return sqrt(max(2 - 2 * self.min_cosine, 0) + _ROUNDING_MARGIN)
 
+    def block_rows(self, count: int, length: int, cores: int) -> int:
+        """The vectors in a block: as many as fit, while every core still gets a pair or two.
+
+        A block travels once for each partner, so twice the size halves the shuffle.
+        """
+        return max(min(ceil(count / (2 * sqrt(cores))), self.block_numbers // length), 1)
+
 
 def link_embeddings(rows: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """Add ``n_links``, ``component_id`` (the lowest ``vec_id`` reachable) and ``kept``.
@@ -99,8 +108,9 @@ def link_embeddings(rows: DataFrame, grid: Grid = Grid()) -> DataFrame:
 def _join(vectors: DataFrame, length: int, count: int, grid: Grid) -> DataFrame:
     """``(node, source, links)``: a node is connected to ``source``, and has links to add up."""
     axes = principal_axes(vectors, length, grid.dimensions)
-    blocks = ordered_blocks(vectors, axes, grid)
-    pairs, pair_count = close_block_pairs(blocks, ceil(count / grid.block_rows), grid)
+    rows = grid.block_rows(count, length, vectors.sparkSession.sparkContext.defaultParallelism)
+    blocks = ordered_blocks(vectors, axes, grid, rows)
+    pairs, pair_count = close_block_pairs(blocks, ceil(count / rows), grid)
 
     def join_blocks(pair: pa.Table) -> pa.Table:
         return _links_between(pair.sort_by("block"), axes, grid)
@@ -123,7 +133,7 @@ def principal_axes(vectors: DataFrame, length: int, count: int) -> np.ndarray:
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((length + 1, length + 1))
         for batch in batches:
-            with_one = np.insert(_unit(batch["vector"].flatten(), length), 0, 1, axis=1)
+            with_one = np.insert(_unit(flattened(batch["vector"])[1], length), 0, 1, axis=1)
             total += with_one.T @ with_one
         yield pa.record_batch({"cell": np.flatnonzero(total), "value": total[total != 0]})
 
@@ -135,27 +145,26 @@ def principal_axes(vectors: DataFrame, length: int, count: int) -> np.ndarray:
     return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :count].copy()
 
 
-def ordered_blocks(vectors: DataFrame, axes: np.ndarray, grid: Grid) -> DataFrame:
+def ordered_blocks(vectors: DataFrame, axes: np.ndarray, grid: Grid, block_rows: int) -> DataFrame:
     """The vectors in grid order, as numbered blocks with their bounding box ``low``, ``high``."""
     length, dimensions = axes.shape
 
     def grid_cells(lists: pa.Array) -> pa.Array:
-        cells = np.floor(_unit(lists.flatten(), length) @ axes / grid.epsilon).astype(np.int32)
+        cells = np.floor(_unit(flattened(lists)[1], length) @ axes / grid.epsilon).astype(np.int32)
         return list_array(np.arange(len(lists) + 1) * dimensions, cells.ravel())
 
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("rank").combine_chunks()
-        values = rows["vector"].chunk(0).flatten()
+        _, values = flattened(rows["vector"].chunk(0))
         projected = _unit(values, length) @ axes
         lists = {
             "low": projected.min(axis=0),
             "high": projected.max(axis=0),
             "nodes": rows["node"].chunk(0),
             "copies": rows["copies"].chunk(0),
-            "vectors": values,
         }
         packed = {name: list_array(np.array([0, len(one)]), one) for name, one in lists.items()}
-        return pa.table({"block": rows["block"][:1], **packed})
+        return pa.table({"block": rows["block"][:1], **packed, "vectors": [_narrowest(values)]})
 
     # A row's id is its partition, followed by 33 bits for its place there.
     ordered, _ = compacted(
@@ -172,11 +181,11 @@ def ordered_blocks(vectors: DataFrame, axes: np.ndarray, grid: Grid) -> DataFram
     ranked = ranked.withColumn("rank", F.expr("before + id - shiftleft(part, 33)"))
     box = "block long, low array<double>, high array<double>"
     blocks = (
-        ranked.withColumn("block", F.expr(f"rank div {grid.block_rows}"))
+        ranked.withColumn("block", F.expr(f"rank div {block_rows}"))
         .groupBy("block")
-        .applyInArrow(pack, f"{box}, nodes array<long>, copies array<long>, vectors array<double>")
+        .applyInArrow(pack, f"{box}, nodes array<long>, copies array<long>, vectors binary")
     )
-    return compacted(blocks, numbers=F.sum(F.size("vectors")))[0]
+    return compacted(blocks, numbers=F.sum(F.size("nodes")) * length)[0]
 
 
 def close_block_pairs(blocks: DataFrame, count: int, grid: Grid) -> tuple[DataFrame, int]:
@@ -209,8 +218,15 @@ def close_block_pairs(blocks: DataFrame, count: int, grid: Grid) -> tuple[DataFr
     return pairs, size["rows"]
 
 
-def _unit(values: pa.Array, length: int) -> np.ndarray:
-    vectors = values.to_numpy().reshape(-1, length)
+def _narrowest(values: np.ndarray) -> bytes:
+    """The numbers in single precision if that loses nothing, else in double."""
+    with np.errstate(over="ignore"):
+        single = values.astype("<f4")
+    return (single if (single == values).all() else values.astype("<f8")).tobytes()
+
+
+def _unit(values: np.ndarray, length: int) -> np.ndarray:
+    vectors = values.astype(np.float64, copy=False).reshape(-1, length)
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -220,22 +236,40 @@ def _links_between(blocks: pa.Table, axes: np.ndarray, grid: Grid) -> pa.Table:
     """The links between two blocks, or within one."""
     offsets, nodes = flattened(blocks["nodes"].combine_chunks())
     _, copies = flattened(blocks["copies"].combine_chunks())
-    units = _unit(blocks["vectors"].combine_chunks().flatten(), len(axes))
+    units = np.empty((len(nodes), len(axes)))
+    for packed, rows in zip(blocks["vectors"], np.split(units, offsets[1:-1])):
+        data = packed.as_buffer()
+        rows[:] = _unit(np.frombuffer(data, f"<f{data.size // rows.size}"), len(axes))
     first, last = slice(*offsets[:2]), slice(*offsets[-2:])
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for one, other in _close_leaves(units @ axes, first, last, grid):
-        is_linked = units[one] @ units[other].T >= grid.min_cosine
-        if one == other:
-            is_linked = np.triu(is_linked, 1)
-        if is_linked.any():
-            links[one] += is_linked @ copies[other]
-            links[other] += copies[one] @ is_linked
-            rows, columns = np.nonzero(is_linked)
-            roots = united(roots, rows + one.start, columns + other.start)
+    for one, other in _candidates(units @ axes, first, last, grid):
+        is_linked = (units[one] @ units[other].T >= grid.min_cosine) & (one[:, None] < other)
+        links[one] += is_linked @ copies[other]
+        links[other] += copies[one] @ is_linked
+        rows, columns = np.nonzero(is_linked & (roots[one, None] != roots[other]))
+        roots = united(roots, one[rows], other[columns])
     linked = np.flatnonzero(links)
     return pa.table({"node": nodes[linked], "source": nodes[roots[linked]], "links": links[linked]})
 
 
+def _candidates(
+    points: np.ndarray, first: slice, last: slice, grid: Grid
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each pair of close leaves, the positions in both that may have a link in the other.
+
+    A cosine is at most the product along the grid's axes plus that of the lengths left outside
+    them. This bound is several times cheaper than the cosine itself.
+    """
+    outside = np.sqrt(np.maximum(1 - np.square(points).sum(axis=1), 0))
+    outlines = np.column_stack([points, outside]).astype(np.float32)
+    least = grid.min_cosine - _SCREEN_MARGIN
+    for one, other in _close_leaves(points, first, last, grid):
+        bounds = outlines[one] @ outlines[other].T
+        if bounds.max() >= least:
+            rows = np.flatnonzero(bounds.max(axis=1) >= least)
+            yield one.start + rows, other.start + np.flatnonzero(bounds[rows].max(axis=0) >= least)
+
+
 def _close_leaves(
     points: np.ndarray, one: slice, other: slice, grid: Grid
 ) -> Iterator[tuple[slice, slice]]:

@@ -39,7 +39,9 @@ def tricky_vectors():
     return chance.permutation(np.vstack([scattered, crowd, chain, crowd[:40], 3 * scattered[:20]]))
 
 
-@pytest.mark.parametrize("grid", [Grid(leaf_rows=16), Grid(block_rows=40, leaf_rows=7)])
+@pytest.mark.parametrize(
+    "grid", [Grid(leaf_rows=16), Grid(dimensions=3, block_numbers=40 * 16, leaf_rows=7)]
+)
 def test_equals_brute_force(either_session, grid):
     vectors = tricky_vectors()
     result = link_embeddings(table(either_session, enumerate(vectors.tolist())), grid)
@@ -51,9 +53,13 @@ def test_distant_blocks_are_skipped_where_few_dimensions_matter(spark):
     flat = chance.normal(size=(4000, 3)) @ np.linalg.qr(chance.normal(size=(32, 3)))[0].T
     vectors = table(spark, enumerate(flat.tolist()))
     vectors = vectors.selectExpr("vec_id AS node", "1L AS copies", "embedding AS vector")
-    grid = Grid(block_rows=40)
-    blocks = ordered_blocks(vectors, principal_axes(vectors, 32, 4), grid)
-    assert close_block_pairs(blocks, 100, grid)[1] < 0.3 * 100 * 101 / 2
+    blocks = ordered_blocks(vectors, principal_axes(vectors, 32, 4), Grid(), 40)
+    assert close_block_pairs(blocks, 100, Grid())[1] < 0.3 * 100 * 101 / 2
+
+
+def test_blocks_grow_with_the_input_up_to_their_memory_bound():
+    sizes = [Grid().block_rows(count, 64, cores=16) for count in (2, 8_000, 80_000, 10**9)]
+    assert sizes == [1, 1_000, 10_000, 65_536]
 
 
 def test_odd_vectors_and_the_threshold_itself(spark):
