@@ -11,7 +11,7 @@ strings once. Frequent phrases are not used as minimisers. And a window that has
 phrases goes where its own hash says. None of this, nor any hash collision, can change the result.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from math import ceil
@@ -19,7 +19,6 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +43,7 @@ from plantlytics.llm.frames import (
     text_of,
     with_match,
 )
+from plantlytics.llm.packing import Packing
 
 # Where a super-k-mer comes from. A ``start`` of -1 stands for several places, already reported.
 _ORIGIN = np.dtype([("id_hash", "<i8"), ("text_hash", "<i8"), ("start", "<i4")])
@@ -115,8 +115,10 @@ def repeated_spans(docs: DataFrame, passages: Passages = Passages()) -> DataFram
     texts = docs.select(*_identity(), text_of().alias("text"))
     frequent = _frequent_phrases(texts, passages, size / buckets)
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    packing = Packing.fitted_to(texts, size)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = packing.packer()
         strings = (
             table
             for batch in batches
@@ -124,10 +126,10 @@ def repeated_spans(docs: DataFrame, passages: Passages = Passages()) -> DataFram
             for table in _super_kmers(batch[part], passages, shared.value, buckets)
         )
         for combined in gathered(strings, _COMBINED_BYTES):
-            yield pa.RecordBatch.from_pylist(list(_parcels(combined, buckets)), _PARCEL)
+            yield pa.RecordBatch.from_pylist(list(_parcels(combined, buckets, pack)), _PARCEL)
 
     def count(parcels: Iterable[dict]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor().decompress
+        unpack = packing.unpacker()
         strings, origins = [], []
         for parcel in parcels:
             if parcel["spans"]:
@@ -220,7 +222,7 @@ def _super_kmers(
         yield spans[part].append_column("string", strings)
 
 
-def _parcels(super_kmers: pa.Table, buckets: int) -> Iterator[dict]:
+def _parcels(super_kmers: pa.Table, buckets: int, pack: Callable[[bytes], bytes]) -> Iterator[dict]:
     """One compressed parcel of distinct strings for each bucket.
 
     A string that the task holds twice is a repeat already. Its spans ride along in parcels of
@@ -242,7 +244,7 @@ def _parcels(super_kmers: pa.Table, buckets: int) -> Iterator[dict]:
     origins["start"][copies > 1] = -1
     their_buckets = super_kmers["bucket"].to_numpy()[first_rows]
     order = np.argsort(their_buckets, kind="stable")
-    pack, line_break = zstandard.ZstdCompressor(3).compress, pa.scalar(b"\n", pa.large_binary())
+    line_break = pa.scalar(b"\n", pa.large_binary())
     for rows in np.split(order, run_starts(their_buckets[order])[1:]):
         lines = list_array(np.array([0, len(rows)]), strings.dictionary.take(rows))
         yield {
