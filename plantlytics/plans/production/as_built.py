@@ -27,8 +27,8 @@ def as_built_check(spark: SparkSession, source: Source) -> DataFrame:
         parts = links.toDF("part_goods_id", owner)
         return fan_out_join(finished.drop("used_batches"), parts, [owner])
 
-    used_ids = F.expr("filter(used_batches, used -> NOT used.deleted).used_batch_id")
-    uses = finished.select("batch_id", "goods_id", F.explode(F.array_distinct(used_ids)).alias("id"))
+    used = F.array_distinct(F.expr("filter(used_batches, used -> NOT used.deleted).used_batch_id"))
+    uses = finished.select("batch_id", "goods_id", F.explode(used).alias("id"))
     mentions = {
         "bom": listed(bom_links(goods).distinct(), "goods_id"),
         "operation": listed(workflow_inputs(goods), "workflow_id"),

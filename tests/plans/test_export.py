@@ -67,8 +67,9 @@ def test_the_command_line_takes_wordings_from_a_file(spark, make_source, tmp_pat
     source = make_source(stock_moves=[move(1, "A", -1), move(2, "B", 1)])
     month = {"heading": "Mon. `Nr`", "texts": {"YEAR_TOTAL": "Summe"}}
     (tmp_path / "de.json").write_text(as_json(position_transfers={"month": month}))
-    chosen = ["--reports=position_transfers", f"--wordings={tmp_path}/de.json", "--as-of=2026-12-15"]
-    main(["export", f"--source={source}", f"--output={tmp_path}", *chosen], spark)
+    chosen = ["--reports=position_transfers", f"--wordings={tmp_path}/de.json"]
+    folders = [f"--source={source}", f"--output={tmp_path}"]
+    main(["export", *folders, *chosen, "--as-of=2026-12-15"], spark)
     [file] = tmp_path.rglob("*.csv")
     lines = csv.DictReader(file.read_text().splitlines())
     assert [line["Mon. `Nr`"] for line in lines] == ["2026-01", "Summe"]

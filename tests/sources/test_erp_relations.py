@@ -151,7 +151,7 @@ def test_the_command_line_publishes_the_reports_from_relations(spark, relations,
 @pytest.mark.parametrize(
     ("relation", "column"), [("activities", "deleted"), ("work_records", "batch_id")]
 )
-def test_a_missing_column_is_refused_before_publishing(spark, relations, tmp_path, relation, column):
+def test_a_missing_column_is_refused_before_writing(spark, relations, tmp_path, relation, column):
     def read(name):
         rows = spark.read.parquet(f"{relations}/{name}.parquet")
         return rows.drop(column) if name == relation else rows
@@ -163,4 +163,4 @@ def test_a_missing_column_is_refused_before_publishing(spark, relations, tmp_pat
 
 def test_a_missing_relation_is_refused_by_name(spark, tmp_path):
     with pytest.raises(InputError, match="relation stock_moves is missing"):
-        report_suite_run(spark, ErpSource.in_folder(spark, tmp_path), reports=["position_transfers"])
+        check_tables(spark, ErpSource.in_folder(spark, tmp_path), ["stock_moves"])
