@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from plantlytics.operators.joins import union_all
 
+# Values of these types are compared as they are, since spelling them out costs more than counting.
+_KEPT_TYPES = ("int", "bigint", "decimal", "date", "timestamp_ntz")
+
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """``(column_name, row_count, null_count, distinct_count)`` of a flat table, even an empty one.
@@ -12,18 +15,31 @@ def column_profile(rows: DataFrame) -> DataFrame:
     Null is no distinct value, but the empty text is. Values are counted by column and value
     first, so that no column's values meet in one task.
     """
-    names = F.lit(rows.columns)
-    texts = F.array(*(rows[place].cast("string") for place in range(len(rows.columns))))
-    cells = rows.select(F.explode(F.map_from_arrays(names, texts)).alias("column_name", "value"))
-    every_column = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(names).alias("column_name"), F.expr("0L AS count")
+    cells = _cells(rows)
+    is_null = " AND ".join(f"{slot} IS NULL" for slot in cells.columns[1:])
+    values = cells.groupBy(*cells.columns).count().selectExpr("*", f"{is_null} AS is_null")
+    every_column = rows.sparkSession.range(len(rows.columns), numPartitions=1).selectExpr(
+        "int(id) AS place", "0L AS count", "true AS is_null"
     )
     return (
-        union_all(cells.groupBy("column_name", "value").count(), every_column)
-        .groupBy("column_name")
+        union_all(values.select(*every_column.columns), every_column)
+        .groupBy(F.lit(rows.columns)[F.col("place")].alias("column_name"))
         .agg(
             F.sum("count").alias("row_count"),
-            F.expr("sum(if(value IS NULL, count, 0)) AS null_count"),
-            F.count("value").alias("distinct_count"),
+            F.expr("sum(if(is_null, count, 0)) AS null_count"),
+            F.expr("count_if(NOT is_null) AS distinct_count"),
         )
     )
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    """A row for each value: the ``place`` of its column, and one slot per type to hold it."""
+    types = [kind if kind.partition("(")[0] in _KEPT_TYPES else "string" for _, kind in rows.dtypes]
+    empty = {kind: F.lit(None).cast(kind) for kind in types}
+    fields = (
+        field
+        for place, kind in enumerate(types)
+        for field in (F.lit(place), *(empty | {kind: rows[place].cast(kind)}).values())
+    )
+    slots = (f"slot_{number}" for number in range(len(empty)))
+    return rows.select(F.stack(F.lit(len(types)), *fields).alias("place", *slots))

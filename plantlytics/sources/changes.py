@@ -5,20 +5,27 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantlytics.operators.joins import union_all
 from plantlytics.operators.lineage import checkpoint_measured
+from plantlytics.sources.erp import ErpFolder
 from plantlytics.sources.tables import InputError, Source, read_table, table_path
 
 
 def fingerprint(spark: SparkSession, source: Source, name: str) -> str:
     """A short text that changes whenever the table does.
 
-    In a folder it comes from the names, sizes and times of the files. A DataFrame has to be read.
+    In a folder of tables or of relations, it comes from the names, sizes and times of the files. A
+    DataFrame has to be read.
     """
-    if isinstance(source, Mapping):
+    if isinstance(source, ErpFolder):
+        # A source that was opened before a file arrived does not read it, and must not claim to.
+        opened = F.lit(len(source[name].inputFiles()))
+        files = union_all(*(_files(spark, path) for path in source.paths(name)))
+        rows = files.withColumn("opened", opened)
+    elif isinstance(source, Mapping):
         rows = read_table(spark, source, name)
     else:
-        files = spark.read.format("binaryFile").load(table_path(source, name))
-        rows = files.selectExpr("path", "length", "unix_millis(modificationTime)")
+        rows = _files(spark, table_path(source, name))
     count, digests = rows.agg(F.count("*"), F.sum(row_digest().cast("decimal(20,0)"))).first()
     return f"{count}:{digests or 0}"
 
@@ -45,3 +52,8 @@ def gained_rows(rows: DataFrame, before: DataFrame, name: str) -> DataFrame:
             "start again in a new folder"
         )
     return gains.withColumn("_gain", F.expr("explode(sequence(1, _gain))")).drop("_gain")
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    files = spark.read.format("binaryFile").load(path)
+    return files.selectExpr("path", "length", "unix_millis(modificationTime)")

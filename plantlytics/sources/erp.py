@@ -56,10 +56,10 @@ class ErpSource(Mapping[str, DataFrame]):
             "stock_moves": self._stock_moves,
         }
 
-    @classmethod
-    def in_folder(cls, spark: SparkSession, folder: Location) -> "ErpSource":
+    @staticmethod
+    def in_folder(spark: SparkSession, folder: Location) -> "ErpFolder":
         """The relations that lie in a folder as ``<relation>.parquet``."""
-        return cls(cache(lambda relation: spark.read.parquet(table_path(folder, relation))))
+        return ErpFolder(spark, folder)
 
     def __getitem__(self, table: str) -> DataFrame:
         typed = (F.col(name).cast(data_type) for name, data_type in SCHEMAS[table].items())
@@ -196,6 +196,25 @@ class ErpSource(Mapping[str, DataFrame]):
         return rows.drop(*found.columns[1:]).join(found, key, "left")
 
 
+class ErpFolder(ErpSource):
+    """Relations in Parquet files, which show a change without being read."""
+
+    def __init__(self, spark: SparkSession, folder: Location):
+        super().__init__(cache(lambda relation: spark.read.parquet(table_path(folder, relation))))
+        self._folder = folder
+
+    def paths(self, table: str) -> list[str]:
+        """Where the relations lie that a table is assembled from."""
+        relations = set()
+
+        def noting(relation: str) -> DataFrame:
+            relations.add(relation)
+            return self._read_unchecked(relation)
+
+        ErpSource(noting)._builders[table]()
+        return [table_path(self._folder, relation) for relation in sorted(relations)]
+
+
 def _lines(children: DataFrame, parent: str, *fields: str) -> DataFrame:
     """``(id, lines)``: each parent's children, as structs unless there is just one field."""
     line = F.struct(*fields) if len(fields) > 1 else fields[0]

@@ -11,7 +11,7 @@ from plantlytics.plans.export import Wording, WordingError, localized_report_exp
 from plantlytics.plans.suite import REPORTS
 from plantlytics.sources.csv_files import read_csv, write_csv
 from tests.rows import move
-from tests.support import as_json, assert_same, at, result_of, rows_of
+from tests.support import as_json, assert_same, at, plan_of, result_of, rows_of
 
 
 def test_csv_keeps_every_value(pressed, tmp_path):
@@ -79,3 +79,16 @@ def test_a_profile_tells_null_from_empty_and_covers_empty_tables(spark):
     rows = spark.createDataFrame([(None, 1), ("", 1), ("a", 1), ("a ", 1), ("a", 1)], ["t", "n"])
     assert rows_of(column_profile(rows)) == [("n", 5, 0, 1), ("t", 5, 1, 3)]
     assert rows_of(column_profile(rows.limit(0))) == [("n", 0, 0, 0), ("t", 0, 0, 0)]
+
+
+def test_a_profile_counts_times_and_numbers_without_spelling_them_out(spark):
+    rows = spark.range(6).selectExpr(
+        "id",
+        "nullif(id % 3, 0) AS other_id",
+        "cast(id div 2 AS decimal(18,2)) AS hours",
+        "timestamp_ntz'2026-03-29 02:30' + id % 4 * INTERVAL 1 MICROSECOND AS time",
+    )
+    profile = column_profile(rows)
+    assert "as string" not in plan_of(profile)
+    expected = [("hours", 6, 0, 3), ("id", 6, 0, 6), ("other_id", 6, 2, 2), ("time", 6, 0, 4)]
+    assert rows_of(profile) == expected

@@ -1,11 +1,16 @@
 """Taking the tables apart into the ERP's relations and assembling them again changes no report."""
 
+import shutil
+from pathlib import Path
+
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from plantlytics.cli import main
 from plantlytics.plans.suite import REPORTS, read_report, report_suite_run
 from plantlytics.plans.workforce.payroll import payroll_roster
+from plantlytics.sources.changes import fingerprint
 from plantlytics.sources.erp import ErpSource
 from plantlytics.sources.schemas import SCHEMAS
 from plantlytics.sources.tables import InputError, check_tables
@@ -164,3 +169,25 @@ def test_a_missing_column_is_refused_before_writing(spark, relations, tmp_path,
 def test_a_missing_relation_is_refused_by_name(spark, tmp_path):
     with pytest.raises(InputError, match="relation stock_moves is missing"):
         check_tables(spark, ErpSource.in_folder(spark, tmp_path), ["stock_moves"])
+
+
+def test_a_changed_relation_is_noticed_without_reading_its_rows(spark, relations, tmp_path):
+    folder = Path(shutil.copytree(relations, tmp_path / "copy"))
+    source = ErpSource.in_folder(spark, folder)
+    before = {table: fingerprint(spark, source, table) for table in ("stock_moves", "people")}
+    # Made up for the test: bytes that fail any attempt to read the rows.
+    (folder / "stock_documents.parquet").write_bytes(b"no rows here")
+    assert fingerprint(spark, source, "stock_moves") != before["stock_moves"]
+    assert fingerprint(spark, ErpSource.in_folder(spark, folder), "people") == before["people"]
+
+
+def test_a_source_opened_before_a_file_arrived_is_told_from_a_later_one(spark, relations, tmp_path):
+    table = "attendance_records"
+    rows, folder = pq.read_table(f"{relations}/{table}.parquet"), tmp_path / f"{table}.parquet"
+    folder.mkdir()
+    pq.write_table(rows[:1], folder / "first.parquet")
+    early = ErpSource.in_folder(spark, tmp_path)
+    before = fingerprint(spark, early, table)
+    pq.write_table(rows[1:], folder / "rest.parquet")
+    after = fingerprint(spark, ErpSource.in_folder(spark, tmp_path), table)
+    assert after not in (before, fingerprint(spark, early, table))
