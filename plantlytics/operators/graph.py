@@ -8,7 +8,6 @@ A hub with n links in and n out lies on n² paths. So ask for paths only where t
 """
 
 from collections.abc import Callable, Sequence
-from functools import cache
 from math import inf
 from typing import NamedTuple
 
@@ -24,8 +23,11 @@ from plantlytics.operators.sizing import (
     JOIN_PARTNERS,
     broadcast_within_limit,
     reads_little,
+    tallied_pairs,
+    tallies_are_cheap,
     tally,
     tally_counts,
+    tally_peaks,
 )
 
 # A pass is cheap if it joins few routes, or at most this many for each link of the graph.
@@ -37,6 +39,8 @@ _ROUTES_PER_PATH = 4
 _STARTS_PER_LINK = 0.01
 # Unreachable links are peeled off again as long as a pass leaves less than this share.
 _WORTH_PEELING_AGAIN = 0.7
+# The partitions that the passes add are merged up to this size, while every core still gets one.
+_PATHS_PER_TASK = 500_000
 
 
 class Reach:
@@ -45,7 +49,7 @@ class Reach:
     ``starts`` has one column of distinct ids. Every start reaches itself, at depth 0 only.
 
     The graph first gets shortcuts. Each pass extends the longest known paths by all known paths,
-    which doubles the depth covered: 30 levels take five passes. The routes of a pass are counted
+    which doubles the depth covered: 30 levels take five passes. The routes of a pass are gauged
     beforehand, and the doubling stops where a hub or a dense part would make them outgrow the
     links. Each question is then finished in its own way, in strides of the depth reached.
 
@@ -65,12 +69,13 @@ class Reach:
         self._max_depth = inf if max_depth is None else max_depth
         self._no_route = {"route": F.array().cast(links.schema["route"].dataType)} if routes else {}
         self._walk = walk = _Walk(links, self._max_depth, "route" if routes else None)
-        start_count = cache(starts.count)
-        is_large = walk.path_count > GROUP_ROWS.of(links)
-        if is_large and start_count() < walk.path_count / 2:
-            walk.drop_unreachable_links(self._starts)
+        self._may_double = True
+        if walk.path_count > GROUP_ROWS.of(links):
+            self._starts, measured = checkpoint_measured(self._starts)
+            if measured["rows"] < walk.path_count / 2:
+                walk.drop_unreachable_links(self._starts)
+            self._may_double = measured["rows"] >= walk.path_count * _STARTS_PER_LINK
         self._cheap = max(_FEW_ROUTES, walk.path_count * _ROUTES_PER_LINK)
-        self._may_double = not is_large or start_count() >= walk.path_count * _STARTS_PER_LINK
         self._double(lambda: self._cheap)
 
     def paths(self) -> DataFrame:
@@ -96,7 +101,7 @@ class Reach:
         keys = [name for name in labels.columns if name not in ("node", "value")]
         if not self._walk.unfinished:
             paths = self._with_starts(self._walk.paths, starts)
-            may_crowd = carried != "value" and self._walk.ending.max() > JOIN_PARTNERS.of(paths)
+            may_crowd = carried != "value" and self._walk.most_ending > JOIN_PARTNERS.of(paths)
             join = fan_out_join if may_crowd else DataFrame.join
             return least_deep(join(labels, paths, ["node"]), ["source", *keys], carried)
 
@@ -200,13 +205,14 @@ def least_deep(
 class _Shortcuts(NamedTuple):
     """All ``size`` paths of up to ``stride`` links, named for joining to the ends of others.
 
-    ``leaving`` tallies them by the node that they leave.
+    ``leaving`` tallies them by the node that they leave; unless ``tallied``, it is a mere bound.
     """
 
     paths: DataFrame
     size: int
     stride: float
     leaving: np.ndarray
+    tallied: bool
     backwards: bool = False
 
     def single_steps(self) -> "_Shortcuts":
@@ -216,8 +222,9 @@ class _Shortcuts(NamedTuple):
 class _Walk:
     """All shortest paths of up to ``depth`` links. Each pass checkpoints only what it adds.
 
-    A walk that begins at depth 0 has labels as sources, not nodes. While the paths are few, they
-    are tallied as they are stored, which mostly proves the next pass cheap without a further job.
+    A walk that begins at depth 0 has labels as sources, not nodes. While the paths or the tasks are
+    few, paths are tallied as they are stored, which mostly shows the next pass to be cheap without
+    a further job.
     """
 
     def __init__(
@@ -243,19 +250,25 @@ class _Walk:
         """Whether there may be longer paths to find."""
         return self._frontier_size > 0 and self.depth < self._max_depth
 
+    @property
+    def most_ending(self) -> float:
+        """A high estimate of the most paths that end at one node."""
+        return (tally_peaks(self.ending) if self._tallied else self.ending).max()
+
     def as_shortcuts(self) -> _Shortcuts:
         """The paths known now. If there are no longer ones, one stride goes any distance."""
         names = {"source": "via", "node": "end", "depth": "length", "route": "rest"}
         stride = self.depth if self._frontier_size else inf
         paths = self.paths.withColumnsRenamed(names)
-        return _Shortcuts(paths, self.path_count, stride, self.leaving)
+        return _Shortcuts(paths, self.path_count, stride, self.leaving, self._tallied)
 
     def as_way_back(self, nodes: DataFrame) -> _Shortcuts:
         """The paths known now, turned round, as far as they lead back to the nodes."""
         forwards = self.as_shortcuts()
         turned = forwards.paths.withColumns({"via": F.col("end"), "end": F.col("via")})
         paths, measured = checkpoint_measured(turned.join(nodes.toDF("end"), "end", "left_semi"))
-        return _Shortcuts(paths, measured["rows"], forwards.stride, self.ending, backwards=True)
+        size = measured["rows"]
+        return forwards._replace(paths=paths, size=size, leaving=self.ending, backwards=True)
 
     def of_sources(self, sources: DataFrame) -> "_Walk":
         """A walk that goes on from here with some sources only."""
@@ -282,12 +295,10 @@ class _Walk:
     ) -> bool:
         """Extend the longest paths by the shortcuts, unless that joins more routes than allowed."""
         covered, known = self.depth, self.paths
-        frontier = known.where(f"depth = {covered}")
+        frontier = self._newest.where(f"depth = {covered}")
         if sources is not None:
             frontier = frontier.join(sources, "source", "left_semi")
-        at_most = self._arriving * shortcuts.leaving
-        routes = min(at_most.sum(), self._frontier_size * shortcuts.leaving.max())
-        at_one_node = at_most.max()
+        routes, at_one_node = self._estimate_routes(shortcuts)
         if routes > allowed or at_one_node > GROUP_ROWS.of(known):
             routes, at_one_node = _count_routes(frontier, shortcuts)
         if routes > allowed:
@@ -323,18 +334,34 @@ class _Walk:
             before, reached = self.path_count, starts.union(self.paths.select("node")).distinct()
             self._store(self.paths.join(reached, "source", "left_semi"), is_small=False)
 
+    def _estimate_routes(self, shortcuts: _Shortcuts) -> tuple[float, float]:
+        """High estimates of a pass's routes: in all, and at the busiest crowded node."""
+        arriving, leaving = self._arriving, shortcuts.leaving
+        routes = min(arriving @ leaving, self._frontier_size * leaving.max())
+        if self._tallied and shortcuts.tallied:
+            routes = min(routes, tallied_pairs(arriving, leaving))
+            arriving, leaving = tally_peaks(arriving), tally_peaks(leaving)
+        is_crowded = leaving > JOIN_PARTNERS.of(self.paths)
+        return routes, (arriving * leaving * is_crowded).max()
+
     def _onward(self, paths: DataFrame) -> DataFrame:
         return paths.where("node IS NOT NULL" if self._may_return else "source <> node")
 
     def _store(self, paths: DataFrame, is_small: bool, in_addition: bool = False) -> None:
-        tallies = {end: tally(end) for end in ("source", "node") if is_small}
-        longest = F.expr(f"count_if(depth = double('{self.depth}'))")
-        paths, measured = checkpoint_measured(paths, longest=longest, **tallies)
+        is_longest = f"depth = double('{self.depth}')"
+        measures = {"longest": F.expr(f"count_if({is_longest})")}
+        if tallied := is_small or tallies_are_cheap(paths):
+            measures |= {end: tally(end) for end in ("source", "node")}
+            measures["arriving"] = tally("node", is_longest)
+        paths, measured = checkpoint_measured(paths, **measures)
         count, self._frontier_size = measured["rows"], measured["longest"]
         leaving, ending = (tally_counts(measured.get(end), count) for end in ("source", "node"))
-        self._arriving = np.minimum(ending, self._frontier_size)
+        self._arriving = tally_counts(measured.get("arriving"), self._frontier_size)
+        self._newest, self._tallied = paths, tallied and (not in_addition or self._tallied)
         if in_addition:
-            paths, count = self.paths.unionByName(paths), self.path_count + count
+            count += self.path_count
+            cores = paths.sparkSession.sparkContext.defaultParallelism
+            paths = self.paths.unionByName(paths).coalesce(max(cores, 2, count // _PATHS_PER_TASK))
             leaving, ending = self.leaving + leaving, self.ending + ending
         self.paths, self.path_count, self.leaving, self.ending = paths, count, leaving, ending
 

@@ -36,6 +36,8 @@ _SAMPLED_ROWS_AT_LIMIT = 200
 _STORED_BYTES_PER_ROW = 32
 _FEW_PARTITIONS = 64
 _TALLY_CELLS = 1 << 13
+_MOST_TALLYING_TASKS = 256
+_STANDARD_ERRORS = 4
 
 
 def broadcast_within_limit(rows: DataFrame, row_count: int) -> DataFrame:
@@ -89,9 +91,15 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: Limit) -> DataFram
     return broadcast_within_limit(crowded, measured["rows"]) if measured["rows"] else None
 
 
-def tally(key: str) -> Column:
+def tally(key: str, where: str = "true") -> Column:
     """Aggregate: a count-min sketch of one row, for ``tally_counts`` to read."""
-    return F.expr(f"count_min_sketch(xxhash64({key}), {2 / _TALLY_CELLS}d, 0.5d, 0)")
+    hashed = f"if({where}, xxhash64({key}), NULL)"
+    return F.expr(f"count_min_sketch({hashed}, {2 / _TALLY_CELLS}d, 0.5d, 0)")
+
+
+def tallies_are_cheap(rows: DataFrame) -> bool:
+    """Whether a shuffle has so few tasks that each may send its tallies to the driver."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= _MOST_TALLYING_TASKS
 
 
 def tally_counts(sketch: bytes | None, rows: int) -> np.ndarray:
@@ -104,6 +112,21 @@ def tally_counts(sketch: bytes | None, rows: int) -> np.ndarray:
     return np.frombuffer(sketch[-8 * _TALLY_CELLS :], ">i8").astype(float)
 
 
+def tally_peaks(cells: np.ndarray) -> np.ndarray:
+    """About the most rows that one key of each cell has: what it holds beyond the emptiest cell."""
+    return cells - cells.min()
+
+
+def tallied_pairs(left: np.ndarray, right: np.ndarray) -> float:
+    """A high estimate of the rows that a join of two tallied keys gives.
+
+    Keys that merely share a cell fill all cells alike, so only the deviations from the mean tell of
+    pairs. Unlike the product of the cells, this stays close however many keys there are.
+    """
+    left, right = left - left.mean(), right - right.mean()
+    return left @ right + _STANDARD_ERRORS * np.sqrt((left @ left) * (right @ right) / len(left))
+
+
 def _estimated_bytes(plan) -> float:
     # Estimates multiply with every join, until they have more digits than Python reads as an int.
     size, unit = re.match(r"sizeInBytes=(\S+) (\w)", plan.stats().simpleString()).groups()

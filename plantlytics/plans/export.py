@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from plantlytics.defaults import AS_OF
 from plantlytics.operators.joins import union_all
 from plantlytics.operators.lineage import side_by_side
-from plantlytics.plans.suite import REPORTS, report_parameters, tables_of
+from plantlytics.plans.suite import REPORTS, for_each_report, report_parameters, tables_of
 from plantlytics.sources.csv_files import read_csv, write_csv
 from plantlytics.sources.folders import Folder
+from plantlytics.sources.shared import SharedSource
 from plantlytics.sources.tables import Location, Source, check_tables
 
 _SUMMARY = "report string, heading string, value string, row_count bigint"
@@ -114,9 +115,10 @@ def localized_report_export(
         raise WordingError(f"there are wordings for the unknown reports {sorted(unknown)}")
     check_tables(spark, source, tables_of(reports))
     root = Folder.given_or_new(spark, folder, "export")
+    shared = SharedSource(spark, source)
 
     def build(name: str) -> DataFrame:
-        rows = REPORTS[name].build(spark, source, **parameters[name])
+        rows = REPORTS[name].build(spark, shared, **parameters[name])
         return reworded(rows, wordings.get(name, {}))
 
     def export(name: str, rows: DataFrame) -> DataFrame:
@@ -125,7 +127,7 @@ def localized_report_export(
             write_csv(rows, staging)
         return read_csv(spark, version, rows.schema)
 
-    built = side_by_side(spark, *(partial(build, name) for name in parameters))
+    built = for_each_report(spark, build, parameters)
     written = side_by_side(spark, *(partial(export, *report) for report in zip(parameters, built)))
     counts = [
         _value_counts(rows, name, wording.heading)

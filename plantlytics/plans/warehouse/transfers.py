@@ -15,6 +15,7 @@ from plantlytics.functions.text import non_blank
 from plantlytics.functions.times import in_period, month_text
 from plantlytics.operators.joins import fan_out_join, lookup
 from plantlytics.operators.lineage import checkpoint
+from plantlytics.operators.sizing import BROADCAST_ROWS, broadcast_if_small, looks_small
 from plantlytics.sources.tables import Source, read_table
 
 PERIOD_START = date(YEAR - 1, 1, 1)
@@ -92,7 +93,10 @@ def effective_stock_moves(
     quantity or a position.
     """
     moves = read_table(spark, source, "stock_moves")
-    return standing_moves(moves, cancelled_ids(moves), start, end)
+    cancelled = cancelled_ids(moves)
+    if not looks_small(moves, BROADCAST_ROWS):
+        cancelled = broadcast_if_small(cancelled)
+    return standing_moves(moves, cancelled, start, end)
 
 
 def transfer_groups(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plantlytics.defaults import AS_OF
 from plantlytics.functions.columns import present
 from plantlytics.functions.times import MINUTE, moment, whole_units
+from plantlytics.operators.lineage import checkpoint
 from plantlytics.operators.running import with_next
 from plantlytics.plans.workforce.attendance import PERSON_DAY
 from plantlytics.sources.tables import Source, read_table
@@ -45,7 +46,7 @@ def break_totals(punches: DataFrame, as_of: datetime, days: DataFrame | None = N
     """The rows of ``daily_breaks``, for all people's days or just for those in ``days``."""
     flagged = break_punches(punches.where(F.col("time") <= moment(as_of)))
     if days is not None:
-        flagged = flagged.join(days, list(PERSON_DAY), "left_semi")
+        flagged = checkpoint(flagged.join(days, list(PERSON_DAY), "left_semi"))
     length = F.sum(F.expr("coalesce(returned_at, time) - time"))
     return (
         pair_breaks(flagged)

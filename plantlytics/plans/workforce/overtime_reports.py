@@ -28,6 +28,7 @@ from plantlytics.plans.workforce.overtime import (
     with_reason,
 )
 from plantlytics.plans.workforce.payroll import monthly_pay_on
+from plantlytics.sources.shared import once
 from plantlytics.sources.tables import Source, read_code_list, read_names, read_table
 
 _TIMES = ("planned_from", "planned_to", "actual_from", "actual_to")
@@ -47,7 +48,7 @@ def overtime_register(
     Each is traced through its batch to the sales orders and machines that the work was for.
     """
     requests = _checked_requests(spark, source, process_id, on_unreadable)
-    traced = _traced_requests(spark, source, requests, as_of, base_url)
+    traced = once(_traced_requests, spark, source, requests, as_of, base_url)
     return _as_report(traced, base_url, *(minute_text(name).alias(name) for name in _TIMES))
 
 
@@ -66,7 +67,7 @@ def overtime_net_hours(
     be cleared up before the hours can be paid.
     """
     requests = _checked_requests(spark, source, process_id, on_unreadable)
-    traced = _traced_requests(spark, source, requests, as_of, base_url)
+    traced = once(_traced_requests, spark, source, requests, as_of, base_url)
     netted = with_net_hours(traced, _breaks_of(spark, source, requests, as_of))
     return _as_report(netted, base_url, *_TIMES, "break_hours", "net_hours", "status")
 
@@ -191,14 +192,17 @@ def _supply_trace(spark: SparkSession, source: Source, requests: DataFrame) -> S
     return SupplyTrace(spark, source, batch_ids)
 
 
+def _unreadable_times(spark: SparkSession, source: Source, process_id: int) -> DataFrame:
+    return unreadable_planned_times(read_table(spark, source, "process_executions"), process_id)
+
+
 def _checked_requests(
     spark: SparkSession, source: Source, process_id: int, on_unreadable: FindingsHandler
 ) -> DataFrame:
-    processes = read_table(spark, source, "process_executions")
     requests, _ = side_by_side(
         spark,
-        lambda: _requests_with_batches(spark, source, process_id),
-        lambda: on_unreadable(unreadable_planned_times(processes, process_id)),
+        lambda: once(_requests_with_batches, spark, source, process_id, is_stored=True),
+        lambda: on_unreadable(once(_unreadable_times, spark, source, process_id)),
     )
     return requests
 

@@ -15,7 +15,8 @@ from plantlytics.operators.graph import (
     shortest_paths,
     walk_from,
 )
-from tests.support import plan_of, rows_of
+from plantlytics.operators.sizing import BROADCAST_ROWS
+from tests.support import plan_of, rows_of, session_with
 
 
 def chain(nodes):
@@ -211,3 +212,21 @@ def test_cycles(spark):
         return members if len(members) > 1 or (node, node) in links else set()
 
     assert rows_of(cycles(link_frame(spark, links))) == groups_of(nodes_of(links), loop_of)
+
+
+def test_a_large_graph_without_hubs_is_walked_without_counting_its_routes(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_count_routes", lambda *_: pytest.fail("routes were counted"))
+    links = spark.range(400_000).where("id % 4 < 3").selectExpr("id AS source", "id + 1 AS node")
+    paths = shortest_paths(links, spark.range(400_000))
+    expected = [(depth, 100_000 * (4 - depth)) for depth in range(4)]
+    assert rows_of(paths.groupBy("depth").count()) == expected
+
+
+@pytest.mark.parametrize("partitions", [4, 1000], ids=["tallied", "counted"])
+def test_a_hub_in_a_large_graph_stops_the_shortcuts(spark, partitions):
+    settings = {"spark.sql.shuffle.partitions": partitions, BROADCAST_ROWS.setting: 0}
+    session = session_with(spark, settings)
+    pairs = session.range(10_000, 610_000, 2).selectExpr("id AS source", "id + 1 AS node")
+    spokes = session.range(1, 2500).selectExpr("stack(2, id, 0L, 0L, -id) AS (source, node)")
+    reach = Reach(pairs.union(spokes), session.range(610_000))
+    assert reach._walk.path_count == 300_000 + 2 * 2499

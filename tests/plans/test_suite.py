@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from plantlytics.plans import suite
 from plantlytics.plans.suite import REPORTS, read_report, report_suite_run
+from plantlytics.plans.workforce import overtime_reports
 from plantlytics.sources.schemas import SCHEMAS
 from plantlytics.sources.tables import InputError, read_table
 from plantlytics.specifications import specification
@@ -115,3 +116,20 @@ def test_changed_input_gives_a_new_version_of_its_reports(spark, make_source, tm
         assert staff() == staff() == count
     assert [name[-1] for name in published(tmp_path)] == ["1", "2", "1"]
     assert staff(republish=True) == 3 and len(published(tmp_path)) == 5
+
+
+def test_the_overtime_reports_share_one_trace(spark, odd_source, tmp_path, monkeypatch):
+    traces, trace = [], overtime_reports.SupplyTrace
+
+    def recording(*arguments):
+        traces.append(made := trace(*arguments))
+        return made
+
+    monkeypatch.setattr(overtime_reports, "SupplyTrace", recording)
+    reports = ["overtime_register", "payroll_roster", "overtime_net_hours"]
+    counts = report_suite_run(spark, odd_source, folder=tmp_path, reports=reports)
+    assert len(traces) == 1 and [row.report for row in counts.collect()] == reports
+    for name in reports[::2]:
+        expected = run_sql(odd_source, specification(name))
+        assert_same(result_of(read_report(spark, tmp_path, name)), expected)
+        assert suite.read_findings(spark, tmp_path, name).count() > 0
